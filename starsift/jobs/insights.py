@@ -34,7 +34,7 @@ _SENTENCES = {
 
 
 def export_key_insights(
-    spark: SparkSession, scored_path: str | None, themed_path: str | None, output_path: str
+    spark: SparkSession, output_path: str, scored_path: str | None = None, themed_path: str | None = None
 ) -> DataFrame:
     """Write a run's headline figures as text and return them. The sections of a missing input are left out."""
 
@@ -65,10 +65,10 @@ def _as_lines(figures: list[Row]) -> list[str]:
 def export_bank_insights(
     spark: SparkSession,
     reviews_path: str,
-    sentiment_path: str | None,
     app_info_path: str,
     banks_path: str,
     output_folder: str,
+    sentiment_path: str | None = None,
     resources: Resources = Resources(),
 ) -> DataFrame:
     """Write and return each bank's figures and telling words, and write the word counts for its word cloud."""

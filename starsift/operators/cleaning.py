@@ -145,7 +145,8 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
         F.expr("count(DISTINCT review_id) AS distinct_review_ids"),
     )
     totals = raw.groupBy(bank).agg(F.count("*").alias("raw_rows"))
-    return totals.join(outcomes, "bank_name").selectExpr(
+    accounts = totals.join(outcomes, "bank_name", "left").fillna(0)
+    return accounts.selectExpr(
         "bank_name",
         "raw_rows",
         "short_rows",

@@ -10,8 +10,9 @@ from fractions import Fraction
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.operators.keywords import TfIdf
@@ -23,7 +24,7 @@ from starsift.plans.tasks import ship_with_tasks
 ship_with_tasks(__name__)
 
 # A task sums its buffered products whenever it holds this many, which bounds its memory to about 100 MB.
-_BUFFERED_PRODUCTS = 4_000_000
+_BUFFERED_PRODUCTS = 2_000_000
 
 
 def number_words(
@@ -45,46 +46,62 @@ def number_words(
     return vocabulary, numbered.withColumn("word_ids", F.sort_array(F.array_distinct(F.array_compact("word_ids"))))
 
 
-def shared_reviews(numbered: DataFrame, last_partner: np.ndarray, by: str | None = None) -> DataFrame:
-    """Per ``label`` (the value of ``by``), the ``reviews`` that hold both words ``low <= high``.
+def shared_reviews(
+    numbered: DataFrame, last_partner: np.ndarray, by: str | None = None, weight: Column | None = None
+) -> DataFrame:
+    """Per ``label`` (the value of ``by``), the ``reviews`` that hold both words ``low < high``.
 
-    Word ``i`` is counted with the words from ``i`` to ``last_partner[i]``; the diagonal counts its own reviews.
+    Word ``i`` is counted with the words up to ``last_partner[i]``. A review counts as its whole-number ``weight``,
+    by default 1.
     """
-    labelled = numbered.select((F.col(by) if by else F.lit("")).alias("label"), "word_ids")
+    labelled = numbered.select(by or F.lit(""), F.lit(1) if weight is None else weight, "word_ids")
     sums = labelled.mapInArrow(partial(_multiply, last_partner), "label string, low int, high int, reviews bigint")
     return sums.groupBy("label", "low", "high").agg(F.sum("reviews").alias("reviews"))
 
 
 def _multiply(last_partner: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     size = len(last_partner)
-    labels: dict[str, int] = {}
+    label_numbers: dict[str | None, int] = {}
     buffer, buffered = [], 0
 
-    def flush() -> pa.RecordBatch:
-        cells, counts = np.unique(np.concatenate(buffer), return_counts=True)
-        label, low, high = np.unravel_index(cells, (len(labels), size, size))
-        columns = [pa.array(list(labels), pa.string()).take(label), low.astype(np.int32), high.astype(np.int32), counts]
-        return pa.record_batch(columns, names=["label", "low", "high", "reviews"])
+    def summed() -> pa.RecordBatch:
+        cells, weights = map(np.concatenate, zip(*buffer, strict=True))
+        slots, distinct = pd.factorize(cells)
+        label, low, high = np.unravel_index(distinct, (len(label_numbers), size, size))
+        columns = {
+            "label": pa.array(list(label_numbers), pa.string()).take(label),
+            "low": low.astype(np.int32),
+            "high": high.astype(np.int32),
+            "reviews": np.bincount(slots, weights).astype(np.int64),
+        }
+        return pa.record_batch(columns)
 
     for batch in batches:
-        encoded = batch["label"].dictionary_encode(null_encoding="encode")
-        numbers = np.array([labels.setdefault(label, len(labels)) for label in encoded.dictionary.to_pylist()])
-        words = batch["word_ids"].flatten().to_numpy().astype(np.int64)
-        review = batch["word_ids"].value_parent_indices().to_numpy()
-        row_start = (numbers[encoded.indices.to_numpy()][review] * size + words) * size
-        # Walk all words towards the end of their review at once; each drops out at that end or at its last partner.
-        here = there = np.arange(len(words))
-        while len(here):
-            buffer.append(row_start[here] + words[there])
+        labels, weights, word_ids = batch.columns
+        encoded = labels.dictionary_encode(null_encoding="encode")
+        numbers = [label_numbers.setdefault(label, len(label_numbers)) for label in encoded.dictionary.to_pylist()]
+        words, review = word_ids.flatten().to_numpy().astype(np.int64), word_ids.value_parent_indices().to_numpy()
+        row_start = (np.take(numbers, encoded.indices.to_numpy())[review] * size + words) * size
+        word_weight = weights.to_numpy()[review]
+        for here, there in _partners(review, words, last_partner):
+            buffer.append((row_start[here] + words[there], word_weight[here]))
             buffered += len(here)
             if buffered >= _BUFFERED_PRODUCTS:
-                yield flush()
+                yield summed()
                 buffer, buffered = [], 0
-            here, there = here[there + 1 < len(words)], there[there + 1 < len(words)] + 1
-            going = (review[there] == review[here]) & (words[there] <= last_partner[words[here]])
-            here, there = here[going], there[going]
-    if buffer:
-        yield flush()
+    if buffered:
+        yield summed()
+
+
+def _partners(review: np.ndarray, words: np.ndarray, last_partner: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Positions 1, 2, 3... apart. A word drops out at the end of its review or beyond its last partner."""
+    here = np.arange(len(words))
+    for distance in range(1, len(words)):
+        here = here[here + distance < len(words)]
+        here = here[(review[here + distance] == review[here]) & (words[here + distance] <= last_partner[words[here]])]
+        if not len(here):
+            return
+        yield here, here + distance
 
 
 def group_related_keywords(
@@ -107,7 +124,7 @@ def group_related_keywords(
 
     # A word cannot overlap enough with one that is in over 1 / min_overlap times as many reviews.
     last_partner = np.searchsorted(doc_counts * part, doc_counts * whole, side="right") - 1
-    cells = shared_reviews(numbered, last_partner).where("low < high")
+    cells = shared_reviews(numbered, last_partner)
     for side in ("low", "high"):
         cells = cells.join(vocabulary.selectExpr(f"word_id AS {side}", f"doc_count AS {side}_reviews"), side)
     links = cells.where(f"reviews * {whole} >= (low_reviews + high_reviews - reviews) * {part}")

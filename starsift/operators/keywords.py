@@ -144,7 +144,10 @@ def approx_frequent_terms(reviews: DataFrame, tfidf: TfIdf, one_in: int = 1000)
         .groupBy("merger")
         .agg(F.expr(f"approx_top_k_accumulate(term, {tracked}) AS sketch"), F.count("*").alias("terms"))
     )
-    merged = partial.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(terms) AS total_terms")
+    # Grouped by a constant, no terms give no row; a global aggregate would try to combine zero sketches and fail.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("terms").alias("total_terms")
+    )
     items = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * one_in}))", "total_terms")
     frequent = items.where(f"count * {one_in} >= total_terms")
     return frequent.selectExpr("item AS term", "count AS estimated_count", "total_terms")

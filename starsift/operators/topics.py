@@ -1,9 +1,8 @@
 """Topics learned from each bank's own reviews, to find themes that a taxonomy lacks.
 
-Reviews are too short for topic models that work per document. As in Yan et al., "Learning Topics in Short Texts by
-Non-negative Matrix Factorization on Term Correlation Matrix" (SDM 2013), topics are instead the factors of a matrix
-of word associations. Spark sums that matrix over all reviews in one pass; only the sum, whose size the vocabulary
-bounds, is iterated on.
+Reviews are too short for topic models that work per document. As in Yan et al., "A Biterm Topic Model for Short
+Texts" (WWW 2013), topics instead explain which words occur together. Spark sums those co-occurrences over all
+reviews in one pass; only the sums, whose number the vocabulary bounds, are iterated on.
 """
 
 import numpy as np
@@ -25,8 +24,12 @@ ship_with_tasks(__name__)
 MIN_TOPICS = 3
 MAX_TOPICS = 5
 
-_ITERATIONS = 60
+_ITERATIONS = 40
 _TINY = 1e-12
+# Each word shares this weight among its partners, so that a long review does not outweigh many short ones.
+_WORD_WEIGHT = 2**16
+# The lead of a word's first guess over the other topics is softened by this much, so that iterating can overturn it.
+_INITIAL_DOUBT = 0.1
 
 
 def fit_topics(
@@ -34,59 +37,73 @@ def fit_topics(
     word_forms: WordForms,
     text_column: str = "clean_text",
     vocabulary_size: int = 2000,
-    words_per_bank: int = 200,
+    words_per_bank: int = 300,
 ) -> DataFrame:
-    """Three to five topics per bank, as a stored table ``(bank_name, topic, word, weight)``.
+    """Three to five topics per bank, numbered from 1 by size, as a stored table of the bank's most frequent words.
 
-    A topic's weights sum to 1, and topics are numbered from 1, strongest first. They are made of the bank's most
-    frequent words; a bank whose reviews hardly share any gets fewer topics or none.
+    ``share`` is the part of a ``word``'s uses that belong to the ``topic``; ``weight`` is high for words that are
+    both frequent and typical of it. A bank whose reviews hold fewer than three words gets fewer topics or none.
     """
     texts = reviews.where("bank_name IS NOT NULL").select("bank_name", text_column)
     vocabulary, numbered = number_words(texts, word_forms, text_column, vocabulary_size)
-    cells = shared_reviews(numbered, np.full(vocabulary_size, vocabulary_size - 1), by="bank_name")
+    weight = F.expr(f"ceil({_WORD_WEIGHT} / greatest(size(word_ids) - 1, 1))")
+    cells = shared_reviews(numbered, np.full(vocabulary_size, vocabulary_size - 1), "bank_name", weight)
 
     def factorize(bank_cells: pd.DataFrame) -> pd.DataFrame:
         return _bank_topics(bank_cells, words_per_bank)
 
-    topics = cells.groupBy("label").applyInPandas(factorize, "bank_name string, topic int, word_id int, weight double")
-    return materialize(topics.join(vocabulary, "word_id").select("bank_name", "topic", "word", "weight"))
+    # A shuffle this small would be merged into one task, but every bank costs the same arithmetic.
+    per_bank = cells.repartition(reviews.sparkSession.sparkContext.defaultParallelism, "label").groupBy("label")
+    topics = per_bank.applyInPandas(factorize, "bank_name string, topic int, word_id int, share double, weight double")
+    return materialize(topics.join(vocabulary, "word_id").select("bank_name", "topic", "word", "share", "weight"))
 
 
 def _bank_topics(cells: pd.DataFrame, words_per_bank: int) -> pd.DataFrame:
-    on_diagonal = cells["low"] == cells["high"]
-    frequent = cells[on_diagonal].sort_values(["reviews", "low"], ascending=False).head(words_per_bank)
-    words = pd.Index(frequent["low"])
-    pairs = cells[~on_diagonal & cells["low"].isin(words) & cells["high"].isin(words)]
+    ends = cells[["low", "high"]].to_numpy()
+    uses = np.bincount(ends.ravel(), np.repeat(cells["reviews"].to_numpy(), 2)) / _WORD_WEIGHT
+    words = np.argsort(-uses, kind="stable")[: min(words_per_bank, np.count_nonzero(uses))]
+    low, high = (pd.Index(words).get_indexer(end) for end in ends.T)
+    kept = (low >= 0) & (high >= 0)
     together = np.zeros((len(words), len(words)))
-    together[words.get_indexer(pairs["low"]), words.get_indexer(pairs["high"])] = pairs["reviews"]
-
-    factors = _symmetric_factors(_associations(together + together.T))
-    strength = factors.sum(axis=0)
-    strongest = [topic for topic in np.argsort(-strength, kind="stable") if strength[topic] > 1e-6]
-    weights = factors[:, strongest] / strength[strongest]
-    word, topic = np.nonzero(weights > 1e-6)
-    columns = {"topic": topic + 1, "word_id": words[word], "weight": weights[word, topic]}
+    together[low[kept], high[kept]] = cells["reviews"][kept] / _WORD_WEIGHT
+
+    shares = _topic_shares(together + together.T)
+    shares = shares[:, np.argsort(-uses[words] @ shares, kind="stable")]
+    word, topic = np.nonzero(shares)
+    share = shares[word, topic]
+    columns = {"topic": topic + 1, "word_id": words[word], "share": share, "weight": share**2 * uses[words[word]]}
     return pd.DataFrame({"bank_name": cells["label"].iloc[0], **columns})
 
 
-def _associations(together: np.ndarray) -> np.ndarray:
-    """Positive pointwise mutual information, damped where it rests on few reviews."""
-    totals = together.sum(axis=1)
-    expected = np.outer(totals, totals) / max(totals.sum(), 1)
-    return np.log(np.maximum(together / (expected + _TINY), 1)) * np.log1p(together)
+def _topic_shares(together: np.ndarray) -> np.ndarray:
+    """Each word's shares in the topics, from the most likely non-negative ``H`` with ``together ~ H @ H.T``."""
+    guess = _rows_to_shares(_first_guess(together) + _INITIAL_DOUBT)
+    factors = guess * together.sum(axis=1, keepdims=True) * np.sqrt(guess.shape[1] / (together.sum() + _TINY))
+    for _ in range(_ITERATIONS):
+        observed = (together / (factors @ factors.T + _TINY)) @ factors
+        factors *= 0.5 + 0.5 * observed / (factors.sum(axis=0) - factors + _TINY)
+    return _rows_to_shares(factors)
 
 
-def _symmetric_factors(matrix: np.ndarray) -> np.ndarray:
-    """Non-negative ``H`` with ``matrix ~ H @ H.T``. The largest gap between eigenvalues picks its number of columns."""
-    values, vectors = np.linalg.eigh(matrix)
-    values, vectors = np.maximum(values[::-1], 0), vectors[:, ::-1]
-    gaps = -np.diff(np.pad(values, (0, MAX_TOPICS + 1)))
-    count = MIN_TOPICS + int(np.argmax(gaps[MIN_TOPICS - 1 : MAX_TOPICS]))
-    leading = vectors[:, :count] * np.sqrt(values[:count])
-    factors = np.maximum(leading * np.where((leading**3).sum(axis=0) < 0, -1, 1), 0) + matrix.mean() / 100
-    for _ in range(_ITERATIONS):
-        factors *= 0.5 + 0.5 * (matrix @ factors) / (factors @ (factors.T @ factors) + _TINY)
-    return factors
+def _first_guess(together: np.ndarray) -> np.ndarray:
+    """Spectral clustering, which needs no random start. Every strong eigenvalue stands for a topic."""
+    uses = together.sum(axis=1)
+    scale = 1 / np.sqrt(uses + uses.mean() + _TINY)
+    values, vectors = np.linalg.eigh(together * np.outer(scale, scale))
+    count = np.clip(np.count_nonzero(values >= values[-2] / 2), MIN_TOPICS, MAX_TOPICS)
+    places = remainder = vectors[:, -count:]
+    # The words that point in the most different directions anchor one topic each.
+    anchors = []
+    for _ in range(places.shape[1]):
+        anchors.append(np.argmax((remainder**2).sum(axis=1)))
+        direction = remainder[anchors[-1]]
+        remainder = remainder - np.outer(remainder @ direction, direction) / (direction @ direction)
+    left, _, right = np.linalg.svd(places[anchors].T)
+    return _rows_to_shares(np.maximum(places @ left @ right, 0))
+
+
+def _rows_to_shares(matrix: np.ndarray) -> np.ndarray:
+    return matrix / (matrix.sum(axis=1, keepdims=True) + _TINY)
 
 
 def topic_terms(topics: DataFrame, count: int = 8) -> DataFrame:
@@ -98,14 +115,14 @@ def topic_terms(topics: DataFrame, count: int = 8) -> DataFrame:
 def assign_topics(
     reviews: DataFrame, topics: DataFrame, word_forms: WordForms, text_column: str = "clean_text"
 ) -> DataFrame:
-    """One row per review with the ``topic`` of its bank in which its words weigh most, and that topic's terms.
+    """One row per review with the ``topic`` of its bank that its words vote for, and that topic's terms.
 
-    ``topic_share`` is the topic's part of the review's weight in all topics. Both are null for a review that has
-    none of its bank's topic words.
+    A word votes with its squared shares, so one that all topics use counts for little. ``topic_share`` is the
+    winner's part of the votes. Both are null for a review that has none of its bank's topic words.
     """
     numbers = range(1, MAX_TOPICS + 1)
     weights = topics.groupBy("bank_name", "word").agg(
-        *(F.expr(f"sum(if(topic = {number}, weight, 0)) AS in_{number}") for number in numbers)
+        *(F.expr(f"sum(if(topic = {number}, share * share, 0)) AS in_{number}") for number in numbers)
     )
     words = word_forms.attach_content_words(reviews, text_column, "_words").select(
         ROW_KEY, "bank_name", F.explode_outer(F.array_distinct("_words")).alias("word")

@@ -1,6 +1,6 @@
 """The results of ``queries.cleaning`` in DuckDB's SQL."""
 
-from starsift.queries.shared_sql import processed, repaired, trimmed
+from starsift.queries.shared_sql import nan_as_null, processed, repaired, trimmed
 from starsift.schemas import RAW_REVIEWS
 
 _TRIMMED_COLUMNS = ", ".join(f"{trimmed(name)} AS {name}" for name, kind in RAW_REVIEWS.items() if kind == "string")
@@ -12,7 +12,7 @@ _LENGTHS = f"""(
 
 PREPROCESS_REVIEWS = f"SELECT * FROM {processed()}"
 
-CONFORM_RAW_REVIEWS = f"SELECT * REPLACE ({_TRIMMED_COLUMNS}, nullif(rating, 'NaN'::DOUBLE) AS rating) FROM raw_reviews"
+CONFORM_RAW_REVIEWS = f"SELECT * REPLACE ({_TRIMMED_COLUMNS}, {nan_as_null('rating')}) FROM raw_reviews"
 
 CLEAN_TEXT = f"SELECT ingest_seq, clean_text, text_length, text_length > 5 AS is_kept FROM {repaired()}"
 

@@ -1,6 +1,6 @@
 """The results of ``queries.collection`` in DuckDB's SQL."""
 
-from starsift.queries.shared_sql import RESPONSE_RECORDS, json_field, processed
+from starsift.queries.shared_sql import RESPONSE_RECORDS, json_field, nan_as_null, processed
 
 COLLECT_APP_INFO = f"""
 WITH usable AS (
@@ -41,9 +41,9 @@ FROM collected c LEFT JOIN {processed("collected")} p ON c.ingest_seq = p.ingest
 
 FLATTEN_REVIEW_PAYLOADS = f"SELECT * EXCLUDE (run_id, app_id, attempt, country, fetched_at) FROM {RESPONSE_RECORDS}"
 
-REVIEW_CSV_ROUND_TRIP = """
+REVIEW_CSV_ROUND_TRIP = f"""
 SELECT ingest_seq, nullif(review_id, '') AS review_id, nullif(review_text, '') AS review_text,
-       nullif(rating, 'NaN'::DOUBLE) AS rating, nullif(review_date, '') AS review_date,
+       {nan_as_null("rating")}, nullif(review_date, '') AS review_date,
        nullif(user_name, '') AS user_name, thumbs_up, nullif(reply_content, '') AS reply_content,
        nullif(bank_code, '') AS bank_code, nullif(bank_name, '') AS bank_name, nullif(source, '') AS source,
        nullif(review_version, '') AS review_version

@@ -28,7 +28,7 @@ def key_insights(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     enriched = _scored_and_themed(tables).select("bank_name", *SENTIMENT_COLUMNS, "identified_themes")
     stored = tables.stage("enriched_reviews", enriched)
-    return insights.export_key_insights(spark, stored, stored, f"{tables.output_folder}/key_insights.txt")
+    return insights.export_key_insights(spark, f"{tables.output_folder}/key_insights.txt", stored, stored)
 
 
 def bank_insights(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +37,7 @@ def bank_insights(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_with_lexicon(tables.processed_reviews(), tables.lexicon).select(*REVIEW_COLUMNS, *SENTIMENT_COLUMNS)
     stored = tables.stage("scored_reviews", scored)
     app_info, banks = tables.path("app_info"), tables.path("stored_banks")
-    return insights.export_bank_insights(spark, stored, stored, app_info, banks, tables.output_folder)
+    return insights.export_bank_insights(spark, stored, app_info, banks, tables.output_folder)
 
 
 def monthly_bank_trends(spark: SparkSession, folder: str) -> DataFrame:

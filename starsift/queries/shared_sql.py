@@ -6,12 +6,13 @@ Spark code that it checks. A function that takes ``reviews`` takes the name of a
 
 WHITE_SPACE_CLASS = r"\s\x0b\x85\p{Z}"
 
-STORED_REVIEWS = """(
-    SELECT * REPLACE (
-        nullif(rating, 'NaN'::DOUBLE) AS rating, nullif(sentiment_score, 'NaN'::DOUBLE) AS sentiment_score
-    )
-    FROM stored_reviews
-)"""
+
+def nan_as_null(column: str) -> str:
+    """A select item: the column with NaN as null."""
+    return f"CASE WHEN NOT isnan({column}) THEN {column} END AS {column}"
+
+
+STORED_REVIEWS = f"(SELECT * REPLACE ({nan_as_null('rating')}, {nan_as_null('sentiment_score')}) FROM stored_reviews)"
 
 LABEL_COUNTS = """
     count(*) FILTER (sentiment_label = 'positive') AS positive_count,
@@ -56,7 +57,7 @@ def repaired(reviews: str = "raw_reviews") -> str:
     no_emoji = rf"regexp_replace({no_links}, '[\x{{1F300}}-\x{{1F64F}}\x{{1F680}}-\x{{1FAFF}}]', '', 'g')"
     return rf"""(
     WITH read AS (
-        SELECT * REPLACE (nullif(rating, 'NaN'::DOUBLE) AS rating, {trimmed("review_date")} AS review_date),
+        SELECT * REPLACE ({nan_as_null("rating")}, {trimmed("review_date")} AS review_date),
                trim(regexp_replace({no_emoji}, '[^a-z0-9.,!?]+', ' ', 'g')) AS clean_text
         FROM {reviews}
     ), parsed AS (

@@ -56,7 +56,7 @@ def load_new_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table after adding the cleaned and scored raw reviews whose ids it lacked."""
     tables = Tables(spark, folder)
     warehouse, scored = _prepare_load(tables)
-    warehouse_jobs.load_new_reviews(spark, scored, scored, tables.path("app_info"), warehouse.path)
+    warehouse_jobs.load_new_reviews(spark, scored, tables.path("app_info"), warehouse.path)
     return warehouse.flag_new(warehouse.reviews)
 
 
@@ -64,7 +64,7 @@ def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Each bank's reviews before and after loading new banks and then new reviews."""
     tables = Tables(spark, folder)
     warehouse, scored = _prepare_load(tables)
-    warehouse_jobs.refresh_warehouse(spark, scored, scored, tables.path("app_info"), warehouse.path)
+    warehouse_jobs.refresh_warehouse(spark, scored, tables.path("app_info"), warehouse.path)
     counts = {"reviews_before": "count_if(NOT is_new)", "reviews_added": "count_if(is_new)", "reviews_after": "count(*)"}
     figures = [F.expr(count).alias(name) for name, count in counts.items()]
     reviews = warehouse.flag_new(warehouse.reviews)

@@ -90,13 +90,13 @@ def _as_declared(header: str, stored_type: str, schema: Schema) -> Column | str:
 
 def _scan_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Only the header line is inspected; types come from ``schema`` and are never guessed from the data."""
-    options = {**_CSV_DIALECT, "multiLine": "true", "lineSep": "\n"}
-    headers = spark.read.options(**options).csv(path).columns
-    if not headers:
+    first_line = spark.read.text(path, lineSep="\n").first()
+    if first_line is None:
         raise InvalidInputError(f"{path} is empty")
-    if headers[-1].endswith("\r"):
-        del options["lineSep"]
-        headers = spark.read.options(**options).csv(path).columns
+    # Left to detect the line ending, the parser would also rewrite carriage returns inside values.
+    line_ending = {} if first_line.value.endswith("\r") else {"lineSep": "\n"}
+    options = {**_CSV_DIALECT, **line_ending, "multiLine": "true"}
+    headers = spark.read.options(**options).csv(path).columns
     declared = {header: schema.get(column_name(header), "string").replace(_LIST_TYPE, "string") for header in headers}
     return spark.read.options(**options, mode="FAILFAST", enforceSchema="false").csv(path, ddl(declared))
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.queries.tables import STANDARD_TABLES
 from starsift.schemas import Schema
-from starsift.sources.files import constant_table
+from starsift.sources.files import constant_table, write_table
 
 
 def data_folder(scale: str) -> str:
@@ -30,6 +30,12 @@ def texts(spark: SparkSession, *values: str | None, column: str = "clean_text")
     return table(spark, {"ingest_seq": "bigint", column: "string"}, *enumerate(values))
 
 
+def stored(frame: DataFrame, path: os.PathLike) -> str:
+    """Write the frame and return its path."""
+    write_table(frame, str(path))
+    return str(path)
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as plain tuples, sorted."""
     return sorted((tuple(row) for row in frame.select(*columns or ["*"]).collect()), key=_sort_key)
