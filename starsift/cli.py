@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from starsift.jobs import analysis, collect, insights, preprocess, sentiment, streams, themes, warehouse
+from starsift.jobs import analysis, collect, insights, language, preprocess, sentiment, streams, themes, warehouse
 from starsift.jobs.resources import Resources
 from starsift.queries.catalog import run_query
 from starsift.session import build_session
@@ -23,6 +23,8 @@ JOBS = (
     sentiment.train_sentiment_classifier,
     sentiment.compare_methods,
     themes.run_thematic_analysis,
+    language.annotate_reviews,
+    language.discover_review_topics,
     analysis.analyze_reviews,
     insights.export_key_insights,
     insights.export_bank_insights,

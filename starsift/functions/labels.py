@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import let
-from starsift.functions.numbers import COMPARED_PLACES, percentage
+from starsift.functions.numbers import COMPARED_PLACES, nan_to_null, percentage
 
 POSITIVE = "positive"
 NEUTRAL = "neutral"
@@ -17,7 +17,7 @@ DEFAULT_THRESHOLD = 0.5
 def label_by_threshold(score: Column | str, threshold: float = DEFAULT_THRESHOLD) -> Column:
     """Positive above ``threshold``, negative below ``-threshold``, otherwise neutral, also exactly on either."""
     return let(
-        F.round(score, COMPARED_PLACES),
+        F.round(nan_to_null(score), COMPARED_PLACES),
         lambda value: F.when(value > threshold, POSITIVE).when(value < -threshold, NEGATIVE).otherwise(NEUTRAL),
     )
 

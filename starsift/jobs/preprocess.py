@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starsift.jobs.logs import log_table
 from starsift.operators import cleaning
 from starsift.operators.profiling import missing_value_profile
+from starsift.plans.tasks import run_together
 from starsift.schemas import RAW_REVIEWS, REVIEW_ORDER, ROW_KEY, SCORED_REVIEWS
 from starsift.sources.files import read_table, write_and_reopen
 from starsift.validation import require_rows
@@ -43,13 +44,16 @@ def preprocess_reviews(
     raw = read_table(spark, input_path, RAW_REVIEWS, cleaning.REQUIRED_COLUMNS, position=ROW_KEY)
     require_rows(raw, input_path)
     missing_values = missing_value_profile(raw)
-    log_table(logger, "Missing values per bank", missing_values)
 
     # Counting after the sort puts the counters in the writing stage, where a retried task is counted once.
     counted = Observation()
     ordered = cleaning.preprocess_reviews(raw, run_date, date_formats=date_formats, copies="_copies").orderBy(*REVIEW_ORDER)
     observed = ordered.observe(counted, F.count("*").alias("kept"), F.expr("coalesce(sum(_copies - 1), 0) AS removed"))
-    processed = write_and_reopen(observed.drop("_copies"), output_path)
+    processed, _ = run_together(
+        spark,
+        lambda: write_and_reopen(observed.drop("_copies"), output_path),
+        lambda: log_table(logger, "Missing values per bank", missing_values),
+    )
 
     counts = counted.get
     logger.info("Kept %(kept)d reviews and removed %(removed)d duplicates", counts)

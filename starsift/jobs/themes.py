@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from starsift.jobs.preprocess import read_processed_reviews
 from starsift.jobs.resources import Resources
 from starsift.operators.bank_themes import EXAMPLES_PER_THEME, bank_theme_profiles, theme_metrics, theme_summary_wide
-from starsift.operators.keywords import KEYWORD_METHODS, KEYWORDS_PER_REVIEW, TfIdf, extract_keywords
+from starsift.operators.keywords import KEYWORD_METHODS, KEYWORDS_PER_REVIEW, extract_keywords
 from starsift.operators.reports import thematic_output, theme_report
+from starsift.operators.tfidf import TfIdf
 from starsift.operators.themes import Taxonomy, assign_themes
 from starsift.plans.reuse import materialize
 from starsift.plans.sizing import spread

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.operators.keywords import TfIdf
+from starsift.operators.tfidf import TfIdf
 from starsift.operators.words import WordForms
 from starsift.plans.lookups import TokenLookup
 from starsift.plans.reuse import materialize

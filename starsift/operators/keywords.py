@@ -1,15 +1,11 @@
 """Keywords of reviews, by TF-IDF over words and phrases or from a tagger's annotations."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.arrays import array_sum, collect_in_order, empty_strings, let, ngrams, runs
-from starsift.functions.numbers import COMPARED_PLACES
+from starsift.functions.arrays import collect_in_order, empty_strings
 from starsift.functions.text import trim_white_space, word_count
-from starsift.operators.words import WordForms
-from starsift.plans.lookups import TokenLookup
+from starsift.operators.tfidf import TfIdf
 from starsift.plans.ranking import top, top_per_group
 from starsift.schemas import ROW_KEY
 from starsift.validation import require_choice
@@ -22,78 +18,11 @@ KEYWORD_ENTITIES = ("ORG", "PRODUCT", "EVENT", "WORK_OF_ART")
 KEYWORD_WORD_CLASSES = ("NOUN", "PROPN", "VERB", "ADJ")
 MAX_PHRASE_WORDS = 3
 
-# A term that no text can produce. Giving it to every review counts reviews in the same pass that counts terms.
-_EVERY_REVIEW = ""
 # Sums over many reviews carry more floating-point noise than single weights, and are compared more coarsely.
 _SUM_PLACES = 6
 _SKETCH_MERGERS = 256
 
 
-@dataclass(frozen=True)
-class TfIdf:
-    """Smoothed, length-normalised TF-IDF over runs of content words.
-
-    Fitting is one aggregation by term. Weighing looks terms up within each review's row, so the review-by-term
-    matrix is never shuffled.
-    """
-
-    word_forms: WordForms
-    text_column: str = "clean_text"
-    ngram_range: tuple[int, int] = (1, 3)
-    min_reviews: int = 2
-    vocabulary_size: int = 5000
-
-    def attach_terms(self, reviews: DataFrame, output: str) -> DataFrame:
-        """Add ``output``: every term occurrence. Terms span the stop words and punctuation between their words."""
-        words = self.word_forms.attach_content_words(reviews, self.text_column, output)
-        return words.withColumn(output, ngrams(output, *self.ngram_range))
-
-    def fit(self, reviews: DataFrame) -> DataFrame:
-        """The vocabulary: the most frequent terms that enough reviews share, with their counts and ``idf``."""
-        termed = self.attach_terms(reviews.select(self.text_column), "terms")
-        ordered = termed.select(F.sort_array(F.array_append("terms", _EVERY_REVIEW)).alias("terms"))
-        occurrences = ordered.selectExpr("terms", "posexplode_outer(terms) AS (place, term)")
-        counts = occurrences.groupBy("term").agg(
-            F.count("*").alias("total_count"), F.expr("count_if(NOT get(terms, place - 1) <=> term) AS doc_count")
-        )
-        is_real = F.col("term") != _EVERY_REVIEW
-        shared = counts.where(F.col("doc_count") >= self.min_reviews)
-        kept = shared.orderBy(is_real, F.desc("total_count"), "term").limit(self.vocabulary_size + 1)
-        return kept.selectExpr("*", "ln((1 + max(doc_count) OVER ()) / (1 + doc_count)) + 1 AS idf").where(is_real)
-
-    def weigh(self, reviews: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
-        """Add ``term_weights``: ``struct<term, term_count, weight>`` for each vocabulary term of the review.
-
-        ``vocabulary`` defaults to the one fitted on ``reviews``. With a stored one, this works on streams.
-        """
-        vocabulary = self.fit(reviews) if vocabulary is None else vocabulary
-        lookup = TokenLookup(vocabulary, "term", F.struct("term", "idf"))
-        found = lookup.attach(self.attach_terms(reviews, "_terms"), "_terms", "_terms")
-        counted = runs(F.sort_array(F.array_compact("_terms")))
-        return found.withColumn("term_weights", let(counted, _unit_weights)).drop("_terms")
-
-
-def _unit_weights(counted: Column) -> Column:
-    def raw_weight(run: Column) -> Column:
-        return run["length"] * run["value"]["idf"]
-
-    def entry(run: Column, norm: Column) -> Column:
-        term, count = run["value"]["term"], run["length"].cast("bigint")
-        return F.struct(term.alias("term"), count.alias("term_count"), (raw_weight(run) / norm).alias("weight"))
-
-    length = F.sqrt(array_sum(F.transform(counted, lambda run: F.pow(raw_weight(run), 2))))
-    return let(length, lambda norm: F.transform(counted, lambda run: entry(run, norm)))
-
-
-def top_terms(term_weights: Column | str, count: int = KEYWORDS_PER_REVIEW) -> Column:
-    """The terms with the highest weights in a ``term_weights`` column, ties in alphabetical order."""
-
-    def sortable(entry: Column) -> Column:
-        return F.struct(F.rint(entry["weight"] * -(10.0**COMPARED_PLACES)), entry["term"].alias("term"))
-
-    return F.slice(F.sort_array(F.transform(term_weights, sortable))["term"], 1, count)
-
-
 def weight_matrix(weighed: DataFrame, *keys: str) -> DataFrame:
     """The sparse matrix: one row with ``keys`` for each review and vocabulary term in it."""
     return weighed.select(*keys, F.inline_outer("term_weights")).where("term IS NOT NULL")
@@ -187,7 +116,7 @@ def extract_keywords(
         if tfidf is None:
             raise ValueError(f"keyword method {method!r} needs TF-IDF settings")
         weighed = tfidf.weigh(reviews)
-        reviews = weighed.withColumn("keywords_tfidf", top_terms("term_weights", count)).drop("term_weights")
+        reviews = weighed.withColumn("keywords_tfidf", F.slice("term_weights.term", 1, count)).drop("term_weights")
         lists.append("keywords_tfidf")
     if method in ("linguistic", "both"):
         if annotations is None:

@@ -1,11 +1,13 @@
 """A linear sentiment classifier over words and word pairs, stored as a plain ``(term, weight)`` table."""
 
 import math
+import re
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.arrays import array_sum, let, ngrams
+from starsift.functions.arrays import array_sum, let
 from starsift.functions.labels import NEGATIVE, NEUTRAL, POSITIVE
 from starsift.functions.numbers import COMPARED_PLACES, by_stars, nan_to_null
 from starsift.functions.text import alphanumeric_tokens
@@ -18,8 +20,12 @@ from starsift.validation import require_columns
 BIAS_TERM = "<bias>"
 
 
-def _features(text: Column | str) -> Column:
-    return F.array_append(ngrams(alphanumeric_tokens(text), 1, 2), BIAS_TERM)
+def _with_features(reviews: DataFrame, text: Column | str, pair_starts: Collection[str] | None = None) -> DataFrame:
+    """Add ``_features``: the bias term, the tokens, and the token pairs, or only those that begin in ``pair_starts``."""
+    wanted = "true" if pair_starts is None else "token IN ({})".format(", ".join(f"'{w}'" for w in ["", *pair_starts]))
+    pairs = f"array_compact(transform(tokens, (token, i) -> if({wanted}, token || ' ' || get(tokens, i + 1), NULL)))"
+    features = f"transform(array(_features), tokens -> concat(array('{BIAS_TERM}'), tokens, {pairs}))[0]"
+    return reviews.withColumn("_features", alphanumeric_tokens(text)).withColumn("_features", F.expr(features))
 
 
 def _sigmoid(value: Column) -> Column:
@@ -32,6 +38,13 @@ class LinearModel:
     def __init__(self, weights: DataFrame):
         require_columns(weights, MODEL_WEIGHTS, "the model")
         self._lookup = TokenLookup(weights, "term", "weight")
+        # Building a pair costs more than all else, so it is skipped where the model has no pair with that first word.
+        terms = self._lookup.keys_if_few()
+        self._pair_starts = None if terms is None else {m[1] for term in terms if (m := re.match("([a-z0-9]+) ", term))}
+
+    def _with_weights(self, reviews: DataFrame, text: Column | str) -> DataFrame:
+        featured = _with_features(reviews, text, self._pair_starts)
+        return self._lookup.attach(featured, "_features", "_weights").drop("_features")
 
     def classify(self, reviews: DataFrame, text: Column) -> DataFrame:
         """Add ``sentiment_label`` and ``confidence``. A text without tokens, or whose sum is NaN, is neutral with 0."""
@@ -40,7 +53,7 @@ class LinearModel:
         label = F.when(F.isnull(log_odds), NEUTRAL).when(rounded >= 0, POSITIVE).otherwise(NEGATIVE)
         total = let("_weights", lambda weights: F.when(F.size(weights) > 1, nan_to_null(array_sum(weights))))
         return (
-            self._lookup.attach(reviews, _features(text), "_weights")
+            self._with_weights(reviews, text)
             .withColumn("_log_odds", total)
             .withColumns({"sentiment_label": label, "confidence": F.coalesce(_sigmoid(F.abs(log_odds)), F.lit(0.0))})
             .drop("_weights", "_log_odds")
@@ -48,7 +61,7 @@ class LinearModel:
 
     def predict(self, reviews: DataFrame, text_column: str = "review_text") -> DataFrame:
         """Add ``positive_probability`` and ``predicted_label``, which is never neutral, from the whole text."""
-        weighed = self._lookup.attach(reviews, _features(text_column), "_weights")
+        weighed = self._with_weights(reviews, text_column)
         predicted = weighed.withColumn("positive_probability", _sigmoid(array_sum("_weights"))).drop("_weights")
         label = F.when(F.col("positive_probability") >= 0.5, POSITIVE).otherwise(NEGATIVE)
         return predicted.withColumn("predicted_label", label)
@@ -68,7 +81,7 @@ def fit_weights(
     ``min_occurrences`` to get a weight, which keeps typing errors and names out of the model.
     """
     labelled = with_star_label(reviews).where("star_label IS NOT NULL")
-    occurrences = labelled.select("star_label", F.explode(_features(text_column)).alias("term"))
+    occurrences = _with_features(labelled, text_column).select("star_label", F.explode_outer("_features").alias("term"))
     is_bias = F.col("term") == BIAS_TERM
     per_class = [F.count_if(F.col("star_label") == label).alias(label) for label in (POSITIVE, NEGATIVE)]
     frequent = F.col(POSITIVE) + F.col(NEGATIVE) >= min_occurrences

@@ -107,7 +107,9 @@ def text_length_density(reviews: DataFrame, points: int = 200, by: str = "bank_c
     A bank needs two different lengths to have a curve.
     """
     per_bank = f"OVER (PARTITION BY {by})"
-    centred = _length_counts(reviews, by).selectExpr(
+    # Every row grows into a whole grid, so these few rows are worth spreading over all cores.
+    counts = _length_counts(reviews, by).repartition(reviews.sparkSession.sparkContext.defaultParallelism, by)
+    centred = counts.selectExpr(
         "*",
         f"sum(count) {per_bank} AS n",
         f"count(*) {per_bank} AS lengths",

@@ -1,17 +1,24 @@
 """Word classes, lemmas, noun phrases and named entities for every review.
 
-A full language model is too slow to run on everything, so it usually sees a sample. ``fit_tagger`` distils its
-annotations into a table that Spark can apply to all reviews, and ``annotate_reviews`` gives rows of the same shape.
+``annotate_with_model`` runs a pretrained language model. That is slow, so it usually sees only part of the reviews;
+``fit_tagger`` distils its annotations into a table, with which ``annotate_reviews`` tags all of them inside Spark.
 """
 
+from collections.abc import Callable, Iterator
+from typing import Any
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import let, runs
-from starsift.functions.text import tokens_with_punctuation, trim_white_space, word_count
+from starsift.functions.text import lower_case, tokens_with_punctuation, trim_white_space, word_count
 from starsift.plans.lookups import TokenLookup
 from starsift.plans.reuse import materialize
-from starsift.schemas import ROW_KEY
+from starsift.plans.tasks import ship_with_tasks
+from starsift.schemas import REVIEW_ANNOTATIONS, ROW_KEY, ddl
+
+ship_with_tasks(__name__)
 
 NOUNS = ("NOUN", "PROPN")
 NOUN_MODIFIERS = ("DET", "ADJ")
@@ -24,6 +31,31 @@ _BEFORE = "<"
 _UNKNOWN_WORD = "struct(0D AS certainty, 'NOUN' AS tag, '' AS entity, string(NULL) AS lemma, false AS is_stop)"
 
 
+def annotate_with_model(reviews: DataFrame, load: Callable[[], Any], text_column: str = "review_text") -> DataFrame:
+    """One row per token, noun phrase (``chunk``) and ``entity`` that a language model finds in the lower-cased text.
+
+    ``load`` runs once per task and returns an object with spaCy's interface, as ``spacy.load`` does.
+    """
+
+    def annotate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = load()
+        for batch in batches:
+            documents = zip(batch[ROW_KEY], model.pipe(batch["text"]), strict=True)
+            rows = [(key, *span) for key, document in documents for span in _model_spans(document)]
+            yield pd.DataFrame(rows, columns=list(REVIEW_ANNOTATIONS))
+
+    return reviews.select(ROW_KEY, lower_case(text_column).alias("text")).mapInPandas(annotate, ddl(REVIEW_ANNOTATIONS))
+
+
+def _model_spans(document: Any) -> Iterator[tuple]:
+    for token in document:
+        yield "token", token.i, token.text, token.lemma_, token.pos_, token.is_stop
+    for phrase in document.noun_chunks:
+        yield "chunk", phrase.start, phrase.text, None, None, None
+    for entity in document.ents:
+        yield "entity", entity.start, entity.text, None, entity.label_, None
+
+
 def _word_clue(word: Column) -> Column:
     return F.when(word.rlike(r"\A[0-9]+\z"), _NUMBER).otherwise(word)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.arrays import collect_in_order
 from starsift.functions.text import lower_case, word_count
-from starsift.plans.joins import join_lookup
+from starsift.plans.joins import join_lookup, with_list_per_row
 from starsift.plans.reuse import materialize
 from starsift.plans.sizing import rows_if_few
 from starsift.plans.tasks import ship_with_tasks
@@ -52,12 +52,10 @@ class Taxonomy:
 
     def attach_matches(self, reviews: DataFrame, text_column: str, output: str) -> DataFrame:
         """Add ``output``: ``struct<theme, theme_score, matched_keywords>`` for each matching theme, best first."""
-        no_matches = F.expr(f"cast(array() as {_MATCHES_TYPE})")
         if self._few_keywords is None:
-            matched = self._match_by_join(reviews, text_column)
-            return matched.withColumn(output, F.coalesce("_found", no_matches)).drop("_row", "_found")
+            return with_list_per_row(reviews, output, lambda keyed: self._match_by_join(keyed, text_column))
         if not self._few_keywords:
-            return reviews.withColumn(output, no_matches)
+            return reviews.withColumn(output, F.array().cast(_MATCHES_TYPE))
         keywords = pd.DataFrame(self._few_keywords, columns=self._keywords.columns)
 
         @F.arrow_udf(_MATCHES_TYPE)
@@ -66,10 +64,9 @@ class Taxonomy:
 
         return reviews.withColumn(output, match_themes(lower_case(text_column)))
 
-    def _match_by_join(self, reviews: DataFrame, text_column: str) -> DataFrame:
+    def _match_by_join(self, keyed: DataFrame, text_column: str) -> DataFrame:
         keywords = materialize(self._keywords)
         lengths = keywords.agg(F.collect_set(F.length("keyword"))).first()[0]
-        keyed = materialize(reviews.withColumn("_row", F.monotonically_increasing_id()))
         texts = keyed.select("_row", lower_case(text_column).alias("text"))
         # The lookahead yields overlapping substrings; none may start in the middle of a surrogate pair.
         substrings = (F.regexp_extract_all("text", F.lit(rf"(?s)(?!\p{{Cs}})(?=(.{{{n}}}))"), 1) for n in lengths)
@@ -81,7 +78,7 @@ class Taxonomy:
         )
         match = F.expr("struct(theme, theme_score, found AS matched_keywords)")
         best_first = collect_in_order(match, F.negative("theme_score"), "theme_order", "theme")
-        return keyed.join(scores.groupBy("_row").agg(best_first.alias("_found")), "_row", "left")
+        return scores.groupBy("_row").agg(best_first)
 
 
 class _Matcher:

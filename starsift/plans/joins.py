@@ -1,6 +1,6 @@
 """Joins between reviews and the tables that describe them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +35,17 @@ def join_new_columns(rows: DataFrame, other: DataFrame, key: str, how: str) -> D
     return rows.join(other.select(key, *added), key, how)
 
 
+def with_list_per_row(rows: DataFrame, output: str, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add a list that is worked out by exploding, joining and regrouping each row.
+
+    ``derive`` gets the rows with a unique ``_row`` and returns ``(_row, list)``; rows that it leaves out get an
+    empty list. The numbered rows are written first, because a recomputed task might number them differently.
+    """
+    keyed = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+    joined = keyed.join(derive(keyed).toDF("_row", "_list"), "_row", "left")
+    return joined.withColumn(output, F.coalesce("_list", F.array())).drop("_row", "_list")
+
+
 def without_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys do not occur in ``stored``. Null keys equal each other.
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import collect_in_order
-from starsift.plans.joins import join_lookup
+from starsift.plans.joins import join_lookup, with_list_per_row
 from starsift.plans.reuse import materialize
 from starsift.plans.sizing import rows_if_few
 from starsift.validation import InvalidInputError
@@ -34,6 +34,10 @@ class TokenLookup:
         if has_repeats:
             raise InvalidInputError(f"the dictionary lists a {key} more than once")
 
+    def keys_if_few(self) -> list[str] | None:
+        """The keys of a dictionary that is small enough to be a constant, otherwise ``None``."""
+        return None if self._buckets is None else [key for bucket in self._buckets for key in bucket]
+
     def attach(self, rows: DataFrame, tokens: Column | str, output: str, *, keep_unlisted: bool = False) -> DataFrame:
         """Add ``output``: an array with the value of each of the row's ``tokens``.
 
@@ -54,15 +58,13 @@ class TokenLookup:
         return rows.withColumn(output, F.transform(tokens, value_of))
 
     def _attach_by_join(self, rows: DataFrame, tokens: Column | str, output: str, keep_unlisted: bool) -> DataFrame:
-        keys = F.col(tokens) if isinstance(tokens, str) else tokens
-        keyed = materialize(rows.withColumns({"_row": F.monotonically_increasing_id(), "_keys": keys}))
-        occurrences = keyed.select("_row", F.posexplode("_keys").alias("_position", "_key"))
-        found = join_lookup(occurrences, self._entries, ["_key"], "left", salt_by=["_row"])
-        value = F.coalesce("_value", "_key") if keep_unlisted else "_value"
-        values = found.groupBy("_row").agg(collect_in_order(value, "_position").alias("_values"))
-        no_tokens = F.expr(f"cast(array() as array<{self._value_type}>)")
-        joined = keyed.join(values, "_row", "left").withColumn(output, F.coalesce("_values", no_tokens))
-        return joined.drop("_row", "_keys", "_values")
+        def values(keyed: DataFrame) -> DataFrame:
+            occurrences = keyed.select("_row", F.posexplode(tokens).alias("_position", "_key"))
+            found = join_lookup(occurrences, self._entries, ["_key"], "left", salt_by=["_row"])
+            value = F.coalesce("_value", "_key") if keep_unlisted else "_value"
+            return found.groupBy("_row").agg(collect_in_order(value, "_position"))
+
+        return with_list_per_row(rows, output, values)
 
 
 def _hash_buckets(rows: list[Row]) -> list[dict]:

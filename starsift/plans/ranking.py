@@ -76,10 +76,14 @@ def number_rows(rows: DataFrame, order: Order, number: str, *, known_small: bool
     if known_small:
         return rows.withColumn(number, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     placed = _sorted_slices(rows, order)
-    slices = placed.groupBy("_slice").agg(F.count("*").alias("size"), F.min("_slot").alias("first_slot"))
-    shifts = slices.selectExpr("_slice", "sum(size) OVER (ORDER BY _slice) - size - first_slot + 1 AS _shift")
-    numbered = join_lookup(placed, shifts, ["_slice"], "inner", salt_by=["_slot"])
-    return numbered.withColumn(number, F.expr("_slot + _shift")).drop("_slice", "_slot", "_shift")
+    # One row per task of the sort, however large the table is.
+    slices = placed.groupBy("_slice").agg(F.min("_slot"), F.count("*")).collect()
+    shifts, next_number = [0] * (max(slices, default=[0])[0] + 1), 1
+    for index, first_slot, size in sorted(slices):
+        shifts[index] = next_number - first_slot
+        next_number += size
+    shift = f"from_json('{shifts}', 'array<bigint>')[_slice]"
+    return placed.withColumn(number, F.expr(f"_slot + {shift}")).drop("_slice", "_slot")
 
 
 def with_mean_ranks(cells: DataFrame, groups: Sequence[str], value: str, weight: str, rank: str) -> DataFrame:

@@ -1,6 +1,9 @@
 """Computing something once when several later steps need it."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,14 +11,36 @@ from pyspark.sql import functions as F
 from starsift.session import is_local
 from starsift.sources.filesystem import OwnedFolder
 
+_scoped_folders: ContextVar[list[OwnedFolder] | None] = ContextVar("scoped_folders", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that every executor can reach. It lasts as long as the JVM."""
+    """A new folder under ``spark.checkpoint.dir``, which every executor can reach.
+
+    It is removed at the end of the enclosing ``scratch_scope`` or, outside of one, when the application ends.
+    """
     folder = OwnedFolder(spark, _scratch_root(spark), prefix=f"starsift-{purpose}")
-    folder.remove_at_exit()
+    scope = _scoped_folders.get()
+    if scope is None:
+        folder.remove_at_exit()
+    else:
+        scope.append(folder)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block makes when it ends, so that a long-lived session does not pile them up."""
+    folders = []
+    outer = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
 def _scratch_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.jobs import preprocess
 from starsift.operators import cleaning, profiling
+from starsift.plans.ranking import keep_first
 from starsift.queries.tables import RUN_DATE, Tables
 from starsift.schemas import ROW_KEY
 
@@ -45,6 +46,12 @@ def missing_value_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profile.select("bank_name", "column_name", "total_reviews", "missing_count", "missing_percentage")
 
 
+def dedup_keep_first(spark: SparkSession, folder: str) -> DataFrame:
+    """The first arrival of each review id: the review as it was before any edit."""
+    identified = Tables(spark, folder).read("raw_reviews").where("review_id != ''")
+    return keep_first(identified, ["review_id"], [ROW_KEY])
+
+
 def duplicate_count(spark: SparkSession, folder: str) -> DataFrame:
     """How many of the reviews that are long enough are copies, and how often the most copied one occurs."""
     candidates = cleaning.filter_short_reviews(Tables(spark, folder).raw_texts())

@@ -32,6 +32,11 @@ FROM (
 ) GROUP BY bank_name, column_name
 """
 
+DEDUP_KEEP_FIRST = """
+SELECT * FROM raw_reviews
+WHERE ingest_seq IN (SELECT min(ingest_seq) FROM raw_reviews WHERE review_id <> '' GROUP BY review_id)
+"""
+
 DUPLICATE_COUNT = f"""
 SELECT count(*) AS total_rows, count(*) FILTER (nth = 1) AS distinct_rows, count(*) FILTER (nth > 1) AS duplicate_rows,
        coalesce(max(nth), 0) AS most_copies

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.operators import cooccurrence, keywords, tagging, topics, words
-from starsift.operators.keywords import TfIdf
+from starsift.jobs import language
+from starsift.operators import cooccurrence, keywords, tagging, words
+from starsift.operators.tfidf import TfIdf
 from starsift.operators.themes import assign_themes
-from starsift.plans.reuse import materialize
 from starsift.queries.tables import Tables
 from starsift.schemas import ROW_KEY
 
@@ -113,5 +113,5 @@ def annotate_reviews(spark: SparkSession, folder: str) -> DataFrame:
 def discover_review_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Each processed review's topic, out of three to five learned for its bank, with the topic's leading terms."""
     tables = Tables(spark, folder)
-    reviews = materialize(tables.processed_reviews().select(ROW_KEY, "bank_name", "clean_text"))
-    return topics.assign_topics(reviews, topics.fit_topics(reviews, tables.word_forms), tables.word_forms)
+    processed = tables.stage("processed_reviews", tables.processed_reviews().select(ROW_KEY, "bank_name", "clean_text"))
+    return language.discover_review_topics(spark, processed, tables.output_folder, tables.resources())

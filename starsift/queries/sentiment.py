@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.functions import labels
 from starsift.jobs import sentiment as sentiment_jobs
 from starsift.operators import sentiment, sentiment_stats
 from starsift.plans.ranking import sample_rows
@@ -92,6 +93,13 @@ def train_sentiment_classifier(spark: SparkSession, folder: str, holdout_from: d
     return sentiment_jobs.train_sentiment_classifier(spark, reviews, model, holdout_from).predictions
 
 
+def label_by_threshold(spark: SparkSession, folder: str, threshold: float = labels.DEFAULT_THRESHOLD) -> DataFrame:
+    """Each stored review's label beside the one that its score earns under a threshold, to try one out."""
+    scored = Tables(spark, folder).read("stored_reviews").dropna(subset="sentiment_score")
+    earned = labels.label_by_threshold("sentiment_score", threshold)
+    return scored.select("review_id", *_RESULT, earned.alias("threshold_label"))
+
+
 def sentiment_overall(spark: SparkSession, folder: str) -> DataFrame:
     """The stored reviews' label counts and shares and their mean scores, rounded for a report."""
     return sentiment_stats.sentiment_overall(Tables(spark, folder).read("stored_reviews"))

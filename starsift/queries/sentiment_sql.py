@@ -82,6 +82,13 @@ SELECT scope, category, count(*) AS total_reviews, {share_of("positive")} AS pos
 FROM scoped WHERE category IS NOT NULL GROUP BY scope, category
 """
 
+LABEL_BY_THRESHOLD = f"""
+SELECT review_id, sentiment_label, sentiment_score,
+       CASE WHEN round(sentiment_score, 9) > 0.5 THEN 'positive'
+            WHEN round(sentiment_score, 9) < -0.5 THEN 'negative' ELSE 'neutral' END AS threshold_label
+FROM {STORED_REVIEWS} WHERE sentiment_score IS NOT NULL
+"""
+
 SENTIMENT_OVERALL = f"SELECT {_REPORTED_FIGURES} FROM {STORED_REVIEWS}"
 
 SENTIMENT_BY_RATING = f"""

@@ -1,6 +1,7 @@
 """Loading the warehouse and looking things up in it. Loads work on a copy, so the stored tables never change."""
 
-import uuid
+import re
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +12,10 @@ from starsift.operators import facts, profiling
 from starsift.operators.facts import REVIEW_COLUMNS, SENTIMENT_COLUMNS
 from starsift.operators.sentiment import score_with_lexicon
 from starsift.plans.ranking import number_rows
-from starsift.plans.reuse import materialize
+from starsift.plans.reuse import materialize, scratch_folder
 from starsift.plans.tasks import run_together
 from starsift.queries.tables import Tables
 from starsift.schemas import REVIEW_FACTS, ROW_KEY
-from starsift.session import is_local
 from starsift.sources.database import BANKS_TABLE, REVIEWS_TABLE, Database
 from starsift.sources.loads import LOAD_ID, AppendOnlyTable, Warehouse
 
@@ -91,7 +91,7 @@ def warehouse_database_round_trip(spark: SparkSession, folder: str, database: Da
     """The stored reviews with their banks, after a trip through a relational database.
 
     Without ``database``, the session's ``spark.starsift.database.url`` names it. If that is unset too, a session on
-    one JVM uses an in-memory database that no other process can see.
+    one JVM uses an embedded database that no other process can see.
     """
     tables = Tables(spark, folder)
     database = database or Database(spark, spark.conf.get(DATABASE_URL_SETTING, None) or _private_database_url(spark))
@@ -101,11 +101,13 @@ def warehouse_database_round_trip(spark: SparkSession, folder: str, database: Da
 
 
 def _private_database_url(spark: SparkSession) -> str:
-    if not is_local(spark):
+    """A new database in Spark's bundled Derby. It is thrown away, so it needs no log file and no forced writes."""
+    if not re.fullmatch(r"local(\[.*])?", spark.sparkContext.master):
         raise RuntimeError(f"set {DATABASE_URL_SETTING} to a database that all executors can reach")
-    # Keeps the embedded database from leaving a log file in the working directory.
-    getattr(spark._jvm, "java.lang.System").setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    return f"jdbc:derby:memory:starsift-{uuid.uuid4().hex};create=true"
+    java_system = getattr(spark._jvm, "java.lang.System")
+    java_system.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    java_system.setProperty("derby.system.durability", "test")
+    return f"jdbc:derby:{urlsplit(scratch_folder(spark, 'database')).path}/warehouse;create=true"
 
 
 def bank_rating_summary(spark: SparkSession, folder: str) -> DataFrame:

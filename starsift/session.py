@@ -9,6 +9,10 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A megabyte of compressed review text is seconds of work, too much for the smallest task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A job has more stages than the default of 100 generated classes can serve, and would keep recompiling them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # One sketch per bank stays in a hash table instead of forcing a sort of the input after 128 banks.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Recording the Python call site of every column operation makes building a plan ten times slower.

@@ -71,7 +71,7 @@ def read_table(
     stored = _scan_csv(spark, path, schema) if is_csv(path) else spark.read.parquet(path)
     columns = [_as_declared(name, stored_type, schema) for name, stored_type in stored.dtypes]
     table = stored.select(*columns)
-    require_columns(table, required, path)
+    require_columns(table, (name for name in required if name != position), path)
     if position is None or position in table.columns:
         return table
     place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
@@ -153,6 +153,6 @@ def _overwriting(frame: DataFrame, path: str) -> DataFrameWriter:
     written_by_spark = filesystem.count_matches(spark, f"{path}/{{part-*,_SUCCESS,_temporary,.*.crc}}")
     if filesystem.is_file(spark, path) or filesystem.count_matches(spark, f"{path}/*") > written_by_spark:
         raise FileExistsError(f"{path} holds something other than an earlier output and is not overwritten")
-    if any(filesystem.is_within(spark, folder, path) for folder in {f.rsplit("/", 1)[0] for f in frame.inputFiles()}):
+    if filesystem.is_read_by(frame, path):
         raise FileExistsError(f"{path} is also an input and is not overwritten")
     return frame.write.mode("overwrite")

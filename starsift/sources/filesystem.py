@@ -1,9 +1,10 @@
 """The few folder operations that DataFrame readers and writers lack, on any file system that Spark can reach."""
 
 import uuid
+from urllib.parse import urlsplit
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -37,20 +38,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def is_within(spark: SparkSession, path: str, folder: str) -> bool:
-    """Whether ``path`` is ``folder`` or lies under it, however the two are spelled."""
-
-    def qualified(name: str) -> str:
-        system, location = _resolve(spark, name)
-        return system.makeQualified(location).toString().rstrip("/") + "/"
-
-    return qualified(path).startswith(qualified(folder))
-
-
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder and its parents, unless they exist."""
-    system, location = _resolve(spark, path)
-    system.mkdirs(location)
+def is_read_by(frame: DataFrame, folder: str) -> bool:
+    """Whether the frame reads any file under ``folder``."""
+    spark = frame.sparkSession
+    system, location = _resolve(spark, folder)
+    prefix = urlsplit(system.makeQualified(location).toUri().toString())
+    # One string, because ``inputFiles()`` would fetch a large table's file names from the JVM one call at a time.
+    names = getattr(spark._jvm, "java.lang.String").join("\n", frame._jdf.inputFiles()).splitlines()
+    parents = map(urlsplit, {name[: name.rfind("/") + 1] for name in names})
+    return any(parent.netloc == prefix.netloc and parent.path.startswith(f"{prefix.path}/") for parent in parents)
 
 
 class OwnedFolder:

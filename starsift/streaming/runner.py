@@ -1,17 +1,20 @@
 """Starting the streams, on a landing folder or on a stored table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starsift.plans.reuse import scratch_folder
+from starsift.plans.reuse import scratch_folder, scratch_scope
 from starsift.schemas import Schema, ddl
 
 REPLAY_BATCHES = 3
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def read_landing_folder(spark: SparkSession, path: str, schema: Schema, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that appear in a folder, as a stream with a declared schema."""
@@ -29,7 +32,27 @@ def start(
     """Call ``write`` on every batch: each ``interval``, such as ``"1 minute"``, or else until no input is left."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).trigger(**trigger)
-    return writer.foreachBatch(lambda batch, batch_id: write(batch)).start()
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            write(batch)
+
+    with _few_state_partitions(stream.sparkSession) if output_mode != "append" else nullcontext():
+        return writer.foreachBatch(write_batch).start()
+
+
+@contextmanager
+def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """A query keeps the partition count it starts with, and every partition writes state files in every batch.
+
+    The aggregates here are small, so they get no more partitions than there are cores.
+    """
+    configured = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, min(int(configured), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, configured)
 
 
 def replay(table: DataFrame, batches: Sequence[Column], consumer: Callable[[DataFrame, str], StreamingQuery]) -> None:

@@ -72,11 +72,12 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
-    """The result has the statement's columns, types and rows, in any order."""
+def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> pa.Table:
+    """The result has the statement's columns, types and rows, in any order. Returns those rows."""
     actual, expected = result.toArrow(), run_sql(folder, sql)
     assert _columns(actual) == _columns(expected)
     assert_same_rows(_tuples(actual), _tuples(expected))
+    return actual
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:

@@ -8,7 +8,7 @@ import pytest
 
 from starsift import defaults
 from starsift.operators import cooccurrence, keywords, words
-from starsift.operators.keywords import TfIdf
+from starsift.operators.tfidf import TfIdf
 from starsift.operators.words import WordForms
 from starsift.schemas import REVIEW_ANNOTATIONS, WORD_FORMS
 from tests.support import in_order, rows_of, table, texts

@@ -36,11 +36,14 @@ def largest_task_share(frame):
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize("name", ["clean_text", "score_with_both", "lemmatize_reviews", "keywords_per_review"])
-def test_per_review_work_needs_neither_a_shuffle_nor_python(plan_of, name):
+@pytest.mark.parametrize(
+    ("name", "python_steps"),
+    [("clean_text", 0), ("score_with_both", 0), ("lemmatize_reviews", 0), ("tfidf_weights", 1), ("assign_themes", 1)],
+)
+def test_per_review_work_needs_no_shuffle_and_reads_only_the_text(plan_of, name, python_steps):
     plan = plan_of(name)
     assert required_shuffles(plan) == 0
-    assert "Python" not in plan
+    assert plan.count("Python") == plan.count("ArrowEvalPython") == python_steps
     assert "ReadSchema: struct<ingest_seq:bigint,review_text:string>" in plan
 
 
@@ -54,7 +57,7 @@ def test_reviews_are_cleaned_once_and_copies_are_dropped_before_the_shuffle(plan
 @pytest.mark.parametrize("name", ["theme_scores", "theme_cooccurrence", "keywords_by_bank_theme", "version_sentiment"])
 def test_themes_are_matched_once(plan_of, name):
     plan = plan_of(name)
-    assert plan.count("ArrowEvalPython") == 1
+    assert plan.count("match_themes(") == 1
     assert not re.search("CartesianProduct|NestedLoopJoin", plan)
 
 

@@ -1,5 +1,6 @@
 import random
 from collections import defaultdict
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,6 +75,26 @@ def test_the_tagger_knows_seen_words_and_guesses_unseen_ones_from_their_neighbou
     assert rows_of(linguistic_keywords(annotated)) == [(0, ["the fees", "newtown", "fee", "rise"])]
 
 
+def test_a_language_models_documents_become_annotation_rows(spark):
+    class Document(list):
+        """Made up for the test: takes every word for a noun, and the whole text for a phrase and a product."""
+
+        def __init__(self, text):
+            words = enumerate(text.split())
+            super().__init__(SimpleNamespace(i=i, text=w, lemma_=w[:-1], pos_="NOUN", is_stop=False) for i, w in words)
+            self.noun_chunks = self.ents = [SimpleNamespace(start=0, text=text, label_="PRODUCT")] if text else []
+
+    def load():
+        return SimpleNamespace(pipe=lambda batch: map(Document, batch))
+
+    annotated = tagging.annotate_with_model(texts(spark, "Cards", None, column="review_text").repartition(2), load)
+    assert rows_of(annotated) == [
+        (0, "chunk", 0, "cards", None, None, None),
+        (0, "entity", 0, "cards", None, "PRODUCT", None),
+        (0, "token", 0, "cards", "card", "NOUN", False),
+    ]
+
+
 @pytest.fixture(scope="module")
 def held_out_spans(spark):
     """The outside tagger's spans for a fifth of its reviews, beside ours from a tagger that never saw them."""
