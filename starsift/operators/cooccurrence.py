@@ -27,7 +27,7 @@ ship_with_tasks(__name__)
 _BUFFERED_PRODUCTS = 2_000_000
 
 
-def number_words(
+def _number_words(
     reviews: DataFrame, word_forms: WordForms, text_column: str, vocabulary_size: int
 ) -> tuple[DataFrame, DataFrame]:
     """The most frequent content words as ``(word_id, word, doc_count)``, and the reviews with their ``word_ids``.
@@ -119,7 +119,7 @@ def group_related_keywords(
     if not 0 < min_overlap <= 1:
         raise ValueError(f"min_overlap must lie above 0 and at most at 1, got {min_overlap}")
     part, whole = Fraction(min_overlap).limit_denominator(10_000).as_integer_ratio()
-    vocabulary, numbered = number_words(reviews.select(text_column), word_forms, text_column, vocabulary_size)
+    vocabulary, numbered = _number_words(reviews.select(text_column), word_forms, text_column, vocabulary_size)
     doc_counts = np.sort(vocabulary.select("doc_count").toArrow()["doc_count"].to_numpy())
 
     # A word cannot overlap enough with one that is in over 1 / min_overlap times as many reviews.

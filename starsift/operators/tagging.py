@@ -121,31 +121,25 @@ def fit_tagger(annotations: DataFrame) -> DataFrame:
 def annotate_reviews(reviews: DataFrame, tagger: DataFrame, text_column: str = "review_text") -> DataFrame:
     """One row per token, noun phrase (``chunk``) and ``entity`` of each review, by a table from ``fit_tagger``."""
     lookup = TokenLookup(tagger, "clue", F.struct("certainty", "tag", "entity", "lemma", "is_stop"))
-    tokenized = reviews.select(ROW_KEY, tokens_with_punctuation(text_column).alias("tokens"))
-    looked_up = lookup.attach(tokenized, let("tokens", _clues), "hints")
-    spans = let("tokens", lambda tokens: let(let("hints", _surest), lambda readings: _spans(tokens, readings)))
-    return looked_up.select(ROW_KEY, F.inline(spans))
-
-
-def _clues(tokens: Column) -> Column:
-    """Three clues per token: itself, the word before it and the word after it."""
-
-    def neighbour(mark: str, index: Column) -> Column:
-        return F.concat_ws("", F.lit(mark), F.get(tokens, index))
-
-    return F.flatten(
-        F.transform(tokens, lambda word, i: F.array(_word_clue(word), neighbour(_AFTER, i - 1), neighbour(_BEFORE, i + 1)))
-    )
-
-
-def _surest(hints: Column) -> Column:
-    """For each token, the most certain of what its three clues suggest."""
-
-    def reading(own: Column, i: Column) -> Column:
-        by_context = F.greatest(F.get(hints, i + 1), F.get(hints, i + 2))
-        return F.when(i % 3 == 0, F.coalesce(own, by_context, F.expr(_UNKNOWN_WORD)))
+    rows = reviews.select(ROW_KEY, tokens_with_punctuation(text_column).alias("tokens"))
+    rows = lookup.attach(rows, F.transform("tokens", _word_clue), "known")
+    rows = lookup.attach(rows, _neighbour_clues(_AFTER, -1), "after")
+    rows = lookup.attach(rows, _neighbour_clues(_BEFORE, 1), "before")
+    surer_guess = F.zip_with("after", "before", lambda after, before: F.greatest(after, before))
+    readings = F.zip_with("known", surer_guess, lambda known, guess: F.coalesce(known, guess, F.expr(_UNKNOWN_WORD)))
+    spans = let("tokens", lambda tokens: let(readings, lambda bound: _spans(tokens, bound)))
+    return rows.select(ROW_KEY, F.inline(spans))
+
+
+def _neighbour_clues(mark: str, step: int) -> Column:
+    """For each token that is not ``known``, the clue from the token ``step`` places away; null for the others."""
+
+    def clues(tokens: Column) -> Column:
+        return F.transform(
+            "known", lambda known, i: F.when(F.isnull(known), F.concat_ws("", F.lit(mark), F.get(tokens, i + step)))
+        )
 
-    return F.array_compact(F.transform(hints, reading))
+    return let("tokens", clues)
 
 
 def _spans(tokens: Column, readings: Column) -> Column:

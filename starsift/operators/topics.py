@@ -2,7 +2,7 @@
 
 Reviews are too short for topic models that work per document. As in Yan et al., "A Biterm Topic Model for Short
 Texts" (WWW 2013), topics instead explain which words occur together. Spark sums those co-occurrences over all
-reviews in one pass; only the sums, whose number the vocabulary bounds, are iterated on.
+reviews once; only the sums are iterated on, at most 44,850 for a bank's 300 most frequent words.
 """
 
 import numpy as np
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import collect_in_order, empty_strings
-from starsift.operators.cooccurrence import number_words, shared_reviews
+from starsift.operators.cooccurrence import shared_reviews
 from starsift.operators.words import WordForms
 from starsift.plans.joins import join_lookup
 from starsift.plans.ranking import top_per_group
@@ -32,46 +32,49 @@ _WORD_WEIGHT = 2**16
 _INITIAL_DOUBT = 0.1
 
 
+def _review_words(reviews: DataFrame, word_forms: WordForms, text_column: str) -> DataFrame:
+    """One row per review and distinct content ``word``, or one with a null word if it has none."""
+    with_words = word_forms.attach_content_words(reviews, text_column, "_words")
+    return with_words.select(ROW_KEY, "bank_name", F.explode_outer(F.array_distinct("_words")).alias("word"))
+
+
 def fit_topics(
-    reviews: DataFrame,
-    word_forms: WordForms,
-    text_column: str = "clean_text",
-    vocabulary_size: int = 2000,
-    words_per_bank: int = 300,
+    reviews: DataFrame, word_forms: WordForms, text_column: str = "clean_text", words_per_bank: int = 300
 ) -> DataFrame:
     """Three to five topics per bank, numbered from 1 by size, as a stored table of the bank's most frequent words.
 
     ``share`` is the part of a ``word``'s uses that belong to the ``topic``; ``weight`` is high for words that are
     both frequent and typical of it. A bank whose reviews hold fewer than three words gets fewer topics or none.
     """
-    texts = reviews.where("bank_name IS NOT NULL").select("bank_name", text_column)
-    vocabulary, numbered = number_words(texts, word_forms, text_column, vocabulary_size)
+    words = _review_words(reviews.where("bank_name IS NOT NULL"), word_forms, text_column).where("word IS NOT NULL")
+    counts = words.groupBy("bank_name", "word").count()
+    frequent = top_per_group(counts, ["bank_name"], [F.desc("count"), "word"], words_per_bank, "place")
+    vocabulary = materialize(frequent.selectExpr("bank_name", "word", "place - 1 AS word_id"))
+    numbered = (
+        join_lookup(words, vocabulary, ["bank_name", "word"], "inner", salt_by=[ROW_KEY])
+        .groupBy(ROW_KEY, "bank_name")
+        .agg(F.sort_array(F.collect_list("word_id")).alias("word_ids"))
+    )
     weight = F.expr(f"ceil({_WORD_WEIGHT} / greatest(size(word_ids) - 1, 1))")
-    cells = shared_reviews(numbered, np.full(vocabulary_size, vocabulary_size - 1), "bank_name", weight)
-
-    def factorize(bank_cells: pd.DataFrame) -> pd.DataFrame:
-        return _bank_topics(bank_cells, words_per_bank)
-
-    # A shuffle this small would be merged into one task, but every bank costs the same arithmetic.
-    per_bank = cells.repartition(reviews.sparkSession.sparkContext.defaultParallelism, "label").groupBy("label")
-    topics = per_bank.applyInPandas(factorize, "bank_name string, topic int, word_id int, share double, weight double")
-    return materialize(topics.join(vocabulary, "word_id").select("bank_name", "topic", "word", "share", "weight"))
+    cells = shared_reviews(numbered, np.full(words_per_bank, words_per_bank - 1), "bank_name", weight)
+    topics = cells.groupBy("label").applyInPandas(
+        _bank_topics, "bank_name string, topic int, word_id int, share double, weight double"
+    )
+    return materialize(topics.join(vocabulary, ["bank_name", "word_id"]).drop("word_id"))
 
 
-def _bank_topics(cells: pd.DataFrame, words_per_bank: int) -> pd.DataFrame:
-    ends = cells[["low", "high"]].to_numpy()
-    uses = np.bincount(ends.ravel(), np.repeat(cells["reviews"].to_numpy(), 2)) / _WORD_WEIGHT
-    words = np.argsort(-uses, kind="stable")[: min(words_per_bank, np.count_nonzero(uses))]
-    low, high = (pd.Index(words).get_indexer(end) for end in ends.T)
-    kept = (low >= 0) & (high >= 0)
+def _bank_topics(cells: pd.DataFrame) -> pd.DataFrame:
+    words, ends = np.unique(cells[["low", "high"]].to_numpy(), return_inverse=True)
+    low, high = ends.reshape(-1, 2).T
     together = np.zeros((len(words), len(words)))
-    together[low[kept], high[kept]] = cells["reviews"][kept] / _WORD_WEIGHT
+    together[low, high] = together[high, low] = cells["reviews"] / _WORD_WEIGHT
+    uses = together.sum(axis=1)
 
-    shares = _topic_shares(together + together.T)
-    shares = shares[:, np.argsort(-uses[words] @ shares, kind="stable")]
+    shares = _topic_shares(together)
+    shares = shares[:, np.argsort(-uses @ shares, kind="stable")]
     word, topic = np.nonzero(shares)
     share = shares[word, topic]
-    columns = {"topic": topic + 1, "word_id": words[word], "share": share, "weight": share**2 * uses[words[word]]}
+    columns = {"topic": topic + 1, "word_id": words[word], "share": share, "weight": share**2 * uses[word]}
     return pd.DataFrame({"bank_name": cells["label"].iloc[0], **columns})
 
 
@@ -124,9 +127,7 @@ def assign_topics(
     weights = topics.groupBy("bank_name", "word").agg(
         *(F.expr(f"sum(if(topic = {number}, share * share, 0)) AS in_{number}") for number in numbers)
     )
-    words = word_forms.attach_content_words(reviews, text_column, "_words").select(
-        ROW_KEY, "bank_name", F.explode_outer(F.array_distinct("_words")).alias("word")
-    )
+    words = _review_words(reviews, word_forms, text_column)
     sums = (
         join_lookup(words, weights, ["bank_name", "word"], "left", salt_by=[ROW_KEY])
         .groupBy(ROW_KEY, "bank_name")

@@ -44,7 +44,7 @@ def is_read_by(frame: DataFrame, folder: str) -> bool:
     system, location = _resolve(spark, folder)
     prefix = urlsplit(system.makeQualified(location).toUri().toString())
     # One string, because ``inputFiles()`` would fetch a large table's file names from the JVM one call at a time.
-    names = getattr(spark._jvm, "java.lang.String").join("\n", frame._jdf.inputFiles()).splitlines()
+    names = getattr(spark._jvm, "scala.Predef").genericWrapArray(frame._jdf.inputFiles()).mkString("\n").splitlines()
     parents = map(urlsplit, {name[: name.rfind("/") + 1] for name in names})
     return any(parent.netloc == prefix.netloc and parent.path.startswith(f"{prefix.path}/") for parent in parents)
 
