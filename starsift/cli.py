@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from starsift.jobs import analysis, collect, insights, language, preprocess, sentiment, streams, themes, warehouse
 from starsift.jobs.resources import Resources
-from starsift.queries.catalog import run_query
+from starsift.queries.catalog import list_queries, run_query
 from starsift.session import build_session
 
 JOBS = (
@@ -37,6 +37,7 @@ JOBS = (
     streams.stream_load_reviews,
     streams.stream_daily_sentiment,
     streams.stream_top_themes,
+    list_queries,
     run_query,
 )
 
@@ -62,7 +63,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
                 command.add_argument(f"--{_dashed(resource.name)}", metavar="PATH")
         elif name != "spark":
             required = parameter.default is parameter.empty
-            presence = {"required": True} if required else {"default": parameter.default, "help": "default: %(default)s"}
+            optional = {"default": parameter.default, "help": "default: %(default)s"}
+            presence = {"required": True} if required else optional
             option = _dashed(name.removesuffix("_path").removesuffix("_folder"))
             command.add_argument(f"--{option}", dest=name, **presence, **_OPTION_KINDS.get(parameter.annotation, {}))
 
@@ -83,10 +85,13 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run the job that the arguments name. Spark's own settings come from ``spark-submit``."""
     options = vars(build_parser().parse_args(arguments))
     job = options.pop("job")
-    if "resources" in inspect.signature(job).parameters:
-        options["resources"] = Resources(**{resource.name: options.pop(resource.name) for resource in fields(Resources)})
+    parameters = inspect.signature(job).parameters
+    if "spark" in parameters:
+        options["spark"] = spark or build_session(f"starsift {job.__name__}")
+    if "resources" in parameters:
+        options["resources"] = Resources(**{field.name: options.pop(field.name) for field in fields(Resources)})
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starsift").setLevel(logging.INFO)
-    result = job(spark or build_session(f"starsift {job.__name__}"), **options)
+    result = job(**options)
     if isinstance(result, analysis.AnalysisResult):
         result.raise_failures()

@@ -47,7 +47,11 @@ class CollectionResult:
 
 
 def collect_app_info(
-    spark: SparkSession, responses_path: str, bank_apps_path: str, output_path: str, countries: Sequence[str] = COUNTRIES
+    spark: SparkSession,
+    responses_path: str,
+    bank_apps_path: str,
+    output_path: str,
+    countries: Sequence[str] = COUNTRIES,
 ) -> AppInfoResult:
     """Overwrite the app info file with each bank's listing from the first of ``countries`` that answered."""
     responses = read_table(spark, responses_path, APP_RESPONSES, required=APP_RESPONSES)
@@ -86,7 +90,7 @@ def collect_reviews(
     run_together(
         spark,
         lambda: write_table(reviews, output_path),
-        lambda: log_table(logger, "Reviews collected per bank, fewest first", counts.select("review_count", "bank_code")),
+        lambda: log_table(logger, "Reviews per bank, fewest first", counts.select("review_count", "bank_code")),
     )
     return CollectionResult(reviews, counts, written=True)
 

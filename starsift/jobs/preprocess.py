@@ -47,7 +47,8 @@ def preprocess_reviews(
 
     # Counting after the sort puts the counters in the writing stage, where a retried task is counted once.
     counted = Observation()
-    ordered = cleaning.preprocess_reviews(raw, run_date, date_formats=date_formats, copies="_copies").orderBy(*REVIEW_ORDER)
+    cleaned = cleaning.preprocess_reviews(raw, run_date, date_formats=date_formats, copies="_copies")
+    ordered = cleaned.orderBy(*REVIEW_ORDER)
     observed = ordered.observe(counted, F.count("*").alias("kept"), F.expr("coalesce(sum(_copies - 1), 0) AS removed"))
     processed, _ = run_together(
         spark,

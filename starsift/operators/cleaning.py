@@ -134,7 +134,8 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
         F.when(~long_enough, F.col("bank_name")).alias("short_in_bank"),
     )
     groups = keep_first_with_count(classified, [*DUPLICATE_KEY, "short_in_bank"], [ROW_KEY], "members")
-    repaired = normalize_dates(impute_ratings(groups, median_ratings(raw))).withColumn("kept", F.isnotnull("clean_text"))
+    repaired = normalize_dates(impute_ratings(groups, median_ratings(raw)))
+    repaired = repaired.withColumn("kept", F.isnotnull("clean_text"))
 
     bank = F.coalesce("bank_name", F.lit(UNKNOWN_BANK)).alias("bank_name")
     outcomes = repaired.groupBy(bank).agg(

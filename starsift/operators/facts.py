@@ -27,7 +27,9 @@ def new_banks(app_info: DataFrame, stored_banks: DataFrame, ids_in_use: DataFram
     """
     require_columns(app_info, ("line_no", "bank_name", "title"), "app info")
     named = _trimmed(app_info, "bank_name", "title").where("bank_name != ''")
-    listed = named.groupBy("bank_name").agg(F.min_by("title", "line_no").alias("app_name"), F.min("line_no").alias("line"))
+    listed = named.groupBy("bank_name").agg(
+        F.min_by("title", "line_no").alias("app_name"), F.min("line_no").alias("line")
+    )
     unseen = listed.join(stored_banks, "bank_name", "left_anti")
     taken = stored_banks.select("bank_id")
     if ids_in_use is not None:

@@ -116,7 +116,7 @@ def read_onnx_model(spark: SparkSession, folder: str, **options) -> BatchModel:
 def _require_size(size: int) -> None:
     if size > MAX_MODEL_BYTES:
         raise InvalidInputError(
-            f"a model of {size} bytes is too large to broadcast; give BatchModel a loader that reads it on each executor"
+            f"a model of {size} bytes is too large to broadcast; give BatchModel a loader that reads it in the task"
         )
 
 

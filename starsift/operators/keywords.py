@@ -67,7 +67,8 @@ def approx_frequent_terms(reviews: DataFrame, tfidf: TfIdf, one_in: int = 1000)
     """
     tracked = 10 * one_in
     termed = tfidf.attach_terms(reviews.select(tfidf.text_column), "terms")
-    occurrences = termed.selectExpr(f"spark_partition_id() % {_SKETCH_MERGERS} AS merger", "explode_outer(terms) AS term")
+    merger = f"spark_partition_id() % {_SKETCH_MERGERS} AS merger"
+    occurrences = termed.selectExpr(merger, "explode_outer(terms) AS term")
     partial = (
         occurrences.where("term IS NOT NULL")
         .groupBy("merger")

@@ -21,7 +21,7 @@ BIAS_TERM = "<bias>"
 
 
 def _with_features(reviews: DataFrame, text: Column | str, pair_starts: Collection[str] | None = None) -> DataFrame:
-    """Add ``_features``: the bias term, the tokens, and the token pairs, or only those that begin in ``pair_starts``."""
+    """Add ``_features``: the bias term, the tokens, and all token pairs or those that begin in ``pair_starts``."""
     wanted = "true" if pair_starts is None else "token IN ({})".format(", ".join(f"'{w}'" for w in ["", *pair_starts]))
     pairs = f"array_compact(transform(tokens, (token, i) -> if({wanted}, token || ' ' || get(tokens, i + 1), NULL)))"
     features = f"transform(array(_features), tokens -> concat(array('{BIAS_TERM}'), tokens, {pairs}))[0]"

@@ -63,7 +63,8 @@ def sentiment_report(
         summary.append(ratings.agg(_by_rating(ratings)).scalar().alias("by_rating"))
     if {"rating", "bank_name"} <= set(scored.columns):
         cells = sentiment_stats.sentiment_by_bank_rating(scored)
-        summary.append(_by_bank(cells.groupBy("bank_name").agg(_by_rating(cells)), "ratings").alias("by_bank_and_rating"))
+        banks = cells.groupBy("bank_name").agg(_by_rating(cells))
+        summary.append(_by_bank(banks, "ratings").alias("by_bank_and_rating"))
 
     sections = {"analysis_method": F.lit(method), "confidence_threshold": F.lit(float(threshold))}
     sections["summary"] = F.struct(*summary)

@@ -10,6 +10,7 @@ from starsift.functions.text import alphanumeric_tokens, letter_tokens, plain_wo
 from starsift.plans.joins import join_lookup
 from starsift.plans.lookups import TokenLookup
 from starsift.plans.ranking import top_per_group
+from starsift.plans.reuse import materialize
 from starsift.schemas import WORD_FORMS
 from starsift.validation import require_columns
 
@@ -18,6 +19,8 @@ COMPLAINT = "pain_point"
 
 # Words up to this length are mostly grammar and say little about what customers like.
 _SHORT_WORD_LENGTH = 3
+# Two neighbours count as a phrase above this log-likelihood ratio, which chance reaches about once in ten million.
+_PHRASE_SCORE = 30
 
 
 class WordForms:
@@ -41,10 +44,9 @@ class WordForms:
         checked = self._table.join(self.stop_words, F.expr("lemma = word"), "left")
         return TokenLookup(checked, "form", F.expr("if(is_stop OR word IS NOT NULL, '', lemma)"))
 
-    def attach_without_stop_words(self, reviews: DataFrame, tokens: Column, output: str) -> DataFrame:
-        """Add ``output``: the tokens that are not stop words."""
-        replaced = self._stops.attach(reviews, tokens, output, keep_unlisted=True)
-        return replaced.withColumn(output, F.array_remove(output, ""))
+    def attach_blanking_stop_words(self, reviews: DataFrame, tokens: Column, output: str) -> DataFrame:
+        """Add ``output``: the tokens, with an empty string in the place of each stop word."""
+        return self._stops.attach(reviews, tokens, output, keep_unlisted=True)
 
     def attach_lemmas(self, reviews: DataFrame, text_column: str, output: str) -> DataFrame:
         """Add ``output``: the base form of each word that is not a stop word."""
@@ -59,8 +61,8 @@ class WordForms:
 
 def tokenize_reviews(reviews: DataFrame, word_forms: WordForms, text_column: str = "clean_text") -> DataFrame:
     """Add ``tokens``, the letters-only words that are not stop words, and their ``token_count``."""
-    tokenized = word_forms.attach_without_stop_words(reviews, letter_tokens(text_column), "tokens")
-    return tokenized.withColumn("token_count", F.size("tokens"))
+    tokenized = word_forms.attach_blanking_stop_words(reviews, letter_tokens(text_column), "tokens")
+    return tokenized.withColumn("tokens", F.array_remove("tokens", "")).withColumn("token_count", F.size("tokens"))
 
 
 def lemmatize_reviews(reviews: DataFrame, word_forms: WordForms, text_column: str = "clean_text") -> DataFrame:
@@ -93,6 +95,57 @@ def word_frequencies(
     return _most_frequent(telling, ["bank_name"], count)
 
 
+def word_cloud_terms(
+    reviews: DataFrame, word_forms: WordForms, count: int = 200, text_column: str = "review_text"
+) -> DataFrame:
+    """Each bank's leading word-cloud entries, with plurals folded and set phrases such as "home page" kept whole.
+
+    A phrase's occurrences no longer count for its two words. Stop words and numbers are left out and part phrases.
+    """
+    named = reviews.where("bank_name IS NOT NULL")
+    words = word_forms.attach_blanking_stop_words(named, plain_words(text_column), "_words")
+    placed = words.selectExpr("bank_name", "_words", "posexplode_outer(_words) AS (place, word)")
+    neighbours = placed.groupBy("bank_name", "word", F.expr("get(_words, place + 1) AS next")).count()
+    stems = neighbours.withColumns({"stem": _singular(F.col("word")), "next_stem": _singular(F.col("next"))})
+    stems = materialize(stems.where("stem IS NOT NULL"))
+
+    singles = stems.groupBy("bank_name", "stem").agg(F.min("word").alias("term"), F.sum("count").alias("uses"))
+    phrases = materialize(_phrases(stems, singles))
+    used_up = phrases.selectExpr("bank_name", "explode(array(stem, next_stem))", "string(NULL)", "-uses")
+    remaining = singles.union(used_up).groupBy("bank_name", "stem").agg(F.min("term"), F.sum("uses")).drop("stem")
+    terms = phrases.selectExpr("bank_name", "term", "uses AS term_count").union(remaining).where("term_count > 0")
+    ranked = top_per_group(terms, ["bank_name"], [F.desc("term_count"), "term"], count, "term_rank")
+    return ranked.select("bank_name", "term_rank", "term", "term_count")
+
+
+def _singular(word: Column) -> Column:
+    """The word without a plural ``s``; null for a number or a blanked stop word."""
+    return F.when(word.rlike("[^0-9]"), F.regexp_replace(word, r"(?<=[^s])s\z", ""))
+
+
+def _phrases(stems: DataFrame, singles: DataFrame) -> DataFrame:
+    """The neighbours that follow each other far more often than by chance, by Dunning's log-likelihood ratio."""
+    pairs = (
+        stems.where("next_stem IS NOT NULL")
+        .groupBy("bank_name", "stem", "next_stem")
+        .agg(F.expr("min(word || ' ' || next) AS term"), F.sum("count").alias("uses"))
+    )
+    margins = [
+        singles.selectExpr("bank_name", "stem", "double(uses) AS first"),
+        singles.selectExpr("bank_name", "stem AS next_stem", "double(uses) AS second"),
+        singles.groupBy("bank_name").agg(F.expr("double(sum(uses)) AS total")),
+    ]
+    for margin in margins:
+        pairs = join_lookup(pairs, margin, margin.columns[:-1], "inner", salt_by=["term"])
+
+    def entropy(*counts: str) -> str:
+        return " + ".join(f"if({n} > 0, ({n}) * ln({n}), 0)" for n in counts)
+
+    observed = entropy("uses", "first - uses", "second - uses", "total - first - second + uses", "total")
+    by_chance = entropy("first", "total - first", "second", "total - second")
+    return pairs.where(f"uses * total > first * second AND 2 * ({observed} - ({by_chance})) > {_PHRASE_SCORE}")
+
+
 def drivers_and_pain_points(reviews: DataFrame, count: int = 5, text_column: str = "review_text") -> DataFrame:
     """Each bank's most frequent longer words in well-rated and in badly rated reviews, told apart by ``kind``."""
     decided = reviews.withColumn("kind", by_stars("rating", PRAISE, COMPLAINT)).where("kind IS NOT NULL")

@@ -30,7 +30,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders that a block makes when it ends, so that a long-lived session does not pile them up."""
+    """Remove the scratch folders that a block makes when it ends, so that a long session does not pile them up."""
     folders = []
     outer = _scoped_folders.set(folders)
     try:

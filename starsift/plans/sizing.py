@@ -7,7 +7,10 @@ INLINE_ROWS_SETTING = "spark.starsift.inlineRows"
 
 _DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
 _DEFAULT_INLINE_ROWS = 50_000
-_SPREAD_BYTES_PER_CORE = 8 * 1024 * 1024
+
+# Spark splits an input well by itself above the first size; below the second, a task is mostly overhead.
+_SPLIT_BYTES_PER_CORE = 8 * 1024 * 1024
+_LEAST_BYTES_PER_CORE = 64 * 1024
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -34,7 +37,10 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     A few compressed megabytes hold enough text to keep one core busy for seconds. Inputs that are larger, or
     come in many files, already have enough splits and are returned as they are.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) > cores * _SPREAD_BYTES_PER_CORE:
+    if rows.isStreaming:
+        return rows
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
+    shares = min(cores, size // _LEAST_BYTES_PER_CORE)
+    if size > cores * _SPLIT_BYTES_PER_CORE or shares < 2 * max(len(rows.inputFiles()), 1):
         return rows
-    return rows if 2 * len(rows.inputFiles()) > cores else rows.repartition(cores, key)
+    return rows.repartition(shares, key)

@@ -19,6 +19,12 @@ ANALYSES: dict[str, Analysis] = {
 }
 
 
+def list_queries() -> None:
+    """Print the name of every ready-made analysis and what it returns."""
+    for name, analysis in ANALYSES.items():
+        print(f"{name}: {inspect.getdoc(analysis).splitlines()[0]}")
+
+
 def run_query(spark: SparkSession, name: str, tables_folder: str, output_path: str | None = None) -> None:
     """Run a ready-made analysis on a folder of the standard tables, and write its result or show the first rows."""
     require_choice(name, ANALYSES, "analysis")

@@ -86,9 +86,10 @@ WITH kernels AS (
     FROM {_LENGTHS} WINDOW bank AS (PARTITION BY bank_code) QUALIFY count(DISTINCT text_length) OVER bank > 1
 ), curves AS (
     SELECT bank_code, i::INT AS grid_index, lo + i * (hi - lo) / 199 AS grid_length, any_value(bandwidth) AS width,
-           avg(exp(-pow((lo + i * (hi - lo) / 199 - text_length) / bandwidth, 2) / 2) / bandwidth / sqrt(2 * pi())) AS height
+           avg(exp(-pow((lo + i * (hi - lo) / 199 - text_length) / bandwidth, 2) / 2) / bandwidth / sqrt(2 * pi()))
+               AS height
     FROM (SELECT *, unnest(range(200)) AS i FROM kernels) GROUP BY bank_code, i, lo, hi
 )
-SELECT bank_code, grid_index, grid_length, width AS bandwidth, CASE WHEN height < 1e-12 THEN 0 ELSE height END AS density
+SELECT bank_code, grid_index, grid_length, width AS bandwidth, if(height < 1e-12, 0, height) AS density
 FROM curves
 """

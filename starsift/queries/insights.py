@@ -7,18 +7,17 @@ from starsift.operators import trends
 from starsift.operators.facts import REVIEW_COLUMNS, SENTIMENT_COLUMNS
 from starsift.operators.sentiment import score_with_lexicon, score_with_model
 from starsift.operators.themes import assign_themes
+from starsift.plans.reuse import materialize
+from starsift.plans.tasks import run_together
 from starsift.queries.tables import RUN_DATE, Tables
 from starsift.schemas import ROW_KEY
 
 
-def _scored_and_themed(tables: Tables) -> DataFrame:
-    return score_with_model(assign_themes(tables.processed_reviews(), tables.taxonomy), tables.model)
-
-
 def analyze_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Every processed review with lexicon sentiment, keywords and themes, from a full run with all its files."""
     tables = Tables(spark, folder)
-    result = analysis.analyze_reviews(spark, tables.path("raw_reviews"), tables.output_folder, tables.resources(), RUN_DATE)
+    raw = tables.path("raw_reviews")
+    result = analysis.analyze_reviews(spark, raw, tables.output_folder, tables.resources(), RUN_DATE)
     review = (ROW_KEY, "review_id", "bank_name", "rating", "review_date", "clean_text")
     return result.reviews().select(*review, *SENTIMENT_COLUMNS, "keywords", "identified_themes")
 
@@ -26,9 +25,13 @@ def analyze_reviews(spark: SparkSession, folder: str) -> DataFrame:
 def key_insights(spark: SparkSession, folder: str) -> DataFrame:
     """Label shares, mean score, top themes and the best and worst bank. Also writes them as a text file."""
     tables = Tables(spark, folder)
-    enriched = _scored_and_themed(tables).select("bank_name", *SENTIMENT_COLUMNS, "identified_themes")
-    stored = tables.stage("enriched_reviews", enriched)
-    return insights.export_key_insights(spark, f"{tables.output_folder}/key_insights.txt", stored, stored)
+    reviews = materialize(tables.processed_reviews().select("bank_name", "clean_text"))
+    scored, themed = run_together(
+        spark,
+        lambda: tables.stage("scored", score_with_model(reviews, tables.model).select("bank_name", *SENTIMENT_COLUMNS)),
+        lambda: tables.stage("themed", assign_themes(reviews, tables.taxonomy).select("identified_themes")),
+    )
+    return insights.export_key_insights(spark, f"{tables.output_folder}/key_insights.txt", scored, themed)
 
 
 def bank_insights(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,4 +57,6 @@ def monthly_theme_trends(spark: SparkSession, folder: str) -> DataFrame:
 
 def version_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Rating, sentiment and leading complaint for each bank and app version, to find poor releases."""
-    return trends.version_sentiment(_scored_and_themed(Tables(spark, folder)))
+    tables = Tables(spark, folder)
+    themed = assign_themes(tables.processed_reviews(), tables.taxonomy)
+    return trends.version_sentiment(score_with_model(themed, tables.model))

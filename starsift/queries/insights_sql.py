@@ -60,7 +60,8 @@ FROM figures LEFT JOIN reasons USING (bank_name)
 
 MONTHLY_BANK_TRENDS = f"""
 WITH dated AS (
-    SELECT *, date_trunc('month', review_date)::DATE AS month_start FROM {STORED_REVIEWS} JOIN stored_banks USING (bank_id)
+    SELECT *, date_trunc('month', review_date)::DATE AS month_start
+    FROM {STORED_REVIEWS} JOIN stored_banks USING (bank_id)
 ), monthly AS (
     SELECT bank_name, month_start, count(*) AS review_count, {share_of("negative")} AS negative_percentage,
            avg(rating) AS avg_rating, avg(sentiment_score) AS avg_score
@@ -68,13 +69,15 @@ WITH dated AS (
 )
 SELECT m.*, avg(sentiment_score) FILTER (date_diff('month', d.month_start, m.month_start) = 1) AS previous_avg_score,
        avg(sentiment_score) AS avg_score_3_months
-FROM monthly m JOIN dated d ON d.bank_name = m.bank_name AND date_diff('month', d.month_start, m.month_start) BETWEEN 0 AND 2
+FROM monthly m JOIN dated d
+    ON d.bank_name = m.bank_name AND date_diff('month', d.month_start, m.month_start) BETWEEN 0 AND 2
 GROUP BY m.bank_name, m.month_start, review_count, negative_percentage, avg_rating, avg_score
 """
 
 MONTHLY_THEME_TRENDS = f"""
 WITH dated AS (
-    SELECT *, date_trunc('month', review_date)::DATE AS month_start FROM {STORED_MENTIONS} JOIN stored_banks USING (bank_id)
+    SELECT *, date_trunc('month', review_date)::DATE AS month_start
+    FROM {STORED_MENTIONS} JOIN stored_banks USING (bank_id)
 ), monthly AS (
     SELECT bank_name, month_start, count(DISTINCT review_id) AS reviews FROM dated GROUP BY ALL
 ), shares AS (

@@ -92,6 +92,12 @@ def word_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     return words.word_frequencies(tables.with_banks(tables.stored_texts()), tables.word_forms)
 
 
+def word_cloud_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Each bank's 200 leading word-cloud entries, with plurals folded and set phrases kept whole."""
+    tables = Tables(spark, folder)
+    return words.word_cloud_terms(tables.with_banks(tables.stored_texts()), tables.word_forms)
+
+
 def drivers_and_pain_points(spark: SparkSession, folder: str) -> DataFrame:
     """Per bank, the five most frequent words in well-rated and in badly rated stored reviews."""
     tables = Tables(spark, folder)

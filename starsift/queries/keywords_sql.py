@@ -48,7 +48,8 @@ TFIDF_WEIGHTS = f"SELECT * FROM {term_weights('raw_reviews', 'review_text')}"
 KEYWORDS_PER_REVIEW = f"SELECT * FROM {tfidf_keywords('raw_reviews', 'review_text')}"
 
 KEYWORDS_OVERALL = f"""
-SELECT row_number() OVER (ORDER BY round(sum(weight), 6) DESC, term)::INT AS term_rank, term, sum(weight) AS total_weight
+SELECT row_number() OVER (ORDER BY round(sum(weight), 6) DESC, term)::INT AS term_rank, term,
+       sum(weight) AS total_weight
 FROM ({TFIDF_WEIGHTS}) GROUP BY term QUALIFY term_rank <= 50
 """
 
@@ -64,7 +65,8 @@ WITH candidates AS (
     SELECT * FROM candidates WHERE keyword <> ''
     QUALIFY row_number() OVER (PARTITION BY ingest_seq, keyword ORDER BY part, pos) = 1
 )
-SELECT ingest_seq, coalesce((list(keyword ORDER BY part, pos, keyword) FILTER (keyword IS NOT NULL))[:10], []) AS keywords
+SELECT ingest_seq,
+       coalesce((list(keyword ORDER BY part, pos, keyword) FILTER (keyword IS NOT NULL))[:10], []) AS keywords
 FROM (SELECT DISTINCT ingest_seq FROM review_annotations) LEFT JOIN firsts USING (ingest_seq) GROUP BY ingest_seq
 """
 
@@ -94,10 +96,41 @@ WHERE word NOT IN {_STOP_WORDS} GROUP BY word
 WORD_FREQUENCIES = f"""
 SELECT bank_name, row_number() OVER (PARTITION BY bank_name ORDER BY count(*) DESC, word)::INT AS word_rank, word,
        count(*) AS word_count
-FROM (SELECT bank_name, unnest({plain_words("review_text")}) AS word FROM stored_reviews JOIN stored_banks USING (bank_id))
+FROM (SELECT bank_id, unnest({plain_words("review_text")}) AS word FROM stored_reviews)
+JOIN stored_banks USING (bank_id)
 WHERE word NOT IN {_STOP_WORDS} GROUP BY bank_name, word QUALIFY word_rank <= 200
 """
 
+WORD_CLOUD_TERMS = f"""
+WITH placed AS (
+    SELECT review_id, bank_name, unnest(found) AS word, generate_subscripts(found, 1) AS place
+    FROM (SELECT *, {plain_words("review_text")} AS found FROM stored_reviews) JOIN stored_banks USING (bank_id)
+), kept AS (
+    SELECT *, if(word LIKE '_%s' AND word NOT LIKE '%ss', word[:-2], word) AS stem,
+           count(*) OVER (PARTITION BY bank_name, stem) AS uses, count(*) OVER (PARTITION BY bank_name) AS n
+    FROM placed WHERE word NOT IN {_STOP_WORDS} AND NOT regexp_full_match(word, '[0-9]+')
+), pairs AS (
+    SELECT a.bank_name, [a.stem, b.stem] AS stems, a.uses AS x, b.uses AS y, a.n,
+           min(a.word || ' ' || b.word) AS term, count(*) AS k
+    FROM kept a JOIN kept b ON a.review_id = b.review_id AND b.place = a.place + 1 GROUP BY ALL
+), phrases AS (
+    SELECT bank_name, stems, term, k FROM (
+        SELECT *, unnest([k, x - k, y - k, n - x - y + k]) AS seen,
+               unnest([x * y, x * (n - y), (n - x) * y, (n - x) * (n - y)]) / n AS expected
+        FROM pairs WHERE k * n > x * y
+    ) WHERE seen > 0 GROUP BY ALL HAVING 2 * sum(seen * ln(seen / expected)) > 30
+), entries AS (
+    SELECT bank_name, term, k AS term_count FROM phrases
+    UNION ALL SELECT bank_name, min(word), sum(step)::BIGINT FROM (
+        SELECT bank_name, stem, word, 1 AS step FROM kept
+        UNION ALL SELECT bank_name, unnest(stems), NULL, -k FROM phrases
+    ) GROUP BY bank_name, stem
+)
+SELECT bank_name, row_number() OVER (PARTITION BY bank_name ORDER BY term_count DESC, term)::INT AS term_rank, term,
+       term_count
+FROM entries WHERE term_count > 0 QUALIFY term_rank <= 200
+"""
+
 DRIVERS_AND_PAIN_POINTS = f"""
 WITH named AS (SELECT * FROM {STORED_REVIEWS} JOIN stored_banks USING (bank_id))
 SELECT * FROM {rating_words("named")} WHERE word_rank <= 5

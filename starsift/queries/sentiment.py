@@ -152,7 +152,8 @@ def best_and_worst_bank(spark: SparkSession, folder: str) -> DataFrame:
 def sample_reviews(spark: SparkSession, folder: str, size: int = 1000, seed: int = 42) -> DataFrame:
     """A repeatable uniform sample of stored reviews, small enough to plot sentiment against rating."""
     reviews = Tables(spark, folder).read("stored_reviews")
-    return sample_rows(reviews.select("review_id", "bank_id", "review_date", "rating", *_RESULT), "review_id", size, seed)
+    plotted = reviews.select("review_id", "bank_id", "review_date", "rating", *_RESULT)
+    return sample_rows(plotted, "review_id", size, seed)
 
 
 def rating_sentiment_correlation(spark: SparkSession, folder: str) -> DataFrame:

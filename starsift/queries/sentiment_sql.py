@@ -158,7 +158,8 @@ WITH paired AS (
     SELECT 'overall' AS scope, 'all' AS category, rating AS x, sentiment_score AS y FROM paired
     UNION ALL SELECT 'by_bank', bank_name, rating, sentiment_score FROM paired JOIN stored_banks USING (bank_id)
 ), ranked AS (
-    SELECT *, (rank() OVER by_x + count(*) OVER by_x) / 2 AS x_rank, (rank() OVER by_y + count(*) OVER by_y) / 2 AS y_rank
+    SELECT *, (rank() OVER by_x + count(*) OVER by_x) / 2 AS x_rank,
+           (rank() OVER by_y + count(*) OVER by_y) / 2 AS y_rank
     FROM scoped
     WINDOW by_x AS (PARTITION BY scope, category ORDER BY x), by_y AS (PARTITION BY scope, category ORDER BY y)
 )

@@ -22,7 +22,7 @@ LABEL_COUNTS = """
 
 def share_of(label: str) -> str:
     """Aggregate: the percentage of rows with the label."""
-    return f"(100.0::DOUBLE * count(*) FILTER (sentiment_label = '{label}') / count(*))"
+    return f"(100.0::DOUBLE * count(*) FILTER (sentiment_label = '{label}') / nullif(count(*), 0))"
 
 
 def trimmed(text: str) -> str:
@@ -98,14 +98,16 @@ def model_scores(reviews: str, text: str) -> str:
         FROM {reviews}
     ), features AS (
         SELECT ingest_seq, len(tokens) AS size,
-               unnest(['<bias>'] || tokens || [tokens[i] || ' ' || tokens[i + 1] FOR i IN range(1, len(tokens))]) AS term
+               unnest(['<bias>'] || tokens || [tokens[i] || ' ' || tokens[i + 1] FOR i IN range(1, len(tokens))])
+                   AS term
         FROM split
     ), sums AS (
         SELECT ingest_seq, size, coalesce(sum(weight), 0) AS z
         FROM features LEFT JOIN model_weights USING (term) GROUP BY ALL
     )
     SELECT ingest_seq,
-           CASE WHEN size = 0 THEN 'neutral' WHEN round(z, 9) >= 0 THEN 'positive' ELSE 'negative' END AS sentiment_label,
+           CASE WHEN size = 0 THEN 'neutral' WHEN round(z, 9) >= 0 THEN 'positive' ELSE 'negative' END
+               AS sentiment_label,
            CASE WHEN size = 0 THEN 0 ELSE 1 / (1 + exp(-abs(z))) END AS confidence,
            CASE WHEN sentiment_label = 'negative' THEN -confidence ELSE confidence END AS sentiment_score
     FROM sums
@@ -264,7 +266,8 @@ def review_facts(banks: str = "stored_banks") -> str:
 def rating_words(reviews: str) -> str:
     """Each bank's longer words by ``kind`` of rating, counted and ranked."""
     return f"""(
-    SELECT bank_name, kind, row_number() OVER (PARTITION BY bank_name, kind ORDER BY count(*) DESC, word)::INT AS word_rank,
+    SELECT bank_name, kind,
+           row_number() OVER (PARTITION BY bank_name, kind ORDER BY count(*) DESC, word)::INT AS word_rank,
            word, count(*) AS word_count
     FROM (
         SELECT bank_name, CASE WHEN rating >= 4 THEN 'driver' WHEN rating <= 2 THEN 'pain_point' END AS kind,
@@ -277,7 +280,7 @@ def rating_words(reviews: str) -> str:
 
 def json_field(record: str, key: str, default: str, data_type: str = "VARCHAR") -> str:
     """A key of a JSON object: ``default`` if it is absent, null if it is null."""
-    return f"CASE WHEN json_exists({record}, '$.{key}') THEN try_cast({record} ->> '{key}' AS {data_type}) ELSE {default} END"
+    return f"if(json_exists({record}, '$.{key}'), try_cast({record} ->> '{key}' AS {data_type}), {default})"
 
 
 RESPONSE_RECORDS = rf"""(
@@ -286,7 +289,8 @@ RESPONSE_RECORDS = rf"""(
                CASE WHEN json_valid(payload) THEN json_extract(payload, '$[*]') END AS records
         FROM review_responses WHERE ok
     ), records AS (
-        SELECT * EXCLUDE (records), unnest(records) AS record, (generate_subscripts(records, 1) - 1)::INT AS record_index
+        SELECT * EXCLUDE (records), unnest(records) AS record,
+               (generate_subscripts(records, 1) - 1)::INT AS record_index
         FROM arrays WHERE list_bool_and([coalesce(json_type(r) = 'OBJECT', false) FOR r IN records])
     )
     SELECT response_id, run_id, app_id, attempt, country, fetched_at, bank_code, record_index,

@@ -65,7 +65,11 @@ def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     warehouse, scored = _prepare_load(tables)
     warehouse_jobs.refresh_warehouse(spark, scored, tables.path("app_info"), warehouse.path)
-    counts = {"reviews_before": "count_if(NOT is_new)", "reviews_added": "count_if(is_new)", "reviews_after": "count(*)"}
+    counts = {
+        "reviews_before": "count_if(NOT is_new)",
+        "reviews_added": "count_if(is_new)",
+        "reviews_after": "count(*)",
+    }
     figures = [F.expr(count).alias(name) for name, count in counts.items()]
     reviews = warehouse.flag_new(warehouse.reviews)
     totals = reviews.groupBy("bank_id").agg(*figures, F.avg(nan_to_null("rating")).alias("avg_rating"))

@@ -20,7 +20,8 @@ LOAD_BANKS = _banks_after_load("stored_banks")
 
 LOAD_NEW_REVIEWS = f"""
 SELECT *, false AS is_new FROM stored_reviews
-UNION ALL SELECT {FACT_COLUMNS}, true FROM {review_facts()} WHERE review_id NOT IN (SELECT review_id FROM stored_reviews)
+UNION ALL
+SELECT {FACT_COLUMNS}, true FROM {review_facts()} WHERE review_id NOT IN (SELECT review_id FROM stored_reviews)
 """
 
 REFRESH_WAREHOUSE = f"""

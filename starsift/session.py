@@ -15,7 +15,7 @@ _SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # One sketch per bank stays in a hash table instead of forcing a sort of the input after 128 banks.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    # Recording the Python call site of every column operation makes building a plan ten times slower.
+    # Recording the Python call site of every column operation makes each of them several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

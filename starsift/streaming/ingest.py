@@ -61,7 +61,11 @@ def stream_collect_reviews(
     """Keep ``collected_reviews`` current. A response that lands late but was fetched earlier replaces the row."""
     table = collected_reviews(responses.sparkSession, output_path)
     records = review_records(responses, bank_apps).where("review_id != ''").select(*COLLECTED_REVIEWS)
-    return start(records, lambda batch: table.upsert(keep_first(batch, _COLLECTED_KEY, _FETCH_ORDER)), checkpoint, interval)
+
+    def merge(batch: DataFrame) -> None:
+        table.upsert(keep_first(batch, _COLLECTED_KEY, _FETCH_ORDER))
+
+    return start(records, merge, checkpoint, interval)
 
 
 def enriched_reviews(spark: SparkSession, path: str) -> AppendOnlyTable:

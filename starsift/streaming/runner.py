@@ -16,10 +16,9 @@ REPLAY_BATCHES = 3
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def read_landing_folder(spark: SparkSession, path: str, schema: Schema, files_per_batch: int | None = None) -> DataFrame:
+def read_landing_folder(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """The Parquet files that appear in a folder, as a stream with a declared schema."""
-    reader = spark.readStream.schema(ddl(schema))
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
+    return spark.readStream.schema(ddl(schema)).parquet(path)
 
 
 def start(

@@ -103,7 +103,8 @@ def _raw_reviews(rng: random.Random) -> list[tuple]:
         day = rng.choice(_DATES) if rng.random() < 0.3 else f"2024-0{rng.randint(1, 3)}-0{rng.randint(1, 9)}"
         user, reply, version = (rng.choice([None, "", " padded ", "N/A", "1.0", "2.0"]) for _ in range(3))
         bank, source = rng.choice(_BANKS), rng.choice(["Store", None])
-        rows.append((seq, review_id, text, rng.choice(_RATINGS), day, user, seq % 4 or None, reply, *bank, source, version))
+        rating, thumbs_up = rng.choice(_RATINGS), seq % 4 or None
+        rows.append((seq, review_id, text, rating, day, user, thumbs_up, reply, *bank, source, version))
     lonely = [("Fees only", "hidden fees", None), ("No theme", "wonderful thanks", NAN), ("Too short", "ok", 3.0)]
     for seq, (bank, text, rating) in enumerate(lonely, 2**40):
         rows.append((seq, f"r{seq}", text, rating, "2024-01-01", "u", 0, None, bank, bank, "Store", None))
@@ -151,7 +152,8 @@ def _review_responses(rng: random.Random) -> list[tuple]:
         payload = rng.choice([*broken, "[{}, null]", " [{}]\n"]) if rng.random() < 0.4 else records
         request = (rng.randint(1, 4), rng.choice(["app.a", "app.a", "app.b", "app.x"]), rng.randint(0, 4))
         fetched_at = start + timedelta(hours=rng.randint(0, 3))
-        rows.append((response_id, *request, rng.choice(["et", "us", "gb", "US"]), rng.random() < 0.85, fetched_at, payload))
+        country, ok = rng.choice(["et", "us", "gb", "US"]), rng.random() < 0.85
+        rows.append((response_id, *request, country, ok, fetched_at, payload))
     return rows + rows[:30]
 
 

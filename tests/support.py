@@ -88,7 +88,8 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
 
 
 def _columns(result: pa.Table) -> list[tuple[str, str]]:
-    return [(f.name, f"list of {f.type.value_type}" if pa.types.is_list(f.type) else str(f.type)) for f in result.schema]
+    kinds = (f"list of {kind.value_type}" if pa.types.is_list(kind) else str(kind) for kind in result.schema.types)
+    return list(zip(result.column_names, kinds, strict=True))
 
 
 def _tuples(result: pa.Table) -> list[tuple]:

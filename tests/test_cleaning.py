@@ -32,7 +32,8 @@ def test_cleaning_deletes_links_and_emoji_and_blanks_other_symbols(spark):
         "İyi app": "i yi app",
         None: "",
     }
-    assert in_order(cleaning.with_clean_text(texts(spark, *cases, column="review_text")), "clean_text") == [*cases.values()]
+    cleaned = cleaning.with_clean_text(texts(spark, *cases, column="review_text"))
+    assert in_order(cleaned, "clean_text") == [*cases.values()]
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))

@@ -39,7 +39,7 @@ def test_an_absent_key_gets_its_default_but_a_null_stays(spark, bank_apps):
 
 def test_only_a_whole_json_array_of_objects_holds_records(spark, bank_apps):
     # Deliberately corrupted payloads, made up for the test.
-    broken = [None, "", "{}", "[{}", "[{}]]", "[{}] x", "[{}],[{}]", "[{}, 1]", "[{}, null]", "[{'score': 1}]", "<html>"]
+    broken = [None, "", "{}", "[{}", "[{}]]", "[{}] x", "[{}],[{}]", "[{}, 1]", "[{}, null]", "[{'at': 1}]", "<html>"]
     landed = responses(spark, {"payload": "[{}]", "ok": False}, *({"payload": text} for text in broken))
     assert collection.flatten_review_payloads(landed, bank_apps).isEmpty()
 
@@ -71,6 +71,7 @@ def test_collecting_reports_banks_without_reviews_and_never_wipes_the_output(spa
 def test_collecting_app_info_reports_apps_found_nowhere(spark, bank_apps, tmp_path):
     answers = table(spark, APP_RESPONSES, (1, "app.a", "us", True, '{"title": "A"}'), (2, "app.b", "et", True, "[]"))
     output = str(tmp_path / "app_info.csv")
-    result = collect.collect_app_info(spark, stored(answers, tmp_path / "in"), stored(bank_apps, tmp_path / "apps"), output)
+    inputs = (stored(answers, tmp_path / "in"), stored(bank_apps, tmp_path / "apps"))
+    result = collect.collect_app_info(spark, *inputs, output)
     assert rows_of(result.apps_not_found) == [("B", "app.b")]
     assert rows_of(read_table(spark, output, APP_INFO)) == [("A", "Unknown", "app.a", "A", 0.0, 0, 0, "N/A", "us")]

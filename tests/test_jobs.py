@@ -48,7 +48,11 @@ def csv_rows(folder):
 def test_preprocessing_writes_date_order_and_reports_what_it_found(spark, raw_path, tmp_path):
     result = preprocess.preprocess_reviews(spark, raw_path, str(tmp_path / "out.csv"), date(2024, 12, 31))
     written = [(r["review_id"], r["review_date"], r["rating"], r["channel"]) for r in csv_rows(tmp_path / "out.csv")]
-    assert written == [("b", "2024-03-01", "4.5", "phone"), ("a", "2024-03-02", "5.0", "web"), ("d", "2024-12-31", "5.0", "web")]
+    assert written == [
+        ("b", "2024-03-01", "4.5", "phone"),
+        ("a", "2024-03-02", "5.0", "web"),
+        ("d", "2024-12-31", "5.0", "web"),
+    ]
     assert (result.kept_reviews, result.duplicates_removed) == (3, 1)
     gaps = result.missing_values.where("column_name = 'rating'")
     assert rows_of(gaps, "bank_name", "missing_count") == [("Alpha", 1), ("Beta", 0)]
@@ -93,11 +97,13 @@ def test_the_theme_outputs_agree_with_each_other(analysed):
     report = json.loads(content(analysed / themes.REPORT))
     alpha = report["bank_analysis"]["Alpha"]
     assert next(iter(alpha["top_themes"].items())) == ("Transaction Performance", 2)
-    assert alpha["theme_examples"]["Transaction Performance"] == ["terrible the transfer failed", "great app, easy transfer!"]
+    examples = alpha["theme_examples"]["Transaction Performance"]
+    assert examples == ["terrible the transfer failed", "great app, easy transfer!"]
     assert len(report["theme_definitions"]) == 8
     assert not any(report["compliance_check"].values())
     assert sorted(row["bank_name"] for row in csv_rows(analysed / themes.SUMMARY)) == ["ALL BANKS", "Alpha", "Beta"]
-    assert {row["top_theme"] for row in csv_rows(analysed / themes.METRICS)} == {"Transaction Performance", "General Feedback"}
+    top_themes = {row["top_theme"] for row in csv_rows(analysed / themes.METRICS)}
+    assert top_themes == {"Transaction Performance", "General Feedback"}
     first = next(row for row in csv_rows(analysed / themes.THEMED_REVIEWS_CSV) if row["review_id"] == "a")
     assert first["keywords"] == "transfer"
     assert first["identified_themes"] == "Transaction Performance, User Interface & Experience, Mobile Banking Features"
@@ -165,18 +171,21 @@ def test_a_trained_model_can_be_loaded_by_a_scoring_run(spark, tmp_path):
     assert sentiment.train_sentiment_classifier(spark, reviews, model, date(2022, 1, 1)).accuracy == 1.0
 
     unscored = stored(texts(spark, "so clunky", "so zippy"), tmp_path / "in")
-    result = sentiment.run_sentiment_analysis(spark, unscored, str(tmp_path), Resources(model=model), write_report=False)
+    result = sentiment.run_sentiment_analysis(spark, unscored, str(tmp_path), Resources(model), write_report=False)
     assert (result.method, in_order(result.reviews, "sentiment_label")) == ("model", ["negative", "positive"])
 
 
 def test_the_command_line_runs_a_named_analysis(spark, tmp_path):
     output = tmp_path / "latest.csv"
-    cli.main(["run-query", "--name", "latest_reviews", "--tables", data_folder("sf0.001"), "--output", str(output)], spark)
+    tables = data_folder("sf0.001")
+    cli.main(["run-query", "--name", "latest_reviews", "--tables", tables, "--output", str(output)], spark)
     assert len(csv_rows(output)) == 20
 
 
 def test_the_command_line_types_its_options():
     arguments = "collect-reviews --responses r --bank-apps b --output o --countries gb us --attempts 2".split()
     options = cli.build_parser().parse_args(arguments)
-    assert (options.responses_path, options.countries, options.attempts, options.reviews_per_bank) == ("r", ["gb", "us"], 2, 600)
-    assert not cli.build_parser().parse_args("run-sentiment-analysis --input i --output o --no-write-report".split()).write_report
+    assert (options.responses_path, options.countries, options.attempts) == ("r", ["gb", "us"], 2)
+    assert options.reviews_per_bank == 600
+    arguments = "run-sentiment-analysis --input i --output o --no-write-report".split()
+    assert not cli.build_parser().parse_args(arguments).write_report

@@ -16,7 +16,8 @@ from tests.support import in_order, rows_of, table, texts
 
 @pytest.fixture(scope="module")
 def word_forms(spark):
-    forms = [("the", None, True), ("be", None, True), ("was", "be", False), ("fees", "fee", False), ("fee", "cost", False)]
+    forms = [("the", None, True), ("be", None, True)]
+    forms += [("was", "be", False), ("fees", "fee", False), ("fee", "cost", False)]
     return WordForms(table(spark, WORD_FORMS, *forms))
 
 
@@ -36,6 +37,18 @@ def test_word_counts_join_contractions_and_keep_every_script(spark):
     assert rows_of(counts) == [("app", 2), ("dont", 1), ("работает", 1)]
 
 
+def test_a_word_cloud_folds_plurals_and_keeps_set_phrases_whole(spark, word_forms):
+    written = ["Home page!"] * 20 + ["home pages", "home the page", "home 2 page", "class"] + ["fees", "fee"] * 30
+    reviews = table(spark, {"bank_name": "string", "review_text": "string"}, *(("A", text) for text in written))
+    assert rows_of(words.word_cloud_terms(reviews, word_forms), "term_rank", "term", "term_count") == [
+        (1, "fee", 60),
+        (2, "home page", 21),
+        (3, "home", 2),
+        (4, "page", 2),
+        (5, "class", 1),
+    ]
+
+
 def test_tfidf_weights_worked_out_by_hand(spark, word_forms):
     weighed = TfIdf(word_forms, ngram_range=(1, 1)).weigh(texts(spark, "app slow", "app slow slow", "app fast"))
     matrix = {(seq, term): weight for seq, term, _, weight in rows_of(keywords.weight_matrix(weighed, "ingest_seq"))}
@@ -72,7 +85,8 @@ def test_linguistic_keywords_follow_tfidf_keywords_without_being_merged(spark, w
         (0, "chunk", 4, "a very slow app", None, None, None),
         (5, "chunk", 0, "no such review", None, None, None),
     )
-    found = keywords.extract_keywords(texts(spark, "app", "app"), "both", tfidf=TfIdf(word_forms), annotations=annotations)
+    reviews = texts(spark, "app", "app")
+    found = keywords.extract_keywords(reviews, "both", tfidf=TfIdf(word_forms), annotations=annotations)
     assert in_order(found, "keywords") == [["app", "the slow app", "zed", "app"], ["app"]]
 
 

@@ -75,7 +75,8 @@ def test_a_lookup_too_large_to_broadcast_still_spreads_a_hot_key(spark, how):
 def test_stored_keys_are_skipped_whatever_the_sizes(spark, broadcast_bytes):
     history = spark.range(100_000).selectExpr("nullif(id, 0) AS key")
     with settings(spark, {BROADCAST_BYTES_SETTING: broadcast_bytes}):
-        assert rows_of(without_stored(table(spark, {"key": "bigint"}, (None,), (5,), (-5,)), history, ["key"])) == [(-5,)]
+        batch = table(spark, {"key": "bigint"}, (None,), (5,), (-5,))
+        assert rows_of(without_stored(batch, history, ["key"])) == [(-5,)]
 
 
 def test_numbering_splits_a_hot_value_and_leaves_no_gaps(spark):

@@ -49,7 +49,8 @@ def test_a_late_response_that_was_fetched_earlier_replaces_the_review(spark, del
     def land(response_id, day, **contents):
         payload = json.dumps([{"reviewId": review_id, "content": text} for review_id, text in contents.items()])
         response = (response_id, 1, "app", 1, "et", True, f"2024-01-0{day}T00:00:00", payload)
-        deliver(streams.stream_collect_reviews, REVIEW_RESPONSES, [response] * 2, bank_apps_path=apps, output_path=output)
+        paths = {"bank_apps_path": apps, "output_path": output}
+        deliver(streams.stream_collect_reviews, REVIEW_RESPONSES, [response] * 2, **paths)
         return rows_of(ingest.collected_reviews(spark, output).read(), "review_id", "review_text")
 
     assert land(1, day=5, a="edited") == [("a", "edited")]
@@ -62,7 +63,8 @@ def test_enrichment_drops_copies_however_far_apart_they_arrive(spark, deliver, t
     first = [raw(2, None, "great app"), raw(1, None, "GREAT app")]
     for rows in (first, [raw(3, None, "great  app"), raw(4, "x", "great app"), raw(5, "y", "ok")]):
         deliver(streams.stream_enrich_reviews, RAW_REVIEWS, rows, output_path=output)
-    enriched = rows_of(ingest.enriched_reviews(spark, output).read(), "ingest_seq", "sentiment_label", "identified_themes")
+    columns = ("ingest_seq", "sentiment_label", "identified_themes")
+    enriched = rows_of(ingest.enriched_reviews(spark, output).read(), *columns)
     assert enriched == [(seq, "positive", ["Mobile Banking Features"]) for seq in (1, 4)]
 
 
@@ -70,7 +72,7 @@ def test_loading_skips_stored_ids_and_sees_banks_added_between_batches(spark, de
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     warehouse.banks.append(table(spark, BANKS, (1, "A", None)))
     warehouse.reviews.append(table(spark, REVIEW_FACTS, fact("old", "stored text")))
-    apps = table(spark, APP_INFO, *({"line_no": n, "bank_code": name, "bank_name": name} for n, name in enumerate("AB")))
+    apps = table(spark, APP_INFO, *({"line_no": ord(name), "bank_code": name, "bank_name": name} for name in "AB"))
     paths = {"app_info_path": stored(apps, tmp_path / "apps"), "warehouse_path": warehouse.path}
 
     early = [raw(1, "old", "other text", bank_code="A"), raw(2, "b", "too early", bank_code="B")]
@@ -87,7 +89,8 @@ def test_a_late_review_updates_its_own_day_once(spark, deliver, tmp_path):
 
     def land(*rows):
         deliver(streams.stream_daily_sentiment, REVIEW_FACTS, rows, output_path=output)
-        return rows_of(dashboards.daily_sentiment_table(spark, output).read(), "review_date", "review_count", "avg_score")
+        days = dashboards.daily_sentiment_table(spark, output).read()
+        return rows_of(days, "review_date", "review_count", "avg_score")
 
     first, last = date(2024, 1, 1), date(2024, 1, 31)
     assert land(fact("a", score=1.0), fact("b", day=31)) == [(first, 1, 1.0), (last, 1, None)]
@@ -98,7 +101,8 @@ def test_a_theme_that_no_longer_leads_leaves_the_ranking(spark, deliver, tmp_pat
     banks, output = stored(table(spark, BANKS, (1, "A", None)), tmp_path / "banks"), str(tmp_path / "out")
 
     def land(*texts):
-        deliver(streams.stream_top_themes, REVIEW_FACTS, [fact(t, t) for t in texts], banks_path=banks, output_path=output)
+        rows = [fact(text, text) for text in texts]
+        deliver(streams.stream_top_themes, REVIEW_FACTS, rows, banks_path=banks, output_path=output)
         return dict(rows_of(dashboards.current_theme_ranking(spark, output), "theme", "mentions"))
 
     assert land("fee") == {"Fees & Charges": 1}

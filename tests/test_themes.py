@@ -11,6 +11,9 @@ from starsift.plans.sizing import INLINE_ROWS_SETTING
 from starsift.schemas import THEME_TAXONOMY, THEMED_REVIEWS
 from tests.support import in_order, rows_of, settings, table, texts
 
+SPEED = "Transaction Performance"
+INTERFACE = "User Interface & Experience"
+
 
 @pytest.fixture(scope="module")
 def banking(spark):
@@ -24,10 +27,10 @@ def themed(spark, *rows):
 
 def test_the_banking_themes_match_inside_words_and_break_ties_by_their_order(spark, banking):
     cases = {
-        "quick to build a happy routine": ["Transaction Performance", "User Interface & Experience", "Mobile Banking Features"],
-        "the service charge and transaction fee are high": ["Fees & Charges", "Transaction Performance", "Customer Support"],
-        "User Friendly": ["User Interface & Experience", "Customer Support"],
-        "login slow menu staff": ["Account Access Issues", "Transaction Performance", "User Interface & Experience"],
+        "quick to build a happy routine": [SPEED, INTERFACE, "Mobile Banking Features"],
+        "the service charge and transaction fee are high": ["Fees & Charges", SPEED, "Customer Support"],
+        "User Friendly": [INTERFACE, "Customer Support"],
+        "login slow menu staff": ["Account Access Issues", SPEED, INTERFACE],
         "wonderful, thank you": [DEFAULT_THEME],
         None: [DEFAULT_THEME],
     }
@@ -38,7 +41,8 @@ def test_the_banking_themes_match_inside_words_and_break_ties_by_their_order(spa
 
 def test_a_keyword_counts_once_and_never_across_two_reviews(spark, banking):
     scores = theme_scores(texts(spark, "crash crash crash cra", "sh", "no fee"), banking)
-    assert rows_of(scores, "ingest_seq", "theme_score", "matched_keywords") == [(0, 1, ["crash"]), (2, 3, ["fee", "no fee"])]
+    found = rows_of(scores, "ingest_seq", "theme_score", "matched_keywords")
+    assert found == [(0, 1, ["crash"]), (2, 3, ["fee", "no fee"])]
 
 
 def test_short_theme_lists_are_padded_and_long_ones_cut(spark, banking):
@@ -46,7 +50,7 @@ def test_short_theme_lists_are_padded_and_long_ones_cut(spark, banking):
     assert in_order(assigned, "identified_themes") == [
         [DEFAULT_THEME, DEFAULT_THEME],
         ["App Reliability & Bugs", DEFAULT_THEME],
-        ["Account Access Issues", "Transaction Performance"],
+        ["Account Access Issues", SPEED],
     ]
     with pytest.raises(ValueError, match="max_themes"):
         assign_themes(texts(spark, "hm"), banking, min_themes=3, max_themes=2)
@@ -93,8 +97,10 @@ def test_a_bank_with_one_theme_is_padded_unless_that_is_the_default(spark):
 
 
 def test_examples_are_the_earliest_reviews_cut_after_100_characters(spark):
-    rows = [{"clean_text": "late", "review_date": date(2024, 2, 1)}, {"clean_text": "x" * 100}, {"clean_text": "y" * 101}]
-    profiles = bank_theme_profiles(themed(spark, *({**row, "identified_themes": ["T", "T"]} for row in rows)), examples=2)
+    late = {"clean_text": "late", "review_date": date(2024, 2, 1)}
+    rows = [late, {"clean_text": "x" * 100}, {"clean_text": "y" * 101}]
+    reviews = themed(spark, *({**row, "identified_themes": ["T", "T"]} for row in rows))
+    profiles = bank_theme_profiles(reviews, examples=2)
     examples = rows_of(bank_themes.theme_examples(profiles), "example_rank", "example_text")
     assert examples == [(1, "x" * 100), (2, "y" * 100 + "...")]
 
@@ -114,11 +120,13 @@ def test_the_polarity_contrast_needs_both_sides(spark):
 
 
 def test_stages_are_joined_by_row_so_repeated_ids_do_not_multiply(spark):
-    reviews = themed(spark, *({"review_id": "same", "sentiment_score": n, "identified_themes": [str(n)]} for n in (0, 1)))
+    rows = ({"review_id": "same", "sentiment_score": n, "identified_themes": [str(n)]} for n in (0, 1))
+    reviews = themed(spark, *rows)
     joined = theme_stats.join_sentiment_themes(reviews.drop("identified_themes"), reviews)
     assert rows_of(joined, "sentiment_score", "identified_themes") == [(0.0, ["0"]), (1.0, ["1"])]
 
 
 def test_reviews_without_ids_are_numbered_in_arrival_order(spark):
     reviews = themed(spark, {"ingest_seq": 50}, {"ingest_seq": 7}).drop("review_id", "keywords")
-    assert rows_of(reports.thematic_output(reviews), "ingest_seq", "review_id", "keywords") == [(7, "1", []), (50, "2", [])]
+    output = reports.thematic_output(reviews)
+    assert rows_of(output, "ingest_seq", "review_id", "keywords") == [(7, "1", []), (50, "2", [])]

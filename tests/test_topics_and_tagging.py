@@ -24,7 +24,8 @@ def test_each_banks_planted_topics_are_found(spark):
         truth[seq] = rng.choice(planted[bank])
         on_topic = [f"{truth[seq]}{n}" for n in rng.sample(range(8), 4)]
         rows.append((seq, bank, " ".join([*on_topic, "app", f"noise{rng.randrange(30)}"])))
-    reviews = table(spark, {"ingest_seq": "bigint", "bank_name": "string", "clean_text": "string"}, *rows).repartition(4)
+    schema = {"ingest_seq": "bigint", "bank_name": "string", "clean_text": "string"}
+    reviews = table(spark, schema, *rows).repartition(4)
     word_forms = WordForms(table(spark, WORD_FORMS))
 
     assigned = topics.assign_topics(reviews, topics.fit_topics(reviews, word_forms), word_forms).collect()
@@ -57,7 +58,8 @@ def test_the_tagger_knows_seen_words_and_guesses_unseen_ones_from_their_neighbou
         rows += [(seq, "entity", 3, f"{place} ", None, "GPE", None), (seq, "token", 9, "untagged", None, None, None)]
     tagger = tagging.fit_tagger(table(spark, REVIEW_ANNOTATIONS, *rows, *rows[:3]))
 
-    annotated = tagging.annotate_reviews(texts(spark, "The FEES in Newtown rose 77 the", None, column="review_text"), tagger)
+    reviews = texts(spark, "The FEES in Newtown rose 77 the", None, column="review_text")
+    annotated = tagging.annotate_reviews(reviews, tagger)
 
     assert annotated.dtypes == list(REVIEW_ANNOTATIONS.items())
     assert [row[1:] for row in rows_of(annotated)] == [
