@@ -13,6 +13,7 @@ from starsift.jobs import analysis, collect, insights, language, preprocess, sen
 from starsift.jobs.resources import Resources
 from starsift.queries.catalog import list_queries, run_query
 from starsift.session import build_session
+from starsift.validation import InvalidInputError
 
 JOBS = (
     collect.collect_app_info,
@@ -92,6 +93,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         options["resources"] = Resources(**{field.name: options.pop(field.name) for field in fields(Resources)})
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starsift").setLevel(logging.INFO)
-    result = job(**options)
+    try:
+        result = job(**options)
+    except (FileNotFoundError, FileExistsError, InvalidInputError) as error:
+        raise SystemExit(f"starsift: {error}") from error
     if isinstance(result, analysis.AnalysisResult):
         result.raise_failures()

@@ -22,6 +22,9 @@ LIST_SEPARATOR = ", "
 
 _LIST_TYPE = "array<string>"
 
+# How a cell is parsed before it gets its declared type. Some tools write whole numbers as "3.0" if a column has gaps.
+_CSV_CELL_TYPES = {_LIST_TYPE: "string", "int": "decimal(19, 0)", "bigint": "decimal(19, 0)"}
+
 # RFC 4180: a quote inside a value is doubled, a backslash is an ordinary character, and padding is data.
 _CSV_DIALECT = {
     "header": "true",
@@ -97,8 +100,9 @@ def _scan_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     line_ending = {} if first_line.value.endswith("\r") else {"lineSep": "\n"}
     options = {**_CSV_DIALECT, **line_ending, "multiLine": "true"}
     headers = spark.read.options(**options).csv(path).columns
-    declared = {header: schema.get(column_name(header), "string").replace(_LIST_TYPE, "string") for header in headers}
-    return spark.read.options(**options, mode="FAILFAST", enforceSchema="false").csv(path, ddl(declared))
+    declared = (schema.get(column_name(header), "string") for header in headers)
+    cells = {header: _CSV_CELL_TYPES.get(kind, kind) for header, kind in zip(headers, declared, strict=True)}
+    return spark.read.options(**options, mode="FAILFAST", enforceSchema="false").csv(path, ddl(cells))
 
 
 def write_table(frame: DataFrame, path: str) -> None:

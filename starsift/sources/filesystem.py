@@ -63,14 +63,14 @@ class OwnedFolder:
         """Rename the folder to ``target`` in one step, or raise ``FileExistsError`` if that name is taken."""
         _, location = _resolve(self._spark, target)
         if self._system.exists(location):
-            raise FileExistsError(target)
+            raise FileExistsError(f"another writer has created {target}")
         if not self._system.rename(self._location, location):
             raise OSError(f"could not rename {self.path} to {target}")
         # If another writer took the name at the same moment, the file system put this folder inside theirs.
         _, nested = _resolve(self._spark, f"{target}/{self._name}")
         if self._system.exists(nested):
             self._location = nested
-            raise FileExistsError(target)
+            raise FileExistsError(f"another writer has created {target}")
 
     def remove(self) -> None:
         """Remove the folder, unless it has been published."""

@@ -51,6 +51,13 @@ def test_a_spreadsheet_export_is_read_by_its_headers_and_numbered_in_file_order(
     ]
 
 
+def test_whole_numbers_may_be_written_with_a_decimal_point(spark, tmp_path):
+    (tmp_path / "raw.csv").write_text(f"ingest_seq,thumbs_up\n{2**63 - 1},3.0\n{-(2**63)},\n")
+    raw = files.read_table(spark, str(tmp_path / "raw.csv"), RAW_REVIEWS)
+    assert raw.dtypes == [("ingest_seq", "bigint"), ("thumbs_up", "bigint")]
+    assert set(rows_of(raw)) == {(2**63 - 1, 3), (-(2**63), None)}
+
+
 def test_rows_of_several_files_are_numbered_file_by_file(spark, tmp_path):
     (tmp_path / "raw.csv").mkdir()
     (tmp_path / "raw.csv/1.csv").write_text("review_id\nz\n")

@@ -182,6 +182,11 @@ def test_the_command_line_runs_a_named_analysis(spark, tmp_path):
     assert len(csv_rows(output)) == 20
 
 
+def test_the_command_line_names_a_missing_input_without_a_traceback(spark, tmp_path):
+    with pytest.raises(SystemExit, match="input not found"):
+        cli.main(["preprocess-reviews", "--input", str(tmp_path / "absent"), "--output", str(tmp_path / "out")], spark)
+
+
 def test_the_command_line_types_its_options():
     arguments = "collect-reviews --responses r --bank-apps b --output o --countries gb us --attempts 2".split()
     options = cli.build_parser().parse_args(arguments)
