@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift import defaults, schemas
-from starsift.operators.inference import read_onnx_model
+from starsift.operators.inference import BATCH_SIZE, read_onnx_model
 from starsift.operators.linear_model import LinearModel
 from starsift.operators.sentiment import Lexicon, SentimentModel
 from starsift.operators.themes import Taxonomy
@@ -29,13 +29,14 @@ class Resources:
     taxonomy: str | None = None
     annotations: str | None = None
 
-    def load_model(self, spark: SparkSession) -> SentimentModel:
+    def load_model(self, spark: SparkSession, batch_size: int = BATCH_SIZE, use_gpu: bool = False) -> SentimentModel:
+        """The model, or an error if it is absent or broken. The two options apply to an ONNX classifier only."""
         if self.model is None:
             raise InvalidInputError("no sentiment model was given")
         if not isinstance(self.model, str):
             return self.model
         if exists(spark, f"{self.model}/model.onnx"):
-            return read_onnx_model(spark, self.model)
+            return read_onnx_model(spark, self.model, batch_size=batch_size, use_gpu=use_gpu)
         weights = read_table(spark, self.model, schemas.MODEL_WEIGHTS)
         require_rows(weights, self.model)
         return LinearModel(weights)

@@ -12,6 +12,7 @@ from starsift.functions.labels import DEFAULT_THRESHOLD
 from starsift.jobs.preprocess import read_processed_reviews
 from starsift.jobs.resources import Resources
 from starsift.operators import sentiment
+from starsift.operators.inference import BATCH_SIZE
 from starsift.operators.linear_model import LinearModel, fit_weights, prediction_accuracy, with_star_label
 from starsift.operators.reports import sentiment_report
 from starsift.operators.sentiment_stats import sentiment_summary
@@ -66,14 +67,31 @@ def run_sentiment_analysis(
     method: str = "model",
     threshold: float = DEFAULT_THRESHOLD,
     write_report: bool = True,
+    batch_size: int = BATCH_SIZE,
+    use_gpu: bool = False,
 ) -> SentimentResult:
     """Score the processed reviews and write the scored table, a summary and a nested report.
 
-    Each review is scored once; summary and report read the written table. ``threshold`` applies to the lexicon only.
+    The method is model, lexicon or both; ``threshold`` applies to the lexicon only. If the model alone was asked for
+    and cannot be loaded, the lexicon scores the whole run, so that no run mixes two scales.
     """
     require_choice(method, METHODS, "sentiment method")
-    reviews = read_processed_reviews(spark, input_path, text_column)
-    method, scored = _score(spread(reviews, ROW_KEY), resources, text_column, method, threshold)
+    reviews = spread(read_processed_reviews(spark, input_path, text_column), ROW_KEY)
+    if method != "lexicon":
+        try:
+            model = resources.load_model(spark, batch_size, use_gpu)
+        except Exception as error:
+            if method == "both":
+                raise
+            logger.warning("The model could not be loaded, so the lexicon scores this run: %s", error)
+            method = "lexicon"
+
+    if method == "model":
+        scored = sentiment.score_with_model(reviews, model, text_column)
+    elif method == "lexicon":
+        scored = sentiment.score_with_lexicon(reviews, resources.load_lexicon(spark), text_column, threshold)
+    else:
+        scored = sentiment.score_with_both(reviews, model, resources.load_lexicon(spark), text_column, threshold)
     scored = write_and_reopen(scored.withColumn("analysis_method", F.lit(method)), f"{output_folder}/{SCORED_REVIEWS}")
     logger.info("Scored %s with the method %r", input_path, method)
     if not write_report:
@@ -86,24 +104,6 @@ def run_sentiment_analysis(
     return SentimentResult(scored, report, method)
 
 
-def _score(
-    reviews: DataFrame, resources: Resources, text_column: str, method: str, threshold: float
-) -> tuple[str, DataFrame]:
-    """Whether the model is usable is decided once, so that a run never mixes the scales of two scorers."""
-    spark = reviews.sparkSession
-    if method == "both":
-        model, lexicon = resources.load_model(spark), resources.load_lexicon(spark)
-        return method, sentiment.score_with_both(reviews, model, lexicon, text_column, threshold)
-    if method == "model":
-        try:
-            model = resources.load_model(spark)
-        except Exception as error:
-            logger.warning("The model could not be loaded, so the lexicon scores this run: %s", error)
-        else:
-            return method, sentiment.score_with_model(reviews, model, text_column)
-    return "lexicon", sentiment.score_with_lexicon(reviews, resources.load_lexicon(spark), text_column, threshold)
-
-
 def export_sentiment_report(
     scored: DataFrame, path: str, method: str, threshold: float = DEFAULT_THRESHOLD, text_column: str = "clean_text"
 ) -> DataFrame:

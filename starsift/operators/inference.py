@@ -86,18 +86,17 @@ def onnx_model(
     tokenizer: str,
     labels: Sequence[str] = (NEGATIVE, POSITIVE),
     batch_size: int = BATCH_SIZE,
-    providers: Sequence[str] = ("CPUExecutionProvider",),
+    use_gpu: bool = False,
 ) -> BatchModel:
     """A sequence classifier from its ONNX graph and the JSON of its tokenizer.
 
     The graph takes ``input_ids``, and optionally ``attention_mask`` and ``token_type_ids``, and returns one logit per
-    label. Name ``CUDAExecutionProvider`` in ``providers`` to use GPUs. The model is tried once before it is returned,
-    so that a broken one is noticed before a job starts.
+    label. The model is tried once before it is returned, so that a broken one is noticed before a job starts.
     """
     _require_size(len(network) + len(tokenizer))
     load = partial(_load_onnx, spark.sparkContext.broadcast((network, tokenizer)), tuple(labels))
-    load(("CPUExecutionProvider",))([_PROBE_TEXT])
-    return BatchModel(partial(load, tuple(providers)), batch_size)
+    load(use_gpu=False)([_PROBE_TEXT])
+    return BatchModel(partial(load, use_gpu), batch_size)
 
 
 def read_onnx_model(spark: SparkSession, folder: str, **options) -> BatchModel:
@@ -120,7 +119,7 @@ def _require_size(size: int) -> None:
         )
 
 
-def _load_onnx(files: Broadcast, labels: tuple[str, ...], providers: tuple[str, ...]) -> Predictor:
+def _load_onnx(files: Broadcast, labels: tuple[str, ...], use_gpu: bool) -> Predictor:
     """The runtime and the tokenizer are optional dependencies, imported only where a network is used."""
     import onnxruntime
     from tokenizers import Tokenizer
@@ -128,7 +127,8 @@ def _load_onnx(files: Broadcast, labels: tuple[str, ...], providers: tuple[str,
     network, tokenizer_json = files.value
     options = onnxruntime.SessionOptions()
     options.intra_op_num_threads = 1
-    session = onnxruntime.InferenceSession(network, options, providers=list(providers))
+    providers = ["CUDAExecutionProvider", "CPUExecutionProvider"] if use_gpu else ["CPUExecutionProvider"]
+    session = onnxruntime.InferenceSession(network, options, providers)
     wanted = [graph_input.name for graph_input in session.get_inputs()]
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.enable_truncation(_MAX_TOKENS)

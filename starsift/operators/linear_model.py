@@ -19,6 +19,8 @@ from starsift.validation import require_columns
 # The term that every text has exactly once. It cannot be mistaken for a token.
 BIAS_TERM = "<bias>"
 
+_FEW_PAIR_STARTS = 200
+
 
 def _with_features(reviews: DataFrame, text: Column | str, pair_starts: Collection[str] | None = None) -> DataFrame:
     """Add ``_features``: the bias term, the tokens, and all token pairs or those that begin in ``pair_starts``."""
@@ -28,6 +30,17 @@ def _with_features(reviews: DataFrame, text: Column | str, pair_starts: Collecti
     return reviews.withColumn("_features", alphanumeric_tokens(text)).withColumn("_features", F.expr(features))
 
 
+def _pair_starts(terms: list[str] | None) -> set[str] | None:
+    """The first words of a model's pairs, or ``None`` if they are too many to be worth checking.
+
+    Building a pair costs more than all else in scoring, and is pointless after any other word.
+    """
+    if terms is None:
+        return None
+    starts = {match[1] for term in terms if (match := re.match("([a-z0-9]+) ", term))}
+    return starts if len(starts) <= _FEW_PAIR_STARTS else None
+
+
 def _sigmoid(value: Column) -> Column:
     return 1 / (1 + F.exp(-value))
 
@@ -38,9 +51,7 @@ class LinearModel:
     def __init__(self, weights: DataFrame):
         require_columns(weights, MODEL_WEIGHTS, "the model")
         self._lookup = TokenLookup(weights, "term", "weight")
-        # Building a pair costs more than all else, so it is skipped where the model has no pair with that first word.
-        terms = self._lookup.keys_if_few()
-        self._pair_starts = None if terms is None else {m[1] for term in terms if (m := re.match("([a-z0-9]+) ", term))}
+        self._pair_starts = _pair_starts(self._lookup.keys_if_few())
 
     def _with_weights(self, reviews: DataFrame, text: Column | str) -> DataFrame:
         featured = _with_features(reviews, text, self._pair_starts)

@@ -14,6 +14,7 @@ from starsift.schemas import Schema, ddl
 REPLAY_BATCHES = 3
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_LEAST_STATE_PARTITIONS = 16
 
 
 def read_landing_folder(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
@@ -44,10 +45,11 @@ def start(
 def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
     """A query keeps the partition count it starts with, and every partition writes state files in every batch.
 
-    The aggregates here are small, so they get no more partitions than there are cores.
+    The aggregates here are small, so they get about one partition per core, however many the session shuffles into.
     """
     configured = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, min(int(configured), spark.sparkContext.defaultParallelism))
+    enough = max(spark.sparkContext.defaultParallelism, _LEAST_STATE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, min(int(configured), enough))
     try:
         yield
     finally:

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from starsift import cli
-from starsift.jobs import analysis, insights, preprocess, sentiment, themes
+from starsift.jobs import analysis, insights, language, preprocess, sentiment, themes
 from starsift.jobs.resources import Resources
 from starsift.schemas import MODEL_WEIGHTS, REVIEW_FACTS
 from starsift.validation import InvalidInputError
@@ -161,6 +161,16 @@ def test_stages_work_on_a_table_with_nothing_but_text(spark, tmp_path):
     assert rows_of(themed.report, "summary.total_reviews", "bank_analysis") == [(2, {})]
 
 
+def test_written_annotations_feed_the_linguistic_keyword_method(spark, analysed, tmp_path):
+    processed, annotations = str(analysed / analysis.PROCESSED_REVIEWS), str(tmp_path / "annotations")
+    examples = Resources(annotations=f"{data_folder('sf0.01')}/review_annotations.parquet")
+    language.annotate_reviews(spark, processed, annotations, examples)
+    result = themes.run_thematic_analysis(
+        spark, processed, str(tmp_path), Resources(annotations=annotations), keyword_method="linguistic"
+    )
+    assert in_order(result.reviews, "keywords")[0][:2] == ["great app", "easy transfer"]
+
+
 def test_a_trained_model_can_be_loaded_by_a_scoring_run(spark, tmp_path):
     history = [
         {"review_id": f"{n}{text}", "review_text": text, "rating": stars, "review_date": date(2020 + n, 1, 1)}

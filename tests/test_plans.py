@@ -1,6 +1,7 @@
 """The properties of plans that decide how they behave on a large, skewed table."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from starsift.plans.lookups import TokenLookup
 from starsift.plans.ranking import number_rows, sample_rows, top_per_group
 from starsift.plans.sizing import BROADCAST_BYTES_SETTING, INLINE_ROWS_SETTING
 from starsift.queries.catalog import ANALYSES
+from starsift.sources.filesystem import exists
 from starsift.validation import InvalidInputError
 from tests.support import data_folder, rows_of, settings, table
 
@@ -113,3 +115,17 @@ def test_a_dictionary_with_a_repeated_key_is_rejected(spark, inline_rows):
 def test_scratch_tables_lie_in_the_sessions_shared_folder(spark):
     files = reuse.materialize(spark.range(3)).inputFiles()
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        reuse.scratch_folder(SimpleNamespace(conf={}, sparkContext=cluster), "table")
+
+
+def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
+    earlier = reuse.scratch_folder(spark, "earlier")
+    with reuse.scratch_scope():
+        scoped = reuse.scratch_folder(spark, "scoped")
+        assert exists(spark, scoped)
+    assert (exists(spark, earlier), exists(spark, scoped)) == (True, False)

@@ -65,6 +65,12 @@ def test_linear_model_sums_bias_words_and_pairs(spark, model):
     assert in_order(scored, "sentiment_score") == pytest.approx([sigmoid(1.5), -sigmoid(2.5), 0.5, 0, 0])
 
 
+def test_a_model_with_many_pairs_finds_each_of_them(spark):
+    pairs = LinearModel(table(spark, MODEL_WEIGHTS, *((f"w{n} app", -n / 100) for n in range(500))))
+    scored = sentiment.score_with_model(texts(spark, "w100 app, w499 app w7"), pairs)
+    assert in_order(scored, "sentiment_score") == pytest.approx([-sigmoid(5.99)])
+
+
 def test_a_model_sees_its_input_length_in_code_points_or_the_whole_text(spark, model):
     reviews = texts(spark, "\N{GRINNING FACE}" * 508 + "good" + " bad" * 9)
     assert in_order(sentiment.score_with_model(reviews, model), "sentiment_score") == pytest.approx([sigmoid(1.5)])

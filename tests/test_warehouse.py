@@ -126,6 +126,12 @@ def test_exporting_to_a_database_twice_adds_nothing(spark, database):
     assert exported.select(F.spark_partition_id()).distinct().count() == 3
 
 
+def test_the_export_job_copies_a_warehouse_folder(spark, database, tmp_path):
+    Warehouse(spark, str(tmp_path)).reviews.append(fact_rows(spark, "a"))
+    assert jobs.export_warehouse(spark, str(tmp_path), database.url) == (0, 1)
+    assert rows_of(database.read(REVIEWS_TABLE)) == rows_of(fact_rows(spark, "a"))
+
+
 def test_a_database_load_that_fails_at_the_second_table_leaves_the_first_empty(spark, database):
     database.create_if_absent(REVIEWS_TABLE)
     with database.transaction() as statement:
