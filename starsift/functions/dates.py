@@ -25,11 +25,15 @@ def parse_date(written: Column | str, extra_formats: Sequence[str] = ()) -> Colu
     text = trim_white_space(written)
     iso = F.regexp_extract(text, _ISO_DAY, 1)
     month_first = F.regexp_replace(F.regexp_extract(text, _MONTH_FIRST_DAY, 0), _MONTH_FIRST_DAY, "$3-$1-$2")
-    day = F.coalesce(
+    return F.coalesce(
         iso.try_cast("date"),
         month_first.try_cast("date"),
         *(F.try_to_date(text, pattern) for pattern in extra_formats),
     )
+
+
+def if_plausible(day: Column) -> Column:
+    """The day, or null if its year must be an error."""
     return F.when(F.year(day).between(FIRST_YEAR, LAST_YEAR), day)
 
 

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.dates import day_or_today, parse_date
+from starsift.functions.dates import day_or_today, if_plausible, parse_date
 from starsift.functions.numbers import nan_to_null
 from starsift.functions.text import clean_text, trim_white_space
 from starsift.plans.joins import join_lookup
@@ -96,8 +96,8 @@ def filter_short_reviews(reviews: DataFrame, text_column: str = "review_text") -
 def normalize_dates(reviews: DataFrame, run_date: date | None = None, extra_formats: Sequence[str] = ()) -> DataFrame:
     """Make ``review_date`` a date. One that cannot be read becomes ``run_date`` and sets ``date_defaulted``."""
     parsed = reviews.withColumn("review_date", parse_date(F.expr("string(review_date)"), extra_formats))
-    flagged = parsed.withColumn("date_defaulted", F.isnull("review_date"))
-    return flagged.withColumn("review_date", F.coalesce("review_date", day_or_today(run_date)))
+    day = if_plausible(F.col("review_date"))
+    return parsed.withColumns({"review_date": F.coalesce(day, day_or_today(run_date)), "date_defaulted": F.isnull(day)})
 
 
 def preprocess_reviews(

@@ -7,7 +7,7 @@ from starsift.functions.numbers import nan_to_null
 from starsift.functions.text import trim_white_space
 from starsift.plans.joins import join_lookup, join_new_columns
 from starsift.plans.ranking import keep_first, number_rows, top
-from starsift.plans.sizing import is_small
+from starsift.plans.sizing import is_small, rows_if_few
 from starsift.schemas import BANKS, REVIEW_FACTS, REVIEW_ORDER, REVIEW_SOURCE, ROW_KEY, quoted
 from starsift.validation import require_columns
 
@@ -98,8 +98,10 @@ def with_banks(facts: DataFrame, banks: DataFrame, how: str = "inner") -> DataFr
 
 
 def reviews_for_bank(facts: DataFrame, banks: DataFrame, bank_name: str) -> DataFrame:
-    """All stored reviews of the bank with exactly this name."""
+    """All stored reviews of the bank with exactly this name. Its id is looked up first, to filter at the scan."""
     chosen = banks.where(F.col("bank_name") == bank_name).select("bank_id")
+    if (ids := rows_if_few(chosen)) is not None:
+        return facts.where(F.col("bank_id").isin([bank.bank_id for bank in ids]))
     found = join_lookup(facts, chosen, ["bank_id"], "left_semi", salt_by=["review_id"])
     return found.select(*map(quoted, facts.columns))
 

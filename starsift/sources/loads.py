@@ -40,6 +40,10 @@ class AppendOnlyTable:
         reader = self.spark.read.schema(ddl(columns)).option("basePath", self.path)
         return reader.parquet(*map(self._folder, load_ids))
 
+    def read_last_load(self) -> DataFrame:
+        """The rows of the newest load, if there is one."""
+        return self.read(self.load_ids()[-1:])
+
     def append(self, rows: DataFrame) -> int:
         """Add ``rows`` as one load and return how many there were."""
         return self.append_from(lambda stored: rows)

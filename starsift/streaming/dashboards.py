@@ -11,7 +11,7 @@ from starsift.operators.trends import daily_sentiment, negative_mentions
 from starsift.plans.ranking import top_per_group
 from starsift.schemas import Schema
 from starsift.sources.loads import LOAD_ID, AppendOnlyTable, KeyedTable
-from starsift.streaming.runner import start
+from starsift.streaming.runner import start, state_settings
 
 DAILY_SENTIMENT: Schema = {
     "bank_id": "bigint",
@@ -43,13 +43,13 @@ def stream_daily_sentiment(
 ) -> StreamingQuery:
     """Keep ``daily_sentiment_table`` current. A batch writes only the days that it changes, however old they are."""
     table = daily_sentiment_table(scored.sparkSession, output_path)
-    return start(daily_sentiment(scored), table.upsert, checkpoint, interval, output_mode="update")
+    days = daily_sentiment(scored)
+    return start(days, table.upsert, checkpoint, interval, "update", state_settings(scored.sparkSession))
 
 
 def current_theme_ranking(spark: SparkSession, path: str) -> DataFrame:
     """The latest ranking that ``stream_top_themes`` has published."""
-    rankings = AppendOnlyTable(spark, path, THEME_RANKING)
-    return rankings.read(rankings.load_ids()[-1:]).drop(LOAD_ID)
+    return AppendOnlyTable(spark, path, THEME_RANKING).read_last_load().drop(LOAD_ID)
 
 
 def stream_top_themes(
@@ -69,4 +69,4 @@ def stream_top_themes(
         rankings.append(top_per_group(counts, ["bank_name"], by_mentions(), count, "theme_rank"))
 
     counts = mention_counts(themed, ["bank_name"], negative_mentions())
-    return start(counts, publish, checkpoint, interval, output_mode="complete")
+    return start(counts, publish, checkpoint, interval, "complete", state_settings(reviews.sparkSession))

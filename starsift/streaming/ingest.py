@@ -1,16 +1,13 @@
-"""Streams that collect, enrich and load reviews.
-
-Which copy of a review wins depends on an order, which Spark's streaming deduplication cannot take. Each batch is
-therefore deduplicated as a table, and the output itself records what has been seen.
-"""
+"""Streams that collect, enrich and load reviews."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.functions.numbers import nan_to_null
-from starsift.operators.cleaning import DUPLICATE_KEY, filter_short_reviews, normalize_dates
+from starsift.operators.cleaning import filter_short_reviews, normalize_dates
 from starsift.operators.collection import review_records
 from starsift.operators.facts import bank_directory, to_fact_rows, with_usable_id
 from starsift.operators.sentiment import Lexicon, score_with_lexicon
@@ -19,7 +16,7 @@ from starsift.plans.joins import without_stored
 from starsift.plans.ranking import keep_first
 from starsift.schemas import ROW_KEY, Schema
 from starsift.sources.loads import AppendOnlyTable, KeyedTable, Warehouse
-from starsift.streaming.runner import start
+from starsift.streaming.runner import start, state_settings
 
 COLLECTED_REVIEWS: Schema = {
     "bank_code": "string",
@@ -87,15 +84,29 @@ def stream_enrich_reviews(
     run_date: date | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append each new review to ``enriched_reviews`` with its sentiment and themes. Copies are never scored."""
+    """Append each new review to ``enriched_reviews`` with its sentiment and themes. Copies are never scored.
+
+    The state store remembers a digest of every review, so a batch costs the same however long the history is.
+    Spark's deduplication keeps an arbitrary copy, so it only marks which digests are new; the batch then picks the
+    earliest row of each.
+    """
     table = enriched_reviews(raw.sparkSession, output_path)
+    review = F.struct(ROW_KEY, "review_id", "bank_name", "rating", "review_date", "clean_text").alias("review")
+    # A cleaned text never holds "|", and a null id adds no separator, so different keys give different strings.
+    digest = F.expr("unhex(sha2(concat_ws('|', clean_text, review_id), 256)) AS digest")
+    copies = _cleaned(raw, run_date).select(digest, review)
+    marks = copies.select("digest").dropDuplicates().withColumn("is_new", F.lit(True))
 
-    def enrich(batch: DataFrame, stored: DataFrame) -> DataFrame:
-        unseen = without_stored(keep_first(batch, DUPLICATE_KEY, [ROW_KEY]), stored, DUPLICATE_KEY)
-        return assign_themes(score_with_lexicon(unseen, lexicon), taxonomy)
+    def enrich(batch: DataFrame) -> None:
+        earliest = batch.groupBy("digest").agg(
+            F.min_by("review", f"review.{ROW_KEY}").alias("review"), F.bool_or("is_new").alias("is_new")
+        )
+        # Spark repeats at most the last batch after a stop, and that batch may have been written already.
+        unwritten = earliest.where("is_new").select("review.*").join(table.read_last_load(), ROW_KEY, "left_anti")
+        table.append(assign_themes(score_with_lexicon(unwritten, lexicon), taxonomy))
 
-    cleaned = _cleaned(raw, run_date).select(ROW_KEY, "review_id", "bank_name", "rating", "review_date", "clean_text")
-    return start(cleaned, lambda batch: table.append_from(lambda stored: enrich(batch, stored)), checkpoint, interval)
+    marked = copies.unionByName(marks, allowMissingColumns=True)
+    return start(marked, enrich, checkpoint, interval, state=state_settings(raw.sparkSession, on_disk=True))
 
 
 def stream_load_reviews(
@@ -107,7 +118,10 @@ def stream_load_reviews(
     run_date: date | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append the first loadable row of each new id to the fact table. Banks are looked up anew for every batch."""
+    """Append the first loadable row of each new id to the fact table.
+
+    Batch jobs load the same warehouse, so every batch asks the tables themselves which ids and banks exist.
+    """
 
     def facts(batch: DataFrame, stored: DataFrame) -> DataFrame:
         loadable = to_fact_rows(batch, bank_directory(app_info, warehouse.banks.read()))

@@ -1,8 +1,8 @@
 """Starting the streams, on a landing folder or on a stored table."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable, Mapping, Sequence
 from itertools import pairwise
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +10,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starsift.plans.reuse import scratch_folder, scratch_scope
 from starsift.schemas import Schema, ddl
+from starsift.session import settings
 
 REPLAY_BATCHES = 3
 
+# For a row per review: state on disk rather than on the heap, of which a batch uploads only what it changed.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _LEAST_STATE_PARTITIONS = 16
+_STARTING = Lock()
 
 
 def read_landing_folder(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
@@ -28,32 +39,29 @@ def start(
     checkpoint: str,
     interval: str | None,
     output_mode: str = "append",
+    state: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Call ``write`` on every batch: each ``interval``, such as ``"1 minute"``, or else until no input is left."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).trigger(**trigger)
+    """Call ``write`` on every batch: each ``interval``, such as ``"1 minute"``, or else until no input is left.
+
+    ``state`` takes the ``state_settings`` of a stateful query. A query keeps the settings it starts with, so the
+    session gets its own back at once.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             write(batch)
 
-    with _few_state_partitions(stream.sparkSession) if output_mode != "append" else nullcontext():
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).trigger(**trigger)
+    with _STARTING, settings(stream.sparkSession, state or {}):
         return writer.foreachBatch(write_batch).start()
 
 
-@contextmanager
-def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
-    """A query keeps the partition count it starts with, and every partition writes state files in every batch.
-
-    The aggregates here are small, so they get about one partition per core, however many the session shuffles into.
-    """
-    configured = spark.conf.get(_SHUFFLE_PARTITIONS)
+def state_settings(spark: SparkSession, on_disk: bool = False) -> dict[str, str]:
+    """Settings for a stateful query. It gets about one partition per core, as each writes files in every batch."""
     enough = max(spark.sparkContext.defaultParallelism, _LEAST_STATE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, min(int(configured), enough))
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, configured)
+    partitions = min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), enough)
+    return {_SHUFFLE_PARTITIONS: str(partitions), **(_STATE_ON_DISK if on_disk else {})}
 
 
 def replay(table: DataFrame, batches: Sequence[Column], consumer: Callable[[DataFrame, str], StreamingQuery]) -> None:

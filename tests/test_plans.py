@@ -12,9 +12,10 @@ from starsift.plans.lookups import TokenLookup
 from starsift.plans.ranking import number_rows, sample_rows, top_per_group
 from starsift.plans.sizing import BROADCAST_BYTES_SETTING, INLINE_ROWS_SETTING
 from starsift.queries.catalog import ANALYSES
+from starsift.session import settings
 from starsift.sources.filesystem import exists
 from starsift.validation import InvalidInputError
-from tests.support import data_folder, rows_of, settings, table
+from tests.support import data_folder, rows_of, table
 
 NO_BROADCAST = {BROADCAST_BYTES_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -63,6 +64,10 @@ def test_themes_are_matched_once(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoopJoin", plan)
 
 
+def test_one_banks_reviews_are_filtered_at_the_scan(plan_of):
+    assert re.search(r"PushedFilters: \[.*EqualTo\(bank_id,\d+\)", plan_of("reviews_for_bank"))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_too_large_to_broadcast_still_spreads_a_hot_key(spark, how):
     rows = spark.range(9000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")

@@ -5,7 +5,8 @@ import pandas as pd
 import pytest
 
 from starsift.operators import sentiment_stats, trends
-from tests.support import rows_of, settings, table
+from starsift.session import settings
+from tests.support import rows_of, table
 
 SCORED = {
     "bank_name": "string",

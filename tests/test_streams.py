@@ -7,10 +7,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starsift.jobs import streams
+from starsift.jobs.resources import Resources
 from starsift.schemas import APP_INFO, BANK_APPS, BANKS, RAW_REVIEWS, REVIEW_FACTS, REVIEW_RESPONSES
 from starsift.sources.loads import AppendOnlyTable, Warehouse
 from starsift.streaming import dashboards, ingest
-from starsift.streaming.runner import batches_in_order
+from starsift.streaming.runner import batches_in_order, read_landing_folder
 from tests.support import rows_of, stored, table
 
 
@@ -68,6 +69,21 @@ def test_enrichment_drops_copies_however_far_apart_they_arrive(spark, deliver, t
     assert enriched == [(seq, "positive", ["Mobile Banking Features"]) for seq in (1, 4)]
 
 
+def test_a_running_stream_carries_its_state_through_a_batch_without_new_reviews(spark, tmp_path):
+    landing, output = tmp_path / "landing", str(tmp_path / "out")
+    landing.mkdir()
+    dictionaries = (Resources().load_lexicon(spark), Resources().load_taxonomy(spark))
+    stream = read_landing_folder(spark, str(landing), RAW_REVIEWS)
+    query = ingest.stream_enrich_reviews(stream, str(tmp_path / "state"), *dictionaries, output, interval="0.1 seconds")
+    try:
+        for seq, text in enumerate(["ok", "great app", "ok", "great app", "slow app"]):
+            table(spark, RAW_REVIEWS, raw(seq, "a", text)).write.mode("append").parquet(str(landing))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(ingest.enriched_reviews(spark, output).read(), "ingest_seq") == [(1,), (4,)]
+
+
 def test_loading_skips_stored_ids_and_sees_banks_added_between_batches(spark, deliver, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     warehouse.banks.append(table(spark, BANKS, (1, "A", None)))

@@ -9,7 +9,8 @@ from starsift.operators.bank_themes import bank_theme_profiles
 from starsift.operators.themes import DEFAULT_THEME, Taxonomy, assign_themes, theme_scores
 from starsift.plans.sizing import INLINE_ROWS_SETTING
 from starsift.schemas import THEME_TAXONOMY, THEMED_REVIEWS
-from tests.support import in_order, rows_of, settings, table, texts
+from starsift.session import settings
+from tests.support import in_order, rows_of, table, texts
 
 SPEED = "Transaction Performance"
 INTERFACE = "User Interface & Experience"
