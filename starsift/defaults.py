@@ -11,50 +11,72 @@ BANKING_THEMES = (
     (
         "Account Access Issues",
         "Signing in and proving who you are",
-        "login, password, account, locked, verification, access, sign in, log in, authentication, security, "
-        "blocked, unlock, credentials, two factor, 2fa",
+        [
+            "login", "password", "account", "locked", "verification", "access", "sign in", "log in", "authentication",
+            "security", "blocked", "unlock", "credentials", "two factor", "2fa",
+        ],
     ),
     (
         "Transaction Performance",
         "How quickly and surely money moves",
-        "slow, transfer, payment, failed, processing, transaction, delay, instant, quick, speed, wait, time, "
-        "process, complete, pending, declined, rejected, successful, immediate",
+        [
+            "slow", "transfer", "payment", "failed", "processing", "transaction", "delay", "instant", "quick",
+            "speed", "wait", "time", "process", "complete", "pending", "declined", "rejected", "successful",
+            "immediate",
+        ],
     ),
     (
         "User Interface & Experience",
         "How the app looks and how easy it is to get around",
-        "ui, interface, navigation, easy, confusing, design, layout, user friendly, intuitive, complicated, "
-        "simple, clean, modern, outdated, appearance, menu, button, screen, display, visual",
+        [
+            "ui", "interface", "navigation", "easy", "confusing", "design", "layout", "user friendly", "intuitive",
+            "complicated", "simple", "clean", "modern", "outdated", "appearance", "menu", "button", "screen",
+            "display", "visual",
+        ],
     ),
     (
         "Customer Support",
         "Reaching the bank's staff and the help they give",
-        "support, service, help, response, staff, customer, assistance, agent, representative, call, email, "
-        "chat, hotline, contact, resolve, friendly, professional, rude, unhelpful, excellent",
+        [
+            "support", "service", "help", "response", "staff", "customer", "assistance", "agent", "representative",
+            "call", "email", "chat", "hotline", "contact", "resolve", "friendly", "professional", "rude", "unhelpful",
+            "excellent",
+        ],
     ),
     (
         "App Reliability & Bugs",
         "Crashes, faults and the releases that cause or cure them",
-        "crash, bug, error, freeze, glitch, reliable, stable, unstable, close, restart, hang, lag, jerk, "
-        "not working, malfunction, technical, issue, problem, fix, update",
+        [
+            "crash", "bug", "error", "freeze", "glitch", "reliable", "stable", "unstable", "close", "restart", "hang",
+            "lag", "jerk", "not working", "malfunction", "technical", "issue", "problem", "fix", "update",
+        ],
     ),
     (
         "Mobile Banking Features",
         "What the app can do on a phone",
-        "mobile, app, feature, function, capability, notification, alert, push, message, reminder, biometric, "
-        "fingerprint, face id, touch id, scan, qr, mobile deposit, remote, online, digital",
+        [
+            "mobile", "app", "feature", "function", "capability", "notification", "alert", "push", "message",
+            "reminder", "biometric", "fingerprint", "face id", "touch id", "scan", "qr", "mobile deposit", "remote",
+            "online", "digital",
+        ],
     ),
     (
         "Security & Privacy",
         "Keeping money and personal data safe",
-        "security, privacy, safe, secure, hack, data, personal, information, protection, breach, encryption, "
-        "fraud, scam, phishing, trust, confidential, private, leak, expose, theft",
+        [
+            "security", "privacy", "safe", "secure", "hack", "data", "personal", "information", "protection",
+            "breach", "encryption", "fraud", "scam", "phishing", "trust", "confidential", "private", "leak", "expose",
+            "theft",
+        ],
     ),
     (
         "Fees & Charges",
         "What the bank's services cost",
-        "fee, charge, cost, price, expensive, free, no fee, zero fee, minimum, balance, maintenance, "
-        "service charge, transaction fee, atm, overdraft, interest, rate, costly, affordable",
+        [
+            "fee", "charge", "cost", "price", "expensive", "free", "no fee", "zero fee", "minimum", "balance",
+            "maintenance", "service charge", "transaction fee", "atm", "overdraft", "interest", "rate", "costly",
+            "affordable",
+        ],
     ),
 )
 
@@ -74,7 +96,7 @@ NEGATIONS = "cannot hardly never no not t"
 
 def banking_taxonomy(spark: SparkSession) -> DataFrame:
     """The eight standard banking themes."""
-    rows = [(name, order, about, words.split(", ")) for order, (name, about, words) in enumerate(BANKING_THEMES)]
+    rows = [(name, order, about, words) for order, (name, about, words) in enumerate(BANKING_THEMES)]
     return constant_table(spark, rows, THEME_TAXONOMY)
 
 

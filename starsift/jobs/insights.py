@@ -47,7 +47,7 @@ def export_key_insights(
     insights = reports.key_insights(
         read_if_present(scored_path, *SENTIMENT_COLUMNS), read_if_present(themed_path, "identified_themes")
     )
-    # Two figures per label and top theme and five more: about twenty rows.
+    # At most 21 rows: two for each of three labels and five themes, and five more.
     figures = insights.collect()
     write_text(spark, _as_lines(figures), output_path)
     return constant_table(spark, figures, dict(insights.dtypes))

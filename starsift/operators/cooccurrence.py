@@ -26,6 +26,9 @@ ship_with_tasks(__name__)
 # A task sums its buffered products whenever it holds this many, which bounds its memory to about 100 MB.
 _BUFFERED_PRODUCTS = 2_000_000
 
+# Cells of the product, each as one number made of its label and two words, and their values.
+_Cells = tuple[np.ndarray, np.ndarray]
+
 
 def _number_words(
     reviews: DataFrame, word_forms: WordForms, text_column: str, vocabulary_size: int
@@ -62,35 +65,44 @@ def shared_reviews(
 def _multiply(last_partner: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     size = len(last_partner)
     label_numbers: dict[str | None, int] = {}
-    buffer, buffered = [], 0
 
-    def summed() -> pa.RecordBatch:
-        cells, weights = map(np.concatenate, zip(*buffer, strict=True))
+    def products() -> Iterator[_Cells]:
+        for batch in batches:
+            labels, weights, word_ids = batch.columns
+            encoded = labels.dictionary_encode(null_encoding="encode")
+            numbers = [label_numbers.setdefault(label, len(label_numbers)) for label in encoded.dictionary.to_pylist()]
+            words, review = word_ids.flatten().to_numpy().astype(np.int64), word_ids.value_parent_indices().to_numpy()
+            row_start = (np.take(numbers, encoded.indices.to_numpy())[review] * size + words) * size
+            word_weight = weights.to_numpy()[review]
+            for here, there in _partners(review, words, last_partner):
+                yield row_start[here] + words[there], word_weight[here]
+
+    for cells, sums in _running_sums(products()):
+        label, low, high = np.unravel_index(cells, (len(label_numbers), size, size))
+        names = pa.array(list(label_numbers), pa.string()).take(label)
+        yield pa.record_batch({"label": names, "low": np.int32(low), "high": np.int32(high), "reviews": sums})
+
+
+def _running_sums(parts: Iterator[_Cells]) -> Iterator[_Cells]:
+    """The sum for each cell, given out at the end, or earlier if too many distinct cells have gathered."""
+
+    def summed(pending: list[_Cells]) -> _Cells:
+        cells, weights = map(np.concatenate, zip(*pending, strict=True))
         slots, distinct = pd.factorize(cells)
-        label, low, high = np.unravel_index(distinct, (len(label_numbers), size, size))
-        columns = {
-            "label": pa.array(list(label_numbers), pa.string()).take(label),
-            "low": low.astype(np.int32),
-            "high": high.astype(np.int32),
-            "reviews": np.bincount(slots, weights).astype(np.int64),
-        }
-        return pa.record_batch(columns)
+        return distinct, np.bincount(slots, weights).astype(np.int64)
 
-    for batch in batches:
-        labels, weights, word_ids = batch.columns
-        encoded = labels.dictionary_encode(null_encoding="encode")
-        numbers = [label_numbers.setdefault(label, len(label_numbers)) for label in encoded.dictionary.to_pylist()]
-        words, review = word_ids.flatten().to_numpy().astype(np.int64), word_ids.value_parent_indices().to_numpy()
-        row_start = (np.take(numbers, encoded.indices.to_numpy())[review] * size + words) * size
-        word_weight = weights.to_numpy()[review]
-        for here, there in _partners(review, words, last_partner):
-            buffer.append((row_start[here] + words[there], word_weight[here]))
-            buffered += len(here)
-            if buffered >= _BUFFERED_PRODUCTS:
-                yield summed()
-                buffer, buffered = [], 0
-    if buffered:
-        yield summed()
+    buffer, buffered = [], 0
+    for part in parts:
+        buffer.append(part)
+        buffered += len(part[0])
+        if buffered >= _BUFFERED_PRODUCTS:
+            buffer = [summed(buffer)]
+            buffered = len(buffer[0][0])
+            if buffered > _BUFFERED_PRODUCTS // 2:
+                yield buffer.pop()
+                buffered = 0
+    if buffer:
+        yield summed(buffer)
 
 
 def _partners(review: np.ndarray, words: np.ndarray, last_partner: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:

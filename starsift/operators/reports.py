@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import collect_in_order, empty_strings
-from starsift.functions.labels import label_counts
+from starsift.functions.labels import LABELS, label_counts
 from starsift.functions.numbers import nan_to_null, rating_text
 from starsift.operators import sentiment_stats, theme_stats
 from starsift.operators.bank_themes import TOP_THEMES, coverage_flags
@@ -142,7 +142,8 @@ def key_insights(scored: DataFrame | None, themed: DataFrame | None) -> DataFram
 
     parts = []
     if scored is not None:
-        totals, labels = sentiment_stats.score_statistics(scored), sentiment_stats.label_distribution(scored)
+        totals = sentiment_stats.score_statistics(scored)
+        labels = sentiment_stats.label_distribution(scored).where(F.col("sentiment_label").isin(*LABELS))
         parts += [
             figures(totals, "sentiment", "'all'", total_reviews="total_reviews", avg_score="avg_score"),
             figures(labels, "sentiment", "sentiment_label", label_count="review_count", label_percentage="percentage"),

@@ -55,7 +55,7 @@ class TfIdf:
 
         ``vocabulary`` defaults to the one fitted on ``reviews``. One within ``spark.starsift.inlineRows`` goes to the
         tasks, which build their rows of the sparse matrix with array operations: nothing is shuffled, it works on
-        streams, and it takes a quarter of the time of Spark's interpreted array lambdas. A larger one is joined.
+        streams, and it takes a third of the time of Spark's interpreted array lambdas. A larger one is joined.
         """
         vocabulary = (self.fit(reviews) if vocabulary is None else vocabulary).select("term", "idf")
         few = rows_if_few(vocabulary)

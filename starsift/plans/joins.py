@@ -46,17 +46,13 @@ def with_list_per_row(rows: DataFrame, output: str, derive: Callable[[DataFrame]
     return joined.withColumn(output, F.coalesce("_list", F.array())).drop("_row", "_list")
 
 
-def without_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys do not occur in ``stored``. Null keys equal each other.
+def stored_keys_for(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The stored keys that an anti join needs in order to keep only the new rows of ``batch``.
 
-    An anti join cannot broadcast its left side, so a small batch would shuffle all of a large history. In that
-    case the history's key columns are first filtered, where they lie, by the batch's broadcast keys.
+    An anti join cannot broadcast its left side, so a small batch would shuffle all keys of a large history. In that
+    case they are first filtered, where they lie, by the batch's broadcast keys.
     """
-    known = stored.select(*(F.col(key).alias(f"_stored_{key}") for key in keys))
-    same_keys = [F.equal_null(key, f"_stored_{key}") for key in keys]
-    if not is_small(known):
-        rows = materialize(rows)
-        wanted = rows.select(*keys)
-        if is_small(rows):
-            known = known.join(F.broadcast(wanted), same_keys, "left_semi")
-    return rows.join(known, same_keys, "left_anti")
+    known = stored.select(key)
+    if is_small(batch) and not is_small(known):
+        return known.join(F.broadcast(batch.select(key).distinct()), key, "left_semi")
+    return known

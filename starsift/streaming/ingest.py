@@ -12,7 +12,7 @@ from starsift.operators.collection import review_records
 from starsift.operators.facts import bank_directory, to_fact_rows, with_usable_id
 from starsift.operators.sentiment import Lexicon, score_with_lexicon
 from starsift.operators.themes import Taxonomy, assign_themes
-from starsift.plans.joins import without_stored
+from starsift.plans.joins import stored_keys_for
 from starsift.plans.ranking import keep_first
 from starsift.schemas import ROW_KEY, Schema
 from starsift.sources.loads import AppendOnlyTable, KeyedTable, Warehouse
@@ -125,7 +125,8 @@ def stream_load_reviews(
 
     def facts(batch: DataFrame, stored: DataFrame) -> DataFrame:
         loadable = to_fact_rows(batch, bank_directory(app_info, warehouse.banks.read()))
-        unseen = without_stored(keep_first(loadable, ["review_id"], [ROW_KEY]), stored, ["review_id"])
+        earliest = keep_first(loadable, ["review_id"], [ROW_KEY])
+        unseen = earliest.join(stored_keys_for(batch, stored, "review_id"), "review_id", "left_anti")
         return score_with_lexicon(unseen, lexicon)
 
     def load(batch: DataFrame) -> None:

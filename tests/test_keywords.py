@@ -113,14 +113,15 @@ def test_no_text_has_no_frequent_terms(spark, word_forms):
     assert keywords.approx_frequent_terms(texts(spark, None, "the"), TfIdf(word_forms)).collect() == []
 
 
-def test_shared_reviews_equal_counting_pair_by_pair(spark, monkeypatch):
+@pytest.mark.parametrize("buffer", [1000, 2500, 10**6], ids=["given out early", "summed on the way", "summed once"])
+def test_shared_reviews_equal_counting_pair_by_pair(spark, monkeypatch, buffer):
     rng = random.Random(11)
     rows = [
         (rng.choice(["A", "B", None]), rng.randint(1, 3), sorted(rng.sample(range(40), rng.choice([0, 1, 5, 40]))))
         for _ in range(200)
     ]
     reviews = table(spark, {"bank": "string", "copies": "int", "word_ids": "array<int>"}, *rows).repartition(3)
-    monkeypatch.setattr(cooccurrence, "_BUFFERED_PRODUCTS", 1000)
+    monkeypatch.setattr(cooccurrence, "_BUFFERED_PRODUCTS", buffer)
     counted = cooccurrence.shared_reviews(reviews, np.arange(40) + 9, by="bank", weight=reviews.copies)
     pairs = ((bank, a, b) for bank, copies, ids in rows for a, b in [*combinations(ids, 2)] * copies if b <= a + 9)
     assert {row[:3]: row[3] for row in rows_of(counted)} == Counter(pairs)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.plans import reuse
-from starsift.plans.joins import join_lookup, without_stored
+from starsift.plans.joins import join_lookup, stored_keys_for
 from starsift.plans.lookups import TokenLookup
 from starsift.plans.ranking import number_rows, sample_rows, top_per_group
 from starsift.plans.sizing import BROADCAST_BYTES_SETTING, INLINE_ROWS_SETTING
@@ -78,12 +78,17 @@ def test_a_lookup_too_large_to_broadcast_still_spreads_a_hot_key(spark, how):
         assert largest_task_share(joined) < 0.25
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 20_000, 10**9], ids=["nothing fits", "the batch fits", "all fits"])
-def test_stored_keys_are_skipped_whatever_the_sizes(spark, broadcast_bytes):
-    history = spark.range(100_000).selectExpr("nullif(id, 0) AS key")
+@pytest.mark.parametrize(
+    ("broadcast_bytes", "keys_to_join"),
+    [(0, 100_000), (20_000, 1), (10**9, 100_000)],
+    ids=["nothing fits", "the batch fits", "all fits"],
+)
+def test_stored_keys_are_skipped_whatever_the_sizes(spark, broadcast_bytes, keys_to_join):
+    batch, history = table(spark, {"id": "bigint"}, (5,), (-5,)), spark.range(100_000)
     with settings(spark, {BROADCAST_BYTES_SETTING: broadcast_bytes}):
-        batch = table(spark, {"key": "bigint"}, (None,), (5,), (-5,))
-        assert rows_of(without_stored(batch, history, ["key"])) == [(-5,)]
+        known = stored_keys_for(batch, history, "id")
+    assert rows_of(batch.join(known, "id", "left_anti")) == [(-5,)]
+    assert known.count() == keys_to_join
 
 
 def test_numbering_splits_a_hot_value_and_leaves_no_gaps(spark):
