@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from starsift.functions.arrays import collect_in_order, empty_strings
 from starsift.functions.text import trim_white_space, word_count
 from starsift.operators.tfidf import TfIdf
+from starsift.operators.theme_stats import by_mentions, mention_counts
+from starsift.operators.themes import theme_mentions
+from starsift.plans.joins import join_lookup
 from starsift.plans.ranking import top, top_per_group
 from starsift.schemas import ROW_KEY
 from starsift.validation import require_choice
@@ -29,7 +32,7 @@ def weight_matrix(weighed: DataFrame, *keys: str) -> DataFrame:
 
 
 def _by_total_weight() -> list[Column | str]:
-    return [F.round("total_weight", _SUM_PLACES).desc_nulls_first(), "term"]
+    return [F.round("total_weight", _SUM_PLACES).desc(), "term"]
 
 
 def keywords_overall(weighed: DataFrame, count: int = 50) -> DataFrame:
@@ -39,24 +42,17 @@ def keywords_overall(weighed: DataFrame, count: int = 50) -> DataFrame:
 
 
 def keywords_by_bank_theme(weighed: DataFrame, themes: int = 5, terms: int = 10) -> DataFrame:
-    """The heaviest terms under each of a bank's leading themes, from reviews with weights and ``identified_themes``."""
-    # The null entry adds a row that counts the group's reviews. It has no weight and so ranks first.
-    mentions = weighed.where("bank_name IS NOT NULL").selectExpr(
-        "bank_name", "array_append(term_weights, NULL) AS entries", "explode_outer(identified_themes) AS theme"
-    )
-    totals = (
-        mentions.where("theme IS NOT NULL")
-        .select("bank_name", "theme", F.inline_outer("entries"))
-        .groupBy("bank_name", "theme", "term")
-        .agg(F.sum("weight").alias("total_weight"), F.count("*").alias("reviews"))
-    )
-    best = top_per_group(totals, ["bank_name", "theme"], _by_total_weight(), terms + 1, "place")
-    per_theme = best.groupBy("bank_name", "theme").agg(
-        F.max("reviews").alias("mentions"),
-        F.expr("collect_list(struct(place - 1 AS term_rank, term, total_weight)) AS terms"),
-    )
-    leading = top_per_group(per_theme, ["bank_name"], [F.desc("mentions"), "theme"], themes, "theme_rank")
-    return leading.select("bank_name", "theme", F.inline("terms")).where("term IS NOT NULL")
+    """The heaviest terms under each of a bank's leading themes, from reviews with weights and ``identified_themes``.
+
+    The leading themes are found first, so that no term is shuffled for any other theme.
+    """
+    group = ["bank_name", "theme"]
+    counts = mention_counts(weighed, ["bank_name"])
+    leading = top_per_group(counts, ["bank_name"], by_mentions(), themes, "theme_rank").select(*group)
+    mentions = join_lookup(theme_mentions(weighed), leading, group, "left_semi", salt_by=[ROW_KEY])
+    totals = weight_matrix(mentions, *group).groupBy(*group, "term").agg(F.sum("weight").alias("total_weight"))
+    ranked = top_per_group(totals, group, _by_total_weight(), terms, "term_rank")
+    return ranked.select(*group, "term_rank", "term", "total_weight")
 
 
 def approx_frequent_terms(reviews: DataFrame, tfidf: TfIdf, one_in: int = 1000) -> DataFrame:

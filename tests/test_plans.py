@@ -57,7 +57,7 @@ def test_reviews_are_cleaned_once_and_copies_are_dropped_before_the_shuffle(plan
     assert "percentile" not in plan
 
 
-@pytest.mark.parametrize("name", ["theme_scores", "theme_cooccurrence", "keywords_by_bank_theme", "version_sentiment"])
+@pytest.mark.parametrize("name", ["theme_scores", "theme_cooccurrence", "monthly_theme_trends", "version_sentiment"])
 def test_themes_are_matched_once(plan_of, name):
     plan = plan_of(name)
     assert plan.count("match_themes(") == 1
