@@ -2,14 +2,20 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.plans.reuse import materialize
 from starsift.plans.sizing import is_small
 from starsift.schemas import quoted
 
-_SALTS = 64
+HOT_KEY_ROWS_SETTING = "spark.starsift.hotKeyRows"
+
+_DEFAULT_HOT_KEY_ROWS = 1000
+# Any further key holds less than a thousandth of the rows.
+_MOST_HOT_KEYS = 1000
+# Parts fall to tasks by hash, so it takes several per task to even out.
+_PARTS_PER_TASK = 16
 
 
 def join_lookup(
@@ -19,14 +25,48 @@ def join_lookup(
 
     A lookup that passes the size check is broadcast, so ``rows`` is not shuffled. One that looks too large, as an
     aggregate of a big table always does, is written out and checked again at its true size. If it really is large,
-    each key is split over several tasks by a hash of the ``salt_by`` columns, which should vary within a key.
-    ``how`` is any join type that preserves nothing but ``rows``: inner, left, left_semi or left_anti.
+    ``join_skewed`` takes over.
     """
     if is_small(lookup) or is_small(lookup := materialize(lookup)):
         return rows.join(F.broadcast(lookup), list(on), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*salt_by), F.lit(_SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    return join_skewed(rows, lookup, on, how, salt_by=salt_by)
+
+
+def join_skewed(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str,
+    *,
+    salt_by: Sequence[str],
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """A shuffled join that splits each hot key of ``rows`` over several tasks, and joins every other key once.
+
+    A key is hot above ``spark.starsift.hotKeyRows`` rows. It is split by a hash of the ``salt_by`` columns, which
+    should vary within a key, and only its lookup rows are copied. A caller that has the keys with their ``count``
+    can pass them as ``counts`` and save a pass over ``rows``. ``how`` is any join type that preserves nothing but
+    ``rows``: inner, left, left_semi or left_anti.
+    """
+    spark, keys = rows.sparkSession, list(on)
+    limit = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    counts = rows.groupBy(*keys).count() if counts is None else counts
+    tasks = F.least(F.ceil(F.col("count") / limit), F.lit(int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    parts = tasks * _PARTS_PER_TASK
+    hottest = counts.where(F.col("count") > limit).orderBy(F.desc("count")).limit(_MOST_HOT_KEYS)
+    found = hottest.select(F.struct(*keys).alias("_hot"), parts.cast("int").alias("_parts")).toArrow()
+    if not found.num_rows:
+        return rows.join(lookup, keys, how)
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        same_key = [F.col(key).eqNullSafe(F.col("_hot")[key]) for key in keys]
+        marked = side.join(F.broadcast(spark.createDataFrame(found)), same_key, "left")
+        return marked.withColumn("_salt", salt).drop("_hot", "_parts")
+
+    key_parts = F.coalesce("_parts", F.lit(1))
+    salted = with_salt(rows, F.pmod(F.xxhash64(*salt_by), key_parts).cast("int"))
+    copies = with_salt(lookup, F.explode(F.sequence(F.lit(0), key_parts - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_new_columns(rows: DataFrame, other: DataFrame, key: str, how: str) -> DataFrame:

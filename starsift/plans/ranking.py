@@ -1,6 +1,7 @@
 """Choosing, ranking and numbering rows without sending a large group to one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -86,6 +87,17 @@ def number_rows(rows: DataFrame, order: Order, number: str, *, known_small: bool
     return placed.withColumn(number, F.expr(f"_slot + {shift}")).drop("_slice", "_slot")
 
 
+def with_total_before(rows: DataFrame, order: Order, weight: str, total: str) -> DataFrame:
+    """Add ``total``: the sum of the whole, non-null ``weight`` of all rows that come earlier by ``order``."""
+    placed = _sorted_slices(rows, order)
+    # One row per task of the sort, however large the table is.
+    sums = dict(placed.groupBy("_slice").agg(F.sum(weight)).collect())
+    starts = list(accumulate((sums.get(index, 0) for index in range(max(sums, default=0))), initial=0))
+    in_slice = F.sum(weight).over(Window.partitionBy("_slice").orderBy("_slot")) - F.col(weight)
+    start = F.expr(f"from_json('{starts}', 'array<bigint>')[_slice]")
+    return placed.withColumn(total, start + in_slice).drop("_slice", "_slot")
+
+
 def with_mean_ranks(cells: DataFrame, groups: Sequence[str], value: str, weight: str, rank: str) -> DataFrame:
     """Rank ``value`` within each group, where a row stands for ``weight`` observations and ties share their mean rank.
 

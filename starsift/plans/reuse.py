@@ -1,14 +1,14 @@
 """Computing something once when several later steps need it."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.session import is_local
+from starsift.session import is_local, settings
 from starsift.sources.filesystem import OwnedFolder
 
 _scoped_folders: ContextVar[list[OwnedFolder] | None] = ContextVar("scoped_folders", default=None)
@@ -56,9 +56,22 @@ def materialize(frame: DataFrame) -> DataFrame:
     Unlike a cache, the table survives the loss of executors, lets later steps read only the columns they need,
     and gives the optimizer its true size.
     """
-    path = f"{scratch_folder(frame.sparkSession, 'table')}/rows"
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return _store(frame, scratch_folder(frame.sparkSession, "table"))
+
+
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` the outcome of several steps, and give back the disk space that the steps took.
+
+    Each step's shuffle files go as soon as it has ended, and its scratch tables once the outcome is written.
+    """
+    folder = scratch_folder(spark, "table")
+    with scratch_scope(), settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return _store(steps(), folder)
+
+
+def _store(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(f"{folder}/rows")
+    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
 
 
 def with_costly_column(frame: DataFrame, name: str, value: Column) -> DataFrame:

@@ -45,6 +45,17 @@ def in_order(frame: DataFrame, column: str) -> list:
     return [value for _, value in rows_of(frame, "ingest_seq", column)]
 
 
+def shuffled_rows(collected: DataFrame) -> list[int]:
+    """How many rows each shuffle moved, fewest first, for a frame that was collected without adaptive execution."""
+    pending, counts = [collected._jdf.queryExecution().executedPlan()], []
+    while pending:
+        node = pending.pop()
+        pending.extend(node.children().apply(i) for i in range(node.children().size()))
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+    return sorted(counts)
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run a DuckDB statement over a folder of the standard tables."""
     with duckdb.connect() as connection:

@@ -7,15 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.plans import reuse
-from starsift.plans.joins import join_lookup, stored_keys_for
+from starsift.plans.joins import join_lookup, join_skewed, stored_keys_for
 from starsift.plans.lookups import TokenLookup
-from starsift.plans.ranking import number_rows, sample_rows, top_per_group
+from starsift.plans.ranking import number_rows, sample_rows, top_per_group, with_total_before
 from starsift.plans.sizing import BROADCAST_BYTES_SETTING, INLINE_ROWS_SETTING
 from starsift.queries.catalog import ANALYSES
 from starsift.session import settings
 from starsift.sources.filesystem import exists
 from starsift.validation import InvalidInputError
-from tests.support import data_folder, rows_of, table
+from tests.support import data_folder, rows_of, shuffled_rows, table
 
 NO_BROADCAST = {BROADCAST_BYTES_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -78,6 +78,15 @@ def test_a_lookup_too_large_to_broadcast_still_spreads_a_hot_key(spark, how):
         assert largest_task_share(joined) < 0.25
 
 
+def test_only_the_lookup_rows_of_hot_keys_are_copied(spark):
+    rows = spark.range(9000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    lookup = spark.range(9000).selectExpr("id AS key", "-id AS value")
+    with settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}):
+        joined = join_skewed(rows, lookup, ["key"], "inner", salt_by=["id"])
+        assert len(joined.collect()) == 9000
+    assert shuffled_rows(joined) == [9000, 8999 + 48]
+
+
 @pytest.mark.parametrize(
     ("broadcast_bytes", "keys_to_join"),
     [(0, 100_000), (20_000, 1), (10**9, 100_000)],
@@ -99,6 +108,14 @@ def test_numbering_splits_a_hot_value_and_leaves_no_gaps(spark):
         assert len(numbered.inputFiles()) == 8
 
 
+def test_running_totals_carry_over_from_task_to_task(spark):
+    rows = spark.range(500).selectExpr("id", "id % 7 AS weight")
+    with settings(spark, NO_COALESCING):
+        totals = rows_of(with_total_before(rows, ["id"], "weight", "before"), "id", "before")
+    assert totals == [(n, sum(earlier % 7 for earlier in range(n))) for n in range(500)]
+    assert with_total_before(rows.limit(0), ["id"], "weight", "before").count() == 0
+
+
 def test_a_limit_too_high_for_sparks_early_cut_is_still_exact(spark):
     rows = spark.range(5000).selectExpr("id", "id % 2 AS parity")
     ranked = top_per_group(rows, ["parity"], ["id"], 1200, "rank")
@@ -139,3 +156,15 @@ def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
         scoped = reuse.scratch_folder(spark, "scoped")
         assert exists(spark, scoped)
     assert (exists(spark, earlier), exists(spark, scoped)) == (True, False)
+
+
+def test_only_the_outcome_of_several_steps_stays_on_disk(spark):
+    between = []
+
+    def steps():
+        first = reuse.materialize(spark.range(10))
+        between.extend(first.inputFiles())
+        return first.groupBy(F.col("id") < 3).count().select("count")
+
+    assert rows_of(reuse.materialize_steps(spark, steps)) == [(3,), (7,)]
+    assert between and not any(exists(spark, path) for path in between)
