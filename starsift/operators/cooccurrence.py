@@ -1,8 +1,8 @@
 """Which words appear in the same reviews, and the groups of words that this links.
 
 The counts are the product of the sparse review-by-word matrix with its own transpose. Each task multiplies its
-share of the rows and emits one sum per non-zero cell, so what is shuffled is bounded by the vocabulary and not by
-the number or length of the reviews.
+share of the rows and emits one sum per non-zero cell, at its end or whenever it holds a million of them, so word
+pairs are never shuffled review by review.
 """
 
 from collections.abc import Iterator

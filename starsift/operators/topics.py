@@ -1,21 +1,23 @@
 """Topics learned from each bank's own reviews, to find themes that a taxonomy lacks.
 
-Reviews are too short for topic models that work per document. As in Yan et al., "A Biterm Topic Model for Short
-Texts" (WWW 2013), topics instead explain which words occur together. Spark sums those co-occurrences over all
-reviews once; only the sums are iterated on, at most 44,850 for a bank's 300 most frequent words.
+A review is short enough to be about one thing, so the model is a mixture of unigrams (Nigam et al., 2000), fitted by
+expectation maximisation over every review and every word. Each step is a join and two aggregations of
+(bank, review, word) rows, so a large bank spreads over all tasks.
+
+A good start matters more than many steps. Every word gets a random vector, and averaging those back and forth between
+words and reviews draws the reviews of one topic together (Lin and Cohen, "Power Iteration Clustering", 2010).
 """
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import collect_in_order, empty_strings
-from starsift.operators.cooccurrence import shared_reviews
 from starsift.operators.words import WordForms
 from starsift.plans.joins import join_lookup
 from starsift.plans.ranking import top_per_group
-from starsift.plans.reuse import materialize
+from starsift.plans.reuse import materialize, materialize_steps
 from starsift.plans.tasks import ship_with_tasks
 from starsift.schemas import ROW_KEY
 
@@ -23,122 +25,153 @@ ship_with_tasks(__name__)
 
 MIN_TOPICS = 3
 MAX_TOPICS = 5
-
-_ITERATIONS = 40
+ITERATIONS = 3
+
+_WORD = ["bank_name", "word"]
+_DIMENSIONS = 16
+_AVERAGING_STEPS = 3
+# A word's vector is damped as if it had this many more reviews, or a lone odd review would pass for a topic.
+_DAMPING = 3
+# Only the first guess at the centres looks at a sample. Every review is then assigned and learned from.
+_SEEDING_REVIEWS = 4000
+_SMOOTHING = 0.1
 _TINY = 1e-12
-# Each word shares this weight among its partners, so that a long review does not outweigh many short ones.
-_WORD_WEIGHT = 2**16
-# The lead of a word's first guess over the other topics is softened by this much, so that iterating can overturn it.
-_INITIAL_DOUBT = 0.1
-
-
-def _review_words(reviews: DataFrame, word_forms: WordForms, text_column: str) -> DataFrame:
-    """One row per review and distinct content ``word``, or one with a null word if it has none."""
-    with_words = word_forms.attach_content_words(reviews, text_column, "_words")
-    return with_words.select(ROW_KEY, "bank_name", F.explode_outer(F.array_distinct("_words")).alias("word"))
 
 
 def fit_topics(
-    reviews: DataFrame, word_forms: WordForms, text_column: str = "clean_text", words_per_bank: int = 300
+    reviews: DataFrame, word_forms: WordForms, text_column: str = "clean_text", iterations: int = ITERATIONS
 ) -> DataFrame:
-    """Three to five topics per bank, numbered from 1 by size, as a stored table of the bank's most frequent words.
+    """Three to five topics per bank, as a stored table with one row for each ``word`` that the bank's reviews use.
 
-    ``share`` is the part of a ``word``'s uses that belong to the ``topic``; ``weight`` is high for words that are
-    both frequent and typical of it. A bank whose reviews hold fewer than three words gets fewer topics or none.
+    ``uses`` lists the word's reviews under each topic, and ``vector`` its log probability there. A bank with fewer
+    than three different reviews gets fewer topics.
     """
-    words = _review_words(reviews.where("bank_name IS NOT NULL"), word_forms, text_column).where("word IS NOT NULL")
-    counts = words.groupBy("bank_name", "word").count()
-    frequent = top_per_group(counts, ["bank_name"], [F.desc("count"), "word"], words_per_bank, "place")
-    vocabulary = materialize(frequent.selectExpr("bank_name", "word", "place - 1 AS word_id"))
-    numbered = (
-        join_lookup(words, vocabulary, ["bank_name", "word"], "inner", salt_by=[ROW_KEY])
-        .groupBy(ROW_KEY, "bank_name")
-        .agg(F.sort_array(F.collect_list("word_id")).alias("word_ids"))
-    )
-    weight = F.expr(f"ceil({_WORD_WEIGHT} / greatest(size(word_ids) - 1, 1))")
-    cells = shared_reviews(numbered, np.full(words_per_bank, words_per_bank - 1), "bank_name", weight)
-    topics = cells.groupBy("label").applyInPandas(
-        _bank_topics, "bank_name string, topic int, word_id int, share double, weight double"
-    )
-    return materialize(topics.join(vocabulary, ["bank_name", "word_id"]).drop("word_id"))
-
-
-def _bank_topics(cells: pd.DataFrame) -> pd.DataFrame:
-    words, ends = np.unique(cells[["low", "high"]].to_numpy(), return_inverse=True)
-    low, high = ends.reshape(-1, 2).T
-    together = np.zeros((len(words), len(words)))
-    together[low, high] = together[high, low] = cells["reviews"] / _WORD_WEIGHT
-    uses = together.sum(axis=1)
-
-    shares = _topic_shares(together)
-    shares = shares[:, np.argsort(-uses @ shares, kind="stable")]
-    word, topic = np.nonzero(shares)
-    share = shares[word, topic]
-    columns = {"topic": topic + 1, "word_id": words[word], "share": share, "weight": share**2 * uses[word]}
-    return pd.DataFrame({"bank_name": cells["label"].iloc[0], **columns})
-
-
-def _topic_shares(together: np.ndarray) -> np.ndarray:
-    """Each word's shares in the topics, from the most likely non-negative ``H`` with ``together ~ H @ H.T``."""
-    guess = _rows_to_shares(_first_guess(together) + _INITIAL_DOUBT)
-    factors = guess * together.sum(axis=1, keepdims=True) * np.sqrt(guess.shape[1] / (together.sum() + _TINY))
-    for _ in range(_ITERATIONS):
-        observed = (together / (factors @ factors.T + _TINY)) @ factors
-        factors *= 0.5 + 0.5 * observed / (factors.sum(axis=0) - factors + _TINY)
-    return _rows_to_shares(factors)
-
-
-def _first_guess(together: np.ndarray) -> np.ndarray:
-    """Spectral clustering, which needs no random start. Every strong eigenvalue stands for a topic."""
-    uses = together.sum(axis=1)
-    scale = 1 / np.sqrt(uses + uses.mean() + _TINY)
-    values, vectors = np.linalg.eigh(together * np.outer(scale, scale))
-    count = np.clip(np.count_nonzero(values >= values[-2] / 2), MIN_TOPICS, MAX_TOPICS)
-    places = remainder = vectors[:, -count:]
-    # The words that point in the most different directions anchor one topic each.
-    anchors = []
-    for _ in range(places.shape[1]):
-        anchors.append(np.argmax((remainder**2).sum(axis=1)))
-        direction = remainder[anchors[-1]]
-        remainder = remainder - np.outer(remainder @ direction, direction) / (direction @ direction)
-    left, _, right = np.linalg.svd(places[anchors].T)
-    return _rows_to_shares(np.maximum(places @ left @ right, 0))
-
-
-def _rows_to_shares(matrix: np.ndarray) -> np.ndarray:
-    return matrix / (matrix.sum(axis=1, keepdims=True) + _TINY)
+
+    def steps() -> DataFrame:
+        uses = materialize(_review_words(reviews, word_forms, text_column).dropna(subset=_WORD))
+        model = _estimate(_first_guess(uses))
+        for _ in range(iterations):
+            model = _estimate(_sum_per_review(uses, model, MAX_TOPICS).withColumn("vector", _softmax()))
+        return model
+
+    return materialize_steps(reviews.sparkSession, steps)
 
 
 def topic_terms(topics: DataFrame, count: int = 8) -> DataFrame:
-    """One row per bank and topic, with its heaviest words as ``topic_terms``."""
-    leading = top_per_group(topics, ["bank_name", "topic"], [F.desc("weight"), "word"], count, "place")
+    """One row per bank and topic, with the words that are most frequent and typical of it as ``topic_terms``."""
+    shares = topics.selectExpr(*_WORD, "count", "posexplode(uses) AS (position, part)").where("part > count / 100")
+    weighed = shares.selectExpr(*_WORD, "position + 1 AS topic", "round(part * part / count, 6) AS weight")
+    leading = top_per_group(weighed, ["bank_name", "topic"], [F.desc("weight"), "word"], count, "place")
     return leading.groupBy("bank_name", "topic").agg(collect_in_order("word", "place").alias("topic_terms"))
 
 
 def assign_topics(
     reviews: DataFrame, topics: DataFrame, word_forms: WordForms, text_column: str = "clean_text"
 ) -> DataFrame:
-    """One row per review with the ``topic`` of its bank that its words vote for, and that topic's terms.
+    """One row per review with the likeliest ``topic`` of its bank, from 1, and that topic's terms.
 
-    A word votes with its squared shares, so one that all topics use counts for little. ``topic_share`` is the
-    winner's part of the votes. Both are null for a review that has none of its bank's topic words.
+    ``topic_share`` is the topic's probability. Both are null for a review without a bank or a word that it knows.
     """
-    numbers = range(1, MAX_TOPICS + 1)
-    weights = topics.groupBy("bank_name", "word").agg(
-        *(F.expr(f"sum(if(topic = {number}, share * share, 0)) AS in_{number}") for number in numbers)
-    )
-    words = _review_words(reviews, word_forms, text_column)
-    sums = (
-        join_lookup(words, weights, ["bank_name", "word"], "left", salt_by=[ROW_KEY])
-        .groupBy(ROW_KEY, "bank_name")
-        .agg(F.array(*(F.sum(f"in_{number}") for number in numbers)).alias("sums"))
-    )
-    assigned = sums.selectExpr(
+    scored = _sum_per_review(_review_words(reviews, word_forms, text_column), topics, MAX_TOPICS, "left")
+    assigned = scored.select(
         ROW_KEY,
         "bank_name",
-        "int(array_position(sums, array_max(sums))) AS topic",
-        "array_max(sums) / aggregate(sums, 0D, (total, part) -> total + part) AS topic_share",
+        F.expr("int(array_position(vector, array_max(vector))) AS topic"),
+        F.array_max(_softmax()).alias("topic_share"),
     )
     described = join_lookup(assigned, topic_terms(topics), ["bank_name", "topic"], "left", salt_by=[ROW_KEY])
     terms = F.coalesce("topic_terms", empty_strings()).alias("topic_terms")
     return described.select(ROW_KEY, "bank_name", "topic", "topic_share", terms)
+
+
+def _review_words(reviews: DataFrame, word_forms: WordForms, text_column: str) -> DataFrame:
+    """One row per review and distinct content ``word``, or one with a null word if it has none."""
+    with_words = word_forms.attach_content_words(reviews, text_column, "_words")
+    return with_words.select(ROW_KEY, "bank_name", F.explode_outer(F.array_distinct("_words")).alias("word"))
+
+
+def _summed(width: int) -> Column:
+    return F.expr(f"array({', '.join(f'sum(vector[{index}])' for index in range(width))})").alias("vector")
+
+
+def _softmax() -> Column:
+    total = "aggregate(vector, 0D, (total, other) -> total + exp(other - own))"
+    return F.expr(f"transform(vector, own -> 1 / {total})")
+
+
+def _sum_per_review(uses: DataFrame, words: DataFrame, width: int, how: str = "inner") -> DataFrame:
+    """Each review's ``words`` and the sum of their vectors."""
+    joined = join_lookup(uses, words.select(*_WORD, "vector"), _WORD, how, salt_by=[ROW_KEY])
+    return joined.groupBy(ROW_KEY, "bank_name").agg(_summed(width), F.collect_list("word").alias("words"))
+
+
+def _sum_per_word(reviews: DataFrame, width: int) -> DataFrame:
+    """Each word's ``count`` of reviews and the sum of their vectors, as a stored table."""
+    uses = reviews.select("bank_name", "vector", F.explode("words").alias("word"))
+    return materialize(uses.groupBy(*_WORD).agg(_summed(width), F.count("*").alias("count")))
+
+
+def _estimate(reviews: DataFrame) -> DataFrame:
+    """The model that follows from each review's shares in the topics. A topic without reviews stays without."""
+    words = _sum_per_word(reviews, MAX_TOPICS)
+    banks = words.groupBy("bank_name").agg(_summed(MAX_TOPICS).alias("totals"), F.count("*").alias("vocabulary"))
+    log_probability = f"if(total > {_TINY}, ln((part + {_SMOOTHING}D) / (total + {_SMOOTHING}D * vocabulary)), -1e6)"
+    return join_lookup(words, banks, ["bank_name"], "inner", salt_by=["word"]).selectExpr(
+        *_WORD, "count", "vector AS uses", f"zip_with(vector, totals, (part, total) -> {log_probability}) AS vector"
+    )
+
+
+def _first_guess(uses: DataFrame) -> DataFrame:
+    """Each review wholly in the topic whose centre lies in the direction of its averaged vector."""
+
+    def review_means(words: DataFrame) -> DataFrame:
+        summed = _sum_per_review(uses, words, _DIMENSIONS)
+        return summed.withColumn("vector", F.expr("transform(vector, part -> part / size(words))"))
+
+    random_signs = F.expr(f"transform(sequence(1, {_DIMENSIONS}), bit -> 2D * bit_get(xxhash64(word), bit) - 1)")
+    reviews = review_means(uses.select(*_WORD).distinct().withColumn("vector", random_signs))
+    for _ in range(_AVERAGING_STEPS):
+        damped = F.expr(f"transform(vector, part -> part / (count + {_DAMPING}))")
+        reviews = review_means(_sum_per_word(reviews, _DIMENSIONS).withColumn("vector", damped))
+    reviews = materialize(reviews)
+
+    sample = top_per_group(reviews.drop("words"), ["bank_name"], [F.xxhash64(ROW_KEY)], _SEEDING_REVIEWS, "place")
+    schema = "bank_name string, centres array<array<double>>, offsets array<double>"
+    centres = materialize(sample.groupBy("bank_name").applyInPandas(_bank_centres, schema))
+    product = "aggregate(zip_with(vector, centre, (a, b) -> a * b), -offset, (total, part) -> total + part)"
+    placed = join_lookup(reviews, centres, ["bank_name"], "inner", salt_by=[ROW_KEY]).selectExpr(
+        "bank_name", "words", f"zip_with(centres, offsets, (centre, offset) -> {product}) AS closeness"
+    )
+    is_nearest = "double(topic = array_position(closeness, array_max(closeness)))"
+    return placed.withColumn("vector", F.expr(f"transform(sequence(1, {MAX_TOPICS}), topic -> {is_nearest})"))
+
+
+def _bank_centres(sample: pd.DataFrame) -> pd.DataFrame:
+    """Every direction that outlasted the averaging at least half as well as the strongest stands for one more topic."""
+    points = np.stack(sample.sort_values("place")["vector"].tolist())
+    middle = points.mean(axis=0)
+    points = np.round(points - middle, 12)
+    endurance = np.linalg.svd(points, compute_uv=False) ** (1 / (_AVERAGING_STEPS + 0.5))
+    count = np.clip(1 + np.count_nonzero(endurance >= endurance[0] / 2), MIN_TOPICS, MAX_TOPICS)
+    directions = _unit(points)
+    attempts = (_k_means(directions, count, np.random.default_rng(seed)) for seed in range(5))
+    centres = max(attempts, key=lambda found: round((directions @ found.T).max(axis=1).sum(), 6))
+    fitted = {"centres": [centres.tolist()], "offsets": [(centres @ middle).tolist()]}
+    return pd.DataFrame({"bank_name": sample["bank_name"].iloc[0], **fitted})
+
+
+def _k_means(directions: np.ndarray, count: int, chooser: np.random.Generator) -> np.ndarray:
+    """Spherical k-means from well-spread seeds. The largest cluster comes first, and empty ones are left out."""
+    centres = directions[[chooser.integers(len(directions))]]
+    for _ in range(count - 1):
+        gaps = (1 - (directions @ centres.T).max(axis=1)) ** 2 + _TINY
+        centres = np.vstack([centres, chooser.choice(directions, p=gaps / gaps.sum())])
+    for _ in range(15):
+        members = np.eye(len(centres))[(directions @ centres.T).argmax(axis=1)].T
+        sizes = members.sum(axis=1)
+        centres = _unit(members @ directions)[np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes)]]
+    return centres
+
+
+def _unit(rows: np.ndarray) -> np.ndarray:
+    return rows / (np.linalg.norm(rows, axis=1, keepdims=True) + _TINY)
