@@ -12,11 +12,11 @@ from starsift.functions.labels import DEFAULT_THRESHOLD
 from starsift.jobs.preprocess import read_processed_reviews
 from starsift.jobs.resources import Resources
 from starsift.operators import sentiment
-from starsift.operators.inference import BATCH_SIZE
+from starsift.operators.inference import BATCH_SIZE, PROBE_TEXT
 from starsift.operators.linear_model import LinearModel, fit_weights, prediction_accuracy, with_star_label
 from starsift.operators.reports import sentiment_report
 from starsift.operators.sentiment_stats import sentiment_summary
-from starsift.plans.reuse import materialize
+from starsift.plans.reuse import materialize, scratch_scope
 from starsift.plans.sizing import spread
 from starsift.plans.tasks import run_together
 from starsift.schemas import REVIEW_FACTS, ROW_KEY
@@ -58,6 +58,7 @@ class ComparisonResult:
     agreement_percentage: float
 
 
+@scratch_scope()
 def run_sentiment_analysis(
     spark: SparkSession,
     input_path: str,
@@ -72,17 +73,16 @@ def run_sentiment_analysis(
 ) -> SentimentResult:
     """Score the processed reviews and write the scored table, a summary and a nested report.
 
-    The method is model, lexicon or both; ``threshold`` applies to the lexicon only. If the model alone was asked for
-    and cannot be loaded, the lexicon scores the whole run, so that no run mixes two scales.
+    The method is model, lexicon or both; ``threshold`` applies to the lexicon only. If the model cannot be loaded or
+    fails on a trial text, the lexicon alone scores the whole run, so that no run mixes two scales.
     """
     require_choice(method, METHODS, "sentiment method")
     reviews = spread(read_processed_reviews(spark, input_path, text_column), ROW_KEY)
     if method != "lexicon":
         try:
             model = resources.load_model(spark, batch_size, use_gpu)
+            model.classify(spark.range(1, numPartitions=1), F.lit(PROBE_TEXT)).collect()
         except Exception as error:
-            if method == "both":
-                raise
             logger.warning("The model could not be loaded, so the lexicon scores this run: %s", error)
             method = "lexicon"
 
@@ -114,16 +114,18 @@ def export_sentiment_report(
 
 
 def train_sentiment_classifier(
-    spark: SparkSession, reviews_path: str, model_path: str, holdout_from: date
+    spark: SparkSession, reviews_path: str, model_path: str, holdout_from: date, min_occurrences: int = 2
 ) -> TrainingResult:
     """Learn a model from the stars of the reviews before ``holdout_from``, save it, and test it on the later ones.
 
-    The saved table can be given to ``run_sentiment_analysis`` as its model.
+    A term needs ``min_occurrences`` to get a weight. The saved table can be given to ``run_sentiment_analysis`` as
+    its model.
     """
     columns = ("review_id", "review_text", "rating", "review_date")
     reviews = spread(read_table(spark, reviews_path, REVIEW_FACTS, required=columns).select(*columns), "review_id")
     held_out = F.col("review_date") >= day_or_today(holdout_from)
-    model = LinearModel(write_and_reopen(fit_weights(reviews.where(~held_out)), model_path))
+    weights = fit_weights(reviews.where(~held_out), min_occurrences=min_occurrences)
+    model = LinearModel(write_and_reopen(weights, model_path))
     predicted = model.predict(with_star_label(reviews.where(held_out)))
     predictions = materialize(predicted.select("review_id", "star_label", "predicted_label", "positive_probability"))
     labelled, accuracy = prediction_accuracy(predictions).first()
@@ -131,6 +133,7 @@ def train_sentiment_classifier(
     return TrainingResult(predictions, accuracy)
 
 
+@scratch_scope()
 def compare_methods(
     spark: SparkSession,
     input_path: str,

@@ -22,10 +22,12 @@ Predictor = Callable[[list[str]], Sequence[Prediction]]
 
 BATCH_SIZE = 32
 MAX_MODEL_BYTES = 768 * 1024 * 1024
+PROBE_TEXT = "good app"
 
 _NO_OPINION = (NEUTRAL, 0.0)
-_PROBE_TEXT = "good app"
-_MAX_TOKENS = 512
+# The most tokens that a network takes at once.
+_WINDOW_TOKENS = 512
+_PADDING_OPTIONS = ("direction", "pad_id", "pad_type_id", "pad_token")
 
 
 class BatchModel:
@@ -46,7 +48,7 @@ class BatchModel:
         @F.pandas_udf("label string, confidence double")
         def predict_sentiment(chunks: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             predict = load()
-            predict([_PROBE_TEXT])
+            predict([PROBE_TEXT])
             for texts in chunks:
                 yield pd.DataFrame(_predict_all(predict, texts, batch_size), columns=["label", "confidence"])
 
@@ -91,11 +93,12 @@ def onnx_model(
     """A sequence classifier from its ONNX graph and the JSON of its tokenizer.
 
     The graph takes ``input_ids``, and optionally ``attention_mask`` and ``token_type_ids``, and returns one logit per
-    label. The model is tried once before it is returned, so that a broken one is noticed before a job starts.
+    label. A text of over 512 tokens is scored in windows, whose logits are averaged by their lengths. The model is
+    tried once before it is returned, so that a broken one is noticed before a job starts.
     """
     _require_size(len(network) + len(tokenizer))
     load = partial(_load_onnx, spark.sparkContext.broadcast((network, tokenizer)), tuple(labels))
-    load(use_gpu=False)([_PROBE_TEXT])
+    load(use_gpu=False)([PROBE_TEXT])
     return BatchModel(partial(load, use_gpu), batch_size)
 
 
@@ -131,17 +134,35 @@ def _load_onnx(files: Broadcast, labels: tuple[str, ...], use_gpu: bool) -> Pred
     session = onnxruntime.InferenceSession(network, options, providers)
     wanted = [graph_input.name for graph_input in session.get_inputs()]
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.enable_truncation(_MAX_TOKENS)
-    tokenizer.enable_padding(**{**(tokenizer.padding or {}), "length": None})
-
-    def predict(texts: list[str]) -> list[Prediction]:
-        encoded = tokenizer.encode_batch(texts)
+    tokenizer.no_truncation()
+    padding = {name: value for name, value in (tokenizer.padding or {}).items() if name in _PADDING_OPTIONS}
+    tokenizer.no_padding()
+
+    def windows_of(text: str) -> list:
+        encoded = tokenizer.encode(text, add_special_tokens=False)
+        encoded.truncate(_WINDOW_TOKENS - tokenizer.num_special_tokens_to_add(False))
+        finished = tokenizer.post_process(encoded)
+        return [finished, *finished.overflowing]
+
+    def logits_of(windows: list) -> np.ndarray:
+        longest = max(map(len, windows))
+        for window in windows:
+            window.pad(longest, **padding)
         inputs = {
-            "input_ids": [text.ids for text in encoded],
-            "attention_mask": [text.attention_mask for text in encoded],
-            "token_type_ids": [text.type_ids for text in encoded],
+            "input_ids": [window.ids for window in windows],
+            "attention_mask": [window.attention_mask for window in windows],
+            "token_type_ids": [window.type_ids for window in windows],
         }
-        logits = session.run(None, {name: np.array(inputs[name], dtype=np.int64) for name in wanted})[0]
+        return session.run(None, {name: np.array(inputs[name], dtype=np.int64) for name in wanted})[0]
+
+    def predict(texts: list[str]) -> list[Prediction]:
+        per_text = [windows_of(text) for text in texts]
+        windows = [window for own in per_text for window in own]
+        lengths = np.array([[max(len(window), 1)] for window in windows])
+        batches = (windows[start : start + len(texts)] for start in range(0, len(windows), len(texts)))
+        firsts = np.cumsum([0, *map(len, per_text[:-1])])
+        weighted = np.concatenate([logits_of(batch) for batch in batches]) * lengths
+        logits = np.add.reduceat(weighted, firsts) / np.add.reduceat(lengths, firsts)
         confidence = 1 / np.exp(logits - logits.max(axis=1, keepdims=True), dtype=np.float64).sum(axis=1)
         return [(labels[best], share) for best, share in zip(logits.argmax(axis=1), confidence, strict=True)]
 

@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.arrays import array_sum, let
+from starsift.functions.arrays import let
 from starsift.functions.labels import NEGATIVE, NEUTRAL, POSITIVE
 from starsift.functions.numbers import COMPARED_PLACES, by_stars, nan_to_null
 from starsift.functions.text import alphanumeric_tokens
@@ -55,14 +55,14 @@ class LinearModel:
 
     def _with_weights(self, reviews: DataFrame, text: Column | str) -> DataFrame:
         featured = _with_features(reviews, text, self._pair_starts)
-        return self._lookup.attach(featured, "_features", "_weights").drop("_features")
+        return self._lookup.attach_total(featured, "_features", "_weights").drop("_features")
 
     def classify(self, reviews: DataFrame, text: Column) -> DataFrame:
         """Add ``sentiment_label`` and ``confidence``. A text without tokens, or whose sum is NaN, is neutral with 0."""
         log_odds = F.col("_log_odds")
         rounded = F.round(log_odds, COMPARED_PLACES)
         label = F.when(F.isnull(log_odds), NEUTRAL).when(rounded >= 0, POSITIVE).otherwise(NEGATIVE)
-        total = let("_weights", lambda weights: F.when(F.size(weights) > 1, nan_to_null(array_sum(weights))))
+        total = let("_weights", lambda weights: F.when(weights["tokens"] > 1, nan_to_null(weights["total"])))
         return (
             self._with_weights(reviews, text)
             .withColumn("_log_odds", total)
@@ -73,7 +73,7 @@ class LinearModel:
     def predict(self, reviews: DataFrame, text_column: str = "review_text") -> DataFrame:
         """Add ``positive_probability`` and ``predicted_label``, which is never neutral, from the whole text."""
         weighed = self._with_weights(reviews, text_column)
-        predicted = weighed.withColumn("positive_probability", _sigmoid(array_sum("_weights"))).drop("_weights")
+        predicted = weighed.withColumn("positive_probability", _sigmoid(F.col("_weights.total"))).drop("_weights")
         label = F.when(F.col("positive_probability") >= 0.5, POSITIVE).otherwise(NEGATIVE)
         return predicted.withColumn("predicted_label", label)
 

@@ -46,9 +46,12 @@ def join_skewed(
     A key is hot above ``spark.starsift.hotKeyRows`` rows. It is split by a hash of the ``salt_by`` columns, which
     should vary within a key, and only its lookup rows are copied. A caller that has the keys with their ``count``
     can pass them as ``counts`` and save a pass over ``rows``. ``how`` is any join type that preserves nothing but
-    ``rows``: inner, left, left_semi or left_anti.
+    ``rows``: inner, left, left_semi or left_anti. A stream cannot be counted, and is joined plainly unless ``counts``
+    is given.
     """
     spark, keys = rows.sparkSession, list(on)
+    if rows.isStreaming and counts is None:
+        return rows.join(lookup, keys, how)
     limit = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
     counts = rows.groupBy(*keys).count() if counts is None else counts
     tasks = F.least(F.ceil(F.col("count") / limit), F.lit(int(spark.conf.get("spark.sql.shuffle.partitions"))))

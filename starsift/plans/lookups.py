@@ -6,7 +6,7 @@ import zlib
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from starsift.functions.arrays import collect_in_order
+from starsift.functions.arrays import array_sum, collect_in_order, let
 from starsift.plans.joins import join_lookup, with_list_per_row
 from starsift.plans.reuse import materialize
 from starsift.plans.sizing import rows_if_few
@@ -57,6 +57,23 @@ class TokenLookup:
 
         return rows.withColumn(output, F.transform(tokens, value_of))
 
+    def attach_total(self, rows: DataFrame, tokens: Column | str, output: str) -> DataFrame:
+        """Add ``output``: the number of the row's ``tokens``, at least one, and the ``total`` of their numbers.
+
+        A large dictionary's values are summed before the shuffle, so a row travels as one sum and not as its tokens.
+        """
+
+        def totals(keyed: DataFrame) -> DataFrame:
+            occurrences = keyed.select("_row", F.explode(tokens).alias("_key"))
+            found = join_lookup(occurrences, self._entries, ["_key"], "left", salt_by=["_row"])
+            summed = F.expr("array(struct(int(count(*)) AS tokens, coalesce(sum(_value), 0D) AS total))")
+            return found.groupBy("_row").agg(summed)
+
+        if self._buckets is None:
+            return with_list_per_row(rows, output, totals).withColumn(output, F.get(output, 0))
+        total = let(output, lambda values: F.struct(F.size(values).alias("tokens"), array_sum(values).alias("total")))
+        return self.attach(rows, tokens, output).withColumn(output, total)
+
     def _attach_by_join(self, rows: DataFrame, tokens: Column | str, output: str, keep_unlisted: bool) -> DataFrame:
         def values(keyed: DataFrame) -> DataFrame:
             occurrences = keyed.select("_row", F.posexplode(tokens).alias("_position", "_key"))

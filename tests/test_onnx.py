@@ -73,6 +73,13 @@ def test_an_exported_folder_classifies_padded_batches(spark, exported):
     assert in_order(scored, "confidence") == pytest.approx(winning_shares)
 
 
+def test_text_beyond_the_first_window_affects_the_score(spark, exported):
+    model = inference.read_onnx_model(spark, str(exported))
+    reviews = texts(spark, "good " + "word " * 1300, "good " + "word " * 1300 + "bad bad", "good")
+    scored = score_with_model(reviews, model, input_length=None)
+    assert in_order(scored, "sentiment_label") == ["positive", "negative", "positive"]
+
+
 def test_an_incomplete_or_oversized_export_is_refused(spark, exported, monkeypatch):
     (exported / "tokenizer.json").unlink()
     with pytest.raises(InvalidInputError, match="tokenizer.json"):
