@@ -23,7 +23,19 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     system, location = _resolve(spark, path)
     if not system.exists(location):
         return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    return [path.rsplit("/", 1)[-1] for path in _as_strings(spark, paths)]
+
+
+def _as_strings(spark: SparkSession, array: JavaObject) -> list[str]:
+    """A Java array fetched as one string. Going through it would take a call to the JVM per element."""
+    return getattr(spark._jvm, "scala.Predef").genericWrapArray(array).mkString("\n").splitlines()
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under a path."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
 
 
 def count_matches(spark: SparkSession, pattern: str) -> int:
@@ -43,8 +55,7 @@ def is_read_by(frame: DataFrame, folder: str) -> bool:
     spark = frame.sparkSession
     system, location = _resolve(spark, folder)
     prefix = urlsplit(system.makeQualified(location).toUri().toString())
-    # One string, because ``inputFiles()`` would fetch a large table's file names from the JVM one call at a time.
-    names = getattr(spark._jvm, "scala.Predef").genericWrapArray(frame._jdf.inputFiles()).mkString("\n").splitlines()
+    names = _as_strings(spark, frame._jdf.inputFiles())
     parents = map(urlsplit, {name[: name.rfind("/") + 1] for name in names})
     return any(parent.netloc == prefix.netloc and parent.path.startswith(f"{prefix.path}/") for parent in parents)
 

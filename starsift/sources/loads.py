@@ -1,6 +1,7 @@
 """Parquet tables that grow by all-or-nothing loads."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 from starsift.plans.ranking import Order, keep_first
 from starsift.schemas import BANKS, REVIEW_FACTS, Schema, ddl
 from starsift.sources.files import constant_table
-from starsift.sources.filesystem import OwnedFolder, list_names
+from starsift.sources.filesystem import OwnedFolder, list_names, total_bytes
 
 LOAD_ID = "load_id"
+MERGE_FROM = 8
 
 
 class AppendOnlyTable:
@@ -18,6 +20,8 @@ class AppendOnlyTable:
 
     A load is written to a folder that readers ignore and is then renamed into place, so they see all of it or
     none. This needs a file system that renames folders atomically, as HDFS, NFS and hierarchical cloud stores do.
+
+    ``compact`` copies runs of small loads into ``_merged/<first>-<last>``, which ``read`` then takes instead.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema):
@@ -31,18 +35,35 @@ class AppendOnlyTable:
         names = list_names(self.spark, self.path)
         return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
 
-    def read(self, load_ids: list[int] | None = None) -> DataFrame:
-        """The rows of the given loads, by default all completed so far, with their ``load_id``."""
-        load_ids = self.load_ids() if load_ids is None else load_ids
-        columns = {**self.schema, LOAD_ID: "bigint"}
-        if not load_ids:
-            return constant_table(self.spark, [], columns)
-        reader = self.spark.read.schema(ddl(columns)).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, load_ids))
+    def read(self) -> DataFrame:
+        """The rows of all loads completed so far, with their ``load_id``."""
+        return self._read_runs(self._runs(self.load_ids()))
 
     def read_last_load(self) -> DataFrame:
         """The rows of the newest load, if there is one."""
-        return self.read(self.load_ids()[-1:])
+        return self._read_runs([(load_id, load_id) for load_id in self.load_ids()[-1:]])
+
+    def compact(self, condense: Callable[[DataFrame], DataFrame] | None = None, merge_from: int = MERGE_FROM) -> None:
+        """Merge the newest folders, through ``condense`` if given, once there are ``merge_from`` of similar size.
+
+        No folder is merged unless the result is at least twice as large. A large history is thus never rewritten for
+        a few small loads, and both the rewrites of a row and the folders of a read grow only logarithmically.
+        """
+        runs = self._runs(self.load_ids())
+        if len(runs) < merge_from:
+            return
+        sizes = [total_bytes(self.spark, self._folder(*run)) for run in runs]
+        starts = range(len(runs) - merge_from + 1)
+        chosen = next((runs[start:] for start in starts if 2 * max(sizes[start:]) <= sum(sizes[start:])), None)
+        if chosen is None:
+            return
+        rows = self._read_runs(chosen)
+        staging = OwnedFolder(self.spark, f"{self.path}/_merged", prefix="_staging")
+        try:
+            (condense(rows) if condense else rows).hint("rebalance").write.mode("append").parquet(staging.path)
+            staging.publish_as(self._folder(chosen[0][0], chosen[-1][1]))
+        finally:
+            staging.remove()
 
     def append(self, rows: DataFrame) -> int:
         """Add ``rows`` as one load and return how many there were."""
@@ -55,7 +76,7 @@ class AppendOnlyTable:
         added, and ``FileExistsError`` tells the caller to try again.
         """
         load_ids = self.load_ids()
-        rows = new_rows(self.read(load_ids))
+        rows = new_rows(self._read_runs(self._runs(load_ids)))
         typed = rows.selectExpr(*(f"cast({name} as {data_type}) AS {name}" for name, data_type in self.schema.items()))
         written = Observation()
         staging = OwnedFolder(self.spark, self.path, prefix="_staging")
@@ -63,47 +84,61 @@ class AppendOnlyTable:
             typed.observe(written, F.count("*").alias("rows")).write.mode("append").parquet(staging.path)
             count = written.get["rows"]
             if count:
-                staging.publish_as(self._folder(max(load_ids, default=-1) + 1))
+                next_id = max(load_ids, default=-1) + 1
+                staging.publish_as(self._folder(next_id, next_id))
             return count
         finally:
             staging.remove()
 
-    def _folder(self, load_id: int) -> str:
-        return f"{self.path}/{LOAD_ID}={load_id}"
+    def _runs(self, load_ids: list[int]) -> list[tuple[int, int]]:
+        """The first and last load of each of the fewest folders that hold every load once."""
+        names = (name for name in list_names(self.spark, f"{self.path}/_merged") if name[0].isdigit())
+        merged = [tuple(map(int, name.split("-"))) for name in names]
+        runs = []
+        for first, last in sorted([*merged, *zip(load_ids, load_ids, strict=True)], key=lambda run: (run[0], -run[1])):
+            if not runs or first > runs[-1][1]:
+                runs.append((first, last))
+        return runs
+
+    def _read_runs(self, runs: list[tuple[int, int]]) -> DataFrame:
+        columns = {**self.schema, LOAD_ID: "bigint"}
+        parts = []
+        if loads := [self._folder(first, last) for first, last in runs if first == last]:
+            parts.append(self.spark.read.schema(ddl(columns)).option("basePath", self.path).parquet(*loads))
+        if merged := [self._folder(first, last) for first, last in runs if first < last]:
+            parts.append(self.spark.read.schema(ddl(columns)).parquet(*merged))
+        return reduce(DataFrame.unionByName, parts) if parts else constant_table(self.spark, [], columns)
+
+    def _folder(self, first: int, last: int) -> str:
+        return f"{self.path}/{LOAD_ID}={first}" if first == last else f"{self.path}/_merged/{first}-{last}"
 
 
 class KeyedTable:
     """The current row of each key, for results that a stream keeps revising.
 
     An update appends only the rows it changes, and reading picks each key's best row: the newest, unless
-    ``prefer`` gives another order. Every ``snapshot_every``-th load holds the whole table, so a read never goes
-    back further, and a retention rule may expire anything before the last such load.
+    ``prefer`` gives another order. Rows that have been overtaken drop out whenever loads are merged.
     """
 
     def __init__(
-        self, log: AppendOnlyTable, keys: Sequence[str], prefer: Order | None = None, snapshot_every: int = 32
+        self, log: AppendOnlyTable, keys: Sequence[str], prefer: Order | None = None, merge_from: int = MERGE_FROM
     ):
         self.log = log
         self._keys = keys
         self._prefer = prefer or [F.desc(LOAD_ID)]
-        self._snapshot_every = snapshot_every
+        self._merge_from = merge_from
 
     def read(self) -> DataFrame:
         """One row per key."""
-        return keep_first(self._since_snapshot(), self._keys, self._prefer).drop(LOAD_ID)
+        return self._best(self.log.read()).drop(LOAD_ID)
 
     def upsert(self, rows: DataFrame) -> None:
         """Offer at most one row per key. Offering the same rows again changes nothing."""
-        next_id = max(self.log.load_ids(), default=-1) + 1
-        if next_id and next_id % self._snapshot_every == 0:
-            merged = self._since_snapshot().unionByName(rows.withColumn(LOAD_ID, F.lit(next_id)))
-            rows = keep_first(merged, self._keys, self._prefer)
         self.log.append(rows)
+        self.log.compact(self._best, self._merge_from)
 
-    def _since_snapshot(self) -> DataFrame:
-        load_ids = self.log.load_ids()
-        snapshot = max(load_ids, default=0) // self._snapshot_every * self._snapshot_every
-        return self.log.read([load_id for load_id in load_ids if load_id >= snapshot])
+    def _best(self, rows: DataFrame) -> DataFrame:
+        return keep_first(rows, self._keys, self._prefer)
 
 
 class Warehouse:

@@ -1,6 +1,7 @@
-"""Streams that keep aggregates current. Spark's state store holds one row per bank and day or theme."""
+"""Streams that keep aggregates current. Their state is one row per bank and day or theme."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.operators.bank_themes import TOP_THEMES
@@ -8,7 +9,6 @@ from starsift.operators.facts import with_banks
 from starsift.operators.theme_stats import by_mentions, mention_counts
 from starsift.operators.themes import Taxonomy, assign_themes
 from starsift.operators.trends import daily_sentiment, negative_mentions
-from starsift.plans.ranking import top_per_group
 from starsift.schemas import Schema
 from starsift.sources.loads import LOAD_ID, AppendOnlyTable, KeyedTable
 from starsift.streaming.runner import start, state_settings
@@ -30,6 +30,7 @@ THEME_RANKING: Schema = {
     "theme": "string",
     "mentions": "bigint",
     "negative_mentions": "bigint",
+    "batch_id": "bigint",
 }
 
 
@@ -43,13 +44,14 @@ def stream_daily_sentiment(
 ) -> StreamingQuery:
     """Keep ``daily_sentiment_table`` current. A batch writes only the days that it changes, however old they are."""
     table = daily_sentiment_table(scored.sparkSession, output_path)
-    days = daily_sentiment(scored)
-    return start(days, table.upsert, checkpoint, interval, "update", state_settings(scored.sparkSession))
+    days, state = daily_sentiment(scored), state_settings(scored.sparkSession)
+    return start(days, lambda changed, batch_id: table.upsert(changed), checkpoint, interval, "update", state)
 
 
 def current_theme_ranking(spark: SparkSession, path: str) -> DataFrame:
     """The latest ranking that ``stream_top_themes`` has published."""
-    return AppendOnlyTable(spark, path, THEME_RANKING).read_last_load().drop(LOAD_ID)
+    counts = AppendOnlyTable(spark, path, THEME_RANKING).read_last_load()
+    return counts.where("theme_rank IS NOT NULL").drop("batch_id", LOAD_ID)
 
 
 def stream_top_themes(
@@ -61,12 +63,24 @@ def stream_top_themes(
     count: int = TOP_THEMES,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Publish each bank's leading themes after every batch. All themes are counted, since any may come to lead."""
+    """Publish each bank's leading themes after every batch.
+
+    Each publication also holds the counts of the other themes, unranked, since any may come to lead, and the next
+    batch adds to them. Themes are thus matched in an ordinary batch plan, which works for a taxonomy of any size.
+    """
     rankings = AppendOnlyTable(reviews.sparkSession, output_path, THEME_RANKING)
-    themed = assign_themes(with_banks(reviews, banks), taxonomy, "review_text")
+    group, figures = ["bank_name", "theme"], ["mentions", "negative_mentions"]
 
-    def publish(counts: DataFrame) -> None:
-        rankings.append(top_per_group(counts, ["bank_name"], by_mentions(), count, "theme_rank"))
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        earlier = rankings.read_last_load().where(F.lit(batch_id > 0))
+        # Spark repeats at most the last batch after a stop, and that batch may have been published already.
+        if not earlier.where(F.col("batch_id") == batch_id).isEmpty():
+            return
+        themed = assign_themes(with_banks(batch, banks), taxonomy, "review_text")
+        added = mention_counts(themed, ["bank_name"], negative_mentions()).select(*group, *figures)
+        totals = added.union(earlier.select(*added.columns)).groupBy(*group).sum(*figures).toDF(*added.columns)
+        rank = F.row_number().over(Window.partitionBy("bank_name").orderBy(*by_mentions()))
+        rankings.append(totals.withColumns({"theme_rank": F.when(rank <= count, rank), "batch_id": F.lit(batch_id)}))
 
-    counts = mention_counts(themed, ["bank_name"], negative_mentions())
-    return start(counts, publish, checkpoint, interval, "complete", state_settings(reviews.sparkSession))
+    needed = reviews.select("review_id", "bank_id", "review_text", "sentiment_label")
+    return start(needed, publish, checkpoint, interval)

@@ -59,7 +59,7 @@ def stream_collect_reviews(
     table = collected_reviews(responses.sparkSession, output_path)
     records = review_records(responses, bank_apps).where("review_id != ''").select(*COLLECTED_REVIEWS)
 
-    def merge(batch: DataFrame) -> None:
+    def merge(batch: DataFrame, batch_id: int) -> None:
         table.upsert(keep_first(batch, _COLLECTED_KEY, _FETCH_ORDER))
 
     return start(records, merge, checkpoint, interval)
@@ -87,26 +87,29 @@ def stream_enrich_reviews(
     """Append each new review to ``enriched_reviews`` with its sentiment and themes. Copies are never scored.
 
     The state store remembers a digest of every review, so a batch costs the same however long the history is.
-    Spark's deduplication keeps an arbitrary copy, so it only marks which digests are new; the batch then picks the
-    earliest row of each.
+    It only marks which digests are new, so that it holds no texts; the batch then picks the earliest row of each.
+    Both are aggregations, so the copies of a hot review are folded before they are shuffled.
     """
     table = enriched_reviews(raw.sparkSession, output_path)
     review = F.struct(ROW_KEY, "review_id", "bank_name", "rating", "review_date", "clean_text").alias("review")
     # A cleaned text never holds "|", and a null id adds no separator, so different keys give different strings.
     digest = F.expr("unhex(sha2(concat_ws('|', clean_text, review_id), 256)) AS digest")
     copies = _cleaned(raw, run_date).select(digest, review)
-    marks = copies.select("digest").dropDuplicates().withColumn("is_new", F.lit(True))
+    # In a stream the current time is that of the batch, also when the batch is repeated.
+    sightings = copies.select("digest", F.current_timestamp().alias("batch_time")).groupBy("digest")
+    marks = sightings.agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
 
-    def enrich(batch: DataFrame) -> None:
+    def enrich(batch: DataFrame, batch_id: int) -> None:
         earliest = batch.groupBy("digest").agg(
             F.min_by("review", f"review.{ROW_KEY}").alias("review"), F.bool_or("is_new").alias("is_new")
         )
         # Spark repeats at most the last batch after a stop, and that batch may have been written already.
         unwritten = earliest.where("is_new").select("review.*").join(table.read_last_load(), ROW_KEY, "left_anti")
         table.append(assign_themes(score_with_lexicon(unwritten, lexicon), taxonomy))
+        table.compact()
 
     marked = copies.unionByName(marks, allowMissingColumns=True)
-    return start(marked, enrich, checkpoint, interval, state=state_settings(raw.sparkSession, on_disk=True))
+    return start(marked, enrich, checkpoint, interval, "update", state_settings(raw.sparkSession, on_disk=True))
 
 
 def stream_load_reviews(
@@ -129,8 +132,9 @@ def stream_load_reviews(
         unseen = earliest.join(stored_keys_for(batch, stored, "review_id"), "review_id", "left_anti")
         return score_with_lexicon(unseen, lexicon)
 
-    def load(batch: DataFrame) -> None:
+    def load(batch: DataFrame, batch_id: int) -> None:
         warehouse.reviews.append_from(lambda stored: facts(batch, stored))
+        warehouse.reviews.compact()
 
     columns = (ROW_KEY, "review_id", "bank_code", "review_text", "rating", "review_date", "clean_text")
     return start(with_usable_id(_cleaned(raw, run_date)).select(*columns), load, checkpoint, interval)

@@ -35,13 +35,13 @@ def read_landing_folder(spark: SparkSession, path: str, schema: Schema) -> DataF
 
 def start(
     stream: DataFrame,
-    write: Callable[[DataFrame], object],
+    write: Callable[[DataFrame, int], object],
     checkpoint: str,
     interval: str | None,
     output_mode: str = "append",
     state: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Call ``write`` on every batch: each ``interval``, such as ``"1 minute"``, or else until no input is left.
+    """Give ``write`` every batch and its number: each ``interval``, such as ``"1 minute"``, or until none is left.
 
     ``state`` takes the ``state_settings`` of a stateful query. A query keeps the settings it starts with, so the
     session gets its own back at once.
@@ -49,7 +49,7 @@ def start(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            write(batch)
+            write(batch, batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).trigger(**trigger)

@@ -79,6 +79,7 @@ def test_a_running_stream_carries_its_state_through_a_batch_without_new_reviews(
         for seq, text in enumerate(["ok", "great app", "ok", "great app", "slow app"]):
             table(spark, RAW_REVIEWS, raw(seq, "a", text)).write.mode("append").parquet(str(landing))
             query.processAllAvailable()
+        assert [state.operatorName for state in query.lastProgress.stateOperators] == ["stateStoreSave"]
     finally:
         query.stop()
     assert rows_of(ingest.enriched_reviews(spark, output).read(), "ingest_seq") == [(1,), (4,)]
