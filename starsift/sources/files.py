@@ -22,8 +22,10 @@ LIST_SEPARATOR = ", "
 
 _LIST_TYPE = "array<string>"
 
-# How a cell is parsed before it gets its declared type. Some tools write whole numbers as "3.0" if a column has gaps.
-_CSV_CELL_TYPES = {_LIST_TYPE: "string", "int": "decimal(19, 0)", "bigint": "decimal(19, 0)"}
+# Types whose cells are read as text and parsed here. Spark's own parser would round or regroup a malformed number.
+_CSV_CELL_TYPES = {_LIST_TYPE: "string", "int": "string", "bigint": "string"}
+# Some tools write whole numbers as "3.0" if a column has gaps.
+_WHOLE_NUMBER = r"\A *([+-]?[0-9]+)(?:\.0*)? *\z"
 
 # RFC 4180: a quote inside a value is doubled, a backslash is an ordinary character, and padding is data.
 _CSV_DIALECT = {
@@ -63,21 +65,27 @@ def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema
 
 
 def read_table(
-    spark: SparkSession, path: str, schema: Schema, required: Iterable[str] = (), position: str | None = None
+    spark: SparkSession,
+    path: str,
+    schema: Schema,
+    required: Iterable[str] = (),
+    position: str | None = None,
+    as_csv: bool = False,
 ) -> DataFrame:
-    """Read a Parquet or CSV table and check that it has the ``required`` columns.
+    """Read a Parquet or CSV table, as its name or ``as_csv`` says, and check that it has the ``required`` columns.
 
     Headers may come in any order and case. Columns in ``schema`` get their declared type; others pass through.
     If the table lacks the column named by ``position``, it is added and numbers the rows in file order.
     """
     require_path(spark, path)
-    stored = _scan_csv(spark, path, schema) if is_csv(path) else spark.read.parquet(path)
+    stored = _scan_csv(spark, path, schema) if as_csv or is_csv(path) else spark.read.parquet(path)
     columns = [_as_declared(name, stored_type, schema) for name, stored_type in stored.dtypes]
     table = stored.select(*columns)
     require_columns(table, (name for name in required if name != position), path)
     if position is None or position in table.columns:
         return table
-    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    file_name = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
+    place = F.struct(file_name, "_metadata.file_block_start", F.monotonically_increasing_id())
     return number_rows(stored.select(*columns, place.alias("_place")), ["_place"], position).drop("_place")
 
 
@@ -88,7 +96,12 @@ def _as_declared(header: str, stored_type: str, schema: Schema) -> Column | str:
         return quoted(header) if name == header else F.col(quoted(header)).alias(name)
     if declared == _LIST_TYPE:
         return F.coalesce(F.split(quoted(header), LIST_SEPARATOR), empty_strings()).alias(name)
-    return F.col(quoted(header)).cast(declared).alias(name)
+    cell = F.col(quoted(header))
+    if stored_type == "string" and declared in ("int", "bigint"):
+        malformed = F.raise_error(F.concat(F.lit(f"{name} is not a whole number: "), cell))
+        number = F.coalesce(F.regexp_extract(cell, _WHOLE_NUMBER, 1).try_cast(declared), malformed)
+        return F.when(F.isnotnull(cell), number).alias(name)
+    return cell.cast(declared).alias(name)
 
 
 def _scan_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:

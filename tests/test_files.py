@@ -58,6 +58,13 @@ def test_whole_numbers_may_be_written_with_a_decimal_point(spark, tmp_path):
     assert set(rows_of(raw)) == {(2**63 - 1, 3), (-(2**63), None)}
 
 
+@pytest.mark.parametrize("cell", ["3.7", '"1,5"', "1e3", str(2**63)])
+def test_a_malformed_whole_number_is_an_error(spark, tmp_path, cell):
+    (tmp_path / "raw.csv").write_text(f"ingest_seq,thumbs_up\n1,{cell}\n")
+    with pytest.raises(Exception, match="thumbs_up is not a whole number"):
+        files.read_table(spark, str(tmp_path / "raw.csv"), RAW_REVIEWS).collect()
+
+
 def test_rows_of_several_files_are_numbered_file_by_file(spark, tmp_path):
     (tmp_path / "raw.csv").mkdir()
     (tmp_path / "raw.csv/1.csv").write_text("review_id\nz\n")
