@@ -9,7 +9,18 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from starsift.jobs import analysis, collect, insights, language, preprocess, sentiment, streams, themes, warehouse
+from starsift.jobs import (
+    analysis,
+    collect,
+    dashboard,
+    insights,
+    language,
+    preprocess,
+    sentiment,
+    streams,
+    themes,
+    warehouse,
+)
 from starsift.jobs.resources import Resources
 from starsift.queries.catalog import list_queries, run_query
 from starsift.session import build_session
@@ -19,20 +30,25 @@ JOBS = (
     collect.collect_app_info,
     collect.collect_reviews,
     collect.collect_and_profile_reviews,
+    collect.collect_and_load_reviews,
     preprocess.preprocess_reviews,
+    preprocess.import_exported_reviews,
     sentiment.run_sentiment_analysis,
     sentiment.train_sentiment_classifier,
     sentiment.compare_methods,
     themes.run_thematic_analysis,
+    language.train_review_tagger,
     language.annotate_reviews,
     language.discover_review_topics,
     analysis.analyze_reviews,
+    dashboard.build_dashboard_tables,
     insights.export_key_insights,
     insights.export_bank_insights,
     warehouse.load_banks,
     warehouse.load_new_reviews,
     warehouse.refresh_warehouse,
     warehouse.export_warehouse,
+    warehouse.report_warehouse,
     streams.stream_collect_reviews,
     streams.stream_enrich_reviews,
     streams.stream_load_reviews,

@@ -1,7 +1,8 @@
 """Cleaning and splitting review text.
 
-There are four tokenizers because their consumers need different things: models and keywords want digits
-(``2fa``), the lexicon wants punctuation, language statistics want pure words, and word clouds want every script.
+There are several tokenizers because their consumers need different things: models and keywords want digits
+(``2fa``), the lexicon wants punctuation, language statistics want pure words, and word clouds and the tagger want
+every script.
 """
 
 from pyspark.sql import Column
@@ -51,6 +52,11 @@ def tokens_with_punctuation(text: Column | str) -> Column:
     return _runs(lower_case(text), "[a-z0-9]+|[.,!?]")
 
 
+def unicode_tokens(text: Column | str) -> Column:
+    """The lower-cased runs of letters and numbers of any script, with their marks, and each ``.,!?`` on its own."""
+    return _runs(lower_case(text), r"[\p{L}\p{N}][\p{L}\p{N}\p{M}]*|[.,!?]")
+
+
 def letter_tokens(text: Column | str) -> Column:
     """The whole words that consist of ``a-z`` only, so ``2fa`` and ``café`` give nothing."""
     return F.filter(_runs(lower_case(text), r"[\p{L}\p{N}_]+"), lambda word: word.rlike(r"\A[a-z]+\z"))

@@ -7,8 +7,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.jobs.logs import log_table
+from starsift.jobs.logs import write_report
 from starsift.jobs.preprocess import preprocess_reviews
+from starsift.jobs.resources import Resources
+from starsift.jobs.sentiment import SCORED_REVIEWS, run_sentiment_analysis
+from starsift.jobs.warehouse import LoadResult, load_banks, refresh_warehouse
 from starsift.operators import profiling
 from starsift.operators.collection import (
     ATTEMPTS,
@@ -18,7 +21,8 @@ from starsift.operators.collection import (
     newest_reviews_per_app,
 )
 from starsift.plans.ranking import number_rows
-from starsift.plans.reuse import materialize
+from starsift.plans.reuse import materialize, scratch_scope
+from starsift.plans.sizing import is_small
 from starsift.plans.tasks import run_together
 from starsift.schemas import APP_RESPONSES, BANK_APPS, REVIEW_RESPONSES, ROW_KEY
 from starsift.sources.files import read_table, write_and_reopen, write_table
@@ -46,6 +50,15 @@ class CollectionResult:
     written: bool
 
 
+@dataclass(frozen=True)
+class IngestResult:
+    """How many reviews were collected, how many of them cleaning kept, and what the warehouse took of those."""
+
+    reviews_collected: int
+    reviews_kept: int
+    load: LoadResult
+
+
 def collect_app_info(
     spark: SparkSession,
     responses_path: str,
@@ -61,7 +74,7 @@ def collect_app_info(
     run_together(
         spark,
         lambda: write_table(app_info, output_path),
-        lambda: log_table(logger, "Apps found in no country", not_found),
+        lambda: write_report(logger, not_found, output_path, "apps_not_found"),
     )
     return AppInfoResult(app_info, not_found)
 
@@ -90,11 +103,12 @@ def collect_reviews(
     run_together(
         spark,
         lambda: write_table(reviews, output_path),
-        lambda: log_table(logger, "Reviews per bank, fewest first", counts.select("review_count", "bank_code")),
+        lambda: write_report(logger, counts, output_path, "reviews_per_bank"),
     )
     return CollectionResult(reviews, counts, written=True)
 
 
+@scratch_scope()
 def collect_and_profile_reviews(
     spark: SparkSession, responses_path: str, bank_apps_path: str, output_folder: str, run_date: date | None = None
 ) -> DataFrame:
@@ -112,3 +126,35 @@ def collect_and_profile_reviews(
         lambda: write_table(profiling.text_length_histogram(processed), f"{output_folder}/text_length_histogram.csv"),
     )
     return stored_coverage
+
+
+@scratch_scope()
+def collect_and_load_reviews(
+    spark: SparkSession,
+    review_responses_path: str,
+    app_responses_path: str,
+    bank_apps_path: str,
+    warehouse_path: str,
+    output_folder: str,
+    resources: Resources = Resources(),
+    run_date: date | None = None,
+) -> IngestResult:
+    """Take landed store responses all the way into the warehouse: collect, clean, score with the model and load.
+
+    Every stage's output stays in ``output_folder``. A rerun, also after a stop, adds only what is still missing. If
+    the responses hold no usable review, only banks are loaded.
+    """
+    names = ("app_info", "raw_reviews", "processed_reviews", SCORED_REVIEWS)
+    app_info, raw, processed, scored = (f"{output_folder}/{name}" for name in names)
+    listings = collect_app_info(spark, app_responses_path, bank_apps_path, f"{app_info}.csv").app_info
+    write_table(number_rows(listings, ["bank_code"], "line_no", known_small=is_small(listings)), app_info)
+    collected = collect_reviews(spark, review_responses_path, bank_apps_path, raw).reviews.count()
+    kept = preprocess_reviews(spark, raw, processed, run_date).kept_reviews if collected else 0
+    if kept:
+        run_sentiment_analysis(spark, processed, output_folder, resources, write_report=False)
+        load = refresh_warehouse(spark, scored, app_info, warehouse_path)
+    else:
+        load = LoadResult(0, 0, load_banks(spark, app_info, warehouse_path))
+    counts = (collected, kept, load.reviews_prepared, load.reviews_inserted)
+    logger.info("Collected %d reviews, kept %d, prepared %d and inserted %d", *counts)
+    return IngestResult(collected, kept, load)

@@ -10,7 +10,7 @@ from starsift.jobs.warehouse import read_app_info, read_scored_reviews
 from starsift.operators import reports
 from starsift.operators.facts import SENTIMENT_COLUMNS, build_review_facts
 from starsift.operators.words import word_frequencies
-from starsift.plans.reuse import materialize
+from starsift.plans.reuse import materialize, scratch_scope
 from starsift.plans.sizing import spread
 from starsift.plans.tasks import run_together
 from starsift.schemas import BANKS, THEMED_REVIEWS
@@ -62,6 +62,7 @@ def _as_lines(figures: list[Row]) -> list[str]:
     return lines
 
 
+@scratch_scope()
 def export_bank_insights(
     spark: SparkSession,
     reviews_path: str,

@@ -1,63 +1,75 @@
 """Jobs that learn from the reviews' language: annotations for linguistic keywords, and topics."""
 
 import logging
-from collections.abc import Callable
-from importlib import import_module
-from typing import Any
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.jobs.logs import write_report
 from starsift.jobs.preprocess import read_processed_reviews
 from starsift.jobs.resources import Resources
 from starsift.operators import tagging, topics
+from starsift.plans.reuse import scratch_scope
 from starsift.plans.sizing import spread
-from starsift.schemas import ROW_KEY
-from starsift.sources.files import write_and_reopen, write_table
+from starsift.schemas import REVIEW_ANNOTATIONS, ROW_KEY
+from starsift.sources.files import read_table, write_and_reopen, write_table
 from starsift.validation import require_columns
 
 logger = logging.getLogger(__name__)
 
 
-def annotate_reviews(
+@dataclass(frozen=True)
+class TaggerResult:
+    """Where the tagger is saved, every review's annotations, and how far those agree with the given ones."""
+
+    tagger_path: str
+    annotations: DataFrame
+    agreement: DataFrame
+
+
+@scratch_scope()
+def train_review_tagger(
     spark: SparkSession,
     input_path: str,
-    output_path: str,
-    resources: Resources = Resources(),
-    text_column: str = "clean_text",
-    spacy_model: str = "en_core_web_sm",
-) -> DataFrame:
-    """Write every review's tokens, noun phrases and entities, the input of the linguistic keyword method.
-
-    Given annotations for some reviews, a tagger learned from them tags all. Otherwise the spaCy model does, which
-    must then be installed on the executors.
-    """
-    reviews = spread(read_processed_reviews(spark, input_path, text_column), ROW_KEY)
-    examples = resources.load_annotations(spark)
-    if examples is None:
-        logger.info("Annotating %s with the model %s", input_path, spacy_model)
-        annotations = tagging.annotate_with_model(reviews, _spacy_loader(spacy_model), text_column)
-    else:
-        logger.info("Annotating %s with a tagger learned from %s", input_path, resources.annotations)
-        annotations = tagging.annotate_reviews(reviews, tagging.fit_tagger(examples), text_column)
-    return write_and_reopen(annotations, output_path)
+    annotations_path: str,
+    output_folder: str,
+    text_column: str = "review_text",
+    min_context_uses: int = 2,
+) -> TaggerResult:
+    """Learn a tagger from the annotated reviews, save it, tag all reviews with it and report the agreement."""
+    given = read_table(spark, annotations_path, REVIEW_ANNOTATIONS, required=REVIEW_ANNOTATIONS)
+    tagger_path, output_path = f"{output_folder}/tagger", f"{output_folder}/annotations"
+    write_table(tagging.fit_tagger(given, min_context_uses), tagger_path)
+    predicted = annotate_reviews(spark, input_path, tagger_path, output_path, text_column)
+    agreement = write_report(logger, tagging.annotation_agreement(predicted, given), output_path, "agreement")
+    return TaggerResult(tagger_path, predicted, agreement)
 
 
-def _spacy_loader(name: str) -> Callable[[], Any]:
-    return lambda: import_module("spacy").load(name)
+@scratch_scope()
+def annotate_reviews(
+    spark: SparkSession, input_path: str, tagger_path: str, output_path: str, text_column: str = "review_text"
+) -> DataFrame:
+    """Write every review's tokens, noun phrases and entities by a saved tagger, for the linguistic keyword method."""
+    schema = {ROW_KEY: "bigint", text_column: "string"}
+    reviews = spread(read_table(spark, input_path, schema, required=[text_column], position=ROW_KEY), ROW_KEY)
+    tagger = read_table(spark, tagger_path, tagging.TAGGER, required=tagging.TAGGER)
+    return write_and_reopen(tagging.annotate_reviews(reviews, tagger, text_column), output_path)
 
 
+@scratch_scope()
 def discover_review_topics(
     spark: SparkSession,
     input_path: str,
     output_folder: str,
     resources: Resources = Resources(),
     text_column: str = "clean_text",
+    iterations: int = topics.ITERATIONS,
 ) -> DataFrame:
     """Learn three to five topics per bank, and write their leading terms and each review's topic."""
     reviews = spread(read_processed_reviews(spark, input_path, text_column), ROW_KEY)
     require_columns(reviews, ["bank_name"], input_path)
     word_forms = resources.load_word_forms(spark)
-    learned = topics.fit_topics(reviews, word_forms, text_column)
+    learned = topics.fit_topics(reviews, word_forms, text_column, iterations)
     write_table(topics.topic_terms(learned), f"{output_folder}/topics.csv")
     assigned = topics.assign_topics(reviews, learned, word_forms, text_column)
     return write_and_reopen(assigned, f"{output_folder}/review_topics")

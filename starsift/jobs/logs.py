@@ -1,16 +1,17 @@
-"""Showing a job's small result tables in its log."""
+"""The side reports that jobs write beside their output."""
 
 import logging
+import re
 
 from pyspark.sql import DataFrame
 
-_SHOWN_ROWS = 500
+from starsift.sources.files import write_and_reopen
 
 
-def log_table(logger: logging.Logger, title: str, table: DataFrame) -> None:
-    """Log the table's first rows, sorted. Jobs also return the table, for callers that want all of it."""
-    rows = table.orderBy(*table.columns).take(_SHOWN_ROWS + 1)
-    lines = [" | ".join(map(str, row)) for row in (table.columns, *rows[:_SHOWN_ROWS])] if rows else ["none"]
-    if len(rows) > _SHOWN_ROWS:
-        lines.append("...")
-    logger.info("%s:\n  %s", title, "\n  ".join(lines))
+def write_report(logger: logging.Logger, report: DataFrame, output_path: str, name: str) -> DataFrame:
+    """Write all of a report to ``<output>_<name>``, in the output's format, and return it as stored."""
+    stem, ending = re.fullmatch(r"(?is)(.*?)(\.csv|\.csv\.gz|\.parquet|)/*", output_path).groups()
+    path = f"{stem}_{name}{ending}"
+    stored = write_and_reopen(report, path)
+    logger.info("Wrote the report on %s to %s", name.replace("_", " "), path)
+    return stored

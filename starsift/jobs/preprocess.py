@@ -8,9 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.jobs.logs import log_table
+from starsift.jobs.logs import write_report
 from starsift.operators import cleaning
 from starsift.operators.profiling import missing_value_profile
+from starsift.plans.reuse import scratch_scope
 from starsift.plans.tasks import run_together
 from starsift.schemas import RAW_REVIEWS, REVIEW_ORDER, ROW_KEY, SCORED_REVIEWS
 from starsift.sources.files import read_table, write_and_reopen
@@ -29,6 +30,7 @@ class PreprocessResult:
     duplicates_removed: int
 
 
+@scratch_scope()
 def preprocess_reviews(
     spark: SparkSession,
     input_path: str,
@@ -39,21 +41,38 @@ def preprocess_reviews(
     """Clean the raw reviews and overwrite the processed table, in date order. Extra columns pass through.
 
     ``run_date``, by default today, replaces dates that cannot be read. Input without an ``ingest_seq`` column is
-    taken to have arrived in file order.
+    taken to have arrived in file order. Every bank's missing values are reported beside the output.
     """
     raw = read_table(spark, input_path, RAW_REVIEWS, cleaning.REQUIRED_COLUMNS, position=ROW_KEY)
     require_rows(raw, input_path)
-    missing_values = missing_value_profile(raw)
+    return _clean_and_write(raw, output_path, run_date, date_formats)
 
+
+@scratch_scope()
+def import_exported_reviews(
+    spark: SparkSession, input_path: str, output_path: str, run_date: date | None = None
+) -> PreprocessResult:
+    """Clean a CSV export of raw reviews, a file or a folder of any name, taking file order as arrival order.
+
+    Files count in the order of their names. A record's number from 1 becomes its ``ingest_seq``.
+    """
+    raw = read_table(spark, input_path, RAW_REVIEWS, cleaning.REQUIRED_COLUMNS, position=ROW_KEY, as_csv=True)
+    require_rows(raw, input_path)
+    return _clean_and_write(raw, output_path, run_date, ())
+
+
+def _clean_and_write(
+    raw: DataFrame, output_path: str, run_date: date | None, date_formats: Sequence[str]
+) -> PreprocessResult:
     # Counting after the sort puts the counters in the writing stage, where a retried task is counted once.
     counted = Observation()
     cleaned = cleaning.preprocess_reviews(raw, run_date, date_formats=date_formats, copies="_copies")
     ordered = cleaned.orderBy(*REVIEW_ORDER)
     observed = ordered.observe(counted, F.count("*").alias("kept"), F.expr("coalesce(sum(_copies - 1), 0) AS removed"))
-    processed, _ = run_together(
-        spark,
+    processed, missing_values = run_together(
+        raw.sparkSession,
         lambda: write_and_reopen(observed.drop("_copies"), output_path),
-        lambda: log_table(logger, "Missing values per bank", missing_values),
+        lambda: write_report(logger, missing_value_profile(raw), output_path, "missing_values"),
     )
 
     counts = counted.get

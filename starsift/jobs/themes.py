@@ -13,7 +13,7 @@ from starsift.operators.keywords import KEYWORD_METHODS, KEYWORDS_PER_REVIEW, ex
 from starsift.operators.reports import thematic_output, theme_report
 from starsift.operators.tfidf import TfIdf
 from starsift.operators.themes import Taxonomy, assign_themes
-from starsift.plans.reuse import materialize
+from starsift.plans.reuse import materialize, scratch_scope
 from starsift.plans.sizing import spread
 from starsift.plans.tasks import run_together
 from starsift.schemas import ROW_KEY
@@ -38,6 +38,7 @@ class ThemeResult:
     report: DataFrame
 
 
+@scratch_scope()
 def run_thematic_analysis(
     spark: SparkSession,
     input_path: str,

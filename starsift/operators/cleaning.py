@@ -101,12 +101,18 @@ def normalize_dates(reviews: DataFrame, run_date: date | None = None, extra_form
 
 
 def preprocess_reviews(
-    raw: DataFrame, run_date: date | None = None, *, date_formats: Sequence[str] = (), copies: str | None = None
+    raw: DataFrame,
+    run_date: date | None = None,
+    *,
+    date_formats: Sequence[str] = (),
+    copies: str | None = None,
+    with_ratings: bool = True,
 ) -> DataFrame:
     """The processed reviews: long enough, first of their copies, with gaps filled and dates parsed.
 
     Bank medians come from all raw rows, also those that are dropped. Rows are dropped before they are repaired,
     which gives the same result for less work. If ``copies`` names a column, it counts the raw rows behind each review.
+    Without ``with_ratings``, the rating is left out, which saves finding and joining the medians.
     """
     require_columns(raw, (ROW_KEY, *REQUIRED_COLUMNS), "raw reviews")
     candidates = filter_short_reviews(spread(raw, ROW_KEY))
@@ -114,8 +120,8 @@ def preprocess_reviews(
         kept = keep_first_with_count(candidates, DUPLICATE_KEY, [ROW_KEY], copies)
     else:
         kept = keep_first(candidates, DUPLICATE_KEY, [ROW_KEY])
-    repaired = normalize_dates(impute_ratings(fill_defaults(kept), median_ratings(raw)), run_date, date_formats)
-    return repaired.drop("rating_imputed", "date_defaulted")
+    rated = impute_ratings(kept, median_ratings(raw)) if with_ratings else kept.drop("rating")
+    return normalize_dates(fill_defaults(rated), run_date, date_formats).drop("rating_imputed", "date_defaulted")
 
 
 def cleaning_audit(raw: DataFrame) -> DataFrame:

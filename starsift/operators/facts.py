@@ -39,6 +39,21 @@ def new_banks(app_info: DataFrame, stored_banks: DataFrame, ids_in_use: DataFram
     return numbered.withColumn("bank_id", F.col("number") + last_id).select(*BANKS)
 
 
+def match_banks(banks: DataFrame, stored_banks: DataFrame, ids_in_use: DataFrame) -> DataFrame:
+    """Add each bank's ``stored_id`` in another warehouse, found by name, and whether the bank ``is_new`` there.
+
+    A new bank keeps its own id unless ``stored_banks`` or ``ids_in_use`` has it; then it gets one above all others.
+    """
+    taken = stored_banks.select("bank_id").union(ids_in_use.select("bank_id")).distinct()
+    named = banks.select(*BANKS).join(stored_banks.selectExpr("bank_name", "bank_id AS known_id"), "bank_name", "left")
+    marked = named.join(taken.selectExpr("bank_id", "true AS is_taken"), "bank_id", "left")
+    highest = taken.union(banks.select("bank_id")).agg(F.max("bank_id")).scalar()
+    first_clash = marked.where("known_id IS NULL AND is_taken").agg(F.min("bank_id")).scalar()
+    moved = F.when(F.col("is_taken"), F.col("bank_id") - first_clash + highest + 1)
+    stored_id = F.coalesce("known_id", moved, "bank_id").alias("stored_id")
+    return marked.select(*BANKS, stored_id, F.isnull("known_id").alias("is_new"))
+
+
 def attach_sentiment(reviews: DataFrame, sentiment: DataFrame) -> DataFrame:
     """Give each review the columns that only the sentiment table has, matching rows by ``ingest_seq``."""
     return join_new_columns(reviews, sentiment, ROW_KEY, "left")

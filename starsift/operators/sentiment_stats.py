@@ -154,21 +154,22 @@ def score_histogram(scored: DataFrame, bins: int = 30) -> DataFrame:
     )
 
 
-def _bank_scores(scored: DataFrame) -> DataFrame:
+def bank_scores(scored: DataFrame) -> DataFrame:
+    """Review count, mean score and positive share of every bank that has a name and a score."""
     figures = [F.count("*").alias("review_count"), F.avg(_score()).alias("avg_score"), *label_percentages(POSITIVE)]
     return scored.groupBy("bank_name").agg(*figures).dropna(subset=["bank_name", "avg_score"])
 
 
 def bank_leaderboard(scored: DataFrame, count: int = 3) -> DataFrame:
     """The banks with the best mean score. They are ranked by the figure as shown, to 3 decimals."""
-    shown = _bank_scores(scored).withColumns({name: F.round(name, 3) for name in ("avg_score", "positive_percentage")})
+    shown = bank_scores(scored).withColumns({name: F.round(name, 3) for name in ("avg_score", "positive_percentage")})
     return top(shown, [F.desc("avg_score"), "bank_name"], count, "bank_rank").select("bank_rank", *shown.columns)
 
 
 def best_and_worst_bank(scored: DataFrame) -> DataFrame:
     """Two rows: the banks with the highest and the lowest mean score. Ties go to the lower name."""
     compared = f"round(avg_score, {COMPARED_PLACES})"
-    extremes = _bank_scores(scored).selectExpr(
+    extremes = bank_scores(scored).selectExpr(
         f"min_by((bank_name, avg_score), (-{compared}, bank_name)) AS best_bank",
         f"min_by((bank_name, avg_score), ({compared}, bank_name)) AS worst_bank",
     )

@@ -1,24 +1,26 @@
 """Word classes, lemmas, noun phrases and named entities for every review.
 
-``annotate_with_model`` runs a pretrained language model. That is slow, so it usually sees only part of the reviews;
-``fit_tagger`` distils its annotations into a table, with which ``annotate_reviews`` tags all of them inside Spark.
+A pretrained language model is slow, so an outside tagger usually sees only part of the reviews. ``fit_tagger``
+distils its annotations into a table, with which ``annotate_reviews`` tags all of them inside Spark.
 """
 
-from collections.abc import Callable, Iterator
-from typing import Any
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import let, runs
-from starsift.functions.text import lower_case, tokens_with_punctuation, trim_white_space, word_count
+from starsift.functions.text import trim_white_space, unicode_tokens, word_count
 from starsift.plans.lookups import TokenLookup
 from starsift.plans.reuse import materialize
-from starsift.plans.tasks import ship_with_tasks
-from starsift.schemas import REVIEW_ANNOTATIONS, ROW_KEY, ddl
+from starsift.schemas import ROW_KEY, Schema
 
-ship_with_tasks(__name__)
+TAGGER: Schema = {
+    "clue": "string",
+    "certainty": "double",
+    "tag": "string",
+    "entity": "string",
+    "lemma": "string",
+    "is_stop": "boolean",
+}
 
 NOUNS = ("NOUN", "PROPN")
 NOUN_MODIFIERS = ("DET", "ADJ")
@@ -31,31 +33,6 @@ _BEFORE = "<"
 _UNKNOWN_WORD = "struct(0D AS certainty, 'NOUN' AS tag, '' AS entity, string(NULL) AS lemma, false AS is_stop)"
 
 
-def annotate_with_model(reviews: DataFrame, load: Callable[[], Any], text_column: str = "review_text") -> DataFrame:
-    """One row per token, noun phrase (``chunk``) and ``entity`` that a language model finds in the lower-cased text.
-
-    ``load`` runs once per task and returns an object with spaCy's interface, as ``spacy.load`` does.
-    """
-
-    def annotate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = load()
-        for batch in batches:
-            documents = zip(batch[ROW_KEY], model.pipe(batch["text"]), strict=True)
-            rows = [(key, *span) for key, document in documents for span in _model_spans(document)]
-            yield pd.DataFrame(rows, columns=list(REVIEW_ANNOTATIONS))
-
-    return reviews.select(ROW_KEY, lower_case(text_column).alias("text")).mapInPandas(annotate, ddl(REVIEW_ANNOTATIONS))
-
-
-def _model_spans(document: Any) -> Iterator[tuple]:
-    for token in document:
-        yield "token", token.i, token.text, token.lemma_, token.pos_, token.is_stop
-    for phrase in document.noun_chunks:
-        yield "chunk", phrase.start, phrase.text, None, None, None
-    for entity in document.ents:
-        yield "entity", entity.start, entity.text, None, entity.label_, None
-
-
 def _word_clue(word: Column) -> Column:
     return F.when(word.rlike(r"\A[0-9]+\z"), _NUMBER).otherwise(word)
 
@@ -82,11 +59,12 @@ def _tagged_tokens(annotations: DataFrame) -> DataFrame:
     return tokens.where("word IS NOT NULL AND word_class IS NOT NULL")
 
 
-def fit_tagger(annotations: DataFrame) -> DataFrame:
+def fit_tagger(annotations: DataFrame, min_context_uses: int = 2) -> DataFrame:
     """Learn a table of clues with the ``tag``, ``entity``, ``lemma`` and ``is_stop`` that each one suggests.
 
-    A word seen more than once gets its most frequent reading. Words seen once stand for all unknown words: they
-    teach what tends to come after and before each neighbour, such as a place name after "in".
+    Every annotated word gets its most frequent reading. Words seen once also stand for all unknown words: they
+    teach what tends to come after and before each neighbour, such as a place name after "in". Such a clue needs
+    ``min_context_uses`` words that agree.
     """
     words = materialize(
         _tagged_tokens(annotations)
@@ -101,7 +79,7 @@ def fit_tagger(annotations: DataFrame) -> DataFrame:
             F.min("next").alias("next"),
         )
     )
-    known = words.where("seen > 1").selectExpr(
+    known = words.selectExpr(
         "clue", "1D AS certainty", "tag", "entity", "nullif(lemma, '') AS lemma", "is_stop IS TRUE AS is_stop"
     )
     neighbours = words.where("seen = 1").selectExpr(
@@ -112,7 +90,7 @@ def fit_tagger(annotations: DataFrame) -> DataFrame:
         .count()
         .groupBy("clue")
         .agg(F.expr("max((count, tag, entity)) AS best"), F.sum("count").alias("seen"))
-        .where("best.count > 1")
+        .where(F.col("best.count") >= min_context_uses)
         .selectExpr("clue", "best.count / (seen + 1) AS certainty", "best.tag", "best.entity", "false AS is_stop")
     )
     return known.unionByName(contexts, allowMissingColumns=True)
@@ -120,8 +98,8 @@ def fit_tagger(annotations: DataFrame) -> DataFrame:
 
 def annotate_reviews(reviews: DataFrame, tagger: DataFrame, text_column: str = "review_text") -> DataFrame:
     """One row per token, noun phrase (``chunk``) and ``entity`` of each review, by a table from ``fit_tagger``."""
-    lookup = TokenLookup(tagger, "clue", F.struct("certainty", "tag", "entity", "lemma", "is_stop"))
-    rows = reviews.select(ROW_KEY, tokens_with_punctuation(text_column).alias("tokens"))
+    lookup = TokenLookup(tagger.fillna("", "entity"), "clue", F.struct(*list(TAGGER)[1:]))
+    rows = reviews.select(ROW_KEY, unicode_tokens(text_column).alias("tokens"))
     rows = lookup.attach(rows, F.transform("tokens", _word_clue), "known")
     rows = lookup.attach(rows, _neighbour_clues(_AFTER, -1), "after")
     rows = lookup.attach(rows, _neighbour_clues(_BEFORE, 1), "before")
@@ -131,6 +109,27 @@ def annotate_reviews(reviews: DataFrame, tagger: DataFrame, text_column: str = "
     return rows.select(ROW_KEY, F.inline(spans))
 
 
+def annotation_agreement(predicted: DataFrame, given: DataFrame) -> DataFrame:
+    """Per ``kind`` of span, the ``precision`` and ``recall`` of the predictions for the reviews that were annotated.
+
+    Spans agree if they have the same review, position and text, and the same tag where one was given.
+    """
+    span = [ROW_KEY, "kind", "pos", "text"]
+    expected = given.withColumn("text", trim_white_space("text")).groupBy(*span).agg(F.min("tag").alias("given_tag"))
+    found = predicted.join(given.select(ROW_KEY).distinct(), ROW_KEY, "left_semi").withColumn("found", F.lit(1))
+    paired = found.join(expected.withColumn("given", F.lit(1)), span, "full")
+    counts = paired.groupBy("kind").agg(
+        F.count("given").alias("given_spans"),
+        F.count("found").alias("predicted_spans"),
+        F.expr("count_if(found = given AND (given_tag IS NULL OR tag = given_tag)) AS agreeing_spans"),
+    )
+    return counts.selectExpr(
+        "*",
+        "try_divide(agreeing_spans, predicted_spans) AS precision",
+        "try_divide(agreeing_spans, given_spans) AS recall",
+    )
+
+
 def _neighbour_clues(mark: str, step: int) -> Column:
     """For each token that is not ``known``, the clue from the token ``step`` places away; null for the others."""
 

@@ -3,16 +3,19 @@
 Every operator first reduces the reviews to a few rows per theme; rankings and shares work on those.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.labels import NEGATIVE, POSITIVE, label_counts
+from starsift.functions.labels import LABELS, NEGATIVE, POSITIVE, has_label, label_counts
 from starsift.functions.numbers import COMPARED_PLACES, nan_to_null
 from starsift.operators.themes import theme_mentions
 from starsift.plans.joins import join_new_columns
 from starsift.plans.ranking import top, top_per_group
 from starsift.schemas import ROW_KEY
 
+# The chi-square value, at one degree of freedom, that chance exceeds one time in twenty.
+SIGNIFICANT_CHI_SQUARE = 3.841459
+
 
 def by_mentions() -> list[Column | str]:
     """The order of every theme ranking: most mentions first, ties alphabetically."""
@@ -118,3 +121,35 @@ def theme_polarity_contrast(themed: DataFrame, count: int = 5) -> DataFrame:
     contrast = top_themes_by_polarity(themed, count).groupBy("theme").agg(*sides)
     has_both = F.expr("max(positive_mentions) OVER () > 0 AND max(negative_mentions) OVER () > 0")
     return contrast.withColumn("has_both", has_both).where("has_both").drop("has_both")
+
+
+def bank_improvement_priorities(themed: DataFrame) -> DataFrame:
+    """Each bank's themes, ranked by the ``correlation`` of having the theme with being a negative review.
+
+    Reviews without a bank or one of the three labels are left out. The correlation and its chi-square test are null
+    where all of a bank's reviews have the theme, or all or none of them are negative.
+    """
+    labelled = themed.where(F.col("sentiment_label").isin(*LABELS) & F.isnotnull("bank_name"))
+    counts = mention_counts(
+        labelled.withColumn("identified_themes", F.array_distinct("identified_themes")),
+        ["bank_name"],
+        F.count_if(has_label(NEGATIVE)).alias("negative_mentions"),
+        F.count_if(has_label(NEGATIVE) & F.col("is_first_mention")).alias("first_negatives"),
+    )
+    bank = Window.partitionBy("bank_name")
+    totals = {
+        "total_reviews": F.sum("first_mentions").over(bank),
+        "negative_reviews": F.sum("first_negatives").over(bank),
+    }
+    # Decimals keep the products exact, so that independence gives exactly 0 however many reviews there are.
+    excess = "total_reviews::decimal(18) * negative_mentions - mentions::decimal(18) * negative_reviews"
+    spread = "double(mentions) * (total_reviews - mentions) * negative_reviews * (total_reviews - negative_reviews)"
+    correlation = F.expr(f"try_divide(double({excess}), sqrt({spread}))")
+    related = counts.withColumns(totals).where("theme IS NOT NULL").withColumn("correlation", correlation)
+    rank = F.row_number().over(bank.orderBy(F.round("correlation", COMPARED_PLACES).desc_nulls_last(), "theme"))
+    figures = ("total_reviews", "negative_reviews", "mentions", "negative_mentions", "correlation")
+    return (
+        related.select("bank_name", "theme", rank.alias("priority_rank"), *figures)
+        .withColumn("chi_square", F.expr("total_reviews * correlation * correlation"))
+        .withColumn("is_significant", F.coalesce(F.col("chi_square") > SIGNIFICANT_CHI_SQUARE, F.lit(False)))
+    )

@@ -16,6 +16,14 @@ def preprocess_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return preprocess.preprocess_reviews(spark, tables.path("raw_reviews"), output, RUN_DATE).reviews
 
 
+def import_exported_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """The processed reviews from a CSV export without ``ingest_seq``, numbered by their place in its files."""
+    tables = Tables(spark, folder)
+    export = tables.stage("export.csv", tables.read("raw_reviews").orderBy(ROW_KEY).drop(ROW_KEY))
+    result = preprocess.import_exported_reviews(spark, export, f"{tables.output_folder}/processed_reviews", RUN_DATE)
+    return result.reviews.selectExpr(f"{ROW_KEY} AS record_no", f"* EXCEPT ({ROW_KEY})")
+
+
 def conform_raw_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """The raw reviews, checked for their required columns and with every string trimmed."""
     as_delivered = spark.read.parquet(Tables(spark, folder).path("raw_reviews"))
@@ -70,17 +78,17 @@ def rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def reviews_per_bank(spark: SparkSession, folder: str) -> DataFrame:
     """The number of processed reviews for each bank code."""
-    return profiling.reviews_per_bank(Tables(spark, folder).processed_reviews())
+    return profiling.reviews_per_bank(Tables(spark, folder).processed_texts())
 
 
 def text_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Each bank's cleaned text lengths in 50 bins with shared edges."""
-    return profiling.text_length_histogram(Tables(spark, folder).processed_reviews())
+    return profiling.text_length_histogram(Tables(spark, folder).processed_texts())
 
 
 def text_length_density(spark: SparkSession, folder: str) -> DataFrame:
     """A smooth curve of each bank's cleaned text lengths, at 200 points."""
-    return profiling.text_length_density(Tables(spark, folder).processed_reviews())
+    return profiling.text_length_density(Tables(spark, folder).processed_texts())
 
 
 def approx_bank_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The results of ``queries.cleaning`` in DuckDB's SQL."""
 
+from starsift.queries.collection_sql import REVIEW_CSV_ROUND_TRIP
 from starsift.queries.shared_sql import nan_as_null, processed, repaired, trimmed
 from starsift.schemas import RAW_REVIEWS
 
@@ -12,6 +13,13 @@ _LENGTHS = f"""(
 
 PREPROCESS_REVIEWS = f"SELECT * FROM {processed()}"
 
+IMPORT_EXPORTED_REVIEWS = f"""
+WITH records AS (
+    SELECT * REPLACE (row_number() OVER (ORDER BY ingest_seq) AS ingest_seq) FROM ({REVIEW_CSV_ROUND_TRIP})
+)
+SELECT ingest_seq AS record_no, * EXCLUDE (ingest_seq) FROM {processed("records")}
+"""
+
 CONFORM_RAW_REVIEWS = f"SELECT * REPLACE ({_TRIMMED_COLUMNS}, {nan_as_null('rating')}) FROM raw_reviews"
 
 CLEAN_TEXT = f"SELECT ingest_seq, clean_text, text_length, text_length > 5 AS is_kept FROM {repaired()}"

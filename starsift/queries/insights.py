@@ -1,9 +1,11 @@
 """Analyses that combine several stages: the full run, headline figures and trends."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.jobs import analysis, insights
-from starsift.operators import trends
+from starsift.jobs import analysis, dashboard, insights
+from starsift.operators import theme_stats, trends
 from starsift.operators.facts import REVIEW_COLUMNS, SENTIMENT_COLUMNS
 from starsift.operators.sentiment import score_with_lexicon, score_with_model
 from starsift.operators.themes import assign_themes
@@ -22,10 +24,35 @@ def analyze_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return result.reviews().select(*review, *SENTIMENT_COLUMNS, "keywords", "identified_themes")
 
 
+def build_dashboard_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Every number in the thirteen chart tables that the dashboard job writes from a full analysis run."""
+    tables = Tables(spark, folder)
+    run = f"{tables.output_folder}/analysis"
+    analysis.analyze_reviews(spark, tables.path("raw_reviews"), run, tables.resources(), RUN_DATE).raise_failures()
+    written = dashboard.build_dashboard_tables(spark, run, f"{tables.output_folder}/dashboard").tables
+    side_tables = ("bank_scores", "rating_score_sample", "theme_overview")
+    return reduce(DataFrame.union, (_cells(name, table) for name, table in written.items() if name not in side_tables))
+
+
+def _cells(name: str, table: DataFrame) -> DataFrame:
+    """One row per numeric cell, named after its row's first two text columns or its bin."""
+    labels = [column for column, kind in table.dtypes if kind == "string" or column == "bin"]
+    subject, detail = [*labels, "''", "''"][:2]
+    numbers = [f"'{column}', double({column})" for column, kind in table.dtypes if kind != "string"]
+    values = f"stack({len(numbers)}, {', '.join(numbers)}) AS (metric, value)"
+    return table.selectExpr(f"'{name}' AS table_name", f"string({subject}) AS subject", f"{detail} AS detail", values)
+
+
+def bank_improvement_priorities(spark: SparkSession, folder: str) -> DataFrame:
+    """What each bank should mend first: its themes by how strongly they go with negative stored reviews."""
+    tables = Tables(spark, folder)
+    return theme_stats.bank_improvement_priorities(tables.with_banks(tables.themed_stored_reviews()))
+
+
 def key_insights(spark: SparkSession, folder: str) -> DataFrame:
     """Label shares, mean score, top themes and the best and worst bank. Also writes them as a text file."""
     tables = Tables(spark, folder)
-    reviews = materialize(tables.processed_reviews().select("bank_name", "clean_text"))
+    reviews = materialize(tables.processed_texts().select("bank_name", "clean_text"))
     scored, themed = run_together(
         spark,
         lambda: tables.stage("scored", score_with_model(reviews, tables.model).select("bank_name", *SENTIMENT_COLUMNS)),
@@ -40,7 +67,7 @@ def bank_insights(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_with_lexicon(tables.processed_reviews(), tables.lexicon).select(*REVIEW_COLUMNS, *SENTIMENT_COLUMNS)
     stored = tables.stage("scored_reviews", scored)
     app_info, banks = tables.path("app_info"), tables.path("stored_banks")
-    return insights.export_bank_insights(spark, stored, app_info, banks, tables.output_folder)
+    return insights.export_bank_insights(spark, stored, app_info, banks, tables.output_folder, None, tables.resources())
 
 
 def monthly_bank_trends(spark: SparkSession, folder: str) -> DataFrame:

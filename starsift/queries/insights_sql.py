@@ -1,5 +1,6 @@
 """The results of ``queries.insights`` in DuckDB's SQL."""
 
+from starsift.queries import sentiment_sql, themes_sql
 from starsift.queries.sentiment_sql import RUN_SENTIMENT_ANALYSIS
 from starsift.queries.shared_sql import (
     LABEL_COUNTS,
@@ -27,6 +28,68 @@ JOIN {lexicon_scores("processed", "clean_text")} USING (ingest_seq)
 JOIN {tfidf_keywords("processed", "clean_text")} USING (ingest_seq)
 """
 
+
+def _cells(name: str, statement: str, *labels: str) -> str:
+    subject, detail = [*labels, "bin" if name == "score_histogram" else "''", "''"][:2]
+    numbers = f"COLUMNS(* EXCLUDE ({', '.join(labels)}))" if labels else "COLUMNS(*)"
+    return f"""
+SELECT '{name}' AS table_name, subject, detail, metric, value
+FROM (SELECT {subject}::VARCHAR AS subject, {detail} AS detail, {numbers}::DOUBLE FROM ({statement}))
+UNPIVOT INCLUDE NULLS (value FOR metric IN (COLUMNS(* EXCLUDE (subject, detail))))
+"""
+
+
+_DASHBOARD_CELLS = (
+    _cells("label_distribution", sentiment_sql.LABEL_DISTRIBUTION, "sentiment_label"),
+    _cells("score_statistics", sentiment_sql.SCORE_STATISTICS),
+    _cells("score_histogram", sentiment_sql.SCORE_HISTOGRAM),
+    _cells("label_crosstab", sentiment_sql.LABEL_CROSSTAB, "dimension", "category"),
+    _cells("bank_leaderboard", sentiment_sql.BANK_LEADERBOARD, "bank_name"),
+    _cells("theme_distribution", themes_sql.THEME_DISTRIBUTION, "theme"),
+    _cells("bank_theme_matrix", themes_sql.BANK_THEME_MATRIX, "bank_name", "theme"),
+    _cells("theme_cooccurrence", themes_sql.THEME_COOCCURRENCE, "theme_a", "theme_b"),
+    _cells("theme_rating_quartiles", themes_sql.THEME_RATING_QUARTILES, "theme"),
+    _cells("theme_sentiment", themes_sql.THEME_SENTIMENT, "theme"),
+    _cells("theme_label_counts", themes_sql.THEME_LABEL_COUNTS, "theme"),
+    _cells("theme_polarity_contrast", themes_sql.THEME_POLARITY_CONTRAST, "theme"),
+    _cells("top_themes_by_polarity", themes_sql.TOP_THEMES_BY_POLARITY, "sentiment_label", "theme"),
+)
+
+# The analysed reviews take the place of the two stored tables that the statements read.
+BUILD_DASHBOARD_TABLES = f"""
+WITH processed AS {processed()}, stored_banks AS (
+    SELECT DISTINCT dense_rank() OVER (ORDER BY bank_name) AS bank_id, bank_name FROM processed WHERE bank_name NOTNULL
+), stored_reviews AS MATERIALIZED (
+    SELECT ingest_seq::VARCHAR AS review_id, bank_id, clean_text AS review_text, rating, sentiment_label,
+           sentiment_score
+    FROM processed JOIN {lexicon_scores("processed", "clean_text")} USING (ingest_seq)
+    LEFT JOIN stored_banks USING (bank_name)
+)
+{"UNION ALL".join(_DASHBOARD_CELLS)}
+"""
+
+BANK_IMPROVEMENT_PRIORITIES = f"""
+WITH reviews AS (
+    SELECT bank_name, identified_themes, sentiment_label = 'negative' AS negative
+    FROM {themed("stored_reviews", "review_id", "review_text")} JOIN stored_banks USING (bank_id)
+    WHERE sentiment_label IN ('positive', 'neutral', 'negative')
+), trials AS (
+    SELECT *, list_contains(identified_themes, theme) AS mentioned
+    FROM reviews JOIN (SELECT DISTINCT bank_name, unnest(identified_themes) AS theme FROM reviews) USING (bank_name)
+), figures AS (
+    SELECT bank_name, theme, count(*) AS total_reviews, count(*) FILTER (negative) AS negative_reviews,
+           count(*) FILTER (mentioned) AS mentions, count(*) FILTER (mentioned AND negative) AS negative_mentions,
+           nullif(corr(mentioned::INT, negative::INT), 'NaN') AS correlation
+    FROM trials GROUP BY bank_name, theme
+)
+SELECT bank_name, theme,
+       row_number() OVER (PARTITION BY bank_name ORDER BY round(correlation, 9) + 0 DESC NULLS LAST, theme)::INT
+           AS priority_rank,
+       * EXCLUDE (bank_name, theme), total_reviews * correlation * correlation AS chi_square,
+       coalesce(chi_square > 3.841459, false) AS is_significant
+FROM figures
+"""
+
 KEY_INSIGHTS = f"""{_SCORED_AND_MENTIONED}, labels AS (
     SELECT sentiment_label, count(*) AS n, 100.0::DOUBLE * n / sum(n) OVER () AS share FROM scored GROUP BY 1
 ), top_themes AS (

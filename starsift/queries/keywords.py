@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.jobs import language
-from starsift.operators import cooccurrence, keywords, tagging, words
+from starsift.operators import cooccurrence, keywords, words
 from starsift.operators.tfidf import TfIdf
 from starsift.operators.themes import assign_themes
 from starsift.queries.tables import Tables
@@ -110,14 +110,15 @@ def group_related_keywords(spark: SparkSession, folder: str) -> DataFrame:
     return cooccurrence.group_related_keywords(tables.stored_texts(), tables.word_forms)
 
 
-def annotate_reviews(spark: SparkSession, folder: str) -> DataFrame:
+def train_review_tagger(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens, noun phrases and entities of every raw review, by a tagger learned from the annotated ones."""
     tables = Tables(spark, folder)
-    return tagging.annotate_reviews(tables.raw_texts(), tagging.fit_tagger(tables.read("review_annotations")))
+    reviews, given = tables.path("raw_reviews"), tables.path("review_annotations")
+    return language.train_review_tagger(spark, reviews, given, tables.output_folder).annotations
 
 
 def discover_review_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Each processed review's topic, out of three to five learned for its bank, with the topic's leading terms."""
     tables = Tables(spark, folder)
-    processed = tables.stage("processed_reviews", tables.processed_reviews().select(ROW_KEY, "bank_name", "clean_text"))
+    processed = tables.stage("processed_reviews", tables.processed_texts().select(ROW_KEY, "bank_name", "clean_text"))
     return language.discover_review_topics(spark, processed, tables.output_folder, tables.resources())

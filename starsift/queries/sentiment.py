@@ -43,7 +43,7 @@ def score_with_both(spark: SparkSession, folder: str) -> DataFrame:
 def method_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Where the model and the lexicon agree and differ, over all processed reviews."""
     tables = Tables(spark, folder)
-    scored = sentiment.score_with_both(tables.processed_reviews(), tables.model, tables.lexicon)
+    scored = sentiment.score_with_both(tables.processed_texts(), tables.model, tables.lexicon)
     return sentiment_stats.method_agreement(scored)
 
 

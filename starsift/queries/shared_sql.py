@@ -4,6 +4,8 @@ The SQL is deliberately naive, with joins and windows over whole tables, so that
 Spark code that it checks. A function that takes ``reviews`` takes the name of a table or common table expression.
 """
 
+from collections.abc import Callable
+
 WHITE_SPACE_CLASS = r"\s\x0b\x85\p{Z}"
 
 
@@ -239,12 +241,12 @@ NAMES_BY_CODE = f"""(
 )"""
 
 
-def fact_candidates(reviews: str) -> str:
+def fact_candidates(reviews: str, scores: Callable[[str, str], str] = lexicon_scores) -> str:
     """Cleaned reviews that have an id, trimmed and scored, with their bank's ``code``."""
     return f"""(
     SELECT ingest_seq, {trimmed("review_id")} AS review_id, {trimmed("review_text")} AS review_text, rating,
            review_date, sentiment_label, sentiment_score, 'Google Play' AS source, {trimmed("bank_code")} AS code
-    FROM {reviews} JOIN {lexicon_scores(reviews, "clean_text")} USING (ingest_seq)
+    FROM {reviews} JOIN {scores(reviews, "clean_text")} USING (ingest_seq)
     WHERE {trimmed("review_id")} <> ''
 )"""
 
@@ -252,11 +254,11 @@ def fact_candidates(reviews: str) -> str:
 FACT_COLUMNS = "review_id, bank_id, review_text, rating, review_date, sentiment_label, sentiment_score, source"
 
 
-def review_facts(banks: str = "stored_banks") -> str:
+def review_facts(banks: str = "stored_banks", scores: Callable[[str, str], str] = lexicon_scores) -> str:
     """One fact row per review id, with its ``bank_name``."""
     return f"""(
     WITH processed AS {processed()}, earliest AS (
-        SELECT * FROM {fact_candidates("processed")}
+        SELECT * FROM {fact_candidates("processed", scores)}
         QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY review_date, ingest_seq) = 1
     )
     SELECT {FACT_COLUMNS}, bank_name FROM earliest JOIN {NAMES_BY_CODE} USING (code) JOIN {banks} USING (bank_name)

@@ -99,6 +99,10 @@ class Tables:
         """``raw_reviews`` after cleaning."""
         return preprocess_reviews(self.read("raw_reviews"), RUN_DATE)
 
+    def processed_texts(self) -> DataFrame:
+        """``processed_reviews`` without the rating, whose gaps take a pass of their own to fill."""
+        return preprocess_reviews(self.read("raw_reviews"), RUN_DATE, with_ratings=False)
+
     def themed_stored_reviews(self) -> DataFrame:
         """``stored_reviews`` with their themes."""
         return assign_themes(self.stored_texts(), self.taxonomy, "review_text")

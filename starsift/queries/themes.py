@@ -11,11 +11,11 @@ from starsift.schemas import REVIEW_ORDER, ROW_KEY
 
 
 def _profiles(tables: Tables) -> DataFrame:
-    return bank_theme_profiles(themes.assign_themes(tables.processed_reviews(), tables.taxonomy))
+    return bank_theme_profiles(themes.assign_themes(tables.processed_texts(), tables.taxonomy))
 
 
 def _profiles_with_examples(tables: Tables) -> DataFrame:
-    themed = themes.assign_themes(tables.processed_reviews(), tables.taxonomy)
+    themed = themes.assign_themes(tables.processed_texts(), tables.taxonomy)
     stored = materialize(themed.select("bank_name", *REVIEW_ORDER, "clean_text", "identified_themes"))
     return bank_theme_profiles(stored, EXAMPLES_PER_THEME)
 

@@ -6,7 +6,10 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.functions.arrays import collect_in_order, empty_strings
+from starsift.functions.labels import LABELS
 from starsift.functions.numbers import nan_to_null
+from starsift.jobs import collect
 from starsift.jobs import warehouse as warehouse_jobs
 from starsift.operators import facts, profiling
 from starsift.operators.facts import REVIEW_COLUMNS, SENTIMENT_COLUMNS
@@ -14,12 +17,13 @@ from starsift.operators.sentiment import score_with_lexicon
 from starsift.plans.ranking import number_rows
 from starsift.plans.reuse import materialize, scratch_folder
 from starsift.plans.tasks import run_together
-from starsift.queries.tables import Tables
+from starsift.queries.tables import RUN_DATE, Tables
 from starsift.schemas import REVIEW_FACTS, ROW_KEY
 from starsift.sources.database import BANKS_TABLE, REVIEWS_TABLE, Database
 from starsift.sources.loads import LOAD_ID, AppendOnlyTable, Warehouse
 
 DATABASE_URL_SETTING = "spark.starsift.database.url"
+EXAMPLE_BANK = "Vorqanth Bank"
 
 
 class WarehouseCopy(Warehouse):
@@ -37,10 +41,14 @@ class WarehouseCopy(Warehouse):
         return table.read().withColumn("is_new", F.col(LOAD_ID) >= self._first_new_load[table]).drop(LOAD_ID)
 
 
+def _stage_scored_reviews(tables: Tables) -> str:
+    scored = score_with_lexicon(tables.processed_reviews(), tables.lexicon)
+    return tables.stage("scored", scored.select(*REVIEW_COLUMNS, *SENTIMENT_COLUMNS))
+
+
 def _prepare_load(tables: Tables) -> tuple[WarehouseCopy, str]:
     """The warehouse to load into, and the path of the scored reviews to load."""
-    scored = score_with_lexicon(tables.processed_reviews(), tables.lexicon).select(*REVIEW_COLUMNS, *SENTIMENT_COLUMNS)
-    warehouse, path = run_together(tables.spark, lambda: WarehouseCopy(tables), lambda: tables.stage("scored", scored))
+    warehouse, path = run_together(tables.spark, lambda: WarehouseCopy(tables), lambda: _stage_scored_reviews(tables))
     return warehouse, path
 
 
@@ -76,6 +84,41 @@ def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.flag_new(warehouse.banks).join(totals, "bank_id", "left").fillna(0, list(counts)).drop("bank_id")
 
 
+def collect_and_load_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table after taking the landed store responses through collecting, cleaning, scoring and loading."""
+    tables = Tables(spark, folder)
+    warehouse = WarehouseCopy(tables)
+    inputs = map(tables.path, ("review_responses", "app_responses", "bank_apps"))
+    collect.collect_and_load_reviews(spark, *inputs, warehouse.path, tables.output_folder, tables.resources(), RUN_DATE)
+    reviews = facts.with_banks(warehouse.flag_new(warehouse.reviews), warehouse.banks.read(), "left")
+    return reviews.select(*REVIEW_FACTS, "bank_name", "app_name", "is_new")
+
+
+def report_warehouse(spark: SparkSession, folder: str, bank_name: str = EXAMPLE_BANK) -> DataFrame:
+    """Each bank's ratings, sentiment counts and newest reviews, from the report on a refreshed warehouse."""
+    tables = Tables(spark, folder)
+    warehouse, scored = _prepare_load(tables)
+    warehouse_jobs.refresh_warehouse(spark, scored, tables.path("app_info"), warehouse.path)
+    report = warehouse_jobs.report_warehouse(spark, warehouse.path, f"{tables.output_folder}/report", bank_name)
+    labels = report["bank_sentiment_counts"].groupBy("bank_name").pivot("sentiment_label", list(LABELS)).sum()
+    latest = report["latest_reviews"].groupBy("bank_id").agg(collect_in_order("review_id", "recency_rank").alias("ids"))
+    banks = (
+        report["bank_rating_summary"]
+        .join(report["bank_list"].drop("app_name"), "bank_name")
+        .join(labels, "bank_name")
+        .join(latest, "bank_id", "left")
+        .join(report["reviews_for_bank"].groupBy("bank_id").count(), "bank_id", "left")
+        .fillna(0, [*LABELS, "count"])
+    )
+    return banks.select(
+        *report["bank_rating_summary"].columns,
+        *(F.col(label).alias(f"{label}_count") for label in LABELS),
+        F.expr(" - ".join(["total_reviews", *LABELS])).alias("other_count"),
+        F.coalesce("ids", empty_strings()).alias("latest_review_ids"),
+        F.col("count").alias("listed_reviews"),
+    )
+
+
 def attach_bank_name(spark: SparkSession, folder: str) -> DataFrame:
     """Each raw review's bank name as it was collected and as the app info file has it, to spot mismatches."""
     tables = Tables(spark, folder)
@@ -98,20 +141,40 @@ def warehouse_database_round_trip(spark: SparkSession, folder: str, database: Da
     one JVM uses an embedded database that no other process can see.
     """
     tables = Tables(spark, folder)
-    database = database or Database(spark, spark.conf.get(DATABASE_URL_SETTING, None) or _private_database_url(spark))
+    database = database or _session_database(spark)
     warehouse_jobs.export_to_database(tables.read("stored_banks"), tables.read("stored_reviews"), database)
+    return _read_back(database)
+
+
+def merge_warehouse_into_database(spark: SparkSession, folder: str, database: Database | None = None) -> DataFrame:
+    """A database's reviews after merging a newly built warehouse into it, whose bank ids mean other banks there.
+
+    The database is chosen as in ``warehouse_database_round_trip``, and first gets the stored tables.
+    """
+    tables = Tables(spark, folder)
+    database, source = database or _session_database(spark), Warehouse(spark, f"{tables.output_folder}/warehouse")
+    warehouse_jobs.export_to_database(tables.read("stored_banks"), tables.read("stored_reviews"), database)
+    warehouse_jobs.refresh_warehouse(spark, _stage_scored_reviews(tables), tables.path("app_info"), source.path)
+    warehouse_jobs.export_to_database(source.banks.read(), source.reviews.read(), database)
+    reviews, earlier = _read_back(database), tables.read("stored_reviews").selectExpr("review_id", "false AS is_new")
+    return reviews.join(earlier, "review_id", "left").fillna(True, "is_new")
+
+
+def _read_back(database: Database) -> DataFrame:
     reviews = facts.with_banks(database.read(REVIEWS_TABLE), database.read(BANKS_TABLE), "left")
     return reviews.select(*REVIEW_FACTS, "bank_name", "app_name")
 
 
-def _private_database_url(spark: SparkSession) -> str:
-    """A new database in Spark's bundled Derby. It is thrown away, so it needs no log file and no forced writes."""
-    if not re.fullmatch(r"local(\[.*])?", spark.sparkContext.master):
+def _session_database(spark: SparkSession) -> Database:
+    """The database that the session names, or else a new one in Spark's bundled Derby, which logs beside its files."""
+    if url := spark.conf.get(DATABASE_URL_SETTING, None):
+        return Database(spark, url)
+    folder = urlsplit(scratch_folder(spark, "database"))
+    if not re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) or folder.scheme not in ("", "file"):
         raise RuntimeError(f"set {DATABASE_URL_SETTING} to a database that all executors can reach")
-    java_system = getattr(spark._jvm, "java.lang.System")
-    java_system.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    java_system.setProperty("derby.system.durability", "test")
-    return f"jdbc:derby:{urlsplit(scratch_folder(spark, 'database')).path}/warehouse;create=true"
+    java_settings = getattr(spark._jvm, "java.lang.System").getProperties()
+    java_settings.putIfAbsent("derby.stream.error.file", f"{folder.path}/derby.log")
+    return Database(spark, f"jdbc:derby:{folder.path}/warehouse;create=true")
 
 
 def bank_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,7 +200,7 @@ def latest_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return facts.latest_reviews(Tables(spark, folder).read("stored_reviews"))
 
 
-def reviews_for_bank(spark: SparkSession, folder: str, bank_name: str = "Vorqanth Bank") -> DataFrame:
+def reviews_for_bank(spark: SparkSession, folder: str, bank_name: str = EXAMPLE_BANK) -> DataFrame:
     """All stored reviews of one bank, chosen by name."""
     tables = Tables(spark, folder)
     return facts.reviews_for_bank(tables.read("stored_reviews"), tables.read("stored_banks"), bank_name)

@@ -1,14 +1,27 @@
 """The results of ``queries.warehouse`` in DuckDB's SQL."""
 
-from starsift.queries.shared_sql import FACT_COLUMNS, STORED_REVIEWS, review_facts, rounded_half_up, trimmed
+from starsift.queries.collection_sql import COLLECT_APP_INFO, COLLECT_REVIEWS
+from starsift.queries.shared_sql import (
+    FACT_COLUMNS,
+    LABEL_COUNTS,
+    STORED_REVIEWS,
+    model_scores,
+    review_facts,
+    rounded_half_up,
+    trimmed,
+)
+
+_TAKEN_IDS = "(SELECT bank_id FROM stored_banks UNION SELECT bank_id FROM stored_reviews)"
+_NOT_STORED = "review_id NOT IN (SELECT review_id FROM stored_reviews)"
+_LISTED_BANKS = f"""(
+    SELECT {trimmed("bank_name")} AS name, {trimmed("title")} AS title, line_no FROM app_info WHERE name <> ''
+    QUALIFY row_number() OVER (PARTITION BY name ORDER BY line_no) = 1
+)"""
 
 
 def _banks_after_load(taken_ids: str) -> str:
     return f"""
-WITH listed AS (
-    SELECT {trimmed("bank_name")} AS name, {trimmed("title")} AS title, line_no FROM app_info WHERE name <> ''
-    QUALIFY row_number() OVER (PARTITION BY name ORDER BY line_no) = 1
-)
+WITH listed AS {_LISTED_BANKS}
 SELECT bank_name, bank_id, app_name, false AS is_new FROM stored_banks
 UNION ALL
 SELECT name, (SELECT coalesce(max(bank_id), 0) FROM {taken_ids}) + row_number() OVER (ORDER BY line_no), title, true
@@ -26,7 +39,7 @@ SELECT {FACT_COLUMNS}, true FROM {review_facts()} WHERE review_id NOT IN (SELECT
 
 REFRESH_WAREHOUSE = f"""
 WITH banks AS (
-    {_banks_after_load("(SELECT bank_id FROM stored_banks UNION SELECT bank_id FROM stored_reviews)")}
+    {_banks_after_load(_TAKEN_IDS)}
 ), reviews AS (
     SELECT bank_id, rating, false AS added FROM {STORED_REVIEWS}
     UNION ALL SELECT bank_id, rating, true FROM {review_facts("banks")}
@@ -37,6 +50,55 @@ SELECT bank_name, app_name, is_new, count(*) FILTER (NOT added) AS reviews_befor
 FROM banks LEFT JOIN reviews USING (bank_id) GROUP BY bank_id, bank_name, app_name, is_new
 """
 
+# What is collected takes the place of the tables raw_reviews and app_info.
+COLLECT_AND_LOAD_REVIEWS = f"""
+WITH raw_reviews AS (
+    SELECT *, row_number() OVER (ORDER BY run_id, bank_code, record_index) AS ingest_seq FROM ({COLLECT_REVIEWS})
+), app_info AS (
+    SELECT *, row_number() OVER (ORDER BY bank_code) AS line_no FROM ({COLLECT_APP_INFO})
+), banks AS (
+    SELECT * EXCLUDE (is_new) FROM ({_banks_after_load(_TAKEN_IDS)})
+), reviews AS (
+    SELECT *, false AS is_new FROM stored_reviews
+    UNION ALL SELECT {FACT_COLUMNS}, true FROM {review_facts("banks", model_scores)} WHERE {_NOT_STORED}
+)
+SELECT {FACT_COLUMNS}, bank_name, app_name, is_new FROM reviews LEFT JOIN banks USING (bank_id)
+"""
+
+REPORT_WAREHOUSE = f"""
+WITH banks AS ({_banks_after_load(_TAKEN_IDS)}), reviews AS (
+    SELECT *, row_number() OVER (ORDER BY review_date DESC, review_id) AS recency FROM (
+        SELECT * FROM {STORED_REVIEWS} UNION ALL SELECT {FACT_COLUMNS} FROM {review_facts("banks")} WHERE {_NOT_STORED}
+    )
+)
+SELECT bank_name, app_name, count(review_id) AS total_reviews, {rounded_half_up("avg(rating)", 2)} AS avg_rating,
+       row_number() OVER (ORDER BY avg_rating DESC NULLS FIRST, bank_name)::INT AS list_position, {LABEL_COUNTS},
+       count(review_id) FILTER (coalesce(sentiment_label, '') NOT IN ('positive', 'neutral', 'negative'))
+           AS other_count,
+       coalesce(list(review_id ORDER BY recency) FILTER (recency <= 20), []) AS latest_review_ids,
+       count(review_id) FILTER (bank_name = 'Vorqanth Bank') AS listed_reviews
+FROM banks LEFT JOIN reviews USING (bank_id) GROUP BY bank_name, app_name
+"""
+
+MERGE_WAREHOUSE_INTO_DATABASE = f"""
+WITH source AS (
+    SELECT row_number() OVER (ORDER BY line_no) AS own_id, name, title FROM {_LISTED_BANKS}
+), unseen AS (
+    SELECT *, own_id IN {_TAKEN_IDS} AS clashes FROM source WHERE name NOT IN (SELECT bank_name FROM stored_banks)
+), banks AS (
+    SELECT bank_id, bank_name, app_name FROM stored_banks
+    UNION ALL SELECT own_id, name, title FROM unseen WHERE NOT clashes
+    UNION ALL
+    SELECT own_id - min(own_id) OVER () + 1 + (SELECT max(bank_id) FROM ({_TAKEN_IDS} UNION SELECT own_id FROM source)),
+           name, title
+    FROM unseen WHERE clashes
+), reviews AS (
+    SELECT *, false AS is_new FROM {STORED_REVIEWS}
+    UNION ALL SELECT {FACT_COLUMNS}, true FROM {review_facts("banks")} WHERE {_NOT_STORED}
+)
+SELECT {FACT_COLUMNS}, bank_name, app_name, is_new FROM reviews LEFT JOIN banks USING (bank_id)
+"""
+
 ATTACH_BANK_NAME = f"""
 SELECT ingest_seq, {trimmed("r.bank_code")} AS bank_code, r.bank_name AS collected_name,
        {trimmed("a.bank_name")} AS bank_name

@@ -15,7 +15,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         # The tests run many tiny plans once each, which the JVM's optimising compiler only slows down.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
-        "-XX:+UseParallelGC -Xmn1g -Dderby.stream.error.method=java.io.Writer.nullWriter",
+        "-XX:+UseParallelGC -Xmn1g -XX:+UseTransparentHugePages "
+        "-Dderby.stream.error.method=java.io.Writer.nullWriter",
     }
     session = build_session("starsift tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -5,9 +5,10 @@ from datetime import date
 import pytest
 
 from starsift import cli
-from starsift.jobs import analysis, insights, language, preprocess, sentiment, themes
+from starsift.jobs import analysis, collect, dashboard, insights, language, preprocess, sentiment, themes
 from starsift.jobs.resources import Resources
-from starsift.schemas import MODEL_WEIGHTS, REVIEW_FACTS
+from starsift.operators.inference import BatchModel
+from starsift.schemas import APP_RESPONSES, BANK_APPS, MODEL_WEIGHTS, RAW_REVIEWS, REVIEW_FACTS, REVIEW_RESPONSES
 from starsift.validation import InvalidInputError
 from tests.support import data_folder, in_order, rows_of, stored, table, texts
 
@@ -129,13 +130,46 @@ def test_themes_are_delivered_when_sentiment_fails_and_a_rerun_completes_the_fol
     assert in_order(rerun.reviews(), "review_id") == ["a", "b", "d"]
 
 
-def test_an_unusable_model_means_the_lexicon_unless_both_were_asked_for(spark, tmp_path):
-    reviews, broken = stored(texts(spark, "great"), tmp_path / "in"), Resources(model=str(tmp_path / "absent"))
-    result = sentiment.run_sentiment_analysis(spark, reviews, str(tmp_path / "out"), broken, write_report=False)
+@pytest.mark.parametrize("method", ["model", "both"])
+@pytest.mark.parametrize("fault", ["missing path", "failing loader"])
+def test_an_unusable_model_means_a_whole_run_with_the_lexicon(spark, tmp_path, method, fault):
+    broken = Resources(str(tmp_path / "absent") if fault == "missing path" else BatchModel(lambda: 1 / 0))
+    reviews, output = stored(texts(spark, "great"), tmp_path / "in"), tmp_path / "out"
+    result = sentiment.run_sentiment_analysis(spark, reviews, str(output), broken, method=method, write_report=False)
     assert rows_of(result.reviews, "sentiment_score", "analysis_method") == [(0.7, "lexicon")]
-    assert [path.name for path in (tmp_path / "out").iterdir()] == [sentiment.SCORED_REVIEWS]
-    with pytest.raises(FileNotFoundError):
-        sentiment.run_sentiment_analysis(spark, reviews, str(tmp_path / "out"), broken, method="both")
+    assert [path.name for path in output.iterdir()] == [sentiment.SCORED_REVIEWS]
+
+
+def test_reports_are_written_whole_for_many_banks(spark, tmp_path):
+    codes = [f"B{n}" for n in range(600)]
+    apps = stored(table(spark, BANK_APPS, *zip(codes, codes, codes, strict=True)), tmp_path / "apps")
+    answer = (1, 1, "B0", 1, "et", True, "2024-01-01T00:00:00", '[{"reviewId": "a"}]')
+    answers = stored(table(spark, REVIEW_RESPONSES, answer), tmp_path / "answers")
+    raw = table(spark, RAW_REVIEWS, *({"ingest_seq": seq, "bank_name": code} for seq, code in enumerate(codes)))
+    collect.collect_app_info(spark, stored(table(spark, APP_RESPONSES), tmp_path / "none"), apps, f"{tmp_path}/a.csv")
+    collect.collect_reviews(spark, answers, apps, f"{tmp_path}/b.csv")
+    preprocess.preprocess_reviews(spark, stored(raw, tmp_path / "raw"), f"{tmp_path}/c.csv")
+    reports = ("a_apps_not_found.csv", "b_reviews_per_bank.csv", "c_missing_values.csv")
+    assert [len(csv_rows(tmp_path / name)) for name in reports] == [600, 600, 1800]
+
+
+def test_an_export_in_several_files_is_numbered_by_file_name(spark, tmp_path):
+    header, *lines = RAW_CSV.splitlines()
+    (tmp_path / "export").mkdir()
+    for name, part in (("é.txt", lines[2:]), ("z.txt", lines[:2])):
+        (tmp_path / "export" / name).write_text("\n".join([header, *part]), "utf-8-sig")
+    result = preprocess.import_exported_reviews(spark, str(tmp_path / "export"), str(tmp_path / "out"))
+    kept = rows_of(result.reviews, "ingest_seq", "review_id", "channel")
+    assert (kept, result.duplicates_removed) == ([(1, "a", "web"), (2, "b", "phone"), (5, "d", "web")], 1)
+
+
+def test_dashboard_tables_take_themes_as_written_and_leave_out_what_lacks_input(spark, tmp_path):
+    themed = table(spark, {"ingest_seq": "bigint", "identified_themes": "array<string>"}, (1, ["X", "Y"]), (2, ["X"]))
+    stored(themed, tmp_path / themes.THEMED_REVIEWS)
+    result = dashboard.build_dashboard_tables(spark, str(tmp_path), str(tmp_path / "out"))
+    assert set(result.tables) == {"theme_overview", "theme_distribution", "theme_cooccurrence"}
+    assert {*result.tables, *result.left_out} == set(dashboard.TABLES)
+    assert rows_of(result.tables["theme_distribution"], "theme", "mentions") == [("X", 2), ("Y", 1)]
 
 
 def test_stages_reject_unknown_methods_and_missing_text(spark, tmp_path):
@@ -163,8 +197,8 @@ def test_stages_work_on_a_table_with_nothing_but_text(spark, tmp_path):
 
 def test_written_annotations_feed_the_linguistic_keyword_method(spark, analysed, tmp_path):
     processed, annotations = str(analysed / analysis.PROCESSED_REVIEWS), str(tmp_path / "annotations")
-    examples = Resources(annotations=f"{data_folder('sf0.01')}/review_annotations.parquet")
-    language.annotate_reviews(spark, processed, annotations, examples)
+    examples = f"{data_folder('sf0.01')}/review_annotations.parquet"
+    language.train_review_tagger(spark, processed, examples, str(tmp_path), "clean_text")
     result = themes.run_thematic_analysis(
         spark, processed, str(tmp_path), Resources(annotations=annotations), keyword_method="linguistic"
     )

@@ -57,6 +57,12 @@ def test_reviews_are_cleaned_once_and_copies_are_dropped_before_the_shuffle(plan
     assert "percentile" not in plan
 
 
+def test_no_median_is_worked_out_for_a_query_that_reads_no_rating(spark, plan_of):
+    with settings(spark, NO_BROADCAST):
+        plan = plan_of("top_themes_by_bank")
+    assert "Join" not in plan and "starsift-table" not in plan
+
+
 @pytest.mark.parametrize("name", ["theme_scores", "theme_cooccurrence", "monthly_theme_trends", "version_sentiment"])
 def test_themes_are_matched_once(plan_of, name):
     plan = plan_of(name)

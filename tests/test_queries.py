@@ -25,6 +25,7 @@ WITH_LARGE_INPUT_PLANS = (
     "lemmatize_reviews",
     "tfidf_weights",
     "word_frequencies",
+    "word_cloud_terms",
     "theme_scores",
     "assign_themes",
     "rating_sentiment_correlation",
@@ -33,6 +34,7 @@ WITH_LARGE_INPUT_PLANS = (
     "bank_rating_summary",
     "reviews_for_bank",
     "stream_load_reviews",
+    "stream_top_themes",
 )
 
 CASES = [
@@ -74,11 +76,11 @@ def test_analysis_equals_its_sql(comparisons, case):
 
 def test_only_samples_estimates_and_learned_models_lack_sql():
     assert ANALYSES.keys() - STATEMENTS.keys() == {
-        "annotate_reviews",
         "approx_bank_profile",
         "approx_frequent_terms",
         "compare_methods",
         "discover_review_topics",
         "sample_reviews",
+        "train_review_tagger",
         "train_sentiment_classifier",
     }

@@ -1,15 +1,16 @@
 import random
-from collections import defaultdict
-from types import SimpleNamespace
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from starsift.jobs import language
 from starsift.operators import tagging, topics
 from starsift.operators.keywords import linguistic_keywords
 from starsift.operators.words import WordForms
 from starsift.queries import keywords as queries
 from starsift.queries.cleaning_sql import PREPROCESS_REVIEWS
+from starsift.queries.shared_sql import content_words
 from starsift.queries.tables import Tables
 from starsift.schemas import REVIEW_ANNOTATIONS, WORD_FORMS
 from tests.support import data_folder, rows_of, run_sql, table, texts
@@ -31,7 +32,8 @@ def test_each_banks_planted_topics_are_found(spark):
     assigned = topics.assign_topics(reviews, topics.fit_topics(reviews, word_forms), word_forms).collect()
 
     assert len(assigned) == len(rows)
-    assert [(row.topic, row.topic_terms) for row in assigned if row.ingest_seq < 0] == [(None, [])] * 3
+    odd = {row.ingest_seq: (row.topic, row.topic_terms) for row in assigned if row.ingest_seq < 0}
+    assert odd == {-1: (None, []), -2: (None, []), -3: (1, ["login0"])}
     subjects = defaultdict(set)
     for row in (row for row in assigned if row.ingest_seq >= 0):
         subjects[row.bank_name, row.topic].add(truth[row.ingest_seq])
@@ -40,13 +42,29 @@ def test_each_banks_planted_topics_are_found(spark):
     assert all(len(found) == 1 for found in subjects.values())
 
 
+def test_a_topic_made_only_of_rare_words_is_found(spark):
+    rng, rows = random.Random(2), []
+    for subject, words, reviews in [("login", 110, 600), ("fee", 110, 600), ("crash", 110, 600), ("rare", 60, 80)]:
+        rows += [[f"{subject}{n}" for n in rng.sample(range(words), 6)] + ["app"] for _ in range(reviews)]
+    assert not any(word.startswith("rare") for word, _ in Counter(w for row in rows for w in row).most_common(300))
+    reviews = texts(spark, *map(" ".join, rows)).withColumn("bank_name", F.lit("Alpha"))
+    word_forms = WordForms(table(spark, WORD_FORMS))
+
+    assigned = topics.assign_topics(reviews, topics.fit_topics(reviews, word_forms), word_forms).collect()
+
+    about_rare = {row.ingest_seq for row in assigned if all(term.startswith("rare") for term in row.topic_terms)}
+    assert about_rare == set(range(1800, 1880))
+
+
 def test_every_processed_review_gets_a_row_and_large_banks_three_to_five_topics(spark):
     folder = data_folder("sf0.01")
     assigned = queries.discover_review_topics(spark, folder).toPandas()
     assert sorted(assigned.ingest_seq) == sorted(run_sql(folder, PREPROCESS_REVIEWS)["ingest_seq"].to_pylist())
-    banks = assigned.groupby("bank_name").topic.agg(["size", "nunique", "count"]).query("size >= 50")
+    banks = assigned.groupby("bank_name").topic.agg(["size", "nunique"]).query("size >= 50")
     assert banks["nunique"].between(3, 5).all()
-    assert (banks["count"] >= 0.9 * banks["size"]).all()
+    words = content_words("processed", "ingest_seq", "clean_text")
+    worded = f"WITH processed AS ({PREPROCESS_REVIEWS} WHERE bank_name NOTNULL) SELECT DISTINCT ingest_seq FROM {words}"
+    assert set(assigned.dropna(subset="topic").ingest_seq) == set(run_sql(folder, worded)["ingest_seq"].to_pylist())
 
 
 def test_the_tagger_knows_seen_words_and_guesses_unseen_ones_from_their_neighbours(spark):
@@ -77,24 +95,18 @@ def test_the_tagger_knows_seen_words_and_guesses_unseen_ones_from_their_neighbou
     assert rows_of(linguistic_keywords(annotated)) == [(0, ["the fees", "newtown", "fee", "rise"])]
 
 
-def test_a_language_models_documents_become_annotation_rows(spark):
-    class Document(list):
-        """Made up for the test: takes every word for a noun, and the whole text for a phrase and a product."""
-
-        def __init__(self, text):
-            words = enumerate(text.split())
-            super().__init__(SimpleNamespace(i=i, text=w, lemma_=w[:-1], pos_="NOUN", is_stop=False) for i, w in words)
-            self.noun_chunks = self.ents = [SimpleNamespace(start=0, text=text, label_="PRODUCT")] if text else []
+def test_every_review_with_a_letter_gets_its_tokens_in_any_script(spark, tmp_path):
+    tables = Tables(spark, data_folder("sf0.01"))
+    inputs = (tables.path("raw_reviews"), tables.path("review_annotations"))
+    result = language.train_review_tagger(spark, *inputs, str(tmp_path))
+    lettered = tables.read("raw_reviews").where(F.col("review_text").rlike(r"\p{L}"))
+    assert lettered.join(result.annotations.where("kind = 'token'"), "ingest_seq", "left_anti").isEmpty()
+    agreement = rows_of(result.agreement, "kind", "precision", "recall")
+    assert len(agreement) == 3 and all(min(shares) >= 0.8 for _, *shares in agreement), agreement
 
-    def load():
-        return SimpleNamespace(pipe=lambda batch: map(Document, batch))
-
-    annotated = tagging.annotate_with_model(texts(spark, "Cards", None, column="review_text").repartition(2), load)
-    assert rows_of(annotated) == [
-        (0, "chunk", 0, "cards", None, None, None),
-        (0, "entity", 0, "cards", None, "PRODUCT", None),
-        (0, "token", 0, "cards", "card", "NOUN", False),
-    ]
+    reviews = texts(spark, "Cafe\u0301 ጥሩ_2FA!", column="review_text")
+    tokens = tagging.annotate_reviews(reviews, spark.read.parquet(result.tagger_path)).where("kind = 'token'")
+    assert rows_of(tokens, "pos", "text") == list(enumerate(["cafe\u0301", "ጥሩ", "2fa", "!"]))
 
 
 @pytest.fixture(scope="module")

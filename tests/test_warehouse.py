@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from starsift.jobs import warehouse as jobs
 from starsift.operators import facts
+from starsift.plans.sizing import BROADCAST_BYTES_SETTING
 from starsift.schemas import APP_INFO, BANKS, REVIEW_FACTS, SCORED_REVIEWS
+from starsift.session import settings
 from starsift.sources.database import BANKS_TABLE, REVIEWS_TABLE, Database
 from starsift.sources.loads import AppendOnlyTable, KeyedTable, Warehouse
 from starsift.validation import InvalidInputError
-from tests.support import rows_of, stored, table
+from tests.support import rows_of, shuffled_rows, stored, table
 
 DAY = date(2024, 1, 2)
 PAIRS = {"key": "string", "value": "int"}
@@ -109,12 +111,60 @@ def test_a_load_that_another_writer_overtakes_is_refused(spark, tmp_path):
     assert rows_of(pairs.read()) == [("a", 1, 0)]
 
 
-def test_a_keyed_table_reads_no_further_back_than_its_last_snapshot(spark, tmp_path):
-    current = KeyedTable(AppendOnlyTable(spark, str(tmp_path), PAIRS), ["key"], snapshot_every=2)
-    for rows in ([("a", 1), ("b", 1)], [("b", 2)], [("c", 3)], [], [("c", 4)]):
-        current.upsert(table(spark, PAIRS, *rows))
-    assert rows_of(current.read()) == [("a", 1), ("b", 2), ("c", 4)]
-    assert {path.split("/")[-2] for path in current.read().inputFiles()} == {"load_id=2", "load_id=3"}
+def test_small_loads_are_merged_without_rewriting_a_large_history(spark, tmp_path):
+    current = KeyedTable(AppendOnlyTable(spark, str(tmp_path), PAIRS), ["key"], merge_from=3)
+    current.upsert(spark.range(5000).selectExpr("string(id) AS key", "-1 AS value"))
+    for value in range(8):
+        current.upsert(table(spark, PAIRS, (str(value % 2), value)))
+    assert rows_of(current.read().where("value >= 0")) == [("0", 6), ("1", 7)]
+    assert current.read().count() == 5000
+    folders = {path.split("/")[-2] for path in current.read().inputFiles()}
+    assert "load_id=0" in folders and len(folders) <= 3
+
+
+def test_a_small_load_does_not_shuffle_the_stored_ids(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.banks.append(table(spark, BANKS, (1, "Alpha", None)))
+    many_ids = F.expr("explode(transform(sequence(1, 20000), n -> md5(string(n))))")
+    warehouse.reviews.append(fact_rows(spark, "any").withColumn("review_id", many_ids))
+    batch, shuffles = stored(scored_reviews(spark, {"review_id": "new"}), tmp_path / "batch"), []
+
+    def measure(self, new_rows):
+        rows = new_rows(self.read())
+        count = len(rows.collect())
+        shuffles.extend(shuffled_rows(rows))
+        return count
+
+    monkeypatch.setattr(AppendOnlyTable, "append_from", measure)
+    limits = {BROADCAST_BYTES_SETTING: 20_000, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, {**limits, "spark.sql.adaptive.enabled": "false"}):
+        result = jobs.load_new_reviews(spark, batch, stored(app_info(spark), tmp_path / "apps"), warehouse.path)
+    assert result == jobs.LoadResult(1, 1)
+    assert max(shuffles) == 2, "nothing larger than the two bank codes is shuffled"
+
+
+def test_a_database_with_other_bank_ids_gets_each_review_under_the_right_name(spark, database, tmp_path):
+    there = fact_rows(spark, "old").union(fact_rows(spark, "orphan", bank_id=3))
+    jobs.export_to_database(table(spark, BANKS, (1, "Beta", None)), there, database)
+    banks = table(spark, BANKS, (1, "Alpha", None), (2, "Beta", None), (3, "Gamma", None))
+    reviews = fact_rows(spark, "a").union(fact_rows(spark, "b", bank_id=2)).union(fact_rows(spark, "c", bank_id=3))
+    assert jobs.export_to_database(banks, reviews, database) == (2, 3)
+
+    report = jobs.report_warehouse(spark, database.url, str(tmp_path), "Beta")
+    assert rows_of(report["bank_list"], "bank_id", "bank_name") == [(1, "Beta"), (4, "Alpha"), (6, "Gamma")]
+    placed = dict(rows_of(report["latest_reviews"], "review_id", "bank_id"))
+    assert placed == {"a": 4, "b": 1, "c": 6, "old": 1, "orphan": 3}
+    assert rows_of(report["reviews_for_bank"], "review_id") == [("b",), ("old",)]
+    with pytest.raises(FileNotFoundError, match="banks"):
+        jobs.report_warehouse(spark, str(tmp_path / "absent"), str(tmp_path))
+
+
+def test_the_database_itself_refuses_repeated_keys(spark, database):
+    database.append([(BANKS_TABLE, table(spark, BANKS, (1, "Alpha", None))), (REVIEWS_TABLE, fact_rows(spark, "a"))])
+    bank = 'banks ("bank_id", "bank_name") VALUES'
+    for repeat in (f"{bank} (1, 'Beta')", f"{bank} (2, 'Alpha')", """reviews ("review_id") VALUES ('a')"""):
+        with pytest.raises(Py4JJavaError, match="duplicate key"), database.transaction() as statement:
+            statement.execute(f"INSERT INTO {repeat}")
 
 
 def test_exporting_to_a_database_twice_adds_nothing(spark, database):
