@@ -8,6 +8,7 @@ Token ids are stored as one binary value per document, in unsigned 32-bit little
 training loaders map into memory, and that ``numpy.frombuffer(token_ids, "<u4")`` reads.
 """
 
+import os
 import unicodedata
 from collections.abc import Iterator
 from functools import cached_property
@@ -28,8 +29,11 @@ from starsift.validation import require_columns
 ship_with_tasks(__name__)
 
 _ID = np.dtype("<u4")
-_CACHE_BYTES = 96 << 20
+_CACHE_BYTES = 56 << 20
 _CACHE_ENTRY_BYTES = 130
+_WORDS_PER_CALL = 256
+# A word that texts hardly ever hold.
+_SEPARATOR = b" \x01 "
 # Characters on each side of a cut in the first window, beyond the longest special token.
 _FIRST_RADIUS = 32
 # Tokens next to the re-encoded stretch on which a half and the window have to agree.
@@ -130,20 +134,33 @@ class _Piece(NamedTuple):
     ids: np.ndarray
 
 
-class _WordCache(dict):
+class _WordCache:
     """The packed ids of the words met so far, forgotten all at once when they take too much memory."""
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
+        self._separator = _encode(tokenizer, _SEPARATOR.decode())
+        self._ids: dict[bytes, bytes] = {}
         self._bytes = 0
 
-    def __missing__(self, word: bytes) -> bytes:
+    def encode(self, text: str) -> bytes:
         if self._bytes > _CACHE_BYTES:
-            self.clear()
-            self._bytes = 0
-        ids = self[word] = _encode(self._tokenizer, word.decode())
-        self._bytes += _CACHE_ENTRY_BYTES + len(word) + len(ids)
-        return ids
+            self._ids, self._bytes = {}, 0
+        words = text.encode().split()
+        unknown = list(set(words).difference(self._ids))
+        for start in range(0, len(unknown), _WORDS_PER_CALL):
+            self._learn(unknown[start : start + _WORDS_PER_CALL])
+        return b"".join(map(self._ids.__getitem__, words))
+
+    def _learn(self, words: list[bytes]) -> None:
+        """One call for many words costs half as much. If the separator's ids turn up elsewhere, each gets its own."""
+        text = _SEPARATOR.join(words)
+        packed = _encode(self._tokenizer, text.decode())
+        parts = packed.split(self._separator) if self._separator else []
+        if len(parts) != len(words) or any(len(part) % _ID.itemsize for part in parts):
+            parts = [_encode(self._tokenizer, word.decode()) for word in words]
+        self._ids.update(zip(words, parts, strict=True))
+        self._bytes += _CACHE_ENTRY_BYTES * len(words) + len(text) + len(packed)
 
 
 class _Codec:
@@ -154,6 +171,8 @@ class _Codec:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core, so the library's own threads would only compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -166,13 +185,13 @@ class _Codec:
     @cached_property
     def _word_cache(self) -> _WordCache | None:
         """A tokenizer that marks word ends and drops white space encodes a word alike wherever it stands."""
-        cache, probe = _WordCache(self._tokenizer), b" a b\tc\nd\ve\ff\rg "
+        probe = " a b\tc\nd\ve\ff\rg "
         by_word = (
             getattr(self._tokenizer.model, "end_of_word_suffix", None)
             and not any(character.isspace() for character in "".join(self._special_tokens))
-            and _encode(self._tokenizer, probe.decode()) == b"".join(cache[word] for word in probe.split())
+            and _encode(self._tokenizer, probe) == b"".join(_encode(self._tokenizer, word) for word in probe.split())
         )
-        return cache if by_word else None
+        return _WordCache(self._tokenizer) if by_word else None
 
     @cached_property
     def _tokens(self) -> np.ndarray:
@@ -180,9 +199,7 @@ class _Codec:
         return np.array([self._tokenizer.id_to_token(token_id) for token_id in ids], object)
 
     def encode(self, text: str) -> bytes:
-        if self._word_cache is None:
-            return _encode(self._tokenizer, text)
-        return b"".join(map(self._word_cache.__getitem__, text.encode().split()))
+        return self._word_cache.encode(text) if self._word_cache else _encode(self._tokenizer, text)
 
     def decode(self, packed: bytes) -> str:
         ids = np.frombuffer(packed, _ID)
@@ -220,7 +237,7 @@ class _Codec:
 
 
 def _encode(tokenizer: Tokenizer, text: str) -> bytes:
-    return np.array(tokenizer.encode(text, add_special_tokens=False).ids, _ID).tobytes()
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, _ID).tobytes()
 
 
 def _common_start(first: np.ndarray, second: np.ndarray) -> int:

@@ -14,7 +14,7 @@ from tests.support import data_folder, rows_of
 # Made-up fragments on which a cut in the wrong place changes the tokens.
 FRAGMENTS = [
     *["the", "There", "internationalisation", "it's", "'ll", "'", "''s", "!?", "2024", "<|endoftext|>", "<|end"],
-    *[" ", " ", "  ", "\n", "\t\r", "\xa0", "\x1c", "\x85", " " * 130, "a" * 150, "ab" * 90, "-" * 101],
+    *[" ", " ", "  ", "\n", "\t\r", "\xa0", "\x1c", "\x85", "\x01", " " * 130, "a" * 150, "ab" * 90, "-" * 101],
     *["ΟΔΟΣ", "İ", "Straße", "中文没有空格", "🙂", "e\u0301", "\u1112\u1161\u11ab", "a" + "\u0316" * 120 + "\u0301"],
 ]
 
