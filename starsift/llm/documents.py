@@ -52,12 +52,13 @@ def with_results(docs: DataFrame, value: Column, results: Results) -> DataFrame:
 def with_findings(docs: DataFrame, findings: DataFrame, results: Results) -> DataFrame:
     """Add or replace the columns ``results(finding)``, from a table with at most one ``finding`` per ``TEXT_KEY``.
 
-    A row without a finding is given null.
+    A row without a finding is given null. Findings grow with the corpus, and their lists of positions take twenty
+    times more memory than the file size that Spark goes by, so they are never broadcast.
     """
     holder = unused_name(docs, "found")
     found = F.col(holder)
     same_text = (F.col("doc_id") == found["doc_id"]) & (F.hash("text") == found["version"])
-    joined = docs.join(findings.select(F.struct(*TEXT_KEY, "finding").alias(holder)), same_text, "left")
+    joined = docs.join(findings.select(F.struct(*TEXT_KEY, "finding").alias(holder)).hint("merge"), same_text, "left")
     return joined.withColumns(results(found["finding"])).drop(holder)
 
 
