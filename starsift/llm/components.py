@@ -34,7 +34,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         joined = join_lookup(joined, parents.toDF("target", "beyond"), ["target"], "left", salt_by=["node"])
         stepped = materialize(joined.selectExpr(*step))
         if stepped.where("moved").isEmpty():
-            return links
+            # Several tasks may each hold the same final link.
+            return links.distinct()
         links = stepped.drop("moved")
 
 

@@ -63,6 +63,10 @@ def test_a_long_chain_spread_over_many_tasks_is_one_component(spark):
     assert rows_of(connected_components(chain.repartition(4))) == [(node, 0) for node in range(1, 401)]
 
 
+def test_a_link_that_several_tasks_found_gives_one_row(spark):
+    assert rows_of(connected_components(spark.range(0, 3, 1, 3).selectExpr("2L AS node", "1L AS target"))) == [(2, 1)]
+
+
 def test_one_document_of_each_group_stays(spark):
     words = prose(0, 5000)
     text, edited, other = " ".join(words), " ".join(words[:-1]), " ".join(prose(1, 50))
