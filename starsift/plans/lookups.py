@@ -2,31 +2,37 @@
 
 import json
 import zlib
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import array_sum, collect_in_order, let
 from starsift.plans.joins import join_lookup, with_list_per_row
-from starsift.plans.reuse import materialize
-from starsift.plans.sizing import rows_if_few
+from starsift.plans.reuse import materialize, with_costly_column
+from starsift.plans.sizing import broadcast_if_small, rows_if_few
 from starsift.validation import InvalidInputError
 
 
 class TokenLookup:
     """A dictionary from unique string keys to values of any type: a lexicon, model weights, a vocabulary.
 
-    A dictionary within ``spark.starsift.inlineRows`` becomes a constant of the plan, so looking tokens up needs
-    no shuffle and works on streams. A larger one is joined, with the same result.
+    A dictionary within ``spark.starsift.inlineRows`` becomes a constant of the plan, and a longer one within
+    ``spark.starsift.broadcastBytes`` is broadcast. Either way, looking tokens up needs no shuffle and works on
+    streams. A dictionary beyond both limits is joined, with the same result.
     """
 
     def __init__(self, table: DataFrame, key: str, value: Column | str):
         self._entries = table.where(F.isnotnull(key)).select(key, value).toDF("_key", "_value")
         self._value_type = self._entries.schema["_value"].dataType.simpleString()
         rows = rows_if_few(self._entries)
+        self._buckets = self._broadcast = None
         if rows is None:
-            self._buckets = None
             self._entries = materialize(self._entries)
+            self._broadcast = broadcast_if_small(self._entries)
             has_repeats = not self._entries.groupBy("_key").count().where("count > 1").isEmpty()
         else:
             self._buckets = _hash_buckets(rows)
@@ -43,6 +49,9 @@ class TokenLookup:
 
         A token that is not listed gives null or, with ``keep_unlisted``, itself.
         """
+        if self._broadcast is not None:
+            # As a plain column, the Python function could be copied into a later array lambda, where it cannot run.
+            return with_costly_column(rows, output, self._broadcast_values(tokens, keep_unlisted))
         if self._buckets is None:
             return self._attach_by_join(rows, tokens, output, keep_unlisted)
         # A map constant is searched entry by entry; an array of tiny maps, indexed by hash, takes constant time.
@@ -69,11 +78,29 @@ class TokenLookup:
             summed = F.expr("array(struct(int(count(*)) AS tokens, coalesce(sum(_value), 0D) AS total))")
             return found.groupBy("_row").agg(summed)
 
-        if self._buckets is None:
+        if self._buckets is None and self._broadcast is None:
             return with_list_per_row(rows, output, totals).withColumn(output, F.get(output, 0))
         total = let(output, lambda values: F.struct(F.size(values).alias("tokens"), array_sum(values).alias("total")))
         return self.attach(rows, tokens, output).withColumn(output, total)
 
+    def _broadcast_values(self, tokens: Column | str, keep_unlisted: bool) -> Column:
+        entries = self._broadcast
+
+        @F.arrow_udf(f"array<{self._value_type}>")
+        def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            keys, values = pd.Index(entries.value["_key"].to_pylist()), entries.value["_value"].combine_chunks()
+            for lists in batches:
+                occurrences = lists.flatten()
+                coded = occurrences.dictionary_encode()
+                places = keys.get_indexer(coded.dictionary.to_pylist())
+                found = values.take(pa.array(places, mask=places < 0)).take(coded.indices)
+                if keep_unlisted:
+                    found = found.fill_null(occurrences)
+                offsets = pa.array(np.append(0, lists.value_lengths().fill_null(0)).cumsum(), pa.int32())
+                yield pa.ListArray.from_arrays(offsets, found, mask=lists.is_null())
+
+        return look_up(tokens)
+
     def _attach_by_join(self, rows: DataFrame, tokens: Column | str, output: str, keep_unlisted: bool) -> DataFrame:
         def values(keyed: DataFrame) -> DataFrame:
             occurrences = keyed.select("_row", F.posexplode(tokens).alias("_position", "_key"))

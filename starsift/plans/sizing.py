@@ -1,5 +1,6 @@
 """Size checks. Nothing is copied to every task before one of them has passed."""
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row
 
 BROADCAST_BYTES_SETTING = "spark.starsift.broadcastBytes"
@@ -20,8 +21,22 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 def is_small(frame: DataFrame) -> bool:
     """Whether the frame is within the session's ``spark.starsift.broadcastBytes``."""
-    limit = int(frame.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    return estimated_bytes(frame) <= limit
+    return estimated_bytes(frame) <= _broadcast_limit(frame)
+
+
+def broadcast_if_small(frame: DataFrame) -> Broadcast | None:
+    """A stored frame as a broadcast Arrow table if it is within ``spark.starsift.broadcastBytes``, otherwise ``None``.
+
+    Its files are compressed, so it must also pass with its rows spelled out in full.
+    """
+    spelled = frame.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)")
+    if is_small(frame) and spelled.first()[0] <= _broadcast_limit(frame):
+        return frame.sparkSession.sparkContext.broadcast(frame.toArrow())
+    return None
+
+
+def _broadcast_limit(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
 
 def rows_if_few(frame: DataFrame) -> list[Row] | None:

@@ -10,7 +10,7 @@ from starsift.plans import reuse
 from starsift.plans.joins import join_lookup, join_skewed, stored_keys_for
 from starsift.plans.lookups import TokenLookup
 from starsift.plans.ranking import number_rows, sample_rows, top_per_group, with_total_before
-from starsift.plans.sizing import BROADCAST_BYTES_SETTING, INLINE_ROWS_SETTING
+from starsift.plans.sizing import BROADCAST_BYTES_SETTING, INLINE_ROWS_SETTING, broadcast_if_small, is_small
 from starsift.queries.catalog import ANALYSES
 from starsift.session import settings
 from starsift.sources.filesystem import exists
@@ -145,6 +145,28 @@ def test_a_dictionary_with_a_repeated_key_is_rejected(spark, inline_rows):
         TokenLookup(entries, "word", "value")
 
 
+def test_a_long_dictionary_is_broadcast_and_shuffles_no_review(spark):
+    entries = table(spark, {"word": "string", "lemma": "string"}, ("ran", "run"), ("cafés", "café"), ("odd", None))
+    lists = [["ran", "far", "ran"], [], None, [None, "cafés", "odd"]]
+    rows = table(spark, {"id": "int", "words": "array<string>"}, *enumerate(lists))
+    with settings(spark, {INLINE_ROWS_SETTING: 2}):
+        lookup = TokenLookup(entries, "word", "lemma")
+    found = lookup.attach(lookup.attach(rows, "words", "listed"), "words", "all", keep_unlisted=True)
+    assert rows_of(found, "id", "listed", "all") == [
+        (0, ["run", None, "run"], ["run", "far", "run"]),
+        (1, [], []),
+        (2, None, None),
+        (3, [None, "café", None], [None, "café", "odd"]),
+    ]
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(spark):
+    padded = reuse.materialize(spark.range(1000, numPartitions=1).selectExpr("id", "repeat('x', 1000) AS value"))
+    with settings(spark, {BROADCAST_BYTES_SETTING: 100_000}):
+        assert is_small(padded) and broadcast_if_small(padded) is None
+
+
 def test_scratch_tables_lie_in_the_sessions_shared_folder(spark):
     files = reuse.materialize(spark.range(3)).inputFiles()
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in files)

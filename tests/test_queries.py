@@ -37,10 +37,14 @@ WITH_LARGE_INPUT_PLANS = (
     "stream_top_themes",
 )
 
+# Between them, these look up strings, numbers and structs in dictionaries too long to be constants.
+WITH_BROADCAST_DICTIONARIES = ("score_with_both", "lemmatize_reviews", "tfidf_weights", "stream_enrich_reviews")
+
 CASES = [
     *(("ordinary", name) for name in STATEMENTS),
     *(("awkward", name) for name in STATEMENTS),
     *(("nothing_is_small", name) for name in WITH_LARGE_INPUT_PLANS),
+    *(("long_dictionaries", name) for name in WITH_BROADCAST_DICTIONARIES),
 ]
 
 
@@ -49,7 +53,8 @@ def comparisons(request, spark, tmp_path_factory):
     """The selected cases, run several at a time: each is mostly planning, which uses one core."""
     awkward = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(awkward)
-    elsewhere, frugal = spark.newSession(), spark.newSession()
+    elsewhere, frugal, without_constants = spark.newSession(), spark.newSession(), spark.newSession()
+    without_constants.conf.set(INLINE_ROWS_SETTING, "0")
     elsewhere.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
     for setting in (BROADCAST_BYTES_SETTING, INLINE_ROWS_SETTING, "spark.sql.autoBroadcastJoinThreshold"):
         frugal.conf.set(setting, "0")
@@ -57,6 +62,7 @@ def comparisons(request, spark, tmp_path_factory):
         "ordinary": (spark, data_folder("sf0.001")),
         "awkward": (elsewhere, str(awkward)),
         "nothing_is_small": (frugal, str(awkward)),
+        "long_dictionaries": (without_constants, str(awkward)),
     }
 
     def compare(variant, name):
