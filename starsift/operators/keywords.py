@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from starsift.functions.arrays import collect_in_order, empty_strings
 from starsift.functions.text import trim_white_space, word_count
 from starsift.operators.tfidf import TfIdf
-from starsift.operators.theme_stats import by_mentions, mention_counts
+from starsift.operators.theme_stats import by_mentions
 from starsift.operators.themes import theme_mentions
 from starsift.plans.joins import join_lookup
 from starsift.plans.ranking import top, top_per_group
+from starsift.plans.reuse import materialize
 from starsift.schemas import ROW_KEY
 from starsift.validation import require_choice
 
@@ -44,14 +45,17 @@ def keywords_overall(weighed: DataFrame, count: int = 50) -> DataFrame:
 def keywords_by_bank_theme(weighed: DataFrame, themes: int = 5, terms: int = 10) -> DataFrame:
     """The heaviest terms under each of a bank's leading themes, from reviews with weights and ``identified_themes``.
 
-    The leading themes are found first, so that no term is shuffled for any other theme.
+    The reviews are read once: every mention also carries a null term of weight 1, whose total ranks the themes.
     """
     group = ["bank_name", "theme"]
-    counts = mention_counts(weighed, ["bank_name"])
+    with_null_term = "inline(arrays_zip(array_prepend(terms, NULL), array_prepend(weights, 1D))) AS (term, weight)"
+    lists = ("coalesce(term_weights.term, array()) AS terms", "coalesce(term_weights.weight, array()) AS weights")
+    cells = theme_mentions(weighed).selectExpr(*group, *lists).selectExpr(*group, with_null_term)
+    totals = materialize(cells.groupBy(*group, "term").agg(F.sum("weight").alias("total_weight")))
+    counts = totals.where("term IS NULL AND theme IS NOT NULL").withColumnRenamed("total_weight", "mentions")
     leading = top_per_group(counts, ["bank_name"], by_mentions(), themes, "theme_rank").select(*group)
-    mentions = join_lookup(theme_mentions(weighed), leading, group, "left_semi", salt_by=[ROW_KEY])
-    totals = weight_matrix(mentions, *group).groupBy(*group, "term").agg(F.sum("weight").alias("total_weight"))
-    ranked = top_per_group(totals, group, _by_total_weight(), terms, "term_rank")
+    candidates = join_lookup(totals.where("term IS NOT NULL"), leading, group, "left_semi", salt_by=["term"])
+    ranked = top_per_group(candidates, group, _by_total_weight(), terms, "term_rank")
     return ranked.select(*group, "term_rank", "term", "total_weight")
 
 
