@@ -1,9 +1,10 @@
 """Parquet tables that grow by all-or-nothing loads."""
 
+import math
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.plans.ranking import Order, keep_first
@@ -13,6 +14,9 @@ from starsift.sources.filesystem import OwnedFolder, list_names, total_bytes
 
 LOAD_ID = "load_id"
 MERGE_FROM = 8
+BUCKET_BYTES = 64 << 20
+
+_BUCKET = "key_bucket"
 
 
 class AppendOnlyTable:
@@ -21,13 +25,16 @@ class AppendOnlyTable:
     A load is written to a folder that readers ignore and is then renamed into place, so they see all of it or
     none. This needs a file system that renames folders atomically, as HDFS, NFS and hierarchical cloud stores do.
 
-    ``compact`` copies runs of small loads into ``_merged/<first>-<last>``, which ``read`` then takes instead.
+    ``compact`` copies runs of small loads into ``_merged/<first>-<last>``, which ``read`` then takes instead. If the
+    table has a ``key`` column, a large run is cut into buckets by its hash. Looking up a few keys then opens one
+    bucket per key and run, however long the history is.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema):
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, key: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.key = key
 
     def load_ids(self) -> list[int]:
         """The completed loads, oldest first."""
@@ -43,7 +50,12 @@ class AppendOnlyTable:
         """The rows of the newest load, if there is one."""
         return self._read_runs([(load_id, load_id) for load_id in self.load_ids()[-1:]])
 
-    def compact(self, condense: Callable[[DataFrame], DataFrame] | None = None, merge_from: int = MERGE_FROM) -> None:
+    def compact(
+        self,
+        condense: Callable[[DataFrame], DataFrame] | None = None,
+        merge_from: int = MERGE_FROM,
+        bucket_bytes: int = BUCKET_BYTES,
+    ) -> None:
         """Merge the newest folders, through ``condense`` if given, once there are ``merge_from`` of similar size.
 
         No folder is merged unless the result is at least twice as large. A large history is thus never rewritten for
@@ -57,10 +69,16 @@ class AppendOnlyTable:
         chosen = next((runs[start:] for start in starts if 2 * max(sizes[start:]) <= sum(sizes[start:])), None)
         if chosen is None:
             return
-        rows = self._read_runs(chosen)
+        rows = condense(self._read_runs(chosen)) if condense else self._read_runs(chosen)
+        buckets = math.ceil(sum(sizes[-len(chosen) :]) / bucket_bytes)
+        if self.key and buckets > 1:
+            placed = rows.withColumn(_BUCKET, self._bucket(buckets))
+            writer = placed.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET)
+        else:
+            writer = rows.hint("rebalance").write
         staging = OwnedFolder(self.spark, f"{self.path}/_merged", prefix="_staging")
         try:
-            (condense(rows) if condense else rows).hint("rebalance").write.mode("append").parquet(staging.path)
+            writer.mode("append").parquet(staging.path)
             staging.publish_as(self._folder(chosen[0][0], chosen[-1][1]))
         finally:
             staging.remove()
@@ -69,14 +87,16 @@ class AppendOnlyTable:
         """Add ``rows`` as one load and return how many there were."""
         return self.append_from(lambda stored: rows)
 
-    def append_from(self, new_rows: Callable[[DataFrame], DataFrame]) -> int:
+    def append_from(self, new_rows: Callable[[DataFrame], DataFrame], keys: DataFrame | None = None) -> int:
         """Add ``new_rows(stored)`` as one load and return how many there were. No rows make no load.
 
+        Given a table of ``keys``, ``stored`` has all rows with one of them, and lacks the buckets that can hold none.
+
         If another writer completes a load meanwhile, the rows were chosen from an outdated table: nothing is
         added, and ``FileExistsError`` tells the caller to try again.
         """
         load_ids = self.load_ids()
-        rows = new_rows(self._read_runs(self._runs(load_ids)))
+        rows = new_rows(self._read_runs(self._runs(load_ids), keys))
         typed = rows.selectExpr(*(f"cast({name} as {data_type}) AS {name}" for name, data_type in self.schema.items()))
         written = Observation()
         staging = OwnedFolder(self.spark, self.path, prefix="_staging")
@@ -100,15 +120,33 @@ class AppendOnlyTable:
                 runs.append((first, last))
         return runs
 
-    def _read_runs(self, runs: list[tuple[int, int]]) -> DataFrame:
+    def _read_runs(self, runs: list[tuple[int, int]], keys: DataFrame | None = None) -> DataFrame:
         columns = {**self.schema, LOAD_ID: "bigint"}
         parts = []
         if loads := [self._folder(first, last) for first, last in runs if first == last]:
             parts.append(self.spark.read.schema(ddl(columns)).option("basePath", self.path).parquet(*loads))
-        if merged := [self._folder(first, last) for first, last in runs if first < last]:
-            parts.append(self.spark.read.schema(ddl(columns)).parquet(*merged))
+        merged = [self._folder(first, last) for first, last in runs if first < last]
+        if folders := merged if keys is None else self._buckets_holding(keys, merged):
+            parts.append(self.spark.read.schema(ddl(columns)).parquet(*folders, recursiveFileLookup=True))
         return reduce(DataFrame.unionByName, parts) if parts else constant_table(self.spark, [], columns)
 
+    def _bucket(self, buckets: int) -> Column:
+        """The name of a row's bucket, such as ``3-of-20``."""
+        hashed = F.xxhash64(F.col(self.key).cast(self.schema[self.key]))
+        return F.concat(F.pmod(hashed, F.lit(buckets)), F.lit(f"-of-{buckets}"))
+
+    def _buckets_holding(self, keys: DataFrame, merged: list[str]) -> list[str]:
+        """The merged folders that are not cut, and of the others the buckets into which one of the keys falls."""
+        prefix = f"{_BUCKET}="
+        cut = {path: {name for name in list_names(self.spark, path) if name.startswith(prefix)} for path in merged}
+        counts = {int(name.rpartition("-")[2]) for names in cut.values() for name in names}
+        if not counts:
+            return merged
+        hit = keys.select(F.explode(F.array(*map(self._bucket, counts)))).distinct()
+        wanted = {prefix + name for (name,) in hit.collect()}
+        buckets = [f"{path}/{name}" for path, names in cut.items() for name in sorted(names & wanted)]
+        return [path for path, names in cut.items() if not names] + buckets
+
     def _folder(self, first: int, last: int) -> str:
         return f"{self.path}/{LOAD_ID}={first}" if first == last else f"{self.path}/_merged/{first}-{last}"
 
@@ -147,4 +185,4 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self.banks = AppendOnlyTable(spark, f"{path}/banks", BANKS)
-        self.reviews = AppendOnlyTable(spark, f"{path}/reviews", REVIEW_FACTS)
+        self.reviews = AppendOnlyTable(spark, f"{path}/reviews", REVIEW_FACTS, key="review_id")

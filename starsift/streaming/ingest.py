@@ -133,7 +133,7 @@ def stream_load_reviews(
         return score_with_lexicon(unseen, lexicon)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        warehouse.reviews.append_from(lambda stored: facts(batch, stored))
+        warehouse.reviews.append_from(lambda stored: facts(batch, stored), keys=batch)
         warehouse.reviews.compact()
 
     columns = (ROW_KEY, "review_id", "bank_code", "review_text", "rating", "review_date", "clean_text")

@@ -199,3 +199,25 @@ def test_rows_that_a_retried_task_staged_again_are_loaded_once(spark, database):
     reviews = fact_rows(spark, "a", "a ", "b")
     RetryingDatabase(spark, database.url).append([(REVIEWS_TABLE, reviews)])
     assert rows_of(database.read(REVIEWS_TABLE)) == rows_of(reviews)
+
+
+def test_a_few_keys_open_only_their_own_buckets_of_a_long_history(spark, tmp_path):
+    log, seen = AppendOnlyTable(spark, str(tmp_path), PAIRS, key="key"), []
+    for start in (0, 1000, 2000):
+        log.append(spark.range(start, start + 1000, numPartitions=1).selectExpr("id AS key", "id AS value"))
+    log.compact(merge_from=3, bucket_bytes=2000)
+
+    def add_unseen(*keys):
+        batch = table(spark, PAIRS, *((key, 0) for key in keys))
+
+        def unseen(history):
+            seen.append(len(history.inputFiles()))
+            return batch.join(history, "key", "left_anti")
+
+        return log.append_from(unseen, keys=batch)
+
+    assert len(log.read().inputFiles()) > 10
+    assert [add_unseen(), add_unseen("7"), add_unseen("new"), add_unseen("new")] == [0, 0, 1, 0]
+    assert seen == [0, 1, 1, 2]
+    assert add_unseen(*map(str, range(3001)), None) == 2
+    assert rows_of(log.read().groupBy("load_id").count()) == [(0, 1000), (1, 1000), (2, 1000), (3, 1), (4, 2)]
