@@ -2,7 +2,7 @@
 
 Texts are folded first, so that look-alike letters, digits for letters and invisible characters hide nothing. One
 Aho-Corasick scan then finds all terms and all exception phrases, and the weights of the terms outside those phrases
-are divided by the length of the text.
+are divided by the length of the text. A term is a word, a phrase, or a stem that stands for all its inflected forms.
 """
 
 import math
@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import ngrams
@@ -27,6 +27,7 @@ from starsift.validation import require_columns
 ship_with_tasks(__name__)
 
 THRESHOLD = 0.3
+ANY_ENDING = "*"
 
 # Everyday phrases in which an insulting word is harmless.
 INNOCENT_PHRASES = (
@@ -54,6 +55,9 @@ _INVISIBLE = [0xAD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF]
 _LENGTH_PRIOR = 100
 # The share of all words that is taken to be toxic before any label is seen.
 _TERM_PRIOR = 1 / 300
+# A word has many beginnings, of which at most one is its stem.
+_STEM_LENGTHS = range(4, 13)
+_STEM_PRIOR = _TERM_PRIOR / len(_STEM_LENGTHS)
 # How many times likelier a toxic term is taken to be in toxic text than in other text.
 _TERM_ENRICHMENT = 20
 _LEAST_WEIGHT = 0.05
@@ -61,7 +65,7 @@ _LEAST_WEIGHT = 0.05
 
 @dataclass(frozen=True)
 class ToxicityLexicon:
-    """Words or phrases with non-negative weights, and the phrases within which they do not count.
+    """Words, phrases or stems such as ``idiot*`` with non-negative weights, and phrases in which they do not count.
 
     The score is the logistic function of ``intercept + slope * sqrt(weight per word)``. With the defaults, one term
     of weight 1 rejects a text of up to about a hundred words.
@@ -76,7 +80,8 @@ class ToxicityLexicon:
 def score_toxicity(docs: DataFrame, lexicon: ToxicityLexicon) -> DataFrame:
     """Add ``toxicity``, from 0 to 1, which depends on the row's whole text alone. It needs no shuffle.
 
-    Terms match whole words, and each occurrence counts. A null or empty text gets the lowest score.
+    Terms match whole words, stems the beginnings of words, and each occurrence of each counts. A null or empty text
+    gets the lowest score.
     """
     require_columns(docs, ["text"], "the corpus")
     return docs.withColumn("toxicity", _toxicity(lexicon))
@@ -96,7 +101,7 @@ def learn_lexicon(
     max_examples: int = 40_000,
     max_terms: int = 20_000,
 ) -> ToxicityLexicon:
-    """Learn up to ``max_terms`` words and the scale of the score from at most ``max_examples`` labelled documents.
+    """Learn up to ``max_terms`` words and stems, and the score's scale, from at most ``max_examples`` documents.
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Null labels and unknown ids are ignored, and of conflicting labels
     the toxic one holds. Without examples of both kinds the lexicon is empty and rejects nothing.
@@ -110,7 +115,8 @@ def learn_lexicon(
         toxic_uses, clean_uses = counts.agg(F.sum("toxic"), F.sum("clean")).first()
         if not toxic_uses or not clean_uses:
             return empty
-        terms = _weighted_terms(counts, toxic_uses / clean_uses).orderBy(F.desc("weight"), "word").take(max_terms)
+        candidates = _weighted_terms(counts, toxic_uses / clean_uses)
+        terms = _without_overlaps(candidates.orderBy(F.desc("log_odds"), -F.length("word"), "word").take(max_terms))
 
         def weighted_by(column: str) -> ToxicityLexicon:
             return replace(empty, weights={term["word"]: term[column] for term in terms})
@@ -142,19 +148,41 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
 
 def _weighted_terms(counts: DataFrame, toxic_odds: float) -> DataFrame:
-    """A word's ``weight`` is the probability that it is a toxic term, given the labels of the examples that use it."""
+    """A term's ``weight`` is the probability that it is toxic, given the labels of the examples that use it.
+
+    A stem pools the evidence of all words that begin with it. It is a term only if that explains the labels better
+    than picking the toxic ones among those words would, so a stem that innocent words share is passed over.
+    """
     against = math.log((1 + toxic_odds) / (1 + _TERM_ENRICHMENT * toxic_odds))
     in_favour = math.log(_TERM_ENRICHMENT) + against
-    log_odds = math.log(_TERM_PRIOR) + F.col("toxic") * in_favour + F.col("clean") * against
-    weighted = counts.select(
-        "word",
-        _logistic(log_odds).alias("weight"),
-        _logistic(log_odds - in_favour).alias("without_toxic"),
-        _logistic(log_odds - against).alias("without_clean"),
+    evidence = F.col("toxic") * in_favour + F.col("clean") * against
+    words = counts.select("word", evidence.alias("evidence"), (math.log(_TERM_PRIOR) + evidence).alias("log_odds"))
+    beginnings = words.withColumn("letters", F.explode(F.lit(list(_STEM_LENGTHS)))).where("letters <= length(word)")
+    stems = beginnings.groupBy(F.concat(F.left("word", "letters"), F.lit(ANY_ENDING)).alias("stem")).agg(
+        (math.log(_STEM_PRIOR) + F.sum("evidence")).alias("pooled"), F.expr("sum(greatest(log_odds, 0)) AS one_by_one")
+    )
+    terms = words.select("word", "log_odds").union(stems.where("pooled > one_by_one").select("stem", "pooled"))
+    weighted = terms.select(
+        "*",
+        _logistic(F.col("log_odds")).alias("weight"),
+        _logistic(F.col("log_odds") - in_favour).alias("without_toxic"),
+        _logistic(F.col("log_odds") - against).alias("without_clean"),
     )
     return weighted.where(F.col("weight") >= _LEAST_WEIGHT)
 
 
+def _without_overlaps(strongest_first: list[Row]) -> list[Row]:
+    """Of a stem and a term that begins with it, only the stronger stays, so that no word of a text counts twice."""
+    kept, too_wide = {}, set()
+    for term in strongest_first:
+        letters = term["word"].removesuffix(ANY_ENDING)
+        stems = {letters[:length] + ANY_ENDING for length in _STEM_LENGTHS}
+        if term["word"] not in too_wide and kept.keys().isdisjoint(stems):
+            kept[term["word"]] = term
+            too_wide |= stems
+    return list(kept.values())
+
+
 def _fit_logistic(toxic: np.ndarray, evidence: np.ndarray, count: np.ndarray) -> tuple[float, float]:
     """Platt scaling: damped Newton steps, on targets softened so that separable examples give a finite slope."""
     positives, negatives = count @ toxic, count @ (1 - toxic)
@@ -178,7 +206,7 @@ def _toxicity(lexicon: ToxicityLexicon) -> Column:
 def _evidence(lexicon: ToxicityLexicon) -> Column:
     """The square root of the matched weight per word of the row's text."""
     table = _folding_table()
-    entries = {_fold(term, table): weight for term, weight in lexicon.weights.items()}
+    entries = {_fold_term(term, table): weight for term, weight in lexicon.weights.items()}
     entries |= {_fold(phrase, table): None for phrase in lexicon.exceptions}
     # The digit 1 is folded to "i" but is written for "l" just as often. Short words would turn into other words.
     entries = {entry.replace("l", "i"): weight for entry, weight in entries.items() if len(entry.strip()) > 4} | entries
@@ -223,6 +251,12 @@ def _fold(text: str, table: np.ndarray) -> str:
     return " " + codes[1:][(codes[1:] != SPACE) | (codes[:-1] != SPACE)].tobytes().decode("utf-32-le")
 
 
+def _fold_term(term: str, table: np.ndarray) -> str:
+    """Without the space after it, a stem matches whatever follows."""
+    folded = _fold(term, table)
+    return folded.rstrip(" ") if term.endswith(ANY_ENDING) else folded
+
+
 def _read_stand_ins(match: re.Match) -> str:
     """Digits stand for letters only beside a letter. No word ends in a symbol, and "@" before one is a mention."""
     starts_word, ends_word = match.string[match.start() - 1] == " ", match.string[match.end()] == " "

@@ -36,6 +36,24 @@ def test_folded_terms_outside_exceptions_count_per_word(spark):
     assert [score for _, score in scores] == pytest.approx(expected, rel=1e-12)
 
 
+def test_a_stem_matches_the_beginnings_of_words_outside_exceptions(spark):
+    lexicon = ToxicityLexicon({"dolt*": 1, "*": 1}, ["dolton"])
+    texts = ["dolt", "D0LTISH people", "two dolts.", "a soldolt", "dol", "Dolton is a village", "", None]
+    assert rows_of(drop_toxic(corpus(spark, list(enumerate(texts))), lexicon), "doc_id") == [(n,) for n in range(3, 8)]
+
+
+def test_learning_pools_the_forms_of_an_insult_but_spares_words_that_begin_alike(spark):
+    def text(seed):
+        toxic = [f"nitwit{prose(seed, 1)[0]}", "doltish" if seed % 2 else "dolts"]
+        return " ".join(prose(seed, 60, 300) + (toxic if seed % 5 == 0 else ["dolton"] * (seed % 10 == 1)))
+
+    labels = table(spark, LABELS, *((n, int(n % 5 == 0)) for n in range(200)))
+    lexicon = learn_lexicon(corpus(spark, [(n, text(n)) for n in range(200)]), labels)
+    assert {term for term, weight in lexicon.weights.items() if weight > 0.9} == {"nitwit*", "doltish", "dolts"}
+    unseen = corpus(spark, [(1, "nitwitted nitwittery"), (2, "dolton dolton")])
+    assert rows_of(drop_toxic(unseen, lexicon), "doc_id") == [(2,)]
+
+
 def test_odd_rows_and_an_empty_corpus(spark):
     rows = [(1, "idiot"), (1, "idiot"), (2, "kind"), (2, "kind"), (3, None), (None, "loser"), (None, "")]
     docs = with_clashing_columns(corpus(spark, rows), "toxicity")
