@@ -26,6 +26,8 @@ from starsift.queries.catalog import list_queries, run_query
 from starsift.session import build_session
 from starsift.validation import InvalidInputError
 
+PURPOSE = "App-store review analytics on Apache Spark."
+
 JOBS = (
     collect.collect_app_info,
     collect.collect_reviews,
@@ -86,11 +88,13 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(f"--{option}", dest=name, **presence, **_OPTION_KINDS.get(parameter.annotation, {}))
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all subcommands."""
-    parser = argparse.ArgumentParser(prog="starsift", description="App-store review analytics on Apache Spark.")
+def build_parser(
+    jobs: Sequence[Callable] = JOBS, program: str = "starsift", purpose: str = PURPOSE
+) -> argparse.ArgumentParser:
+    """A parser with one subcommand per job."""
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for job in jobs:
         about = inspect.getdoc(job)
         command = commands.add_parser(_dashed(job.__name__), help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -100,7 +104,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the job that the arguments name. Spark's own settings come from ``spark-submit``."""
-    options = vars(build_parser().parse_args(arguments))
+    run_command(build_parser().parse_args(arguments), spark)
+
+
+def run_command(command: argparse.Namespace, spark: SparkSession | None = None) -> None:
+    """Run a job as parsed by ``build_parser``. Faulty input ends the program with a message, not a traceback."""
+    options = dict(vars(command))
     job = options.pop("job")
     parameters = inspect.signature(job).parameters
     if "spark" in parameters:
