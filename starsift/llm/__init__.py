@@ -5,7 +5,7 @@
 * ``decontamination`` finds benchmark items that have leaked into documents.
 * ``bpe`` turns texts into token ids and back, and ``sharding`` lays a table out in files.
 * ``top_k_search`` finds the exact nearest neighbours of embeddings.
-* ``queries`` applies each of them to a folder of the standard tables.
+* ``jobs`` runs each of them from path to path, and ``queries`` applies each to a folder of the standard tables.
 
 A corpus is a DataFrame with a whole-number ``doc_id`` and a string ``text``. Unless an operator says otherwise:
 
