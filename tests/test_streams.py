@@ -20,8 +20,8 @@ def deliver(spark, tmp_path, monkeypatch):
     """Land rows and run a stream job twice: the first run stops after writing its batch, before Spark commits it."""
     append_from = AppendOnlyTable.append_from
 
-    def append_and_stop(self, new_rows):
-        append_from(self, new_rows)
+    def append_and_stop(self, new_rows, keys=None):
+        append_from(self, new_rows, keys)
         raise RuntimeError("stopped after the write")
 
     def run(job, schema, rows, **paths):

@@ -129,7 +129,7 @@ def test_a_small_load_does_not_shuffle_the_stored_ids(spark, tmp_path, monkeypat
     warehouse.reviews.append(fact_rows(spark, "any").withColumn("review_id", many_ids))
     batch, shuffles = stored(scored_reviews(spark, {"review_id": "new"}), tmp_path / "batch"), []
 
-    def measure(self, new_rows):
+    def measure(self, new_rows, keys=None):
         rows = new_rows(self.read())
         count = len(rows.collect())
         shuffles.extend(shuffled_rows(rows))
