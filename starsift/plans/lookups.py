@@ -50,8 +50,9 @@ class TokenLookup:
         A token that is not listed gives null or, with ``keep_unlisted``, itself.
         """
         if self._broadcast is not None:
-            # As a plain column, the Python function could be copied into a later array lambda, where it cannot run.
-            return with_costly_column(rows, output, self._broadcast_values(tokens, keep_unlisted))
+            # Spark cannot run a Python function that it has merged with the array lambdas before or after it.
+            tokenized = with_costly_column(rows, output, tokens)
+            return with_costly_column(tokenized, output, self._broadcast_values(output, keep_unlisted))
         if self._buckets is None:
             return self._attach_by_join(rows, tokens, output, keep_unlisted)
         # A map constant is searched entry by entry; an array of tiny maps, indexed by hash, takes constant time.
@@ -83,7 +84,7 @@ class TokenLookup:
         total = let(output, lambda values: F.struct(F.size(values).alias("tokens"), array_sum(values).alias("total")))
         return self.attach(rows, tokens, output).withColumn(output, total)
 
-    def _broadcast_values(self, tokens: Column | str, keep_unlisted: bool) -> Column:
+    def _broadcast_values(self, tokens: str, keep_unlisted: bool) -> Column:
         entries = self._broadcast
 
         @F.arrow_udf(f"array<{self._value_type}>")

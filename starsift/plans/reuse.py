@@ -74,7 +74,7 @@ def _store(frame: DataFrame, folder: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
 
 
-def with_costly_column(frame: DataFrame, name: str, value: Column) -> DataFrame:
+def with_costly_column(frame: DataFrame, name: str, value: Column | str) -> DataFrame:
     """``withColumn`` for an expensive value that is filtered on afterwards.
 
     A filter that is pushed below a projection takes its own copy of the expression along, which doubles the work.

@@ -161,6 +161,15 @@ def test_a_long_dictionary_is_broadcast_and_shuffles_no_review(spark):
     assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_broadcast_tagger_tags_as_a_constant_one_does(spark):
+    def tagged():
+        return rows_of(ANALYSES["train_review_tagger"](spark, data_folder("sf0.001")))
+
+    with settings(spark, {INLINE_ROWS_SETTING: 0}):
+        broadcast = tagged()
+    assert broadcast and broadcast == tagged()
+
+
 def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(spark):
     padded = reuse.materialize(spark.range(1000, numPartitions=1).selectExpr("id", "repeat('x', 1000) AS value"))
     with settings(spark, {BROADCAST_BYTES_SETTING: 100_000}):
