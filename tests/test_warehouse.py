@@ -11,7 +11,7 @@ from starsift.plans.sizing import BROADCAST_BYTES_SETTING
 from starsift.schemas import APP_INFO, BANKS, REVIEW_FACTS, SCORED_REVIEWS
 from starsift.session import settings
 from starsift.sources.database import BANKS_TABLE, REVIEWS_TABLE, Database
-from starsift.sources.loads import AppendOnlyTable, KeyedTable, Warehouse
+from starsift.sources.loads import MERGE_FROM, AppendOnlyTable, KeyedTable, Warehouse
 from starsift.validation import InvalidInputError
 from tests.support import rows_of, shuffled_rows, stored, table
 
@@ -221,3 +221,17 @@ def test_a_few_keys_open_only_their_own_buckets_of_a_long_history(spark, tmp_pat
     assert seen == [0, 1, 1, 2]
     assert add_unseen(*map(str, range(3001)), None) == 2
     assert rows_of(log.read().groupBy("load_id").count()) == [(0, 1000), (1, 1000), (2, 1000), (3, 1), (4, 2)]
+
+
+def test_batch_loads_are_merged_and_still_add_each_id_once(spark, tmp_path):
+    warehouse, earlier = Warehouse(spark, str(tmp_path / "warehouse")), range(MERGE_FROM - 1)
+    warehouse.banks.append(table(spark, BANKS, (1, "Alpha", None)))
+    for number in earlier:
+        warehouse.reviews.append(fact_rows(spark, f"old {number}"))
+    reviews = stored(scored_reviews(spark, {"review_id": "old 3"}, {"review_id": "new"}), tmp_path / "reviews")
+    inputs = reviews, stored(app_info(spark), tmp_path / "apps.csv"), warehouse.path
+
+    assert [jobs.load_new_reviews(spark, *inputs).reviews_inserted for _ in range(2)] == [1, 0]
+    merged = warehouse.reviews.read()
+    assert all(f"/_merged/0-{len(earlier)}/" in path for path in merged.inputFiles())
+    assert rows_of(merged, "load_id", "review_id") == [*((n, f"old {n}") for n in earlier), (len(earlier), "new")]
