@@ -12,7 +12,7 @@ from starsift.functions.arrays import collect_in_order, ngrams
 from starsift.functions.numbers import COMPARED_PLACES
 from starsift.operators.words import WordForms
 from starsift.plans.joins import join_lookup, with_list_per_row
-from starsift.plans.sizing import rows_if_few
+from starsift.plans.sizing import rows_if_small
 from starsift.plans.tasks import ship_with_tasks
 from starsift.schemas import quoted
 
@@ -53,16 +53,16 @@ class TfIdf:
     def weigh(self, reviews: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
         """Add ``term_weights``: ``struct<term, term_count, weight>`` for the review's vocabulary terms, heaviest first.
 
-        ``vocabulary`` defaults to the one fitted on ``reviews``. One within ``spark.starsift.inlineRows`` goes to the
+        ``vocabulary`` defaults to the one fitted on ``reviews``. One that is small enough to broadcast goes to the
         tasks, which build their rows of the sparse matrix with array operations: nothing is shuffled, it works on
         streams, and it takes a third of the time of Spark's interpreted array lambdas. A larger one is joined.
         """
         vocabulary = (self.fit(reviews) if vocabulary is None else vocabulary).select("term", "idf")
-        few = rows_if_few(vocabulary)
-        if few is None:
+        entries = rows_if_small(vocabulary)
+        if entries is None:
             return with_list_per_row(reviews, "term_weights", lambda keyed: self._weigh_by_join(keyed, vocabulary))
-        few.sort()
-        terms, idf = pa.array([row.term for row in few], pa.string()), np.array([row.idf for row in few])
+        entries.sort()
+        terms, idf = pa.array([row.term for row in entries], pa.string()), np.array([row.idf for row in entries])
         lengths = range(self.ngram_range[0], self.ngram_range[1] + 1)
 
         @F.arrow_udf("array<struct<term: string, term_count: bigint, weight: double>>")

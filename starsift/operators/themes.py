@@ -17,7 +17,7 @@ from starsift.functions.arrays import collect_in_order
 from starsift.functions.text import lower_case, word_count
 from starsift.plans.joins import join_lookup, with_list_per_row
 from starsift.plans.reuse import materialize
-from starsift.plans.sizing import rows_if_few
+from starsift.plans.sizing import rows_if_small
 from starsift.plans.tasks import ship_with_tasks
 from starsift.validation import require_columns
 
@@ -35,7 +35,7 @@ _MATCHES_TYPE = "array<struct<theme: string, theme_score: int, matched_keywords:
 class Taxonomy:
     """Themes with their keywords, and a ``theme_order`` in which the lower number wins a tie.
 
-    Spark's own ``contains`` reads a text once per keyword. A taxonomy within ``spark.starsift.inlineRows`` is
+    Spark's own ``contains`` reads a text once per keyword. A taxonomy that is small enough to broadcast is
     therefore matched by an Aho-Corasick automaton, which reads it once in all and needs no shuffle. A larger one
     is joined to the substrings of each review, with the same result.
     """
@@ -48,15 +48,15 @@ class Taxonomy:
         )
         weight = F.when(word_count("keyword") > 1, PHRASE_WEIGHT).otherwise(WORD_WEIGHT)
         self._keywords = listed.where("keyword != ''").withColumn("weight", weight)
-        self._few_keywords = rows_if_few(self._keywords)
+        self._keyword_rows = rows_if_small(self._keywords)
 
     def attach_matches(self, reviews: DataFrame, text_column: str, output: str) -> DataFrame:
         """Add ``output``: ``struct<theme, theme_score, matched_keywords>`` for each matching theme, best first."""
-        if self._few_keywords is None:
+        if self._keyword_rows is None:
             return with_list_per_row(reviews, output, lambda keyed: self._match_by_join(keyed, text_column))
-        if not self._few_keywords:
+        if not self._keyword_rows:
             return reviews.withColumn(output, F.array().cast(_MATCHES_TYPE))
-        keywords = pd.DataFrame(self._few_keywords, columns=self._keywords.columns)
+        keywords = pd.DataFrame(self._keyword_rows, columns=self._keywords.columns)
 
         @F.arrow_udf(_MATCHES_TYPE)
         def match_themes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -3,6 +3,8 @@
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row
 
+from starsift.plans.reuse import materialize
+
 BROADCAST_BYTES_SETTING = "spark.starsift.broadcastBytes"
 INLINE_ROWS_SETTING = "spark.starsift.inlineRows"
 
@@ -25,14 +27,14 @@ def is_small(frame: DataFrame) -> bool:
 
 
 def broadcast_if_small(frame: DataFrame) -> Broadcast | None:
-    """A stored frame as a broadcast Arrow table if it is within ``spark.starsift.broadcastBytes``, otherwise ``None``.
+    """A stored frame as a broadcast Arrow table, or ``None`` if it exceeds ``spark.starsift.broadcastBytes``."""
+    return frame.sparkSession.sparkContext.broadcast(frame.toArrow()) if _is_small_in_full(frame) else None
 
-    Its files are compressed, so it must also pass with its rows spelled out in full.
-    """
-    spelled = frame.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)")
-    if is_small(frame) and spelled.first()[0] <= _broadcast_limit(frame):
-        return frame.sparkSession.sparkContext.broadcast(frame.toArrow())
-    return None
+
+def _is_small_in_full(stored: DataFrame) -> bool:
+    """Files are compressed, so a table must also pass with its rows spelled out."""
+    spelled = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)")
+    return is_small(stored) and spelled.first()[0] <= _broadcast_limit(stored)
 
 
 def _broadcast_limit(frame: DataFrame) -> int:
@@ -46,6 +48,17 @@ def rows_if_few(frame: DataFrame) -> list[Row] | None:
     return rows if len(rows) <= limit else None
 
 
+def rows_if_small(frame: DataFrame) -> list[Row] | None:
+    """All rows if they are few or within ``spark.starsift.broadcastBytes``, otherwise ``None``.
+
+    This is for tables that a Python function takes along: Spark broadcasts a large function by itself.
+    """
+    rows = rows_if_few(frame)
+    if rows is None and _is_small_in_full(stored := materialize(frame)):
+        return stored.collect()
+    return rows
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan that is too small to split, by its unique ``key``.
 

@@ -161,6 +161,13 @@ def test_a_long_dictionary_is_broadcast_and_shuffles_no_review(spark):
     assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("name", ["tfidf_weights", "assign_themes"])
+def test_a_long_vocabulary_or_taxonomy_is_not_joined(spark, plan_of, name):
+    with settings(spark, {INLINE_ROWS_SETTING: 0}):
+        plan = plan_of(name)
+    assert required_shuffles(plan) == 0 and "Join" not in plan
+
+
 def test_a_broadcast_tagger_tags_as_a_constant_one_does(spark):
     def tagged():
         return rows_of(ANALYSES["train_review_tagger"](spark, data_folder("sf0.001")))

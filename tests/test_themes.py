@@ -7,7 +7,7 @@ from starsift import defaults
 from starsift.operators import bank_themes, reports, theme_stats
 from starsift.operators.bank_themes import bank_theme_profiles
 from starsift.operators.themes import DEFAULT_THEME, Taxonomy, assign_themes, theme_scores
-from starsift.plans.sizing import INLINE_ROWS_SETTING
+from starsift.plans.sizing import BROADCAST_BYTES_SETTING, INLINE_ROWS_SETTING
 from starsift.schemas import THEME_TAXONOMY, THEMED_REVIEWS
 from starsift.session import settings
 from tests.support import in_order, rows_of, table, texts
@@ -62,8 +62,12 @@ def test_an_empty_taxonomy_gives_the_default_theme(spark):
     assert in_order(assigned, "identified_themes") == [[DEFAULT_THEME]]
 
 
-@pytest.mark.parametrize("inline_rows", [0, 1000], ids=["joined", "automaton"])
-def test_both_ways_of_matching_equal_a_plain_substring_search(spark, inline_rows):
+@pytest.mark.parametrize(
+    "limits",
+    [{}, {INLINE_ROWS_SETTING: 0}, {INLINE_ROWS_SETTING: 0, BROADCAST_BYTES_SETTING: 0}],
+    ids=["few keywords", "broadcast keywords", "joined keywords"],
+)
+def test_both_ways_of_matching_equal_a_plain_substring_search(spark, limits):
     rng = random.Random(4)
 
     def string(longest):
@@ -71,7 +75,7 @@ def test_both_ways_of_matching_equal_a_plain_substring_search(spark, inline_rows
 
     themes = [(f"theme {n}", n, None, [string(3) for _ in range(6)]) for n in range(5)]
     reviews = [string(15) for _ in range(150)]
-    with settings(spark, {INLINE_ROWS_SETTING: inline_rows}):
+    with settings(spark, limits):
         scores = theme_scores(texts(spark, *reviews), Taxonomy(table(spark, THEME_TAXONOMY, *themes)))
     assert rows_of(scores.drop("clean_text")) == [
         (seq, theme, sum(2 if len(keyword.split()) > 1 else 1 for keyword in found), found)
