@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm import decontamination, line_dedup, queries, simhash, toxicity
 from starsift.llm.documents import use_small_batches
-from starsift.plans.reuse import materialize, scratch_scope
+from starsift.plans.reuse import materialize_steps, scratch_scope
 from starsift.plans.sizing import spread
 from starsift.schemas import quoted
 from starsift.session import build_session
@@ -69,11 +69,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet under ``spark.checkpoint.dir``."""
-    docs = queries.read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the folder's documents.
+
+    Each result is written as Parquet under ``spark.checkpoint.dir`` and read again by the next stage. It is removed
+    once that stage has written its own, so the folder holds two versions of the corpus at most.
+    """
+
+    def after(count: int) -> DataFrame:
+        if not count:
+            return queries.read(spark, sf_dir, "documents")
+        _, stage = STAGES[count - 1]
+        return materialize_steps(spark, lambda: stage(spark, after(count - 1), sf_dir))
+
+    return after(len(STAGES))
 
 
 def main() -> None:

@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from starsift.llm import queries
 from starsift.plans.reuse import materialize
+from starsift.session import settings
 from tests.llm.support import assert_clashing_columns_survive, corpus, prose, with_clashing_columns
-from tests.support import rows_of, table
+from tests.support import data_folder, rows_of, table
 
 FOOTER = "Subscribe to our newsletter today."
 ITEM = "what is the tallest mountain on the smallest moon"
@@ -65,5 +67,19 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, folder):
     assert [key for key, count in encoded if not count] == [500]
 
 
+def test_a_run_equals_its_stages_and_leaves_only_its_result_on_disk(spark, tmp_path):
+    tables = data_folder("sf0.001")
+    docs = queries.read(spark, tables, "documents")
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, tables))
+    with (
+        settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}),
+        settings(spark, {"spark.checkpoint.dir": tmp_path}),
+    ):
+        result = corpus_pipeline.run(spark, tables)
+    assert len(list(tmp_path.iterdir())) == 1
+    assert rows_of(result, "doc_id", "ids_sha256") == rows_of(docs, "doc_id", "ids_sha256") != []
+
+
 def test_an_empty_corpus_runs_through(spark, folder):
     assert rows_of(corpus_pipeline.run(spark, folder), "doc_id", "token_ids") == []
