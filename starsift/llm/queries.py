@@ -16,6 +16,7 @@ from starsift.llm.documents import text_or_empty, words_of
 from starsift.llm.language_id import fit_languages, identify_languages
 from starsift.llm.licenses import scan_licenses
 from starsift.llm.line_dedup import drop_frequent_lines
+from starsift.llm.resampling import Draw, Features, resample
 from starsift.llm.sharding import assign_shards
 from starsift.llm.simhash import near_duplicate_groups
 from starsift.llm.substring_dedup import remove_repeated_spans
@@ -138,3 +139,10 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         "coalesce(array_max(matches.similarity), 0D) AS similarity",
         "coalesce(matches, array()) AS matches",
     )
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's weight and score by how much its words resemble the benchmark's, and the drawn tenth's ranks."""
+    draw, features = Draw(percent=10, min_words=20, seed=2024), Features(longest_run=1, buckets=10_000)
+    draws = resample(_documents(spark, folder), read(spark, folder, "benchmark"), draw, features)
+    return draws.select("doc_id", "n_features", "weight", "score", "rank")
