@@ -3,6 +3,8 @@
 * ``toxicity``, ``language_id`` and ``licenses`` label documents.
 * ``line_dedup``, ``substring_dedup`` and ``simhash`` remove repeated lines, passages and documents.
 * ``decontamination`` finds benchmark items that have leaked into documents.
+* ``resampling`` draws the documents that resemble a target, and ``fingerprints`` tells how much two texts share.
+* ``conversations`` repairs chat transcripts.
 * ``bpe`` turns texts into token ids and back, and ``sharding`` lays a table out in files.
 * ``top_k_search`` finds the exact nearest neighbours of embeddings.
 * ``jobs`` runs each of them from path to path, and ``queries`` applies each to a folder of the standard tables.

@@ -13,11 +13,23 @@ from pyspark.sql import functions as F
 
 from starsift.cli import build_parser, run_command
 from starsift.jobs.logs import write_report
-from starsift.llm import bpe, decontamination, language_id, licenses, line_dedup, sharding, simhash, toxicity
+from starsift.llm import (
+    bpe,
+    conversations,
+    decontamination,
+    fingerprints,
+    language_id,
+    licenses,
+    line_dedup,
+    resampling,
+    sharding,
+    simhash,
+    toxicity,
+)
 from starsift.llm.documents import without_documents
 from starsift.llm.substring_dedup import remove_repeated_spans
 from starsift.llm.top_k_search import top_k_search
-from starsift.plans.reuse import scratch_scope
+from starsift.plans.reuse import materialize, scratch_scope
 from starsift.plans.sizing import spread
 from starsift.schemas import Schema, ddl
 from starsift.sources import files, filesystem
@@ -146,6 +158,54 @@ def search_embeddings(
     files.write_table(found, output_path)
 
 
+@scratch_scope()
+def resample_corpus(
+    spark: SparkSession,
+    input_path: str,
+    target_path: str,
+    output_path: str,
+    percent: int = 10,
+    min_words: int = 20,
+    longest_run: int = 1,
+    seed: int = 2024,
+) -> None:
+    """Write a draw of the documents whose words are distributed like the target's, and report every score."""
+    docs, draw = _corpus(spark, input_path), resampling.Draw(percent, min_words, seed)
+    draws = resampling.resample(docs, _read(spark, target_path, "text"), draw, resampling.Features(longest_run))
+    files.write_table(resampling.keep_drawn(docs, draws), output_path)
+    write_report(logger, draws, output_path, "scores")
+
+
+def fingerprint_corpus(
+    spark: SparkSession, input_path: str, output_path: str, entropies_path: str | None = None
+) -> None:
+    """Write each document's fingerprint.
+
+    A first run reports the corpus's ``entropies``. Give those to later runs, whose fingerprints are then comparable.
+    """
+    docs = _corpus(spark, input_path)
+    if entropies_path is None:
+        counts = write_report(logger, fingerprints.entropy_counts(docs), output_path, "entropies")
+    else:
+        counts = _read(spark, entropies_path)
+    digested = fingerprints.with_fingerprints(docs, fingerprints.rarity_ranks(counts))
+    files.write_table(digested.select("doc_id", "fingerprint"), output_path)
+
+
+def compare_fingerprints(spark: SparkSession, earlier_path: str, later_path: str, output_path: str) -> None:
+    """Write how much each document has changed between two fingerprinted versions of a corpus."""
+    files.write_table(fingerprints.compare_versions(_read(spark, earlier_path), _read(spark, later_path)), output_path)
+
+
+@scratch_scope()
+def repair_conversations(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Write the conversations with their turns alternating, and report each one's faults and every change."""
+    plan = materialize(conversations.plan_repairs(_read(spark, input_path)))
+    files.write_table(conversations.repaired_turns(plan), output_path)
+    write_report(logger, conversations.count_faults(plan), output_path, "faults")
+    write_report(logger, conversations.list_edits(plan).where("edit != 'K'"), output_path, "edits")
+
+
 JOBS = (
     learn_toxicity_lexicon,
     drop_toxic_documents,
@@ -160,6 +220,10 @@ JOBS = (
     decode_corpus,
     shard_corpus,
     search_embeddings,
+    resample_corpus,
+    fingerprint_corpus,
+    compare_fingerprints,
+    repair_conversations,
 )
 
 

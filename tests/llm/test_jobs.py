@@ -101,3 +101,30 @@ def test_embeddings_are_searched(spark, run):
 def test_a_table_without_texts_is_refused_with_a_message(spark, run):
     with pytest.raises(SystemExit, match="text"):
         run("scan-licenses", input=spark.range(1).toDF("doc_id"))
+
+
+def test_a_draw_is_written_with_every_score(spark, run):
+    docs = corpus(spark, [(n, text(n)) for n in range(30)])
+    output = run("resample-corpus", "--percent=20", "--longest-run=2", input=docs, target=corpus(spark, [(0, text(0))]))
+    drawn = rows_of(spark.read.parquet(output), "rank", "doc_id", "text")
+    assert [rank for rank, _, _ in drawn] == [1, 2, 3, 4, 5, 6] and all(kept == text(key) for _, key, kept in drawn)
+    assert spark.read.parquet(f"{output}_scores").count() == 30
+
+
+def test_two_versions_of_a_corpus_are_compared_by_their_fingerprints(spark, run, tmp_path):
+    first = run("fingerprint-corpus", input=corpus(spark, [(1, text(1)), (1, text(1)), (2, text(2)), (3, None)]))
+    earlier = stored(spark.read.parquet(first), tmp_path / "earlier")
+    changed = corpus(spark, [(1, text(1)), (2, f"{text(2)} {text(9)}"), (None, "no id")])
+    later = run("fingerprint-corpus", f"--entropies={first}_entropies", input=changed)
+    compared = run("compare-fingerprints", f"--earlier={earlier}", f"--later={later}")
+    same, longer, gone = rows_of(spark.read.parquet(compared))
+    assert (same, gone) == ((1, 1.0, 1.0), (3, None, None))
+    assert longer == pytest.approx((2, 0.65, 0.95), abs=0.12)
+
+
+def test_repaired_conversations_are_written_with_their_faults_and_edits(spark, run):
+    schema = {"conv_id": "bigint", "turn": "int", "role": "string", "text": "string"}
+    output = run("repair-conversations", input=table(spark, schema, (1, 3, "user", "Hi!"), (1, 5, "user", "Hello.")))
+    assert rows_of(spark.read.parquet(output)) == [(1, 0, "user", "Hi!"), (1, 1, "assistant", "Hello.")]
+    assert rows_of(spark.read.parquet(f"{output}_faults")) == [(1, 1, 0, 0, 0, 1, 3)]
+    assert rows_of(spark.read.parquet(f"{output}_edits"), "turn", "edit", "new_role") == [(5, "R", "assistant")]
