@@ -1,15 +1,15 @@
 """Finding benchmark items that have leaked into a corpus, word for word or slightly changed.
 
-Windows as long as an item slide over each document a word at a time and get a 64-bit SimHash. Multi-index hashing
-(Norouzi, Punjani and Fleet, 2012) then finds every item of that length within a Hamming radius: if two fingerprints
-differ in at most ``r`` bits, one of their eight bytes differs in at most ``r // 8``. The exact weighted Jaccard
-similarity of the shingles decides about each such candidate.
+Windows about as long as an item pass over every document, and each gets the 64-bit SimHash of its words. Multi-index
+hashing finds every pair of a window and an item within a Hamming radius, and nothing else proposes a candidate. The
+exact weighted Jaccard similarity of the shingles of the whole item and of the passage there then decides.
 
-A window's similarity cannot exceed the share of its weight that lies in shingles of items of its length. Windows
-below the threshold on that count could never be confirmed, so they are skipped without affecting the result.
+Items of similar length share a window length, of at least 70% of theirs, and long windows advance by an eighth of it.
+That loses no alignment, because an item is fingerprinted at every shift. The corpus thus takes about three windows
+a word for items of 14 to 60 words, and under 15 for any benchmark.
 """
 
-from collections import Counter
+import re
 from collections.abc import Iterator
 from functools import reduce
 from itertools import pairwise
@@ -22,8 +22,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from starsift.llm.batches import Words, character_table, chunks, ranges, slide, translate
+from starsift.llm.batches import (
+    Words,
+    chain_hashes,
+    character_table,
+    chunks,
+    ranges,
+    slide,
+    stretches,
+    translate,
+    window_starts,
+)
 from starsift.llm.documents import keyed_texts, without_documents
+from starsift.llm.hamming_index import HammingIndex
 from starsift.plans.ranking import with_total_before
 from starsift.plans.reuse import materialize
 from starsift.plans.tasks import ship_with_tasks
@@ -31,8 +42,21 @@ from starsift.validation import require_columns
 
 ship_with_tasks(__name__)
 
-_BLOCKS = 8
-_WINDOWS_AT_ONCE = 1024
+# A word weighs as much as it has bytes, up to this: short ones are common, and no long one should decide alone.
+HEAVIEST_WORD = 6
+
+# Thai, Lao, Myanmar, Khmer, kana and Han, which are written without spaces.
+_UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]")
+_WORDS_AT_ONCE = 2048
+_VERIFIED_WORDS_AT_ONCE = 1 << 17
+_ITEMS = pa.schema(
+    {
+        "item_id": pa.int64(),
+        "hashes": pa.list_(pa.int64()),
+        "weights": pa.list_(pa.int8()),
+        "fingerprints": pa.list_(pa.int64()),
+    }
+)
 _MATCHES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -46,15 +70,16 @@ _MATCHES = pa.schema(
 
 
 class Matching(NamedTuple):
-    """What counts as a leak.
+    """What counts as a leak. Shingles are all runs of up to ``shingle_words`` words, so the shortest item has one.
 
-    A window at similarity 0.8 differs from its item in about 10 bits, give or take 3, so the default ``radius``
-    lets hardly any slip. A verbatim copy differs in none.
+    A verbatim copy is always found. One changed word in 20 leaves a similarity of about 0.85 and moves the fingerprint
+    by 6 or 7 bits; one in 10 gives 0.7 and 9 bits. A wider ``radius`` lets fewer such copies slip, but every 4 bits
+    more take about five times the lookups.
     """
 
-    shingle_words: int = 5
-    min_similarity: float = 0.8
-    radius: int = 21
+    shingle_words: int = 2
+    min_similarity: float = 0.7
+    radius: int = 11
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -63,165 +88,202 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 
 def benchmark_matches(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), bytes_per_pass: int = 8 << 20
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), bytes_per_pass: int = 128 << 20
 ) -> DataFrame:
-    """One row per ``doc_id`` and leaked ``item_id``, for the most similar window, and of equal ones the earliest.
+    """One row per ``doc_id`` and leaked ``item_id``, for the most similar candidate, and of equal ones the earliest.
 
-    The window is ``n_words`` words from ``start``, counted from 0, with its ``distance`` and ``similarity``. Words
-    are runs of letters and numbers without letter case, and a shingle weighs as much as its words have bytes. A
-    document shorter than an item is one window. Texts and items that are null or shorter than a shingle match
-    nothing; repeated rows count once; documents without an id are skipped, and an item without one shows as null.
+    The passage is ``n_words`` words from ``start``, counted from 0, with its ``distance`` and ``similarity``. Words are
+    runs of letters and numbers without letter case, or single characters in scripts without spaces. An item may have
+    any length, down to one word, and a document shorter than the item is compared whole. Null texts and those without
+    a word match nothing; repeated rows count once; documents without an id are skipped, and an item without one shows
+    as null.
 
-    ``benchmark`` has a whole-number ``item_id`` and ``text``. It goes to the tasks in parts of ``bytes_per_pass``
-    plus at most one item, and the corpus is scanned once per part and never shuffled.
+    ``benchmark`` has a whole-number ``item_id`` and ``text``. Its index takes about 11 bytes a word, and goes to the
+    tasks in parts of ``bytes_per_pass`` plus at most one item. The corpus is scanned once per part and never shuffled.
     """
     require_columns(benchmark, ("item_id", "text"), "the benchmark")
     if matching.shingle_words < 1 or matching.radius < 0 or not 0 < matching.min_similarity <= 1:
         raise ValueError(f"cannot match with {matching}")
-    items = benchmark.selectExpr("bigint(item_id) AS item_id", "text").where("text IS NOT NULL").distinct()
-    placed = with_total_before(items.withColumn("bytes", F.octet_length("text") + 8), ["item_id"], "bytes", "before")
-    parts = placed.selectExpr("item_id", "text", f"before div {bytes_per_pass} AS part")
-    texts = keyed_texts(docs).drop("version")
-    found = [
-        _scan(texts, parts.where(F.col("part") == part).toArrow(), matching)
-        for part in parts.agg(F.collect_set("part")).first()[0] or [0]
-    ]
-    best = F.expr("min_by(struct(start, n_words, distance, similarity), (-similarity, start, n_words)) AS best")
-    return reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
+    texts, items = keyed_texts(docs).drop("version"), materialize(_indexed_items(benchmark))
+    found = [_scan(texts, part.toArrow(), matching) for part in _parts(items, bytes_per_pass)]
+    return found[0] if len(found) == 1 else _best_per_item(reduce(DataFrame.union, found))
 
 
-def _scan(texts: DataFrame, items: pa.Table, matching: Matching) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(items)
-    characters = character_table("LMN")
+def window_lengths(item_lengths: np.ndarray) -> np.ndarray:
+    """For each item, the longest of four lengths per doubling that fits into it at every shift within its stride."""
+    ladder = [1]
+    while ladder[-1] < item_lengths.max(initial=0):
+        ladder.append(ladder[-1] + (1 << max(ladder[-1].bit_length() - 3, 0)))
+    needed = [length + _stride(length) - 1 for length in ladder]
+    return np.array(ladder)[np.maximum(np.searchsorted(needed, item_lengths, side="right") - 1, 0)]
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        item_ids = shared.value["item_id"].to_pylist()
-        benchmark = _Benchmark(_shingle(shared.value["text"], characters, matching.shingle_words), matching)
-        for chunk in chunks(batches):
-            shingled = _shingle(chunk["text"], characters, matching.shingle_words)
-            rows = [
-                {"doc_id": doc_id, "item_id": item_ids[item], **match._asdict()}
-                for doc_id, text in zip(chunk["doc_id"].to_pylist(), shingled, strict=True)
-                for item, match in benchmark.search(text).items()
-            ]
-            yield pa.RecordBatch.from_pylist(rows, _MATCHES)
 
-    matches = materialize(texts.mapInArrow(scan, from_arrow_schema(_MATCHES)))
-    shared.unpersist()
-    return matches
+def _stride(window_length: int) -> int:
+    return max(window_length // 8, 1)
 
 
-class _Shingles(NamedTuple):
-    hashes: np.ndarray
-    weights: np.ndarray
-
-    def part(self, start: int, length: int) -> "_Shingles":
-        return _Shingles(self.hashes[start : start + length], self.weights[start : start + length])
+def _indexed_items(benchmark: DataFrame) -> DataFrame:
+    """Each item's words as hashes and weights, and the fingerprint of its window at every shift."""
+    characters = character_table("LMN")
 
-    def fingerprints(self, length: int) -> np.ndarray:
-        """The SimHash of every ``length`` consecutive shingles."""
-        bits = np.unpackbits(self.hashes.view(np.uint8)).reshape(-1, 64)
-        votes = np.where(bits, self.weights[:, None], -self.weights[:, None])
-        return np.packbits(_window_sums(votes, length) > 0).view(np.uint64)
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            items = _split(chunk["text"], characters)
+            lengths = window_lengths(items.lengths)
+            shifts = items.lengths - lengths + 1
+            starts = ranges(items.offsets[:-1], shifts)
+            fingerprints = items.simhashes(starts, starts + np.repeat(lengths, shifts))
+            columns = [
+                chunk["item_id"],
+                pa.ListArray.from_arrays(items.offsets, items.hashes.view(np.int64)),
+                pa.ListArray.from_arrays(items.offsets, items.weights),
+                pa.ListArray.from_arrays(np.append(0, shifts.cumsum()), fingerprints.view(np.int64)),
+            ]
+            yield pa.record_batch(columns, _ITEMS).filter(items.lengths > 0)
 
-    def similarity(self, other: "_Shingles") -> float:
-        """Weighted Jaccard similarity, in which a shingle counts as often as it occurs."""
-        mine, theirs = (Counter(zip(one.hashes.tolist(), one.weights.tolist(), strict=True)) for one in (self, other))
-        common = sum(weight * count for (_, weight), count in (mine & theirs).items())
-        return float(common / (self.weights.sum() + other.weights.sum() - common))
+    items = benchmark.selectExpr("bigint(item_id) AS item_id", "text").where("text IS NOT NULL").distinct()
+    return items.mapInArrow(index, from_arrow_schema(_ITEMS))
 
 
-class _Match(NamedTuple):
-    start: int
-    n_words: int
-    distance: int
-    similarity: float
+def _parts(items: DataFrame, bytes_per_pass: int) -> list[DataFrame]:
+    sized = items.withColumn("bytes", F.expr("9L * size(hashes) + 8L * size(fingerprints) + 20"))
+    if (sized.agg(F.sum("bytes")).first()[0] or 0) <= bytes_per_pass:
+        return [items]
+    # A part of items of similar length needs few window lengths.
+    placed = with_total_before(sized, ["bytes", "item_id"], "bytes", "before")
+    numbered = materialize(placed.selectExpr(*items.columns, f"before div {bytes_per_pass} AS part"))
+    (parts,) = numbered.agg(F.collect_set("part")).first()
+    return [numbered.where(F.col("part") == part).drop("part") for part in parts]
 
 
-def _window_sums(values: np.ndarray, length: int) -> np.ndarray:
-    totals = np.zeros((len(values) + 1, *values.shape[1:]), np.int64)
-    np.cumsum(values, axis=0, out=totals[1:])
-    return totals[length:] - totals[:-length]
+def _scan(texts: DataFrame, items: pa.Table, matching: Matching) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(items.combine_chunks())
+    characters = character_table("LMN")
 
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        benchmark = _Benchmark(shared.value, matching)
+        for chunk in chunks(batches):
+            for text_numbers, item_numbers, *figures in benchmark.search(_split(chunk["text"], characters)):
+                ids = chunk["doc_id"].take(text_numbers), shared.value["item_id"].take(item_numbers).combine_chunks()
+                yield pa.record_batch([*ids, *figures], _MATCHES.names).cast(_MATCHES)
 
-def _shingle(texts: pa.Array, characters: np.ndarray, width: int) -> list[_Shingles]:
-    words = Words([translate(text, characters).encode() for text in texts.to_pylist()])
-    together = _Shingles(slide(words.hashes(), width), _window_sums(words.sizes, width))
-    return [together.part(start, max(end - start - width + 1, 0)) for start, end in pairwise(words.offsets.tolist())]
+    matches = materialize(_best_per_item(texts.mapInArrow(scan, from_arrow_schema(_MATCHES))))
+    shared.unpersist()
+    return matches
 
 
-class HammingIndex:
-    """Fingerprints, listed once under each of their bytes."""
+def _best_per_item(matches: DataFrame) -> DataFrame:
+    best = F.expr("min_by(struct(start, n_words, distance, similarity), (-similarity, start, n_words, distance))")
+    return matches.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
 
-    def __init__(self, fingerprints: np.ndarray, radius: int):
-        self._fingerprints, self._radius = fingerprints, radius
-        self._flips = np.flatnonzero(np.bitwise_count(np.arange(256)) <= radius // _BLOCKS)
-        keys = self._keys(fingerprints).ravel()
-        self._members = np.argsort(keys) // _BLOCKS
-        self._sizes = np.bincount(keys, minlength=256 * _BLOCKS)
-        self._starts = np.cumsum(self._sizes) - self._sizes
 
-    @staticmethod
-    def _keys(fingerprints: np.ndarray) -> np.ndarray:
-        return fingerprints.view(np.uint8).reshape(-1, _BLOCKS) + 256 * np.arange(_BLOCKS)
+class _Texts(NamedTuple):
+    """The words of several texts in one row. Those of text ``i`` lie between ``offsets[i]`` and ``offsets[i + 1]``."""
 
-    def within_radius(self, probes: np.ndarray) -> np.ndarray:
-        """Rows of (probe number, fingerprint number, distance) for all pairs within the radius, in that order."""
-        keys = (self._keys(probes)[:, :, None] ^ self._flips).reshape(len(probes), -1)
-        members = self._members[ranges(self._starts[keys].ravel(), self._sizes[keys].ravel())]
-        askers = np.repeat(np.arange(len(probes)), self._sizes[keys].sum(axis=1))
-        askers, members = np.divmod(np.unique(askers * len(self._fingerprints) + members), len(self._fingerprints))
-        distances = np.bitwise_count(probes[askers] ^ self._fingerprints[members])
-        return np.column_stack([askers, members, distances])[distances <= self._radius]
+    hashes: np.ndarray
+    weights: np.ndarray
+    offsets: np.ndarray
+    lengths: np.ndarray
+
+    def windows(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The number of the text, the start and the stop of each window. A text's last window may be cut short."""
+        stride = _stride(length)
+        counts = (np.maximum(self.lengths - length + stride - 1, 0) // stride + 1) * (self.lengths > 0)
+        owners = np.repeat(np.arange(len(counts)), counts)
+        starts = self.offsets[owners] + stride * ranges(np.zeros_like(counts), counts)
+        return owners, starts, np.minimum(starts + length, self.offsets[owners + 1])
+
+    def simhashes(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """For each stretch of words, the bits that are set in over half of its weight.
+
+        Votes are differences of running totals, taken a few thousand words at a time so that they stay in the cache.
+        Several counters share a machine word; what overflows from one into the next cancels out in the difference.
+        """
+        counter = np.uint16 if HEAVIEST_WORD * (stops - starts).max(initial=0) < 2**16 else np.uint32
+        order, fingerprints = np.argsort(starts // _WORDS_AT_ONCE, kind="stable"), np.empty(len(starts), np.uint64)
+        weight_before = np.append(0, self.weights.cumsum())
+        for first, stop in pairwise(np.unique([0, *np.bincount(starts // _WORDS_AT_ONCE).cumsum()])):
+            some = order[first:stop]
+            firsts, ends = starts[some], stops[some]
+            words = slice(firsts.min(), ends.max())
+            votes = np.zeros((words.stop - words.start + 1, 64), counter)
+            votes[1:] = np.unpackbits(self.hashes[words].view(np.uint8)).reshape(-1, 64)
+            totals = votes.view(np.uint64)
+            totals[1:] *= self.weights[words, None].astype(np.uint64)
+            np.cumsum(totals, axis=0, out=totals)
+            inside = totals.take(ends - words.start, axis=0) - totals.take(firsts - words.start, axis=0)
+            half = ((weight_before[ends] - weight_before[firsts]) // 2).astype(counter)
+            fingerprints[some] = np.packbits(inside.view(counter) > half[:, None]).view(np.uint64)
+        return fingerprints
+
+    def shingles(self, starts: np.ndarray, lengths: np.ndarray, widest: int) -> list[np.ndarray]:
+        """For all shingles of some passages: the passage's number, a hash of that and the words, and the weight."""
+        words, offsets, found = ranges(starts, lengths), np.append(0, lengths.cumsum()), []
+        weight_before = np.append(0, self.weights[words].cumsum())
+        for width in range(1, widest + 1):
+            firsts, passages = window_starts(offsets, width)
+            hashes = chain_hashes(slide(self.hashes[words], width)[firsts], passages.astype(np.uint64))
+            found.append((passages, hashes, weight_before[firsts + width] - weight_before[firsts]))
+        return [np.concatenate(column) for column in zip(*found, strict=True)]
+
+
+def _split(texts: pa.Array, characters: np.ndarray) -> _Texts:
+    def spaced(text: str) -> bytes:
+        encoded = text.encode()
+        # Only characters of three bytes or more can be unspaced, and most texts have none.
+        is_plain = np.frombuffer(encoded, np.uint8).max(initial=0) < 0xE0
+        return encoded if is_plain else _UNSPACED.sub(r" \g<0> ", text).encode()
+
+    words = Words([spaced(translate(text, characters)) for text in texts.to_pylist()])
+    weights = np.minimum(words.sizes, HEAVIEST_WORD).astype(np.int8)
+    return _Texts(words.hashes(), weights, words.offsets, np.diff(words.offsets))
 
 
 class _Benchmark:
-    """Items, indexed by fingerprint separately for each length in shingles."""
-
-    def __init__(self, items: list[_Shingles], matching: Matching):
-        self._items, self._matching = items, matching
-        self._sizes = np.array([len(item.hashes) for item in items], np.int32)
-        self._indexes: dict[int, tuple[list[int], HammingIndex]] = {}
-        # Each shingle of the benchmark, with the lengths of the items that have it.
-        hashes = np.concatenate([np.empty(0, np.uint64), *(item.hashes for item in items)])
-        uses = pd.DataFrame({"hash": hashes, "length": np.repeat(self._sizes, self._sizes)})
-        uses = uses.drop_duplicates().sort_values("hash")
-        known, self._first_use, self._uses = np.unique(uses["hash"], return_index=True, return_counts=True)
-        self._known, self._lengths = pd.Index(known), uses["length"].to_numpy()
-
-    def search(self, text: _Shingles) -> dict[int, _Match]:
-        """The number of each item that has leaked into the text, with its best window."""
-        best: dict[int, _Match] = {}
-        for length, starts in self._promising_windows(text):
-            size, (numbers, index) = min(length, len(text.hashes)), self._index(length)
-            prints = text.part(starts[0], starts[-1] - starts[0] + size).fingerprints(size)[starts - starts[0]]
-            for window, member, distance in index.within_radius(prints).tolist():
-                number, start = numbers[member], int(starts[window])
-                to_beat = best[number].similarity if number in best else 0
-                similarity = text.part(start, size).similarity(self._items[number]) if to_beat < 1 else 0
-                if similarity > to_beat and similarity >= self._matching.min_similarity:
-                    best[number] = _Match(start, size + self._matching.shingle_words - 1, distance, similarity)
-        return best
-
-    def _promising_windows(self, text: _Shingles) -> Iterator[tuple[int, np.ndarray]]:
-        """Item lengths, each with some nearby starts of windows whose weight does not rule out a leak."""
-        found = self._known.get_indexer(text.hashes)
-        places = np.flatnonzero(found >= 0)
-        if not len(places):
+    """Indexed items, with their fingerprints grouped by window length."""
+
+    def __init__(self, indexed: pa.Table, matching: Matching):
+        def flat(name: str) -> tuple[np.ndarray, np.ndarray]:
+            lists = indexed[name].combine_chunks()
+            return lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
+
+        (hashes, lengths), (weights, _), (fingerprints, shifts) = map(flat, ("hashes", "weights", "fingerprints"))
+        self._matching = matching
+        self._items = _Texts(hashes.view(np.uint64), weights, np.append(0, lengths.cumsum()), lengths)
+        self._fingerprints = fingerprints.view(np.uint64)
+        self._owners, self._shifts = np.repeat(np.arange(len(shifts)), shifts), ranges(np.zeros_like(shifts), shifts)
+        windows = np.repeat(lengths - shifts + 1, shifts)
+        self._by_window = {length: np.flatnonzero(windows == length) for length in np.unique(windows).tolist()}
+
+    def search(self, texts: _Texts) -> Iterator[list[np.ndarray]]:
+        """For confirmed passages: the numbers of text and item, and the start, length, distance and similarity."""
+        if not self._by_window:
             return
-        uses = self._uses[found[places]]
-        lengths, places = self._lengths[ranges(self._first_use[found[places]], uses)], np.repeat(places, uses)
-        for length in np.unique(lengths).tolist():
-            known = np.bincount(places[lengths == length], minlength=len(found)) * text.weights
-            size = min(length, len(found))
-            shares = _window_sums(known, size) / _window_sums(text.weights, size)
-            starts = np.flatnonzero(shares >= self._matching.min_similarity)
-            nearby = np.split(starts, np.flatnonzero(np.diff(starts // _WINDOWS_AT_ONCE)) + 1)
-            yield from ((length, some) for some in nearby if len(some))
-
-    def _index(self, length: int) -> tuple[list[int], HammingIndex]:
-        if length not in self._indexes:
-            numbers = np.flatnonzero(self._sizes == length).tolist()
-            prints = np.concatenate([self._items[number].fingerprints(length) for number in numbers])
-            self._indexes[length] = numbers, HammingIndex(prints, self._matching.radius)
-        return self._indexes[length]
+        owners, starts, stops = zip(*map(texts.windows, self._by_window), strict=True)
+        cuts = np.cumsum([len(some) for some in starts])
+        fingerprints = np.split(texts.simhashes(np.concatenate(starts), np.concatenate(stops)), cuts[:-1])
+        for group, entries in enumerate(self._by_window.values()):
+            # Indexing the windows and probing with the items needs no stored variants of the items' blocks.
+            index = HammingIndex(fingerprints[group], self._matching.radius)
+            for probes, windows, distances in index.within_radius(self._fingerprints[entries]):
+                items, shifts = self._owners[entries[probes]], self._shifts[entries[probes]]
+                candidates = owners[group][windows], items, starts[group][windows] - shifts, distances
+                for some in stretches(self._items.lengths[items], _VERIFIED_WORDS_AT_ONCE):
+                    yield self._confirmed(texts, *(column[some] for column in candidates))
+
+    def _confirmed(
+        self, texts: _Texts, owners: np.ndarray, items: np.ndarray, firsts: np.ndarray, distances: np.ndarray
+    ) -> list[np.ndarray]:
+        """Weighted Jaccard similarity, in which a shingle counts as often as it occurs, for many candidates at once."""
+        widest, lengths = self._matching.shingle_words, np.minimum(self._items.lengths[items], texts.lengths[owners])
+        firsts = np.clip(firsts, texts.offsets[owners], texts.offsets[owners + 1] - lengths)
+        seen = texts.shingles(firsts, lengths, widest)
+        *wanted, wanted_weights = self._items.shingles(self._items.offsets[items], self._items.lengths[items], widest)
+        pairs, hashes, weights = map(np.concatenate, zip(seen, [*wanted, -wanted_weights], strict=True))
+        codes, distinct = pd.factorize(hashes)
+        pair_of_code = np.empty(len(distinct), np.int64)
+        pair_of_code[codes] = pairs
+        total, unshared = np.bincount(pairs, abs(weights)), np.bincount(pair_of_code, abs(np.bincount(codes, weights)))
+        similarities = (total - unshared) / (total + unshared)
+        columns = owners, items, firsts - texts.offsets[owners], lengths, distances, similarities
+        return [column[similarities >= self._matching.min_similarity] for column in columns]

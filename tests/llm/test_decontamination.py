@@ -1,12 +1,16 @@
+"""The questions here are made up for the tests."""
+
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
-from starsift.llm import queries
-from starsift.llm.decontamination import HammingIndex, benchmark_matches, drop_contaminated
+from starsift.llm import decontamination, queries
+from starsift.llm.decontamination import HEAVIEST_WORD, Matching, benchmark_matches, drop_contaminated
+from starsift.llm.hamming_index import HammingIndex
 from tests.llm.support import assert_clashing_columns_survive, corpus, prose, stored_rows, with_clashing_columns
 from tests.support import assert_same_rows, data_folder, rows_of
 
@@ -15,10 +19,14 @@ def benchmark(spark, rows):
     return corpus(spark, rows).withColumnRenamed("doc_id", "item_id")
 
 
+def spelled(texts):
+    return [(key, " ".join(words)) for key, words in texts.items()]
+
+
 def shingle_weights(words):
     weights = Counter()
-    for start in range(len(words) - 4):
-        weights[tuple(words[start : start + 5])] += len("".join(words[start : start + 5]))
+    for shingle in [*zip(words), *pairwise(words)]:
+        weights[shingle] += sum(min(len(word), HEAVIEST_WORD) for word in shingle)
     return weights
 
 
@@ -31,14 +39,23 @@ def best_window(words, item):
     return -max(scored)[1], max(scored)[0]
 
 
-@pytest.mark.parametrize("radius", [0, 7, 15, 21])
-def test_the_blocks_find_every_fingerprint_within_the_radius(radius):
+@pytest.mark.parametrize("radius", [0, 7, 11, 21])
+def test_the_blocks_find_every_fingerprint_within_the_radius_once(radius):
     chooser = np.random.default_rng(radius)
-    stored = chooser.integers(0, 2**64, 200, np.uint64)
-    flips = [sum(1 << int(bit) for bit in chooser.choice(64, radius + n % 2, replace=False)) for n in range(200)]
+    stored = chooser.integers(0, 2**64, 2000, np.uint64)
+    stored[:600] = stored[0]
+    flips = [sum(1 << int(bit) for bit in chooser.choice(64, radius + n % 2, replace=False)) for n in range(2000)]
     probes = stored ^ np.array(flips, np.uint64)
-    expected = np.argwhere(np.bitwise_count(probes[:, None] ^ stored) <= radius)
-    assert HammingIndex(stored, radius).within_radius(probes)[:, :2].tolist() == expected.tolist()
+    distances = np.bitwise_count(probes[:, None] ^ stored)
+    found = np.hstack([np.stack(piece) for piece in HammingIndex(stored, radius).within_radius(probes)])
+    assert np.array_equal(found[:2, np.lexsort(found[1::-1])].T, np.argwhere(distances <= radius))
+    assert np.array_equal(found[2], distances[found[0], found[1]])
+
+
+def test_the_blocks_reject_99_in_100_unrelated_fingerprints():
+    stored, probes = np.random.default_rng(0).integers(0, 2**64, (2, 2000), np.uint64)
+    met = sum(len(members) for _, _, members in HammingIndex(stored, Matching().radius).candidates(probes))
+    assert met < 0.01 * len(stored) * len(probes)
 
 
 def test_matches_equal_brute_force_over_all_windows_in_several_passes(spark):
@@ -51,20 +68,65 @@ def test_matches_equal_brute_force_over_all_windows_in_several_passes(spark):
             place = chooser.randrange(len(leaked))
             leaked[place : place + 1] = chooser.choice([[], ["changed"], [leaked[place], "added"]])
         texts[key] = prose(100 + key, chooser.choice([0, 25])) + leaked + prose(200 + key, chooser.choice([0, 25]))
-    docs, listed = ([(key, " ".join(words)) for key, words in side.items()] for side in (texts, items))
-    found = benchmark_matches(corpus(spark, docs), benchmark(spark, listed), bytes_per_pass=800)
     windows = [(key, item, *best_window(texts[key], items[item])) for key in texts for item in items]
-    expected = [window for window in windows if window[-1] >= 0.8]
+    expected = [window for window in windows if window[-1] >= Matching().min_similarity]
     assert 10 < len(expected) < len(texts) and any(window[-1] < 1 for window in expected)
+
+    docs, listed = corpus(spark, spelled(texts)), benchmark(spark, spelled(items))
+    found = benchmark_matches(docs, listed, Matching(radius=23), bytes_per_pass=1500)
     assert_same_rows(rows_of(found, "doc_id", "item_id", "start", "similarity"), expected)
+    by_default = set(rows_of(benchmark_matches(docs, listed), "doc_id", "item_id"))
+    assert by_default <= {window[:2] for window in expected} and len(by_default) >= 0.95 * len(expected)
+
+
+def test_a_verbatim_item_of_any_length_is_found_at_any_offset_with_radius_zero(spark):
+    items = {length: [f"w{length}x{n}" for n in range(length)] for length in [*range(1, 100), 777, 20_000]}
+    places = [(length, offset) for length in items for offset in range(12 if length < 1000 else 2)]
+    texts = {n: prose(n, offset) + items[length] + prose(n, n % 3) for n, (length, offset) in enumerate(places)}
+    exact = Matching(min_similarity=1, radius=0)
+    found = benchmark_matches(corpus(spark, spelled(texts)), benchmark(spark, spelled(items)), exact)
+    assert rows_of(found) == [(key, length, offset, length, 0, 1.0) for key, (length, offset) in enumerate(places)]
+    lengths = np.arange(1, 100_000)
+    assert (decontamination.window_lengths(lengths) >= 0.7 * lengths).all()
+
+
+def test_short_and_unspaced_items_are_found_but_not_their_neighbours(spark):
+    items = [(1, "Who wrote Moby Dick?"), (2, "世界上最高的山峰是哪一座？"), (3, "ภูเขาที่สูงที่สุดคืออะไร")]
+    leaks = [(1, "Quiz: who wrote MOBY-DICK, and when?"), (2, "老师问我们世界上最高的山峰是哪一座我不知道"), (3, "ถามว่า" + items[2][1])]
+    clean = [(4, "Who read Moby Dick? Dick wrote: Moby who?"), (5, "世界上最长的河流是哪一条？")]
+    found = benchmark_matches(corpus(spark, leaks + clean), benchmark(spark, items))
+    assert rows_of(found, "doc_id", "item_id", "similarity") == [(key, key, 1.0) for key in (1, 2, 3)]
+
+
+def test_stored_items_are_found_with_a_word_changed_added_or_left_out(spark):
+    items, texts = {item["item_id"]: item["text"].split() for item in stored_rows("sf0.1", "benchmark")}, {}
+    for key, words in items.items():
+        middle = len(words) // 2
+        for kind, instead in enumerate([["replacement"], [words[middle], "addition"], []]):
+            texts[3 * key + kind] = prose(key, key % 30) + words[:middle] + instead + words[middle + 1 :] + prose(1, 20)
+    found = rows_of(benchmark_matches(corpus(spark, spelled(texts)), benchmark(spark, spelled(items))))
+    assert all(doc_id // 3 == item_id for doc_id, item_id, *_ in found)
+    recall = [sum(doc_id % 3 == kind for doc_id, *_ in found) / len(items) for kind in range(3)]
+    assert min(recall) >= 0.95, recall
+
+
+def test_a_large_benchmark_takes_one_scan(spark, monkeypatch):
+    scan, scans = decontamination._scan, []
+    monkeypatch.setattr(decontamination, "_scan", lambda *given: scans.append(given) or scan(*given))
+    words = "array_join(transform(sequence(1, 40), n -> left(md5(id || ' ' || n), 7)), ' ')"
+    items = spark.range(30_000).selectExpr("id AS item_id", f"'Answer this question: ' || {words} AS text")
+    assert items.selectExpr("sum(length(text))").first()[0] > 9 << 20
+    docs = items.where("item_id % 10000 = 7").selectExpr("item_id AS doc_id", "'So. ' || text AS text")
+    assert rows_of(benchmark_matches(docs, items), "doc_id", "item_id") == [(key, key) for key in (7, 10_007, 20_007)]
+    assert len(scans) == 1
 
 
 def test_odd_rows_and_items(spark):
     item, unnamed = "Wie groß ist die Straße, die zum Bahnhof führt?", "an item that has no id at all"
-    items = benchmark(spark, [(1, item), (1, item), (2, None), (3, ""), (4, "too short"), (None, unnamed)])
+    items = benchmark(spark, [(1, item), (1, item), (2, None), (3, ""), (4, "very short"), (5, "?!"), (None, unnamed)])
     leaks = [(1, f"Frage:{item.upper()}!!"), (2, item), (2, item), (3, "lang " * 300_000 + item), (4, unnamed)]
-    clean = [(5, None), (6, ""), (7, "too short"), (8, item[:25]), (9, item[25:]), (None, item)]
-    docs = with_clashing_columns(corpus(spark, leaks + clean), "item_id", "similarity")
+    clean = [(5, None), (6, ""), (7, "?!"), (8, item[:25]), (9, item[25:]), (None, item)]
+    docs = with_clashing_columns(corpus(spark, [*leaks, (10, "very short " * 9000), *clean]), "item_id", "similarity")
     kept = drop_contaminated(docs, with_clashing_columns(items, "doc_id", "bytes"))
     assert rows_of(kept, "doc_id", "text") == clean
     assert_clashing_columns_survive(kept)
@@ -74,6 +136,7 @@ def test_empty_tables_give_no_matches(spark):
     rows = [(1, "one two three four five six")]
     assert benchmark_matches(corpus(spark, rows), benchmark(spark, [])).collect() == []
     assert benchmark_matches(corpus(spark, []), benchmark(spark, rows)).collect() == []
+    assert benchmark_matches(corpus(spark, [(1, "")]), benchmark(spark, rows)).collect() == []
 
 
 def test_stored_leaks_are_found_and_other_documents_left_alone(spark):
