@@ -11,36 +11,35 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.llm.batches import Words, character_table, chunks, code_points, ranges, slide, translate, window_starts
-from starsift.llm.documents import text_or_empty, with_results
-from starsift.plans.joins import join_lookup
-from starsift.plans.ranking import top_per_group
+from starsift.llm.documents import text_or_empty, unused_name, with_results
+from starsift.plans.joins import join_lookup, join_skewed
 from starsift.plans.reuse import materialize, materialize_steps
 from starsift.plans.tasks import ship_with_tasks
-from starsift.validation import InvalidInputError, require_columns
+from starsift.validation import require_columns
 
 ship_with_tasks(__name__)
 
 UNDETERMINED = "und"
-# A model of this many rows takes about 300 MB in each task.
-MAX_MODEL_ROWS = 4_000_000
+# A model of this many rows is 100 MB to send, and takes about 300 MB in each task.
+BROADCAST_ROWS = 4_000_000
 
 _WHOLE_WORD = 0
 # What a feature scores in a language that lacks it.
 _UNSEEN_LOG_FREQUENCY = math.log(1e-7)
+# Sums are compared at this many decimals, so that the order in which they were added up decides no tie.
+_COMPARED_PLACES = 6
 
 
-def fit_languages(
-    docs: DataFrame, examples_per_language: int = 5000, longest_ngram: int = 5, model_rows: int = 1_000_000
-) -> DataFrame:
+def fit_languages(docs: DataFrame, examples_per_language: int = 5000, longest_ngram: int = 5) -> DataFrame:
     """Learn from ``text`` and ``lang``: a table of ``lang``, ``length``, ``feature`` and ``log_frequency``.
 
     A feature is the hash of a word, with length 0, or of a character n-gram. Each language is learned from a
-    repeatable sample of about ``examples_per_language`` whole texts, or from all if it has fewer, and keeps its most
-    frequent features, ``model_rows`` in all. Rows with a null text or language are ignored.
+    repeatable sample of about ``examples_per_language`` whole texts, or from all if it has fewer, and keeps every
+    feature of those. Rows with a null text or language are ignored, and a repeated row counts each time.
     """
     require_columns(docs, ("doc_id", "text", "lang"), "the labelled corpus")
     labelled = docs.selectExpr("doc_id", "text", "string(lang) AS lang").where("lang IS NOT NULL")
@@ -52,52 +51,119 @@ def fit_languages(
         sample = join_lookup(labelled, sizes, ["lang"], "inner", salt_by=["doc_id"]).where(drawn)
         partial = _feature_counts(sample.select("lang", "text"), longest_ngram)
         counts = materialize(partial.groupBy(*group, "feature").agg(F.sum("uses").alias("uses")))
-        share = max(model_rows // (max(sizes.count(), 1) * (longest_ngram + 1)), 1)
-        frequent = top_per_group(counts, group, [F.desc("uses"), "feature"], share, "place")
         totals = materialize(counts.groupBy(*group).agg(F.sum("uses").alias("total")))
-        weighed = join_lookup(frequent, totals, group, "inner", salt_by=["feature"])
+        weighed = join_lookup(counts, totals, group, "inner", salt_by=["feature"])
         return weighed.selectExpr(*group, "feature", "ln(uses / total) AS log_frequency")
 
     return materialize_steps(docs.sparkSession, steps)
 
 
-def identify_languages(docs: DataFrame, model: DataFrame) -> DataFrame:
+def identify_languages(docs: DataFrame, model: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Add ``lang_pred``, a language of the model, and ``lang_score`` from 0 to 1, from each row's whole text alone.
 
     A word that any language knows scores its log frequency in each. Any other scores the mean over its known n-grams
     of the greatest length that has one. The best sum wins, and of equal ones the first language by name. A text that
-    is null or has no letter is ``und`` with score 0, as is every text if the model is empty. Nothing is shuffled.
+    is null or has no letter is ``und`` with score 0, as is every text if the model is empty.
+
+    A model of up to ``broadcast_rows`` goes to every task, and nothing is shuffled. A larger one is joined to the
+    words, with the same result.
     """
     require_columns(docs, ["text"], "the corpus")
     size = model.count()
-    if size > MAX_MODEL_ROWS:
-        raise InvalidInputError(f"a language model may have at most {MAX_MODEL_ROWS} rows, got {size}")
     if not size:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "lang_score": F.lit(0.0)})
-    entries = model.toArrow().to_pandas()
-    entries["lang"], languages = pd.factorize(entries["lang"].to_numpy(), sort=True)
-    shared = docs.sparkSession.sparkContext.broadcast(entries.sort_values(["feature", "lang"], ignore_index=True))
+
+    def results(best: Column) -> dict[str, Column]:
+        has_letter = F.col("text").rlike(r"\p{L}")
+        return {
+            "lang_pred": F.when(has_letter, best["lang"]).otherwise(UNDETERMINED),
+            "lang_score": F.when(has_letter, best["score"]).otherwise(0.0),
+        }
+
+    if size <= broadcast_rows:
+        return with_results(docs, _best_by_broadcast(model), results)
+    row, holder = unused_name(docs, "row"), unused_name(docs, "best")
+    keyed = materialize(docs.withColumn(row, F.monotonically_increasing_id()))
+    found = _best_by_join(keyed.select(F.col(row).alias("row"), text_or_empty().alias("text")), model)
+    return keyed.join(found.toDF(row, holder), row).withColumns(results(F.col(holder))).drop(row, holder)
+
+
+def _best_by_broadcast(model: DataFrame) -> Column:
+    rows = model.toArrow()
+    languages = np.array(sorted(rows["lang"].unique().to_pylist()), object)
+    numbered = rows.drop_columns("lang").append_column("lang", pc.index_in(rows["lang"], pa.array(languages)))
+    entries = numbered.sort_by([(name, "ascending") for name in ("length", "feature", "lang")])
+    shared = model.sparkSession.sparkContext.broadcast(entries.combine_chunks())
     letters = character_table("LM")
 
     @F.arrow_udf("struct<lang: string, score: double>")
     def best_language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tables = {length: _FeatureTable(rows) for length, rows in shared.value.groupby("length")}
+        lengths, starts, sizes = np.unique(shared.value["length"], return_index=True, return_counts=True)
+        tables = dict(zip(lengths.tolist(), map(_FeatureTable, map(shared.value.slice, starts, sizes)), strict=True))
         for chunk in chunks(batches):
             words = _words(chunk, letters)
             sums = _language_sums(words, tables, len(languages))
             # Words are far from independent, so certainty grows only with the root of their number.
             lead = (sums - sums.max(axis=1, keepdims=True)) / np.sqrt(np.maximum(np.diff(words.offsets), 1))[:, None]
-            fields = [pa.array(languages[sums.argmax(axis=1)]), pa.array(1 / np.exp(lead).sum(axis=1))]
-            yield pa.StructArray.from_arrays(fields, ["lang", "score"])
+            best = languages[sums.round(_COMPARED_PLACES).argmax(axis=1)]
+            yield pa.StructArray.from_arrays([pa.array(best), 1 / np.exp(lead).sum(axis=1)], ["lang", "score"])
+
+    return best_language(text_or_empty())
 
-    def results(best: Column) -> dict[str, Column]:
-        has_letter = F.col("text").rlike(r"\p{L}")
-        return {
-            "lang_pred": F.when(has_letter, best["lang"]).otherwise(UNDETERMINED),
-            "lang_score": F.when(has_letter, best["score"]).otherwise(0.0),
-        }
 
-    return with_results(docs, best_language(text_or_empty()), results)
+def _best_by_join(texts: DataFrame, model: DataFrame) -> DataFrame:
+    """The ``row`` of each text with its best language. Each distinct word of the corpus is scored once."""
+    letters = character_table("LM")
+    first, languages, lengths = model.selectExpr("min(lang)", "count(DISTINCT lang)", "collect_set(length)").first()
+
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            words = _words(chunk["text"], letters)
+            _, owners = window_starts(words.offsets, 1)
+            hashes = words.hashes()
+            _, first, uses = np.unique(hashes + owners.astype(np.uint64), return_index=True, return_counts=True)
+            found = {"row": chunk["row"].take(owners[first]), "word": hashes[first].view(np.int64), "uses": uses}
+            yield pa.record_batch({**found, "spelling": pa.array(words.take(first), pa.binary())})
+
+    uses = materialize(texts.mapInArrow(count_words, "row bigint, word bigint, uses bigint, spelling binary"))
+    leads = _word_leads(uses.select("spelling").distinct(), model, lengths)
+    scored = join_skewed(uses.drop("spelling"), leads, ["word"], "inner", salt_by=["row"])
+    sums = scored.groupBy("row", "lang").agg(F.expr("sum(uses * lead) AS total")).where("total > 0")
+    per_text = sums.groupBy("row").agg(
+        F.expr(f"min_by(lang, (-round(total, {_COMPARED_PLACES}), lang)) AS lang"),
+        F.expr("max(total) AS best"),
+        F.expr("collect_list(total) AS totals"),
+    )
+    roots = uses.groupBy("row").agg(F.expr("sqrt(sum(uses)) AS root"))
+    # A language that knows nothing of the text has the sum 0.
+    known = "aggregate(totals, 0D, (odds, total) -> odds + exp((total - best) / root))"
+    score = F.expr(f"coalesce(1 / ({known} + ({languages} - size(totals)) * exp(-best / root)), 1 / {languages}) score")
+    every_text = texts.select("row").join(per_text.join(roots, "row"), "row", "left")
+    return every_text.select("row", F.struct(F.coalesce("lang", F.lit(first)).alias("lang"), score))
+
+
+def _word_leads(words: DataFrame, model: DataFrame, lengths: list[int]) -> DataFrame:
+    """By how much each hashed ``word`` scores more in a ``lang`` than in one that knows nothing of it."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spelled = batch["spelling"].to_pylist()
+            whole, spellings = Words(spelled).hashes().view(np.int64), _Spellings(spelled)
+            for length in lengths:
+                features, owners = (whole, slice(None)) if length == _WHOLE_WORD else spellings.ngrams(length)
+                sizes = np.full(len(features), length, np.int32)
+                yield pa.record_batch({"word": whole[owners], "length": sizes, "feature": features})
+
+    features = materialize(words.mapInArrow(cut, "word bigint, length int, feature bigint"))
+    lead = F.greatest(F.col("log_frequency") - _UNSEEN_LOG_FREQUENCY, F.lit(0.0)).alias("lead")
+    entries = model.groupBy("length", "feature").agg(F.collect_list(F.struct("lang", lead)).alias("leads"))
+    known = join_skewed(features, entries, ["length", "feature"], "inner", salt_by=["word"])
+    by_length = known.select("word", "length", F.posexplode("leads")).groupBy("word", "length", "col.lang")
+    sums = by_length.agg(F.expr("sum(col.lead) AS total"), F.expr("count_if(pos = 0) AS features"))
+    backoff = Window.partitionBy("word").orderBy(F.col("length") != _WHOLE_WORD, F.desc("length"))
+    mean = F.col("total") / F.sum("features").over(backoff)
+    means = sums.select("word", "lang", mean.alias("lead"), F.rank().over(backoff).alias("step"))
+    return means.where("step = 1").drop("step")
 
 
 def _words(texts: pa.Array, letters: np.ndarray) -> Words:
@@ -140,7 +206,7 @@ def _feature_counts(examples: DataFrame, longest_ngram: int) -> DataFrame:
 class _FeatureTable:
     """The model's features of one length, each with the languages that have it and its lead over an unseen one."""
 
-    def __init__(self, sorted_entries: pd.DataFrame):
+    def __init__(self, sorted_entries: pa.Table):
         features = sorted_entries["feature"].to_numpy()
         self._starts = np.flatnonzero(np.append(True, features[1:] != features[:-1]))
         self._counts = np.diff(self._starts, append=len(features))

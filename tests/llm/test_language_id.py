@@ -5,9 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.llm import queries
-from starsift.llm.language_id import fit_languages, identify_languages
-from tests.llm.support import assert_clashing_columns_survive, corpus, stored_rows, with_clashing_columns
-from tests.support import data_folder, rows_of, table
+from starsift.llm.language_id import BROADCAST_ROWS, fit_languages, identify_languages
+from starsift.plans.joins import HOT_KEY_ROWS_SETTING
+from starsift.session import settings
+from tests.llm.support import AS_IF_LARGE, assert_clashing_columns_survive, corpus, stored_rows, with_clashing_columns
+from tests.support import assert_same_rows, data_folder, rows_of, table
 
 LABELLED = {"doc_id": "bigint", "text": "string", "lang": "string"}
 EXAMPLES = {
@@ -23,6 +25,11 @@ def model(spark):
     return fit_languages(table(spark, LABELLED, *rows, (7, "ignored words", None), (8, None, "en"), (None, "", "de")))
 
 
+@pytest.fixture(params=[BROADCAST_ROWS, 0], ids=["broadcast", "joined"])
+def identify(request):
+    return lambda docs, model: identify_languages(docs, model, broadcast_rows=request.param)
+
+
 def features(word, length):
     return [word] if length == 0 else [f" {word} "[start : start + length] for start in range(len(word) + 3 - length)]
 
@@ -45,33 +52,47 @@ def by_brute_force(text):
     return best, 1 / sum(math.exp((total - sums[best]) / math.sqrt(len(text.split()))) for total in sums.values())
 
 
-def test_unseen_words_back_off_to_shorter_ngrams(spark, model):
+def test_unseen_words_back_off_to_shorter_ngrams(spark, model, identify):
     texts = ["the", "also", "singing", "schönheit", "играть", "zz", "qqq", "die cat garten", "x" * 40 + "ing also"]
     docs = corpus(spark, list(enumerate(texts)))
-    found = rows_of(identify_languages(docs, model), "doc_id", "lang_pred", "lang_score")
+    found = rows_of(identify(docs, model), "doc_id", "lang_pred", "lang_score")
     expected = [by_brute_force(text) for text in texts]
     assert [lang for _, lang, _ in found] == [lang for lang, _ in expected]
     assert [score for _, _, score in found] == pytest.approx([score for _, score in expected])
     assert [lang for _, lang, _ in found[2:5]] == ["en", "de", "ru"]
 
 
-def test_odd_rows_and_empty_tables(spark, model):
+def test_odd_rows_and_empty_tables(spark, model, identify):
     long = "die katze " * 50_000 + "the children " * 100_000
     rows = [(1, None), (2, ""), (3, "12 !? \u0301"), (4, "THE, cat!"), (4, "THE, cat!"), (5, long), (None, "Кошка")]
     docs = with_clashing_columns(corpus(spark, rows), "lang", "lang_pred")
-    found = identify_languages(docs, model)
+    found = identify(docs, model)
     assert [lang for _, lang in rows_of(found, "doc_id", "lang_pred")] == ["und", "und", "und", "en", "en", "en", "ru"]
     assert_clashing_columns_survive(found)
-    assert identify_languages(corpus(spark, []), model).collect() == []
+    assert identify(corpus(spark, []), model).collect() == []
     untrained = identify_languages(docs, fit_languages(table(spark, LABELLED)))
     assert set(rows_of(untrained, "lang_pred", "lang_score")) == {("und", 0.0)}
 
 
-def test_the_model_stays_within_its_bound_and_keeps_a_rare_language(spark):
+def test_every_feature_is_kept_and_a_repeated_row_counts_each_time(spark, model):
+    assert rows_of(model.groupBy("lang", "length").count()) == [
+        (lang, length, len({part for word in example.split() for part in features(word, length)}))
+        for lang, example in EXAMPLES.items()
+        for length in range(6)
+    ]
+    repeated = fit_languages(table(spark, LABELLED, (1, "ja", "de"), (1, "ja", "de"), (2, "nein", "de")))
+    frequencies = rows_of(repeated.where("length = 0"), F.exp("log_frequency"))
+    assert_same_rows(frequencies, [(1 / 3,), (2 / 3,)])
+
+
+def test_a_sample_keeps_a_rare_language_and_a_joined_model_predicts_the_same(spark):
     docs = queries.read(spark, data_folder("sf0.001"), "documents")
-    relabelled = docs.withColumn("lang", F.when(F.col("doc_id") == 3, "rare").otherwise("common"))
-    small = fit_languages(relabelled, examples_per_language=20, model_rows=120)
-    assert rows_of(small.groupBy("lang").count()) == [("common", 60), ("rare", 60)]
+    relabelled = docs.withColumn("lang", F.when(F.col("doc_id") == 3, "rare").otherwise(F.col("lang")))
+    small, results = fit_languages(relabelled, examples_per_language=10), ("doc_id", "lang_pred", "lang_score")
+    by_broadcast = rows_of(identify_languages(docs, small), *results)
+    assert by_broadcast[3][1] == "rare"
+    with settings(spark, {**AS_IF_LARGE, HOT_KEY_ROWS_SETTING: 50}):
+        assert_same_rows(rows_of(identify_languages(docs, small, broadcast_rows=0), *results), by_broadcast)
 
 
 def test_held_out_documents_are_identified(spark):
