@@ -4,21 +4,26 @@ After Anh and Moffat, "Pruned query evaluation using pre-computed impacts" (2006
 grouped into segments by quantised value. A query takes the segments of all dimensions in the order of their impact on
 its scores, and stops only when it can prove that all but a few vectors cannot reach its top k. Those are rescored.
 
-Vectors are dealt into shards and queries into blocks, both by a hash of their id, so copies of one vector spread
-evenly. A task indexes one shard for one block; nothing is broadcast, and only k rows per query leave it.
+Vectors are dealt into shards by a hash of their id, so copies of one vector spread evenly. A task indexes its shard
+once and lets the queries stream past it; nothing is broadcast. Shards are searched in waves of growing size, and the
+k-th best score so far is a proven floor for the next wave, which therefore stops sooner and returns few rows.
 """
 
 import math
+from collections.abc import Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.batches import ranges, stretches
 from starsift.plans.ranking import keep_first, top_per_group
-from starsift.plans.reuse import materialize, with_costly_column
+from starsift.plans.reuse import materialize
 from starsift.plans.tasks import ship_with_tasks
+from starsift.schemas import ddl
 from starsift.validation import require_columns
 
 ship_with_tasks(__name__)
@@ -28,6 +33,13 @@ _IMPACT_LEVELS = 32
 _PROOFS = 10
 # A query stops once at most this share of a shard is left to rescore.
 _RESCORED_SHARE = 1 / 16
+# Each wave ends with this many times as many shards searched as the one before.
+_WAVE_GROWTH = 8
+
+_LOWEST, _HIGHEST = -(2**63), 2**63 - 1
+# The inner product of two vectors up to this long fits into 64 bits.
+_ORDINARY_LENGTH = 2.0**31
+_FOUND = ["query_id", "vec_id", "score", "overflow"]
 
 
 def top_k_search(
@@ -37,61 +49,121 @@ def top_k_search(
     scale: int = 1024,
     exclude_own_id: bool = False,
     shard_rows: int = 16_384,
-    block_rows: int = 16_384,
+    block_rows: int = 1024,
 ) -> DataFrame:
     """Each query's ``k`` best vectors, or all if there are fewer: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. A component ``x`` counts as
     ``floor(scale * x)``, a missing one as 0, and the score is the exact whole-number inner product. Ties go to the
-    smaller id. A row takes no part if its id or vector is null, a component is null or not finite, or the scaled
-    vector is longer than 2 ** 31, where scores could overflow. Of rows that share an id, the least vector counts.
+    smaller id. A row takes no part if its id or vector is null, or a component is null or not finite. Of rows that
+    share an id, the least vector counts. Vectors may be of any size; only a returned score that does not fit into 64
+    bits is an error.
+
+    While there are fewer shards than cores, the queries are also cut, into blocks of at least ``block_rows``.
     """
     if min(k, shard_rows, block_rows) < 1:
         raise ValueError("k, shard_rows and block_rows must be positive")
-    asked, indexed = materialize(_whole_vectors(queries, scale)), materialize(_whole_vectors(vectors, scale))
-    grid = {"block": math.ceil(asked.count() / block_rows) or 1, "shard": math.ceil(indexed.count() / shard_rows) or 1}
-    # A stated number keeps Spark from merging tasks that are small in bytes but long in work.
-    tasks = 4 * min(math.prod(grid.values()), 32 * vectors.sparkSession.sparkContext.defaultParallelism)
-
-    def deal(rows: DataFrame, into_one: str, to_every: str) -> GroupedData:
-        placed = rows.withColumn(into_one, F.pmod(F.xxhash64("vec_id"), F.lit(grid[into_one])))
-        copied = placed.withColumn(to_every, F.expr(f"explode(sequence(0L, {grid[to_every] - 1}))"))
-        return copied.repartition(tasks, *grid).groupBy(*grid)
-
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_shard(block, shard, k, exclude_own_id)
-
-    cells = deal(asked, "block", "shard").cogroup(deal(indexed, "shard", "block"))
-    found = cells.applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
-    ranked = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
-
-
-def _whole_vectors(rows: DataFrame, scale: int) -> DataFrame:
+    asked, indexed = materialize(_usable_vectors(queries)), materialize(_usable_vectors(vectors))
+    cores, most_blocks = vectors.sparkSession.sparkContext.defaultParallelism, asked.count() // block_rows
+    shards = math.ceil(indexed.count() / shard_rows) or 1
+    sharded = indexed.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
+
+    def search(floored: DataFrame, first: int, stop: int) -> DataFrame:
+        blocks = max(min(most_blocks, cores // (stop - first)), 1)
+        each_block = F.explode(F.sequence(F.col("shard") * blocks, (F.col("shard") + 1) * blocks - 1))
+        stored = sharded.where(F.col("shard").between(first, stop - 1)).withColumn("cell", each_block).drop("shard")
+        cell = first * blocks + F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
+        copies = floored.withColumn("cell", F.explode(F.sequence(cell, F.lit(stop * blocks - 1), F.lit(blocks))))
+        both = stored.unionByName(copies, allowMissingColumns=True).withColumn("is_query", F.isnotnull("floor"))
+        # A stated number keeps Spark from merging tasks that are small in bytes but long in work.
+        cells = both.repartition(4 * min((stop - first) * blocks, 32 * cores), "cell")
+        return cells.sortWithinPartitions("cell", "is_query").mapInArrow(
+            lambda batches: _search_cells(batches, k, scale, exclude_own_id), ddl(dict.fromkeys(_FOUND, "bigint"))
+        )
+
+    def leaders(found: DataFrame) -> DataFrame:
+        return top_per_group(found, ["query_id"], [F.desc("overflow"), F.desc("score"), "vec_id"], k, "rank")
+
+    searched = min(shards, cores)
+    best = leaders(search(asked.withColumn("floor", F.lit(_LOWEST)), 0, searched))
+    while searched < shards:
+        best, first, searched = materialize(best), searched, min(shards, _WAVE_GROWTH * searched)
+        floors = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+        floored = asked.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("floor", F.lit(_LOWEST)))
+        best = leaders(best.select(*_FOUND).union(search(floored, first, searched)))
+    too_large = F.raise_error(F.format_string("the score of %d for the query %d exceeds 64 bits", "vec_id", "query_id"))
+    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(too_large)
+    return best.select("query_id", "rank", "vec_id", score.alias("score"))
+
+
+def _usable_vectors(rows: DataFrame) -> DataFrame:
     require_columns(rows, ("vec_id", "embedding"), "the vectors")
-    identified = rows.selectExpr("bigint(vec_id) AS vec_id", "embedding").where("vec_id IS NOT NULL")
-    scaled = with_costly_column(identified, "scaled", F.transform("embedding", lambda x: x.cast("double") * scale))
+    typed = rows.selectExpr("bigint(vec_id) AS vec_id", "cast(embedding AS array<double>) AS vector")
     # Null, NaN and infinity all fail this comparison.
-    usable = scaled.where(F.aggregate("scaled", F.lit(0.0), lambda total, x: total + x * x) <= 2.0**62)
-    return keep_first(usable.selectExpr("vec_id", "transform(scaled, x -> floor(x)) AS vector"), ["vec_id"], ["vector"])
-
-
-def _search_shard(block: pa.Table, shard: pa.Table, k: int, exclude_own_id: bool) -> pa.Table:
-    found = [np.empty((3, 0), np.int64)]
-    if block.num_rows and shard.num_rows:
-        queries, vectors = block["vector"].combine_chunks(), shard["vector"].combine_chunks()
-        width = max(1, *(side.value_lengths().to_numpy().max() for side in (queries, vectors)))
-        index = ImpactIndex(shard["vec_id"].to_numpy(), _matrix(vectors, width))
-        for query_id, query in zip(block["vec_id"].to_numpy(), _matrix(queries, width), strict=True):
-            ids, scores = index.search(query, k, query_id if exclude_own_id else None)
-            found.append(np.stack([np.full_like(ids, query_id), ids, scores]))
-    return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
-
-
-def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width), np.int64)
-    matrix.flat[ranges(np.arange(len(vectors)) * width, vectors.value_lengths().to_numpy())] = vectors.flatten()
-    return matrix
+    usable = typed.where(F.isnotnull("vec_id") & F.forall("vector", lambda x: F.abs(x) < math.inf))
+    return keep_first(usable, ["vec_id"], ["vector"])
+
+
+def _search_cells(
+    batches: Iterator[pa.RecordBatch], k: int, scale: int, exclude_own_id: bool
+) -> Iterator[pa.RecordBatch]:
+    """A cell's rows come together, first those of its shard and then its queries."""
+
+    def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        kinds = 2 * batch["cell"].to_numpy() + batch["is_query"].to_numpy(zero_copy_only=False)
+        starts = np.flatnonzero(np.diff(kinds, prepend=-1)).tolist()
+        return (batch[start:stop] for start, stop in pairwise([*starts, len(batch)]))
+
+    for _, cell in groupby((piece for batch in batches for piece in pieces(batch)), lambda piece: piece["cell"][0]):
+        shard = None
+        for is_query, alike in groupby(cell, lambda piece: piece["is_query"][0].as_py()):
+            if not is_query:
+                shard = _Shard(pa.concat_batches(list(alike)), scale)
+            elif shard:
+                yield from (shard.answer(piece, k, exclude_own_id) for piece in alike)
+
+
+class _Shard:
+    """Ordinary vectors are indexed. The rare ones whose scores could overflow are scored with unbounded integers."""
+
+    def __init__(self, rows: pa.RecordBatch, scale: int):
+        self._scale, self._width = scale, max(rows["vector"].value_lengths().to_numpy().max(), 1)
+        ids, (whole, huge) = rows["vec_id"].to_numpy(), self._scaled(rows["vector"])
+        is_ordinary = ~np.isin(np.arange(len(ids)), list(huge))
+        self._ids, self._vectors = ids[is_ordinary], whole[is_ordinary]
+        self._index = ImpactIndex(self._ids, self._vectors)
+        self._huge = {int(ids[row]): vector for row, vector in huge.items()}
+
+    def answer(self, queries: pa.RecordBatch, k: int, exclude_own_id: bool) -> pa.RecordBatch:
+        """Each query's best rows from its floor up. A score beyond 64 bits is clipped, and ``overflow`` is its sign."""
+        (whole, huge), found = self._scaled(queries["vector"]), []
+        for row, (query_id, floor) in enumerate(zip(*queries.select(["vec_id", "floor"]).to_pydict().values())):
+            own_id, query = query_id if exclude_own_id else None, huge.get(row, whole[row])
+            if row in huge:
+                ids, scores = self._ids, self._vectors @ query
+            else:
+                ids, scores = self._index.search(query, k, own_id, floor)
+            scored = [*zip(ids.tolist(), scores.tolist()), *((key, other @ query) for key, other in self._huge.items())]
+            for negated, vec_id in sorted((-score, vec_id) for vec_id, score in scored if vec_id != own_id)[:k]:
+                score = min(max(-negated, _LOWEST), _HIGHEST)
+                if score >= floor:
+                    found.append((query_id, vec_id, score, (-negated > score) - (-negated < score)))
+        return pa.record_batch(list(np.array(found, np.int64).reshape(-1, len(_FOUND)).T), _FOUND)
+
+    def _scaled(self, vectors: pa.ListArray) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+        """The vectors in whole numbers, as wide as the shard. Huge ones are 0 there, and listed by row instead."""
+        vectors = pc.list_slice(vectors, 0, self._width)
+        raw = np.zeros((len(vectors), self._width))
+        raw.flat[ranges(np.arange(len(vectors)) * self._width, vectors.value_lengths().to_numpy())] = vectors.flatten()
+        with np.errstate(over="ignore"):
+            whole = np.floor(raw * self._scale)
+            is_huge = np.linalg.norm(whole, axis=1) > _ORDINARY_LENGTH
+
+        def exact(x: float) -> int:
+            return math.floor(x * self._scale) if math.isfinite(x * self._scale) else int(x) * self._scale
+
+        huge = {row: np.array([*map(exact, raw[row].tolist())], object) for row in np.flatnonzero(is_huge).tolist()}
+        return np.where(is_huge[:, None], 0, whole).astype(np.int64), huge
 
 
 class ImpactIndex:
@@ -99,7 +171,7 @@ class ImpactIndex:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self._ids, self._vectors = ids, vectors
-        step = np.abs(vectors).max() // _IMPACT_LEVELS + 1
+        step = np.abs(vectors).max(initial=0) // _IMPACT_LEVELS + 1
         self._postings, segments = [], []
         for dimension, values in enumerate(vectors.T):
             rows = np.argsort(values)
@@ -109,14 +181,18 @@ class ImpactIndex:
                 segments.append((dimension, values[part[0]], values[part[-1]], len(part)))
         self._dimensions, self._lowest, self._highest, self._sizes = np.array(segments, np.int64).reshape(-1, 4).T
 
-    def search(self, query: np.ndarray, k: int, excluded_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and exact scores of the ``k`` best rows, best first."""
-        rows, _ = self.possible_members(query, k, np.flatnonzero(self._ids != excluded_id))
+    def search(
+        self, query: np.ndarray, k: int, excluded_id: int | None = None, floor: int = _LOWEST
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and exact scores of the ``k`` best rows, best first. Those below ``floor`` may be missing."""
+        rows, _ = self.possible_members(query, k, np.flatnonzero(self._ids != excluded_id), floor)
         scores = self._vectors[rows] @ query
         best = np.lexsort((self._ids[rows], -scores))[:k]
         return self._ids[rows[best]], scores[best]
 
-    def possible_members(self, query: np.ndarray, k: int, rows: np.ndarray) -> tuple[np.ndarray, int]:
+    def possible_members(
+        self, query: np.ndarray, k: int, rows: np.ndarray, floor: int = _LOWEST
+    ) -> tuple[np.ndarray, int]:
         """Those of ``rows`` that may be among the ``k`` best, ties included, and how many postings it took to tell.
 
         A row's accumulator sums the most that each of its postings so far can be worth. Any k exact scores are a
@@ -137,5 +213,6 @@ class ImpactIndex:
             to_come = np.zeros(len(query))
             np.maximum.at(to_come, self._dimensions[unread], gains[unread])
             leaders = rows[np.argpartition(accumulators[rows], -k)[-k:]]
-            rows = rows[accumulators[rows] + to_come.sum() + rounding >= (self._vectors[leaders] @ query).min()]
+            floor = max(floor, (self._vectors[leaders] @ query).min())
+            rows = rows[accumulators[rows] + to_come.sum() + rounding >= floor]
         return rows, read

@@ -39,11 +39,21 @@ def test_the_proof_stops_a_query_early():
     assert len(rows) <= 500 and postings < 0.9 * vectors.size
 
 
-def test_shards_and_blocks_together_equal_brute_force(spark):
+def test_a_floor_from_other_shards_stops_a_query_sooner():
+    vectors = np.floor(128 * np.random.default_rng(0).standard_normal((8000, 64))).astype(np.int64)
+    index, asked = ImpactIndex(np.arange(8000), vectors), (vectors[0], 10, np.arange(1, 8000))
+    floor = (vectors[1:] @ vectors[0]).max()
+    rows, postings = index.possible_members(*asked, floor)
+    assert floor in vectors[rows] @ vectors[0] and postings < index.possible_members(*asked)[1]
+
+
+@pytest.mark.parametrize("shard_rows", [200, 30], ids=["blocks of queries", "waves of shards"])
+def test_shards_and_blocks_together_equal_brute_force(spark, shard_rows):
     vectors = np.random.default_rng(1).normal(0, 0.2, (600, 8))
     vectors[::3] = vectors[0]
     table = embeddings(spark, list(enumerate(vectors.tolist())))
-    found = top_k_search(table.where("vec_id % 20 = 0"), table, exclude_own_id=True, shard_rows=200, block_rows=16)
+    asked = table.where("vec_id % 20 = 0")
+    found = top_k_search(asked, table, exclude_own_id=True, shard_rows=shard_rows, block_rows=12)
     whole = list(enumerate(np.floor(1024 * vectors).astype(int).tolist()))
     assert rows_of(found) == [
         (key, rank, *hit)
@@ -53,7 +63,7 @@ def test_shards_and_blocks_together_equal_brute_force(spark):
 
 
 def test_odd_vectors(spark):
-    unusable = [(10, None), (11, [1.0, None]), (12, [math.nan]), (13, [-math.inf]), (14, [1e30]), (None, [9.0, 9.0])]
+    unusable = [(10, None), (11, [1.0, None]), (12, [math.nan]), (13, [-math.inf]), (None, [9.0, 9.0])]
     rows = [(1, [1.0, -0.25]), (2, [2.0]), (2, [2.0]), (2, [7.0]), (3, []), (4, [-1.0, 0.0, 5.0]), *unusable]
     table = with_clashing_columns(embeddings(spark, rows), "score", "shard", "vector")
     found = top_k_search(table.where("vec_id NOT IN (2, 4)"), table, scale=2)
@@ -63,6 +73,20 @@ def test_odd_vectors(spark):
     ]
 
 
+def test_large_finite_vectors_take_part_with_exact_scores(spark):
+    rows = [(1, [1.0, 0.0]), (2, [3e6, 0.0]), (3, [0.5, 1e308]), (4, [-1e30, 0.0]), (5, [0.25, -1.0])]
+    table = embeddings(spark, rows)
+    found = top_k_search(table.where("vec_id <= 2"), table, k=3, exclude_own_id=True)
+    assert rows_of(found) == [
+        *[(1, 1, 2, 3_000_000 * 2**20), (1, 2, 3, 2**19), (1, 3, 5, 2**18)],
+        *[(2, 1, 1, 3_000_000 * 2**20), (2, 2, 3, 3_000_000 * 2**19), (2, 3, 5, 3_000_000 * 2**18)],
+    ]
+    cancelling = embeddings(spark, [(6, [1e30, 1e30, 1.0])]), embeddings(spark, [(7, [1e30, -1e30, 3.0])])
+    assert rows_of(top_k_search(*cancelling)) == [(6, 1, 7, 3 * 2**20)]
+    with pytest.raises(Exception, match="the score of 4 for the query 1 exceeds 64 bits"):
+        top_k_search(table.where("vec_id = 1"), table).collect()
+
+
 def test_empty_tables_give_no_rows(spark):
     some, none = embeddings(spark, [(1, [1.0])]), embeddings(spark, [])
     assert top_k_search(some, none).collect() == top_k_search(none, some).collect() == []
