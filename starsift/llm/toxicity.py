@@ -7,6 +7,7 @@ are divided by the length of the text. A term is a word, a phrase, or a stem tha
 
 import math
 import re
+import unicodedata
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -17,17 +18,19 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import ngrams
-from starsift.llm.batches import SPACE, character_table, chunks, code_points, translate
+from starsift.llm.batches import SPACE, character_table, chunks, code_points
 from starsift.llm.documents import keyed_texts, text_or_empty, unused_name
 from starsift.plans.ranking import keep_first, sample_rows
 from starsift.plans.reuse import materialize, scratch_scope
 from starsift.plans.tasks import ship_with_tasks
-from starsift.validation import require_columns
+from starsift.validation import InvalidInputError, require_columns
 
 ship_with_tasks(__name__)
 
 THRESHOLD = 0.3
 ANY_ENDING = "*"
+# Every task builds an automaton of the lexicon, which takes some forty times the bytes of its terms.
+MAX_LEXICON_BYTES = 16 << 20
 
 # Everyday phrases in which an insulting word is harmless.
 INNOCENT_PHRASES = (
@@ -44,12 +47,20 @@ INNOCENT_PHRASES = (
     "trash folder",
 )
 
-# Cyrillic and Greek letters, each followed by the Latin letter that it or its capital looks like.
-_HOMOGLYPHS = "аa вb еe кk мm нh оo рp сc тt уy хx ѕs іi јj ԁd ԛq ԝw αa βb εe ηn ιi κk μm νv οo ρp τt υu χx ωw"
+# Cyrillic, Greek and uncommon Latin letters, each followed by the plain letter that it or its capital looks like.
+_HOMOGLYPHS = (
+    "аa вb еe кk мm нh оo рp сc тt уy хx ѕs іi јj ԁd ԛq ԝw "
+    "αa βb εe ζz ηn ιi κk μm νv οo ρp τt υu χx ωw "
+    "ɑa đd ɡg ıi łl øo"
+)
+# Greek capitals that look like another letter than their small forms do.
+_CAPITAL_HOMOGLYPHS = "Ηh Νn Υy"
 # Digits and symbols, and the letters that they are written for.
 _STAND_INS = str.maketrans("01345789@$", "oieastbgas")
 # The soft hyphen, the zero-width space and joiners, and the byte order mark.
 _INVISIBLE = [0xAD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF]
+# The accents that decomposition takes off a letter.
+_ACCENTS = slice(0x300, 0x370)
 
 # Added to every text's length, so that one word does not decide about a very short text.
 _LENGTH_PRIOR = 100
@@ -95,16 +106,14 @@ def drop_toxic(docs: DataFrame, lexicon: ToxicityLexicon, threshold: float = THR
 
 
 def learn_lexicon(
-    docs: DataFrame,
-    labels: DataFrame,
-    exceptions: Sequence[str] = INNOCENT_PHRASES,
-    max_examples: int = 40_000,
-    max_terms: int = 20_000,
+    docs: DataFrame, labels: DataFrame, exceptions: Sequence[str] = INNOCENT_PHRASES, max_examples: int = 40_000
 ) -> ToxicityLexicon:
-    """Learn up to ``max_terms`` words and stems, and the score's scale, from at most ``max_examples`` documents.
+    """Learn all toxic words and stems of at most ``max_examples`` whole documents, and the score's scale.
 
-    ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Null labels and unknown ids are ignored, and of conflicting labels
-    the toxic one holds. Without examples of both kinds the lexicon is empty and rejects nothing.
+    ``labels`` has ``doc_id`` and ``toxic``, 0 or 1; other columns of either table are ignored. So are null labels and
+    unknown ids, and of conflicting labels the toxic one holds. Copies and most near copies with the same label count
+    once. Without examples of both kinds the lexicon is empty and rejects nothing. A lexicon is never cut: one of over
+    ``MAX_LEXICON_BYTES`` is an error.
     """
     require_columns(labels, ("doc_id", "toxic"), "the labels")
     empty = ToxicityLexicon({}, exceptions)
@@ -115,8 +124,10 @@ def learn_lexicon(
         toxic_uses, clean_uses = counts.agg(F.sum("toxic"), F.sum("clean")).first()
         if not toxic_uses or not clean_uses:
             return empty
-        candidates = _weighted_terms(counts, toxic_uses / clean_uses)
-        terms = _without_overlaps(candidates.orderBy(F.desc("log_odds"), -F.length("word"), "word").take(max_terms))
+        candidates = materialize(_weighted_terms(counts, toxic_uses / clean_uses))
+        if (size := candidates.agg(F.sum(F.octet_length("word"))).first()[0] or 0) > MAX_LEXICON_BYTES:
+            raise InvalidInputError(f"the terms take {size} bytes, too many for a task; learn from fewer examples")
+        terms = _without_overlaps(candidates.collect())
 
         def weighted_by(column: str) -> ToxicityLexicon:
             return replace(empty, weights={term["word"]: term[column] for term in terms})
@@ -171,10 +182,10 @@ def _weighted_terms(counts: DataFrame, toxic_odds: float) -> DataFrame:
     return weighted.where(F.col("weight") >= _LEAST_WEIGHT)
 
 
-def _without_overlaps(strongest_first: list[Row]) -> list[Row]:
+def _without_overlaps(terms: list[Row]) -> list[Row]:
     """Of a stem and a term that begins with it, only the stronger stays, so that no word of a text counts twice."""
     kept, too_wide = {}, set()
-    for term in strongest_first:
+    for term in sorted(terms, key=lambda term: (-term["log_odds"], -len(term["word"]), term["word"])):
         letters = term["word"].removesuffix(ANY_ENDING)
         stems = {letters[:length] + ANY_ENDING for length in _STEM_LENGTHS}
         if term["word"] not in too_wide and kept.keys().isdisjoint(stems):
@@ -206,8 +217,10 @@ def _toxicity(lexicon: ToxicityLexicon) -> Column:
 def _evidence(lexicon: ToxicityLexicon) -> Column:
     """The square root of the matched weight per word of the row's text."""
     table = _folding_table()
-    entries = {_fold_term(term, table): weight for term, weight in lexicon.weights.items()}
-    entries |= {_fold(phrase, table): None for phrase in lexicon.exceptions}
+    # A few Greek letters fold by their case, so a term is listed as it reads in each.
+    cases = (str, str.lower, str.title, str.upper)
+    entries = {_fold_term(case(term), table): weight for term, weight in lexicon.weights.items() for case in cases}
+    entries |= {_fold(case(phrase), table): None for phrase in lexicon.exceptions for case in cases}
     # The digit 1 is folded to "i" but is written for "l" just as often. Short words would turn into other words.
     entries = {entry.replace("l", "i"): weight for entry, weight in entries.items() if len(entry.strip()) > 4} | entries
 
@@ -238,16 +251,18 @@ def _weight_per_word(folded: str, automaton: ahocorasick.Automaton) -> float:
 
 def _folding_table() -> np.ndarray:
     table = character_table("LMN").copy()
-    for lookalike, letter in [*_HOMOGLYPHS.split(), "@@", "$$"]:
+    for lookalike, letter in f"{_HOMOGLYPHS} {_HOMOGLYPHS.upper()} {_CAPITAL_HOMOGLYPHS} @@ $$".split():
         table[ord(lookalike)] = ord(letter)
-    table[_INVISIBLE] = 0
+    table[_INVISIBLE] = table[_ACCENTS] = 0
     return table
 
 
 def _fold(text: str, table: np.ndarray) -> str:
     """The words of the text in plain lower-case letters, with one space before, between and after them."""
-    plain = re.sub("[0-9@$][0-9@$]*", _read_stand_ins, translate(f" {text} ", table).replace("\0", ""))
-    codes = code_points(plain)
+    # What a letter looks like depends on its case, which therefore goes last.
+    replaced = table.take(code_points(unicodedata.normalize("NFKD", f" {text} ")), mode="clip")
+    letters = replaced[replaced > 0].tobytes().decode("utf-32-le").casefold()
+    codes = code_points(re.sub("[0-9@$][0-9@$]*", _read_stand_ins, letters))
     return " " + codes[1:][(codes[1:] != SPACE) | (codes[:-1] != SPACE)].tobytes().decode("utf-32-le")
 
 

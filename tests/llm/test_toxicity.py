@@ -1,12 +1,16 @@
 """The insults and their disguises here are made up for the tests."""
 
 import math
+import random
+from fnmatch import fnmatchcase
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.llm import queries
+from starsift.llm import queries, toxicity
 from starsift.llm.toxicity import THRESHOLD, ToxicityLexicon, drop_toxic, learn_lexicon, score_toxicity
+from starsift.validation import InvalidInputError
 from tests.llm.support import assert_clashing_columns_survive, corpus, prose, stored_rows, with_clashing_columns
 from tests.support import data_folder, rows_of, table
 
@@ -21,6 +25,7 @@ MATCHES = {
     "1d10t and 1o$er": (3, 3),
     "tr@sh$$$ @loser 1337": (6, 3),
     "іdіοt ｔrash id\u200biot": (6, 3),
+    "idíot ıdıot TRAS\N{GREEK CAPITAL LETTER ETA} TRASH CA\N{GREEK CAPITAL LETTER NU}": (6, 5),
     "shut \n - up": (8, 2),
     "the trash can is trash": (4, 5),
     "Take out the trash, loser": (2, 5),
@@ -36,6 +41,48 @@ def test_folded_terms_outside_exceptions_count_per_word(spark):
     assert [score for _, score in scores] == pytest.approx(expected, rel=1e-12)
 
 
+def test_random_disguised_texts_score_as_their_plain_words_do_by_a_naive_search(spark):
+    weights = {"moron": 1, "trash": 2, "shut up": 4, "up yours": 8, "dolt*": 16, "ανόητος": 32}
+    exceptions = ["trash can", "can trash talk"]
+    vocabulary = "moron morons trash can talk shut up yours dolt doltish adolt fine ανόητος".split()
+    disguises = {"o": "oO0оΟóø", "a": "aA4аΑä", "n": "nNΝñ", "h": "hHΗн", "s": "sS5ѕｓ", "t": "tT7Т"}
+    disguises["r"] = ["r", "r\N{ZERO WIDTH SPACE}"]
+    chooser = random.Random(0)
+    plain = [chooser.choices(vocabulary, k=chooser.randint(0, 30)) for _ in range(500)]
+
+    def disguised(word):
+        if not word.isascii():
+            return chooser.choice([word, word.upper(), word.title()])
+        return "".join(chooser.choice(disguises.get(letter, letter)) for letter in word)
+
+    def places(words, phrase):
+        size = len(phrase.split())
+        runs = ((start, " ".join(words[start : start + size])) for start in range(len(words)))
+        return [{*range(start, start + size)} for start, run in runs if fnmatchcase(run, phrase)]
+
+    def naive(words):
+        excused = [place for phrase in exceptions for place in places(words, phrase)]
+        found = ((place, weight) for term, weight in weights.items() for place in places(words, term))
+        total = sum(weight for place, weight in found if not any(place <= other for other in excused))
+        return 1 / (1 + math.exp(-math.sqrt(total / (len(words) + 100))))
+
+    texts = ["".join(disguised(word) + chooser.choice([" ", ", ", "\n"]) for word in words) for words in plain]
+    scored = score_toxicity(corpus(spark, list(enumerate(texts))), ToxicityLexicon(weights, exceptions, 0, 1))
+    assert [score for _, score in rows_of(scored, "doc_id", "toxicity")] == pytest.approx(list(map(naive, plain)))
+
+
+def test_every_term_of_very_long_examples_is_kept_unless_the_lexicon_is_too_large(spark, monkeypatch):
+    insults = ["".join(letters) for letters in product("cfghjpqrstvwxzбгджзлпфцчшщюя", repeat=3)]
+    shuffled = [random.Random(seed).sample(insults, len(insults)) for seed in range(5)]
+    rows = list(enumerate(map(" ".join, [*shuffled, *(prose(seed, 50_000) for seed in range(12))])))
+    labels = table(spark, LABELS, *((n, int(n < 5)) for n, _ in rows))
+    inputs = with_clashing_columns(corpus(spark, rows), "toxic", "word"), with_clashing_columns(labels, "text")
+    assert learn_lexicon(*inputs).weights.keys() == set(insults) and len(insults) > 20_000
+    monkeypatch.setattr(toxicity, "MAX_LEXICON_BYTES", -1)
+    with pytest.raises(InvalidInputError, match="fewer examples"):
+        learn_lexicon(corpus(spark, [(0, "bad"), (9, "good")]), labels)
+
+
 def test_a_stem_matches_the_beginnings_of_words_outside_exceptions(spark):
     lexicon = ToxicityLexicon({"dolt*": 1, "*": 1}, ["dolton"])
     texts = ["dolt", "D0LTISH people", "two dolts.", "a soldolt", "dol", "Dolton is a village", "", None]
