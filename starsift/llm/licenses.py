@@ -1,75 +1,52 @@
 """Recognising licence notices sentence by sentence, in Spark expressions and without a shuffle.
 
 As in German, Manabe and Inoue, "A sentence-matching method for automatic license identification of source code
-files" (2010), each sentence is reduced to the identifiers of the known licence sentences that it spells, and a
-licence is a sequence of identifiers. Line wrapping, comment markers, punctuation and letter case do not matter.
+files" (2010), each sentence is normalised and compared, as a whole, with the known licence sentences, and a licence
+is a sequence of their identifiers. A sentence that merely mentions a licence, or denies it, is none of them. Line
+wrapping, comment markers, punctuation and letter case do not matter.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import empty_strings, let
 from starsift.llm.documents import text_or_empty, with_results
+from starsift.llm.license_catalog import CATEGORIES, UNKNOWN, Catalog, Rule, common_licenses
 from starsift.validation import require_columns
 
-# From the fewest restrictions on reuse to the most.
-CATEGORIES = ("public_domain", "permissive", "copyleft", "restricted", "proprietary")
-UNKNOWN = "unknown"
 NO_NOTICE = "none"
 
-_SENTENCE_END = r"[.!?](?<!\bv\.)\s|\n[^\w\n]*+\n"
-_DENIAL = r"\b(?:not|never|no longer|isn t) (?:licensed|released|distributed|available|covered|in the public domain)\b"
-_GRANT = r"\b(?:licensed under|license identifier|(?:released|distributed|available) under .{0,80}license)\b"
-_VERSION = "(?: license)?(?: as published by the free software foundation)?(?: either)?(?: version | ?v ?| )"
-_UNDER = "(?:under (?:the terms of )?(?:the |an? )?|license (?:identifier )?)"
-
-# The GNU licence families, with the ways to name them and their versions.
-_GNU = {
-    "AGPL": ("(?:affero general public license|agpl)", ("3.0",)),
-    "LGPL": ("(?:(?:lesser|library) general public license|lgpl)", ("3.0", "2.1", "2.0")),
-    "GPL": ("(?<!lesser |library |affero )(?:general public license|gpl)", ("3.0", "2.0")),
-}
-# The conditions that a Creative Commons licence can add to attribution, with their long names.
-_COMMONS = {"nc": "non ?commercial", "nd": "no ?deriv(?:ative)?s", "sa": "share ?alike"}
-
-
-class Rule(NamedTuple):
-    """A licence, one of ``CATEGORIES``, and the identifiers of the consecutive known sentences that state it.
-
-    A ``fallback`` rule counts only if no earlier rule has matched.
-    """
-
-    license: str
-    category: str
-    sentences: str
-    fallback: bool = False
-
-
-class Catalog(NamedTuple):
-    """What a scan knows.
-
-    Only sentences with one of the lower-case ``cues`` are examined. ``sentences`` maps identifiers to regular
-    expressions over lower-case words with single spaces, in which "2.0" reads "2 0". Of the ``rules``, an earlier one
-    uses up its sentences, so the more specific ones come first.
-    """
-
-    cues: Sequence[str]
-    sentences: Mapping[str, str]
-    rules: Sequence[Rule]
+# A line such as "License: MIT" is a sentence of its own.
+TAG_LINE = r"(?im)^([^\w\n]{0,12}(?:spdx-)?licen[sc]e(?:-identifier)?:.*)"
+# Notices often follow a line that lacks a full stop, so their usual first words also begin a sentence.
+SENTENCE_END = (
+    r"[.!?](?<!\b[vV]\.)\s|\n[^\w\n]*+\n"
+    r"|\n(?=[^\w\n]*+(?:All [Rr]ights|Copyright|Distributed|Licen[sc]ed|Neither|Permission|Redistrib|Released|This))"
+)
+# What turns a lower-case sentence into words and colons with single spaces.
+NORMALISATION = (
+    (r"https?://\S+", " "),
+    ("©", " copyright "),
+    ("licenc", "licens"),
+    (r"(?<=[0-9])\+", " or later "),
+    (":", " : "),
+    (r"[^\p{L}\p{N}:]+", " "),
+    (r"\A[ :]*+(?:(?:[0-9]{1,2}|[a-z]) (?!clause))?|(?: :)? \z", ""),
+)
 
 
 def scan_licenses(docs: DataFrame, catalog: Catalog | None = None) -> DataFrame:
     """Add each row's ``licenses``, in the order of the rules, its ``license_category`` and its ``license_sentences``.
 
-    The category is the most restrictive among the licences. It is ``unknown`` if no rule matches although there are
-    licence sentences, or a grant of a licence that the catalog lacks, and ``none`` if there are neither, as in a
-    null or empty text. A sentence that denies a licence states none. Every row is judged alone, on its whole text.
+    The category is the most restrictive among the licences, also where they are offered as a choice. It is ``unknown``
+    if the text states a licence that the catalog lacks, or has licence sentences that fit no rule, and ``none`` if it
+    has no such sentence, like a null or empty text. Every row is judged alone, on its whole text.
     """
     require_columns(docs, ["text"], "the corpus")
     catalog = catalog or common_licenses()
@@ -81,48 +58,51 @@ def scan_licenses(docs: DataFrame, catalog: Catalog | None = None) -> DataFrame:
     def results(found: Column) -> dict[str, Column]:
         strictest = F.get(F.lit(list(CATEGORIES)), F.array_max(found["rules"]["strictness"]))
         return {
-            "licenses": F.coalesce(F.array_distinct(found["rules"]["license"]), empty_strings()),
+            "licenses": F.coalesce(F.array_distinct(F.array_compact(found["rules"]["license"])), empty_strings()),
             "license_category": F.coalesce(strictest, F.when(F.isnull(found["rules"]), NO_NOTICE).otherwise(UNKNOWN)),
             "license_sentences": found["identifiers"],
         }
 
-    identifiers = let(F.lower(text_or_empty()), lambda text: _sentence_identifiers(text, catalog))
-    return with_results(docs, let(identifiers, verdict), results)
+    return with_results(docs, let(_sentence_identifiers(text_or_empty(), catalog), verdict), results)
 
 
 def _sentence_identifiers(text: Column, catalog: Catalog) -> Column:
-    """The identifiers of the known sentences in a lower-case text, in its order. Most texts are never split."""
+    """The identifiers of the known sentences in a text, in its order. Most texts are never split."""
 
-    def has_cue(part: Column) -> Column:
-        return reduce(or_, map(part.contains, catalog.cues))
+    def has_cue(lower_case: Column) -> Column:
+        return reduce(or_, map(lower_case.contains, catalog.cues))
 
-    def normalised(sentence: Column) -> Column:
-        respelled = F.replace(F.replace(sentence, F.lit("©"), F.lit(" copyright ")), F.lit("licenc"), F.lit("licens"))
-        return F.regexp_replace(respelled, r"[^\p{L}\p{N}]+", " ")
+    def replaced(sentence: Column, replacements: Sequence[tuple[str, str]]) -> Column:
+        return reduce(lambda so_far, replacement: F.regexp_replace(so_far, *replacement), replacements, sentence)
+
+    def with_names(sentence: Column) -> Column:
+        return replaced(sentence, [(rf"\b(?:{spelled})\b", f"<{name}>") for name, spelled in catalog.names.items()])
 
     def identify(sentence: Column) -> Column:
-        """Notices often lack full stops, so one sentence may spell several known ones."""
-        places = (
-            F.struct(F.regexp_instr(sentence, F.lit(rf"\b(?:{pattern})\b")).alias("place"), F.lit(name).alias("name"))
-            for name, pattern in catalog.sentences.items()
-        )
-        known = F.sort_array(F.filter(F.array(*places), lambda found: found["place"] > 0))["name"]
-        unlisted = F.when(sentence.rlike(_GRANT), F.array(F.lit(UNKNOWN))).otherwise(empty_strings())
-        stated = let(known, lambda names: F.when(F.size(names) > 0, names).otherwise(unlisted))
-        return F.when(sentence.rlike(_DENIAL), empty_strings()).otherwise(stated)
+        def as_known(identifier: str, pattern: str) -> Column:
+            whole, found = rf"\A(?:{pattern})\z", F.array(F.lit(identifier))
+            if re.search(r"(?<!\\)\((?!\?)", pattern):
+                names = F.regexp_extract_all(F.regexp_extract(sentence, whole, 1), F.lit("<([^>]+)>"))
+                found = F.transform(names, lambda name: F.concat(F.lit(f"{identifier}:"), name))
+            return F.when(sentence.rlike(whole), found)
+
+        return F.coalesce(*(as_known(*known) for known in catalog.sentences.items()), empty_strings())
 
-    sentences = F.transform(F.filter(F.split(text, _SENTENCE_END), has_cue), normalised)
-    return F.when(has_cue(text), F.flatten(F.transform(sentences, identify))).otherwise(empty_strings())
+    sentences = F.split(F.regexp_replace(text, TAG_LINE, "\n\n$1\n\n"), SENTENCE_END)
+    examined = F.filter(F.transform(sentences, lambda sentence: F.lower(sentence)), has_cue)
+    normalised = F.transform(examined, lambda sentence: with_names(replaced(sentence, NORMALISATION)))
+    return F.when(let(F.lower(text), has_cue), F.flatten(F.transform(normalised, identify))).otherwise(empty_strings())
 
 
 def _matching_rules(identifiers: Column, rules: Sequence[Rule]) -> Column:
-    """Each rule that finds its sequence among the identifiers that earlier rules have left."""
-    table_type = "array<struct<license: string, strictness: int, sequence: string, fallback: boolean>>"
+    """Each rule with a category that finds its sequence among the identifiers that earlier rules have left."""
+    table_type = "array<struct<license: string, strictness: int, needs: string, sequence: string, fallback: boolean>>"
     table = [
         {
             "license": rule.license,
-            "strictness": CATEGORIES.index(rule.category),
-            "sequence": "".join(f"<{name}>" for name in rule.sentences.split()),
+            "strictness": rule.category and CATEGORIES.index(rule.category),
+            "needs": "<" + next(name for name in rule.sentences.split() if not name.endswith("?")),
+            "sequence": "".join(map(_identifier_pattern, rule.sentences.split())),
             "fallback": rule.fallback,
         }
         for rule in rules
@@ -132,89 +112,17 @@ def _matching_rules(identifiers: Column, rules: Sequence[Rule]) -> Column:
         return F.struct(rest.alias("rest"), matched.alias("matched"))
 
     def apply(so_far: Column, rule: Column) -> Column:
-        applies = so_far["rest"].contains(rule["sequence"]) & ~(rule["fallback"] & (F.size(so_far["matched"]) > 0))
-        rest = F.replace(so_far["rest"], rule["sequence"], F.lit("<>"))
-        return F.when(applies, state(rest, F.concat(so_far["matched"], F.array(rule)))).otherwise(so_far)
+        rest, matched = so_far["rest"], so_far["matched"]
+        # The plain search spares most rules the compiling of their pattern.
+        is_there = rest.contains(rule["needs"]) & F.regexp(rest, rule["sequence"])
+        more = F.when(F.isnull(rule["strictness"]), matched).otherwise(F.concat(matched, F.array(rule)))
+        applied = state(F.regexp_replace(rest, rule["sequence"], F.lit("<>")), more)
+        return F.when(is_there & ~(rule["fallback"] & (F.size(matched) > 0)), applied).otherwise(so_far)
 
     sequence = F.concat(F.lit("<"), F.array_join(identifiers, "><"), F.lit(">"))
     start = state(sequence, F.array().cast(table_type))
     return F.aggregate(F.from_json(F.lit(json.dumps(table)), table_type), start, apply, lambda end: end["matched"])
 
 
-def common_licenses() -> Catalog:
-    """The common open-source and open-content licences, by their SPDX names where a notice fixes one."""
-    gnu, commons = _gnu_licenses(), _commons_licenses()
-    # The telling words of each standard notice and licence text.
-    sentences = {
-        "copyright": "copyright (?:c )?[0-9]{4}",
-        "rights_reserved": "all rights reserved",
-        "mit": f"mit license|{_UNDER}mit",
-        "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
-        "mit_notice": "copyright notice and this permission notice shall be included in all copies",
-        "isc": f"isc license|{_UNDER}isc",
-        "isc_grant": "permission to use copy modify and(?: or)? distribute this software for any purpose with or",
-        "bsd_2": "bsd 2 clause|2 clause bsd|simplified bsd",
-        "bsd_3": "bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd",
-        "bsd_grant": "redistribution and use in source and binary forms",
-        "bsd_source": "redistributions of source code must retain",
-        "bsd_binary": "redistributions in binary form must reproduce",
-        "bsd_advertising": "all advertising materials mentioning features or use of this software",
-        "bsd_endorsement": "be used to endorse or promote products derived from this software",
-        "apache_2": f"apache(?: software)?{_VERSION}2",
-        "mpl_2": f"(?:mozilla public license|mpl){_VERSION}2",
-        "cc0": "cc0|creative commons zero",
-        "unlicense": f"free and unencumbered software released into the public domain|{_UNDER}unlicense",
-        "public_domain": "(?:dedicated to|placed in|placed into|released into|is in) the public domain",
-        **gnu.sentences,
-        **commons.sentences,
-    }
-    bsd = "bsd_grant bsd_source bsd_binary"
-    rules = [
-        Rule("BSD-4-Clause", "permissive", f"{bsd} bsd_advertising bsd_endorsement"),
-        Rule("BSD-3-Clause", "permissive", f"{bsd} bsd_endorsement"),
-        Rule("BSD-2-Clause", "permissive", bsd),
-        Rule("BSD-3-Clause", "permissive", "bsd_3"),
-        Rule("BSD-2-Clause", "permissive", "bsd_2"),
-        Rule("MIT", "permissive", "mit_grant mit_notice"),
-        Rule("MIT", "permissive", "mit"),
-        Rule("MIT-0", "permissive", "mit_grant"),
-        Rule("ISC", "permissive", "isc_grant"),
-        Rule("ISC", "permissive", "isc"),
-        Rule("Apache-2.0", "permissive", "apache_2"),
-        Rule("MPL-2.0", "copyleft", "mpl_2"),
-        *gnu.rules,
-        *commons.rules,
-        Rule("CC0-1.0", "public_domain", "cc0"),
-        Rule("Unlicense", "public_domain", "unlicense"),
-        Rule("Public-Domain", "public_domain", "public_domain", fallback=True),
-        # Open licences customarily come with these words too.
-        Rule("All-Rights-Reserved", "proprietary", "rights_reserved", fallback=True),
-    ]
-    cues = ["licen", "copyright", "©", "reserved", "permission", "redistribut", "software", "domain", "cc0"]
-    return Catalog([*cues, *gnu.cues, *commons.cues], sentences, rules)
-
-
-def _gnu_licenses() -> Catalog:
-    sentences = {"or_later": "or (?:at your option )?any later version|(?<=gpl.{0,14} |public license.{0,14} )or later"}
-    rules = []
-    for family, (name, versions) in _GNU.items():
-        for version in versions:
-            identifier, number = f"{family.lower()}_{version}", version.removesuffix(".0").replace(".", " ")
-            sentences[identifier] = rf"{name}{_VERSION}{number}(?! [1-9]\b)"
-            rules.append(Rule(f"{family}-{version}-or-later", "copyleft", f"{identifier} or_later"))
-            rules.append(Rule(f"{family}-{version}-only", "copyleft", identifier))
-        sentences[family.lower()] = f"{_UNDER}(?:gnu )?{name}(?!{_VERSION}[0-9])"
-        rules.append(Rule(family, "copyleft", family.lower()))
-    return Catalog(["gpl"], sentences, rules)
-
-
-def _commons_licenses() -> Catalog:
-    sentences, rules = {}, []
-    any_condition = "|".join([*_COMMONS, *_COMMONS.values()])
-    for conditions in (["nc", "nd"], ["nc", "sa"], ["nc"], ["nd"], ["sa"], []):
-        identifier = "_".join(["cc_by", *conditions])
-        spelled = "".join(f" (?:{condition}|{_COMMONS[condition]})" for condition in conditions)
-        sentences[identifier] = rf"(?:cc by|creative commons attribution){spelled}(?! (?:{any_condition})\b)"
-        category = "restricted" if {"nc", "nd"} & {*conditions} else "copyleft" if conditions else "permissive"
-        rules.append(Rule(identifier.upper().replace("_", "-"), category, identifier))
-    return Catalog(["commons", "cc by", "cc-by"], sentences, rules)
+def _identifier_pattern(identifier: str) -> str:
+    return f"(?:<{re.escape(identifier.rstrip('?'))}(?::[^>]*)?>){'?' * identifier.endswith('?')}"
