@@ -1,3 +1,6 @@
+import random
+from collections import defaultdict
+
 from starsift.llm.line_dedup import drop_frequent_lines
 from starsift.session import settings
 from tests.llm.support import AS_IF_LARGE, assert_clashing_columns_survive, corpus, with_clashing_columns
@@ -23,6 +26,28 @@ def test_a_frequent_line_stays_only_in_the_last_document(spark):
     ]
 
 
+def test_random_texts_lose_the_lines_that_a_plain_count_finds(spark):
+    chooser, holders = random.Random(0), defaultdict(set)
+
+    def line():
+        core = "é" * chooser.choice([0, 14, 15]) + f"ab {chooser.randrange(90)}"
+        padded = chooser.choice(["", "", " ", "\t\r", "\xa0"]) + core + chooser.choice(["", "\f "])
+        return chooser.choice([padded, padded.replace("a", "A"), padded.upper()])
+
+    def stays(doc_id, line):
+        key = line.encode().strip().lower()
+        return len(key.decode()) < 20 or len(holders[key]) < 3 or doc_id == max(holders[key])
+
+    texts = {doc_id: [line() for _ in range(chooser.randint(1, 12))] for doc_id in range(300)}
+    for doc_id, lines in texts.items():
+        for written in lines:
+            holders[written.encode().strip().lower()].add(doc_id)
+    kept = {doc_id: [written for written in lines if stays(doc_id, written)] for doc_id, lines in texts.items()}
+    expected = [(key, "\n".join(kept[key]), len(lines), len(lines) - len(kept[key])) for key, lines in texts.items()]
+    docs = corpus(spark, [(doc_id, "\n".join(lines)) for doc_id, lines in texts.items()])
+    assert rows_of(drop_frequent_lines(docs), *RESULTS) == expected and kept != texts
+
+
 def test_odd_rows_and_a_hot_line(spark):
     twice = "a line of a row that is there twice"
     rows = [(1, f"{NOTICE}\nkept\n" * 50_000), (2, None), (3, ""), (None, NOTICE), (4, twice), (4, twice), (5, twice)]

@@ -1,4 +1,5 @@
 import itertools
+import random
 import zlib
 from collections import defaultdict
 
@@ -33,6 +34,38 @@ def test_the_curve_visits_every_cell_once_and_never_jumps(spark, dimensions, bit
         assert sum(abs(a - b) for a, b in zip(here[1:], there[1:], strict=True)) == 1
 
 
+def plane_curve(order):
+    """The cells of a square in the curve's order: four smaller curves, the first and the last mirrored."""
+    if not order:
+        return [(0, 0)]
+    inner, half = plane_curve(order - 1), 2 ** (order - 1)
+    return [
+        *((y, x) for x, y in inner),
+        *((x, y + half) for x, y in inner),
+        *((x + half, y + half) for x, y in inner),
+        *((2 * half - 1 - y, half - 1 - x) for x, y in inner),
+    ]
+
+
+def test_random_rows_are_placed_as_by_ranking_sorting_and_cutting_by_hand(spark):
+    chooser, shards, total = random.Random(0), 7, 500
+    sources = [None, "hot", "hot", "hot", *"abcdeé"]
+    rows = [(doc_id, chooser.choice(sources), int(chooser.paretovariate(0.5))) for doc_id in range(total)]
+
+    def cell(row, column):
+        keys = sorted((other[column] is not None, other[column] or 0) for other in rows)
+        own = (row[column] is not None, row[column] or 0)
+        return int((keys.index(own) + keys.count(own) / 2) * 16 // total)
+
+    curve = plane_curve(4)
+    along = sorted((curve.index((cell(row, 1), cell(row, 2))), row[0]) for row in rows)
+    runs = itertools.groupby(enumerate(along), lambda placed: placed[0] * shards // total)
+    expected = [(shard, slot, *row) for shard, run in runs for slot, (_, row) in enumerate(run)]
+    docs = table(spark, {"doc_id": "bigint", "source": "string", "size": "bigint"}, *rows)
+    sharded = assign_shards(docs, ["source", "size"], shards, bits=4)
+    assert rows_of(sharded, "shard", "slot", "curve_index", "doc_id") == expected
+
+
 def test_shards_are_compact_in_every_dimension_however_values_are_spread(spark, tmp_path):
     docs = spark.range(1024).selectExpr("id AS doc_id", "exp(id % 32) AS size", "lpad(id div 32, 2, '0') AS source")
     with settings(spark, AS_IF_LARGE):
