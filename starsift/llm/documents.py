@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.validation import require_columns
@@ -13,22 +13,14 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Positions count within one text, so rows that share an id are told apart by a hash of theirs.
 TEXT_KEY = ["doc_id", "version"]
 
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# For sessions that work on a corpus. Spark's default batch holds tens of megabytes of text, and every task keeps
+# several copies of it outside the heap, where nothing spills.
 BATCH_BYTES = 2 << 20
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}
 
 Results = Callable[[Column], dict[str, Column]]
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Have the session hand rows to Python ``BATCH_BYTES`` at a time from now on, unless it names a size of its own.
-
-    Spark's default batch holds tens of megabytes of text, and every task keeps several copies of it outside the heap,
-    where nothing spills. The setting has to last, because it is read only when a lazy result is finally computed.
-    """
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
-
-
 def text_or_empty() -> Column:
     """The column ``text``, with null as the empty string."""
     return F.coalesce("text", F.lit(""))
@@ -78,7 +70,9 @@ def with_findings(docs: DataFrame, findings: DataFrame, results: Results) -> Dat
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is null or not in ``unwanted``."""
     name = unused_name(docs, "unwanted")
-    return docs.join(unwanted.select(F.col("doc_id").alias(name)), F.col("doc_id") == F.col(name), "left_anti")
+    # If the join shuffles, rows without an id are dealt by their text instead of all going to one task.
+    is_unwanted = (F.coalesce("doc_id", F.xxhash64("text")) == F.col(name)) & F.isnotnull("doc_id")
+    return docs.join(unwanted.select(F.col("doc_id").alias(name)), is_unwanted, "left_anti")
 
 
 def without_positions(values: Column, positions: Column) -> Column:

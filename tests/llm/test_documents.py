@@ -1,6 +1,9 @@
 import pyarrow as pa
+from pyspark.sql import functions as F
 
-from starsift.llm.documents import BATCH_BYTES, BATCH_BYTES_SETTING, use_small_batches
+from starsift.llm.documents import BATCH_BYTES, SMALL_BATCHES, without_documents
+from starsift.session import settings
+from tests.llm.support import AS_IF_LARGE, corpus
 
 
 def test_texts_reach_python_in_small_batches_and_a_longer_one_whole(spark):
@@ -9,16 +12,17 @@ def test_texts_reach_python_in_small_batches_and_a_longer_one_whole(spark):
             yield pa.record_batch({"rows": [len(batch)], "bytes": [sum(map(len, batch["text"].to_pylist()))]})
 
     session, longest = spark.newSession(), 3 * BATCH_BYTES
-    use_small_batches(session)
     texts = session.range(5001, numPartitions=1).selectExpr(f"repeat('x', if(id = 0, {longest}, 2000)) AS text")
-    first, *others = texts.mapInArrow(measure, "rows bigint, bytes bigint").collect()
+    with settings(session, SMALL_BATCHES):
+        first, *others = texts.mapInArrow(measure, "rows bigint, bytes bigint").collect()
     assert tuple(first) == (1, longest)
     assert sum(batch.rows for batch in others) == 5000
     assert max(batch.bytes for batch in others) <= BATCH_BYTES + 2000
 
 
-def test_a_batch_size_that_the_session_names_stays(spark):
-    session = spark.newSession()
-    session.conf.set(BATCH_BYTES_SETTING, "32m")
-    use_small_batches(session)
-    assert session.conf.get(BATCH_BYTES_SETTING) == "32m"
+def test_rows_without_an_id_are_kept_and_spread_over_the_tasks(spark):
+    docs = corpus(spark, [(1, "gone"), *((None, f"text {n}") for n in range(400))])
+    unwanted = docs.selectExpr("coalesce(doc_id, xxhash64(text)) AS doc_id")
+    with settings(spark, AS_IF_LARGE):
+        sizes = dict(without_documents(docs, unwanted).groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(sizes) == 400 and max(sizes) < 150

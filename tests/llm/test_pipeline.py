@@ -67,6 +67,15 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, folder):
     assert [key for key, count in encoded if not count] == [500]
 
 
+def test_without_labels_or_benchmark_items_all_documents_stay_and_the_session_is_as_it_was(spark, tmp_path):
+    table(spark, {"doc_id": "bigint", "toxic": "int"}).write.parquet(f"{tmp_path}/labels.parquet")
+    table(spark, {"item_id": "bigint", "text": "string"}).write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs, before = corpus(spark, ROWS), spark.conf.getAll
+    for stage in (corpus_pipeline.drop_toxic_documents, corpus_pipeline.drop_benchmark_leaks):
+        assert rows_of(stage(spark, docs, str(tmp_path))) == rows_of(docs)
+    assert spark.conf.getAll == before
+
+
 def test_a_run_equals_its_stages_and_leaves_only_its_result_on_disk(spark, tmp_path):
     tables = data_folder("sf0.001")
     docs = queries.read(spark, tables, "documents")
