@@ -3,10 +3,9 @@
     spark-submit --conf spark.checkpoint.dir=hdfs:///tmp/starsift corpus_pipeline.py TABLES OUTPUT
 
 ``TABLES`` is a folder with ``documents``, ``labels`` and ``benchmark``, as ``starsift.llm.queries`` describes them.
-Every stage sees all that the one before it kept, and all but the last return the columns that they were given. Null,
-empty and very long texts, repeated rows and empty tables are treated as ``starsift.llm`` states.
-
-Stages that hand texts to Python lower the session's Arrow batch size for good, unless it has been set explicitly.
+Every stage sees all that the one before it kept. All but the last return the columns that they were given, also those
+named like an operator's own results, and change none but ``text`` and ``n_chars``. Null, empty and very long texts,
+repeated rows and empty tables are treated as ``starsift.llm`` states.
 """
 
 import argparse
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.llm import decontamination, line_dedup, queries, simhash, toxicity
-from starsift.llm.documents import use_small_batches
+from starsift.llm.documents import SMALL_BATCHES
 from starsift.plans.reuse import materialize_steps, scratch_scope
 from starsift.plans.sizing import spread
 from starsift.schemas import quoted
@@ -25,7 +24,6 @@ from starsift.sources.files import write_table
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn a lexicon from the labelled documents and drop those that it rejects. Without labels, all stay."""
-    use_small_batches(spark)
     docs = spread(docs, "doc_id")
     return toxicity.drop_toxic(docs, queries.learned_lexicon(docs, sf_dir))
 
@@ -43,19 +41,16 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of copies and near copies; texts without words are one."""
-    use_small_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item. With an empty benchmark, all stay."""
-    use_small_batches(spark)
     return decontamination.drop_contaminated(docs, queries.read(spark, sf_dir, "benchmark"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per document with its packed ``token_ids``, their number, and digests of them and of their decoding."""
-    use_small_batches(spark)
     return queries.encoded_with_digests(docs)
 
 
@@ -90,8 +85,9 @@ def main() -> None:
     parser.add_argument("tables")
     parser.add_argument("output")
     arguments = parser.parse_args()
+    spark = build_session("corpus pipeline", settings=SMALL_BATCHES)
     with scratch_scope():
-        write_table(run(build_session("corpus pipeline"), arguments.tables), arguments.output)
+        write_table(run(spark, arguments.tables), arguments.output)
 
 
 if __name__ == "__main__":
