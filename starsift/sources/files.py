@@ -1,11 +1,13 @@
 """Stage tables as Parquet or headed CSV, and reports as JSON or text.
 
 A path that ends in ``.csv`` is CSV; any other is Parquet. Parquet is the better choice between stages: CSV cannot
-tell an empty string from null, and a CSV file with line breaks inside values must be read by a single task.
+tell an empty string from null, and a large CSV file takes an extra pass to be read by several tasks.
 """
 
 import json
+import math
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +16,10 @@ from pyspark.sql.types import StructType
 from starsift.functions.arrays import empty_strings
 from starsift.functions.numbers import nan_to_null
 from starsift.plans.ranking import number_rows
+from starsift.plans.reuse import materialize_steps
 from starsift.schemas import Schema, ddl, quoted
-from starsift.sources import filesystem
+from starsift.sources import csv_files, filesystem
+from starsift.sources.csv_files import LF, column_name
 from starsift.validation import InvalidInputError, require_columns
 
 LIST_SEPARATOR = ", "
@@ -23,17 +27,11 @@ LIST_SEPARATOR = ", "
 _LIST_TYPE = "array<string>"
 
 # Types whose cells are read as text and parsed here. Spark's own parser would round or regroup a malformed number.
-_CSV_CELL_TYPES = {_LIST_TYPE: "string", "int": "string", "bigint": "string"}
+_CSV_CELL_TYPES = {_LIST_TYPE: "string", "int": "string", "bigint": "string", "double": "string"}
 # Some tools write whole numbers as "3.0" if a column has gaps.
 _WHOLE_NUMBER = r"\A *([+-]?[0-9]+)(?:\.0*)? *\z"
-
-# RFC 4180: a quote inside a value is doubled, a backslash is an ordinary character, and padding is data.
-_CSV_DIALECT = {
-    "header": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+_DECIMAL_NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+_NOT_FINITE = r"(?i)\A *+(?:nan|[+-]?inf(?:inity)?) *+\z"
 
 
 def is_csv(path: str) -> bool:
@@ -52,11 +50,6 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(spark, f"{path}/_SUCCESS")
 
 
-def column_name(header: str) -> str:
-    """A header as a column name: lower case, without padding or byte order mark."""
-    return header.lstrip("\ufeff").strip().lower()
-
-
 def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
     """A few rows as a constant of the plan, whose size the optimizer knows and which needs no Python worker."""
     records = json.dumps([dict(zip(schema, row, strict=True)) for row in rows], default=str)
@@ -78,44 +71,57 @@ def read_table(
     If the table lacks the column named by ``position``, it is added and numbers the rows in file order.
     """
     require_path(spark, path)
-    stored = _scan_csv(spark, path, schema) if as_csv or is_csv(path) else spark.read.parquet(path)
-    columns = [_as_declared(name, stored_type, schema) for name, stored_type in stored.dtypes]
-    table = stored.select(*columns)
-    require_columns(table, (name for name in required if name != position), path)
+    required = [name for name in required if name != position]
+    if not as_csv and not is_csv(path):
+        stored = spark.read.parquet(path)
+    elif ending := csv_files.ending_for_whole_files(spark, path):
+        stored = csv_files.scan_whole_files(spark, path, ending, partial(_cell_types, schema))
+    else:
+        return materialize_steps(spark, lambda: _read_in_splits(spark, path, schema, required, position))
+    table = _conformed(stored, schema)
+    require_columns(table, required, path)
+    if position is None or position in table.columns:
+        return table
+    place = F.struct(csv_files.file_name(), "_metadata.file_block_start", F.monotonically_increasing_id())
+    return number_rows(_conformed(stored.withColumn("_place", place), schema), ["_place"], position).drop("_place")
+
+
+def _read_in_splits(
+    spark: SparkSession, path: str, schema: Schema, required: Iterable[str], position: str | None
+) -> DataFrame:
+    records = csv_files.scan_in_splits(spark, path, partial(_cell_types, schema))
+    table = _conformed(records.select("cells.*"), schema)
+    require_columns(table, required, path)
     if position is None or position in table.columns:
         return table
-    file_name = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
-    place = F.struct(file_name, "_metadata.file_block_start", F.monotonically_increasing_id())
-    return number_rows(stored.select(*columns, place.alias("_place")), ["_place"], position).drop("_place")
+    return _conformed(records.select("cells.*", F.col("record_no").alias(position)), schema)
+
+
+def _cell_types(schema: Schema, headers: Sequence[str]) -> Schema:
+    declared = (schema.get(column_name(header), "string") for header in headers)
+    return {header: _CSV_CELL_TYPES.get(kind, kind) for header, kind in zip(headers, declared, strict=True)}
+
+
+def _conformed(stored: DataFrame, schema: Schema) -> DataFrame:
+    return stored.select(*(_as_declared(header, stored_type, schema) for header, stored_type in stored.dtypes))
 
 
 def _as_declared(header: str, stored_type: str, schema: Schema) -> Column | str:
-    name = column_name(header)
+    name, cell = column_name(header), F.col(quoted(header))
     declared = schema.get(name, stored_type)
     if declared == stored_type:
-        return quoted(header) if name == header else F.col(quoted(header)).alias(name)
+        return quoted(header) if name == header else cell.alias(name)
     if declared == _LIST_TYPE:
-        return F.coalesce(F.split(quoted(header), LIST_SEPARATOR), empty_strings()).alias(name)
-    cell = F.col(quoted(header))
-    if stored_type == "string" and declared in ("int", "bigint"):
-        malformed = F.raise_error(F.concat(F.lit(f"{name} is not a whole number: "), cell))
-        number = F.coalesce(F.regexp_extract(cell, _WHOLE_NUMBER, 1).try_cast(declared), malformed)
-        return F.when(F.isnotnull(cell), number).alias(name)
-    return cell.cast(declared).alias(name)
-
-
-def _scan_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """Only the header line is inspected; types come from ``schema`` and are never guessed from the data."""
-    first_line = spark.read.text(path, lineSep="\n").first()
-    if first_line is None:
-        raise InvalidInputError(f"{path} is empty")
-    # Left to detect the line ending, the parser would also rewrite carriage returns inside values.
-    line_ending = {} if first_line.value.endswith("\r") else {"lineSep": "\n"}
-    options = {**_CSV_DIALECT, **line_ending, "multiLine": "true"}
-    headers = spark.read.options(**options).csv(path).columns
-    declared = (schema.get(column_name(header), "string") for header in headers)
-    cells = {header: _CSV_CELL_TYPES.get(kind, kind) for header, kind in zip(headers, declared, strict=True)}
-    return spark.read.options(**options, mode="FAILFAST", enforceSchema="false").csv(path, ddl(cells))
+        return F.coalesce(F.split(cell, LIST_SEPARATOR), empty_strings()).alias(name)
+    if stored_type != "string" or declared not in _CSV_CELL_TYPES:
+        return cell.cast(declared).alias(name)
+    if declared == "double":
+        value, kind = cell.try_cast(declared), "decimal"
+        number = F.when(cell.rlike(_DECIMAL_NUMBER) & (F.abs(value) < math.inf) | cell.rlike(_NOT_FINITE), value)
+    else:
+        number, kind = F.regexp_extract(cell, _WHOLE_NUMBER, 1).try_cast(declared), "whole"
+    malformed = F.raise_error(F.concat(F.lit(f"{name} is not a {kind} number: "), cell))
+    return F.when(F.isnotnull(cell), F.coalesce(number, malformed)).alias(name)
 
 
 def write_table(frame: DataFrame, path: str) -> None:
@@ -129,9 +135,10 @@ def write_table(frame: DataFrame, path: str) -> None:
 def write_and_reopen(frame: DataFrame, path: str) -> DataFrame:
     """Overwrite an output and return it as stored, so that later steps do not compute ``frame`` again."""
     write_table(frame, path)
+    spark, schema = frame.sparkSession, dict(frame.dtypes)
     if is_csv(path):
-        return read_table(frame.sparkSession, path, dict(frame.dtypes))
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+        return _conformed(csv_files.scan_whole_files(spark, path, LF, partial(_cell_types, schema)), schema)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
@@ -143,7 +150,7 @@ def write_csv(frame: DataFrame, path: str) -> None:
         return nan_to_null(quoted(name)).alias(name) if data_type in ("double", "float") else quoted(name)
 
     cells = frame.select(*(cell(name, data_type) for name, data_type in frame.dtypes))
-    _overwriting(cells, path).options(**_CSV_DIALECT, lineSep="\n").csv(path)
+    _overwriting(cells, path).options(**csv_files.DIALECT, header="true", lineSep=LF).csv(path)
 
 
 def write_json_report(report: DataFrame, path: str) -> None:
