@@ -1,6 +1,8 @@
 """The few folder operations that DataFrame readers and writers lack, on any file system that Spark can reach."""
 
+import posixpath
 import uuid
+from typing import ClassVar
 from urllib.parse import urlsplit
 
 from py4j.java_gateway import JavaObject
@@ -38,6 +40,12 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def modified_at(spark: SparkSession, path: str) -> float:
+    """When a file or folder was last changed, in seconds since 1970."""
+    system, location = _resolve(spark, path)
+    return system.getFileStatus(location).getModificationTime() / 1000
+
+
 def count_matches(spark: SparkSession, pattern: str) -> int:
     """How many files and folders a glob pattern names."""
     system, location = _resolve(spark, pattern)
@@ -63,9 +71,14 @@ def is_read_by(frame: DataFrame, folder: str) -> bool:
 class OwnedFolder:
     """A uniquely named folder that this object created. Nothing else is ever moved or removed."""
 
+    # The folders that this process had to make in order to publish inside them.
+    _made_parents: ClassVar[set[str]] = set()
+
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         self._spark = spark
         self._name = f"{prefix}-{uuid.uuid4().hex}"
+        self._mark = f"_made-as-{self._name}"
+        self._published_as = None
         self.path = f"{parent.rstrip('/')}/{self._name}"
         self._system, self._location = _resolve(spark, self.path)
         self._system.mkdirs(self._location)
@@ -75,6 +88,10 @@ class OwnedFolder:
         _, location = _resolve(self._spark, target)
         if self._system.exists(location):
             raise FileExistsError(f"another writer has created {target}")
+        self._system.createNewFile(_resolve(self._spark, f"{self.path}/{self._mark}")[1])
+        if not self._system.exists(location.getParent()):
+            self._system.mkdirs(location.getParent())
+            self._made_parents.add(posixpath.dirname(target))
         if not self._system.rename(self._location, location):
             raise OSError(f"could not rename {self.path} to {target}")
         # If another writer took the name at the same moment, the file system put this folder inside theirs.
@@ -82,6 +99,18 @@ class OwnedFolder:
         if self._system.exists(nested):
             self._location = nested
             raise FileExistsError(f"another writer has created {target}")
+        self._published_as = target
+
+    def withdraw(self) -> None:
+        """Remove the published folder. If its mark is gone, some other folder has taken the name, and that stays."""
+        if not self._published_as or not is_file(self._spark, f"{self._published_as}/{self._mark}"):
+            return
+        _, location = _resolve(self._spark, self._published_as)
+        self._system.delete(location, True)
+        parent = posixpath.dirname(self._published_as)
+        if parent in self._made_parents and not list_names(self._spark, parent):
+            self._system.delete(location.getParent(), False)
+            self._made_parents.discard(parent)
 
     def remove(self) -> None:
         """Remove the folder, unless it has been published."""

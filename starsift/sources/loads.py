@@ -1,33 +1,58 @@
 """Parquet tables that grow by all-or-nothing loads."""
 
 import math
-from collections.abc import Callable, Sequence
+import time
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.plans.ranking import Order, keep_first
 from starsift.schemas import BANKS, REVIEW_FACTS, Schema, ddl
-from starsift.sources.files import constant_table
-from starsift.sources.filesystem import OwnedFolder, list_names, total_bytes
+from starsift.sources.files import constant_table, require_path
+from starsift.sources.filesystem import OwnedFolder, exists, list_names, modified_at, total_bytes
 
 LOAD_ID = "load_id"
 MERGE_FROM = 8
 BUCKET_BYTES = 64 << 20
+READER_SECONDS_SETTING = "spark.starsift.readerSeconds"
 
+_DEFAULT_READER_SECONDS = 3600
 _BUCKET = "key_bucket"
 
 
+class Run(NamedTuple):
+    """The consecutive loads that one folder holds."""
+
+    first: int
+    last: int
+
+
+@dataclass
+class _Published:
+    folder: OwnedFolder
+    superseded_at: float = math.inf
+
+
+# By table, the folders that this process has written and not yet removed.
+_published: dict[str, dict[Run, _Published]] = defaultdict(dict)
+
+
 class AppendOnlyTable:
-    """An ordinary Parquet table partitioned by ``load_id``, which counts the loads from 0.
+    """Parquet files in one folder per load, ``load_id=<n>``, counted from 0.
 
     A load is written to a folder that readers ignore and is then renamed into place, so they see all of it or
     none. This needs a file system that renames folders atomically, as HDFS, NFS and hierarchical cloud stores do.
 
-    ``compact`` copies runs of small loads into ``_merged/<first>-<last>``, which ``read`` then takes instead. If the
-    table has a ``key`` column, a large run is cut into buckets by its hash. Looking up a few keys then opens one
-    bucket per key and run, however long the history is.
+    ``compact`` copies runs of small loads into ``merged/<first>/<last>``. A read starts at load 0 and always takes
+    the longest run that begins where the last one ended, so it never lists what has been superseded. If the table has
+    a ``key`` column, a large run is cut into buckets by its hash. Looking up a few keys then opens one bucket per key
+    and run, however long the history is.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema, key: str | None = None):
@@ -36,19 +61,53 @@ class AppendOnlyTable:
         self.schema = schema
         self.key = key
 
-    def load_ids(self) -> list[int]:
-        """The completed loads, oldest first."""
-        prefix = f"{LOAD_ID}="
-        names = list_names(self.spark, self.path)
-        return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+    def load_count(self) -> int:
+        """How many loads have been completed, which is also the id of the next one."""
+        return _load_count(self._runs())
 
-    def read(self) -> DataFrame:
-        """The rows of all loads completed so far, with their ``load_id``."""
-        return self._read_runs(self._runs(self.load_ids()))
+    def read(self, from_load: int = 0) -> DataFrame:
+        """The rows of the loads completed so far, from the given one on, with their ``load_id``."""
+        rows = self._read_runs([run for run in self._runs() if run.last >= from_load])
+        return rows.where(F.col(LOAD_ID) >= from_load) if from_load else rows
 
     def read_last_load(self) -> DataFrame:
         """The rows of the newest load, if there is one."""
-        return self._read_runs([(load_id, load_id) for load_id in self.load_ids()[-1:]])
+        return self._read_runs([Run(run.last, run.last) for run in self._runs()[-1:]])
+
+    def append(self, rows: DataFrame) -> int:
+        """Add ``rows`` as one load and return how many there were."""
+        return self.append_from(lambda stored: rows)
+
+    def append_from(self, new_rows: Callable[[DataFrame], DataFrame], keys: DataFrame | None = None) -> int:
+        """Add ``new_rows(stored)`` as one load and return how many there were. No rows make no load.
+
+        Given a table of ``keys``, ``stored`` has all rows with one of them, and lacks the buckets that can hold none.
+
+        If another writer completes a load meanwhile, the rows were chosen from an outdated table: nothing is
+        added, and ``FileExistsError`` tells the caller to try again.
+        """
+        runs, written = self._runs(), Observation()
+        rows = self._typed(new_rows(self._read_runs(runs, keys)))
+        with self._staging() as staging:
+            rows.observe(written, F.count("*").alias("rows")).write.mode("append").parquet(staging.path)
+            if count := written.get["rows"]:
+                self._publish_load(staging, runs)
+            return count
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], bucket_bytes: int = BUCKET_BYTES) -> None:
+        """Replace all rows by ``change(stored)``, which keeps their ``load_id``. Readers see all of that or none.
+
+        A rewrite counts as a load without rows, and like any load is refused if another writer has overtaken it.
+        """
+        runs = self._runs()
+        rows = self._typed(change(self._read_runs(runs)), LOAD_ID)
+        if not runs:
+            return
+        with self._staging() as staging, self._staging() as no_rows:
+            self._write_merged(rows, math.ceil(sum(map(self._bytes, runs)) / bucket_bytes), staging)
+            self._publish_load(no_rows, runs)
+            self._publish(staging, Run(0, _load_count(runs)))
+        self.expire()
 
     def compact(
         self,
@@ -60,72 +119,100 @@ class AppendOnlyTable:
 
         No folder is merged unless the result is at least twice as large. A large history is thus never rewritten for
         a few small loads, and both the rewrites of a row and the folders of a read grow only logarithmically.
+        Whatever is due then expires.
         """
-        runs = self._runs(self.load_ids())
-        if len(runs) < merge_from:
-            return
-        sizes = [total_bytes(self.spark, self._folder(*run)) for run in runs]
+        runs = self._runs()
         starts = range(len(runs) - merge_from + 1)
-        chosen = next((runs[start:] for start in starts if 2 * max(sizes[start:]) <= sum(sizes[start:])), None)
-        if chosen is None:
-            return
-        rows = condense(self._read_runs(chosen)) if condense else self._read_runs(chosen)
-        buckets = math.ceil(sum(sizes[-len(chosen) :]) / bucket_bytes)
-        if self.key and buckets > 1:
-            placed = rows.withColumn(_BUCKET, self._bucket(buckets))
-            writer = placed.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET)
-        else:
-            writer = rows.hint("rebalance").write
-        staging = OwnedFolder(self.spark, f"{self.path}/_merged", prefix="_staging")
+        sizes = list(map(self._bytes, runs)) if starts else []
+        start = next((start for start in starts if 2 * max(sizes[start:]) <= sum(sizes[start:])), None)
+        if start is not None:
+            rows, buckets = self._read_runs(runs[start:]), math.ceil(sum(sizes[start:]) / bucket_bytes)
+            with self._staging() as staging:
+                self._write_merged(condense(rows) if condense else rows, buckets, staging)
+                self._publish(staging, Run(runs[start].first, runs[-1].last))
+        self.expire()
+
+    def expire(self) -> None:
+        """Remove this process's own folders once they have been superseded for ``spark.starsift.readerSeconds``.
+
+        A read that takes no longer than that keeps all its files. No new read touches them, so a stop halfway loses
+        nothing. The newest load always stays, and so does whatever another process wrote: see ``superseded_folders``.
+        """
+        live, own, now = self._runs(), _published[self.path], time.monotonic()
+        for run in [run for run in own if run not in live and run.first < _load_count(live) - 1]:
+            own[run].superseded_at = min(own[run].superseded_at, now)
+            if now - own[run].superseded_at >= self._reader_seconds():
+                own.pop(run).folder.withdraw()
+
+    def superseded_folders(self) -> list[str]:
+        """Every folder, whoever wrote it, that has been superseded for so long that it can safely be deleted."""
+        loads = [Run(load_id, load_id) for load_id in self._numbered(self.path, f"{LOAD_ID}=")]
+        merged = [run for first in self._numbered(f"{self.path}/merged") for run in self._merged_from(first)]
+        settled_before, newest = time.time() - self._reader_seconds(), self.load_count() - 1
+        folders, covered_to = [], -1
+        for run in sorted(loads + merged, key=lambda run: (run.first, -run.last)):
+            if run.last <= covered_to and run.first < newest:
+                folders.append(self._folder(run))
+            elif run.first < run.last and modified_at(self.spark, self._folder(run)) <= settled_before:
+                covered_to = run.last
+        return folders
+
+    def _reader_seconds(self) -> float:
+        return float(self.spark.conf.get(READER_SECONDS_SETTING, str(_DEFAULT_READER_SECONDS)))
+
+    @contextmanager
+    def _staging(self) -> Iterator[OwnedFolder]:
+        folder = OwnedFolder(self.spark, self.path, prefix="_staging")
         try:
-            writer.mode("append").parquet(staging.path)
-            staging.publish_as(self._folder(chosen[0][0], chosen[-1][1]))
+            yield folder
         finally:
-            staging.remove()
+            folder.remove()
 
-    def append(self, rows: DataFrame) -> int:
-        """Add ``rows`` as one load and return how many there were."""
-        return self.append_from(lambda stored: rows)
+    def _publish_load(self, staging: OwnedFolder, seen: list[Run]) -> None:
+        load_id = _load_count(seen)
+        # The name alone would not tell, as the other writer's load may have been merged and removed by now.
+        if self.load_count() != load_id:
+            raise FileExistsError(f"another writer has added a load to {self.path}")
+        self._publish(staging, Run(load_id, load_id))
 
-    def append_from(self, new_rows: Callable[[DataFrame], DataFrame], keys: DataFrame | None = None) -> int:
-        """Add ``new_rows(stored)`` as one load and return how many there were. No rows make no load.
+    def _publish(self, staging: OwnedFolder, run: Run) -> None:
+        staging.publish_as(self._folder(run))
+        _published[self.path][run] = _Published(staging)
 
-        Given a table of ``keys``, ``stored`` has all rows with one of them, and lacks the buckets that can hold none.
+    def _typed(self, rows: DataFrame, *others: str) -> DataFrame:
+        return rows.selectExpr(*(f"cast({name} as {kind}) AS {name}" for name, kind in self.schema.items()), *others)
 
-        If another writer completes a load meanwhile, the rows were chosen from an outdated table: nothing is
-        added, and ``FileExistsError`` tells the caller to try again.
-        """
-        load_ids = self.load_ids()
-        rows = new_rows(self._read_runs(self._runs(load_ids), keys))
-        typed = rows.selectExpr(*(f"cast({name} as {data_type}) AS {name}" for name, data_type in self.schema.items()))
-        written = Observation()
-        staging = OwnedFolder(self.spark, self.path, prefix="_staging")
-        try:
-            typed.observe(written, F.count("*").alias("rows")).write.mode("append").parquet(staging.path)
-            count = written.get["rows"]
-            if count:
-                next_id = max(load_ids, default=-1) + 1
-                staging.publish_as(self._folder(next_id, next_id))
-            return count
-        finally:
-            staging.remove()
+    def _write_merged(self, rows: DataFrame, buckets: int, staging: OwnedFolder) -> None:
+        if self.key and buckets > 1:
+            placed = rows.withColumn(_BUCKET, self._bucket(buckets))
+            writer = placed.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET)
+        else:
+            writer = rows.hint("rebalance").write
+        writer.mode("append").parquet(staging.path)
 
-    def _runs(self, load_ids: list[int]) -> list[tuple[int, int]]:
-        """The first and last load of each of the fewest folders that hold every load once."""
-        names = (name for name in list_names(self.spark, f"{self.path}/_merged") if name[0].isdigit())
-        merged = [tuple(map(int, name.split("-"))) for name in names]
+    def _runs(self) -> list[Run]:
+        """The fewest folders that hold every load once, oldest first."""
         runs = []
-        for first, last in sorted([*merged, *zip(load_ids, load_ids, strict=True)], key=lambda run: (run[0], -run[1])):
-            if not runs or first > runs[-1][1]:
-                runs.append((first, last))
-        return runs
+        while True:
+            single = Run(_load_count(runs), _load_count(runs))
+            run = max(self._merged_from(single.first), default=single)
+            if run == single and not exists(self.spark, self._folder(single)):
+                return runs
+            runs.append(run)
 
-    def _read_runs(self, runs: list[tuple[int, int]], keys: DataFrame | None = None) -> DataFrame:
+    def _merged_from(self, first: int) -> list[Run]:
+        return [Run(first, last) for last in self._numbered(f"{self.path}/merged/{first}")]
+
+    def _numbered(self, folder: str, prefix: str = "") -> list[int]:
+        names = (name.removeprefix(prefix) for name in list_names(self.spark, folder) if name.startswith(prefix))
+        return [int(name) for name in names if name.isdecimal()]
+
+    def _read_runs(self, runs: list[Run], keys: DataFrame | None = None) -> DataFrame:
         columns = {**self.schema, LOAD_ID: "bigint"}
         parts = []
-        if loads := [self._folder(first, last) for first, last in runs if first == last]:
+        if loads := [self._folder(run) for run in runs if run.first == run.last]:
             parts.append(self.spark.read.schema(ddl(columns)).option("basePath", self.path).parquet(*loads))
-        merged = [self._folder(first, last) for first, last in runs if first < last]
+        merged = [self._folder(run) for run in runs if run.first < run.last]
         if folders := merged if keys is None else self._buckets_holding(keys, merged):
             parts.append(self.spark.read.schema(ddl(columns)).parquet(*folders, recursiveFileLookup=True))
         return reduce(DataFrame.unionByName, parts) if parts else constant_table(self.spark, [], columns)
@@ -147,8 +234,16 @@ class AppendOnlyTable:
         buckets = [f"{path}/{name}" for path, names in cut.items() for name in sorted(names & wanted)]
         return [path for path, names in cut.items() if not names] + buckets
 
-    def _folder(self, first: int, last: int) -> str:
-        return f"{self.path}/{LOAD_ID}={first}" if first == last else f"{self.path}/_merged/{first}-{last}"
+    def _bytes(self, run: Run) -> int:
+        return total_bytes(self.spark, self._folder(run))
+
+    def _folder(self, run: Run) -> str:
+        first, last = run
+        return f"{self.path}/{LOAD_ID}={first}" if first == last else f"{self.path}/merged/{first}/{last}"
+
+
+def _load_count(runs: list[Run]) -> int:
+    return runs[-1].last + 1 if runs else 0
 
 
 class KeyedTable:
@@ -186,3 +281,11 @@ class Warehouse:
         self.path = path
         self.banks = AppendOnlyTable(spark, f"{path}/banks", BANKS)
         self.reviews = AppendOnlyTable(spark, f"{path}/reviews", REVIEW_FACTS, key="review_id")
+
+
+def loaded_warehouse(spark: SparkSession, path: str) -> Warehouse:
+    """The warehouse in a folder, or ``FileNotFoundError`` unless both its tables are there."""
+    warehouse = Warehouse(spark, path)
+    for table in (warehouse.banks, warehouse.reviews):
+        require_path(spark, table.path)
+    return warehouse

@@ -10,7 +10,7 @@ from starsift.operators.theme_stats import by_mentions, mention_counts
 from starsift.operators.themes import Taxonomy, assign_themes
 from starsift.operators.trends import daily_sentiment, negative_mentions
 from starsift.schemas import Schema
-from starsift.sources.loads import LOAD_ID, AppendOnlyTable, KeyedTable
+from starsift.sources.loads import AppendOnlyTable, KeyedTable
 from starsift.streaming.runner import start, state_settings
 
 DAILY_SENTIMENT: Schema = {
@@ -48,10 +48,13 @@ def stream_daily_sentiment(
     return start(days, lambda changed, batch_id: table.upsert(changed), checkpoint, interval, "update", state)
 
 
+def _theme_counts(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(AppendOnlyTable(spark, path, THEME_RANKING), ["bank_name", "theme"])
+
+
 def current_theme_ranking(spark: SparkSession, path: str) -> DataFrame:
     """The latest ranking that ``stream_top_themes`` has published."""
-    counts = AppendOnlyTable(spark, path, THEME_RANKING).read_last_load()
-    return counts.where("theme_rank IS NOT NULL").drop("batch_id", LOAD_ID)
+    return _theme_counts(spark, path).read().where("theme_rank IS NOT NULL").drop("batch_id")
 
 
 def stream_top_themes(
@@ -63,24 +66,33 @@ def stream_top_themes(
     count: int = TOP_THEMES,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Publish each bank's leading themes after every batch.
+    """Publish each bank's leading themes after every batch. A batch writes only the rows that it changes.
 
-    Each publication also holds the counts of the other themes, unranked, since any may come to lead, and the next
-    batch adds to them. Themes are thus matched in an ordinary batch plan, which works for a taxonomy of any size.
+    The table also holds the counts of the other themes, unranked, since any may come to lead, and the next batch adds
+    to them. Themes are thus matched in an ordinary batch plan, which works for a taxonomy of any size.
     """
-    rankings = AppendOnlyTable(reviews.sparkSession, output_path, THEME_RANKING)
+    table = _theme_counts(reviews.sparkSession, output_path)
     group, figures = ["bank_name", "theme"], ["mentions", "negative_mentions"]
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        earlier = rankings.read_last_load().where(F.lit(batch_id > 0))
         # Spark repeats at most the last batch after a stop, and that batch may have been published already.
-        if not earlier.where(F.col("batch_id") == batch_id).isEmpty():
+        if batch_id and not table.log.read_last_load().where(F.col("batch_id") == batch_id).isEmpty():
             return
+        # The first batch of a checkpoint counts from zero, whatever an earlier checkpoint has left.
+        earlier = table.read().withColumn("is_touched", F.lit(not batch_id))
+        kept = earlier if batch_id else earlier.withColumns(dict.fromkeys(figures, F.lit(0)))
         themed = assign_themes(with_banks(batch, banks), taxonomy, "review_text")
-        added = mention_counts(themed, ["bank_name"], negative_mentions()).select(*group, *figures)
-        totals = added.union(earlier.select(*added.columns)).groupBy(*group).sum(*figures).toDF(*added.columns)
+        added = mention_counts(themed, ["bank_name"], negative_mentions()).withColumn("is_touched", F.lit(True))
+        both = added.unionByName(kept, allowMissingColumns=True).groupBy(*group)
+        totals = both.agg(
+            *(F.sum(name).alias(name) for name in figures),
+            F.bool_or("is_touched").alias("is_touched"),
+            F.max("theme_rank").alias("earlier_rank"),
+        )
         rank = F.row_number().over(Window.partitionBy("bank_name").orderBy(*by_mentions()))
-        rankings.append(totals.withColumns({"theme_rank": F.when(rank <= count, rank), "batch_id": F.lit(batch_id)}))
+        ranked = totals.withColumn("theme_rank", F.when((rank <= count) & (F.col("mentions") > 0), rank))
+        changed = ranked.where("is_touched OR NOT theme_rank <=> earlier_rank")
+        table.upsert(changed.withColumn("batch_id", F.lit(batch_id)))
 
     needed = reviews.select("review_id", "bank_id", "review_text", "sentiment_label")
     return start(needed, publish, checkpoint, interval)

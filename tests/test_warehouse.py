@@ -233,5 +233,5 @@ def test_batch_loads_are_merged_and_still_add_each_id_once(spark, tmp_path):
 
     assert [jobs.load_new_reviews(spark, *inputs).reviews_inserted for _ in range(2)] == [1, 0]
     merged = warehouse.reviews.read()
-    assert all(f"/_merged/0-{len(earlier)}/" in path for path in merged.inputFiles())
+    assert all(f"/merged/0/{len(earlier)}/" in path for path in merged.inputFiles())
     assert rows_of(merged, "load_id", "review_id") == [*((n, f"old {n}") for n in earlier), (len(earlier), "new")]
