@@ -19,18 +19,23 @@ def _trimmed(table: DataFrame, *names: str) -> DataFrame:
     return table.withColumns({name: trim_white_space(name) for name in names})
 
 
-def new_banks(app_info: DataFrame, stored_banks: DataFrame, ids_in_use: DataFrame | None = None) -> DataFrame:
-    """Dimension rows for the banks that are not stored yet. The first line of ``app_info`` for a name gives its app.
-
-    New ids lie above every ``bank_id`` of ``stored_banks`` and of ``ids_in_use``, so that a review whose bank is
-    missing from the dimension is never handed to a new bank.
-    """
+def unstored_banks(app_info: DataFrame, stored_banks: DataFrame) -> DataFrame:
+    """Each ``bank_name`` that is not stored yet, with its first ``line`` of ``app_info`` and that line's app."""
     require_columns(app_info, ("line_no", "bank_name", "title"), "app info")
     named = _trimmed(app_info, "bank_name", "title").where("bank_name != ''")
     listed = named.groupBy("bank_name").agg(
         F.min_by("title", "line_no").alias("app_name"), F.min("line_no").alias("line")
     )
-    unseen = listed.join(stored_banks, "bank_name", "left_anti")
+    return listed.join(stored_banks, "bank_name", "left_anti")
+
+
+def new_banks(app_info: DataFrame, stored_banks: DataFrame, ids_in_use: DataFrame | None = None) -> DataFrame:
+    """Dimension rows for the ``unstored_banks``.
+
+    New ids lie above every ``bank_id`` of ``stored_banks`` and of ``ids_in_use``, so that a review whose bank is
+    missing from the dimension is never handed to a new bank.
+    """
+    unseen = unstored_banks(app_info, stored_banks)
     taken = stored_banks.select("bank_id")
     if ids_in_use is not None:
         taken = taken.union(ids_in_use.select("bank_id"))
@@ -83,10 +88,18 @@ def with_usable_id(reviews: DataFrame) -> DataFrame:
     return _trimmed(reviews, "review_id").where("review_id != ''")
 
 
-def to_fact_rows(reviews: DataFrame, directory: DataFrame) -> DataFrame:
-    """Trim the text, set the source and look the bank up in a ``bank_directory``. Unknown banks' reviews drop out."""
+def without_usable_id(reviews: DataFrame) -> DataFrame:
+    """The reviews that no load can take, because their id is null or blank."""
+    return reviews.where(F.coalesce(trim_white_space("review_id"), F.lit("")) == "")
+
+
+def to_fact_rows(reviews: DataFrame, directory: DataFrame, how: str = "inner") -> DataFrame:
+    """Trim the text, set the source and look the bank up in a ``bank_directory``.
+
+    The reviews of unknown banks drop out, unless ``how`` asks for a left join.
+    """
     trimmed = _trimmed(reviews.drop("bank_name", "bank_id"), "review_text", "bank_code")
-    known = join_lookup(trimmed, directory, ["bank_code"], "inner", salt_by=[ROW_KEY])
+    known = join_lookup(trimmed, directory, ["bank_code"], how, salt_by=[ROW_KEY])
     return known.withColumn("source", F.lit(REVIEW_SOURCE))
 
 
