@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsift.jobs.logs import write_report
-from starsift.jobs.preprocess import preprocess_reviews
+from starsift.jobs.preprocess import preprocess_reviews, read_processed_reviews
 from starsift.jobs.resources import Resources
-from starsift.jobs.sentiment import SCORED_REVIEWS, run_sentiment_analysis
+from starsift.jobs.sentiment import SCORED_REVIEWS
 from starsift.jobs.warehouse import LoadResult, load_banks, refresh_warehouse
 from starsift.operators import profiling
 from starsift.operators.collection import (
@@ -20,9 +21,10 @@ from starsift.operators.collection import (
     app_info_with_fallback,
     newest_reviews_per_app,
 )
+from starsift.operators.sentiment import score_with_model
 from starsift.plans.ranking import number_rows
 from starsift.plans.reuse import materialize, scratch_scope
-from starsift.plans.sizing import is_small
+from starsift.plans.sizing import is_small, spread
 from starsift.plans.tasks import run_together
 from starsift.schemas import APP_RESPONSES, BANK_APPS, REVIEW_RESPONSES, ROW_KEY
 from starsift.sources.files import read_table, write_and_reopen, write_table
@@ -136,14 +138,17 @@ def collect_and_load_reviews(
     bank_apps_path: str,
     warehouse_path: str,
     output_folder: str,
-    resources: Resources = Resources(),
+    resources: Resources,
     run_date: date | None = None,
 ) -> IngestResult:
     """Take landed store responses all the way into the warehouse: collect, clean, score with the model and load.
 
     Every stage's output stays in ``output_folder``. A rerun, also after a stop, adds only what is still missing. If
     the responses hold no usable review, only banks are loaded.
+
+    A load is never updated, so no other scorer stands in: without a working model, the job fails before it writes.
     """
+    model = resources.load_working_model(spark)
     names = ("app_info", "raw_reviews", "processed_reviews", SCORED_REVIEWS)
     app_info, raw, processed, scored = (f"{output_folder}/{name}" for name in names)
     listings = collect_app_info(spark, app_responses_path, bank_apps_path, f"{app_info}.csv").app_info
@@ -151,7 +156,8 @@ def collect_and_load_reviews(
     collected = collect_reviews(spark, review_responses_path, bank_apps_path, raw).reviews.count()
     kept = preprocess_reviews(spark, raw, processed, run_date).kept_reviews if collected else 0
     if kept:
-        run_sentiment_analysis(spark, processed, output_folder, resources, write_report=False)
+        reviews = spread(read_processed_reviews(spark, processed, "clean_text"), ROW_KEY)
+        write_table(score_with_model(reviews, model).withColumn("analysis_method", F.lit("model")), scored)
         load = refresh_warehouse(spark, scored, app_info, warehouse_path)
     else:
         load = LoadResult(0, 0, load_banks(spark, app_info, warehouse_path))

@@ -4,9 +4,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsift import defaults, schemas
-from starsift.operators.inference import BATCH_SIZE, read_onnx_model
+from starsift.operators.inference import BATCH_SIZE, PROBE_TEXT, read_onnx_model
 from starsift.operators.linear_model import LinearModel
 from starsift.operators.sentiment import Lexicon, SentimentModel
 from starsift.operators.themes import Taxonomy
@@ -41,6 +42,14 @@ class Resources:
         require_rows(weights, self.model)
         return LinearModel(weights)
 
+    def load_working_model(
+        self, spark: SparkSession, batch_size: int = BATCH_SIZE, use_gpu: bool = False
+    ) -> SentimentModel:
+        """The model, once a task has scored a trial text with it."""
+        model = self.load_model(spark, batch_size, use_gpu)
+        model.classify(spark.range(1, numPartitions=1), F.lit(PROBE_TEXT)).collect()
+        return model
+
     def load_lexicon(self, spark: SparkSession) -> Lexicon:
         return Lexicon(_read_or(defaults.starter_lexicon, spark, self.lexicon, schemas.SENTIMENT_LEXICON))
 

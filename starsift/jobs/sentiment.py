@@ -12,7 +12,7 @@ from starsift.functions.labels import DEFAULT_THRESHOLD
 from starsift.jobs.preprocess import read_processed_reviews
 from starsift.jobs.resources import Resources
 from starsift.operators import sentiment
-from starsift.operators.inference import BATCH_SIZE, PROBE_TEXT
+from starsift.operators.inference import BATCH_SIZE
 from starsift.operators.linear_model import LinearModel, fit_weights, prediction_accuracy, with_star_label
 from starsift.operators.reports import sentiment_report
 from starsift.operators.sentiment_stats import sentiment_summary
@@ -80,8 +80,7 @@ def run_sentiment_analysis(
     reviews = spread(read_processed_reviews(spark, input_path, text_column), ROW_KEY)
     if method != "lexicon":
         try:
-            model = resources.load_model(spark, batch_size, use_gpu)
-            model.classify(spark.range(1, numPartitions=1), F.lit(PROBE_TEXT)).collect()
+            model = resources.load_working_model(spark, batch_size, use_gpu)
         except Exception as error:
             logger.warning("The model could not be loaded, so the lexicon scores this run: %s", error)
             method = "lexicon"
