@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from starsift.jobs.resources import Resources
 from starsift.jobs.warehouse import read_app_info, read_scored_reviews
-from starsift.operators import reports
-from starsift.operators.facts import SENTIMENT_COLUMNS, build_review_facts
+from starsift.operators import reports, shifts
+from starsift.operators.facts import SENTIMENT_COLUMNS, build_review_facts, with_banks
 from starsift.operators.words import word_frequencies
 from starsift.plans.reuse import materialize, scratch_scope
 from starsift.plans.sizing import spread
@@ -16,6 +16,7 @@ from starsift.plans.tasks import run_together
 from starsift.schemas import BANKS, THEMED_REVIEWS
 from starsift.sources.files import constant_table, read_table, write_and_reopen, write_table, write_text
 from starsift.sources.filesystem import exists
+from starsift.sources.loads import loaded_warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -84,3 +85,20 @@ def export_bank_insights(
         lambda: write_table(frequencies, f"{output_folder}/word_frequencies.csv"),
     )
     return insights
+
+
+@scratch_scope()
+def detect_sentiment_shifts(
+    spark: SparkSession,
+    warehouse_path: str,
+    output_path: str,
+    resources: Resources = Resources(),
+    penalty: float = shifts.PENALTY,
+) -> DataFrame:
+    """Write when each bank's share of negative reviews changed, and the leading complaint of each period.
+
+    A higher ``penalty`` asks for more evidence before it reports a change.
+    """
+    warehouse = loaded_warehouse(spark, warehouse_path)
+    named = with_banks(spread(warehouse.reviews.read(), "review_id"), warehouse.banks.read())
+    return write_and_reopen(shifts.sentiment_shifts(named, resources.load_taxonomy(spark), penalty), output_path)

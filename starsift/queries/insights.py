@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.jobs import analysis, dashboard, insights
-from starsift.operators import theme_stats, trends
+from starsift.operators import shifts, theme_stats, trends
 from starsift.operators.facts import REVIEW_COLUMNS, SENTIMENT_COLUMNS
 from starsift.operators.sentiment import score_with_lexicon, score_with_model
 from starsift.operators.themes import assign_themes
@@ -82,6 +82,12 @@ def monthly_theme_trends(spark: SparkSession, folder: str) -> DataFrame:
     return trends.monthly_theme_trends(tables.with_banks(tables.themed_stored_reviews()))
 
 
+def detect_sentiment_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods between changes in each bank's share of negative reviews, each with its leading complaint."""
+    tables = Tables(spark, folder)
+    return shifts.sentiment_shifts(tables.with_banks(tables.read("stored_reviews")), tables.taxonomy)
+
+
 def version_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Rating, sentiment and leading complaint for each bank and app version, to find poor releases."""
     tables = Tables(spark, folder)
