@@ -19,6 +19,7 @@ from starsift.jobs import (
     sentiment,
     streams,
     themes,
+    upkeep,
     warehouse,
 )
 from starsift.jobs.resources import Resources
@@ -46,11 +47,15 @@ JOBS = (
     dashboard.build_dashboard_tables,
     insights.export_key_insights,
     insights.export_bank_insights,
+    insights.detect_sentiment_shifts,
     warehouse.load_banks,
     warehouse.load_new_reviews,
     warehouse.refresh_warehouse,
     warehouse.export_warehouse,
     warehouse.report_warehouse,
+    upkeep.rescore_warehouse,
+    upkeep.reconcile_warehouse,
+    upkeep.list_superseded_folders,
     streams.stream_collect_reviews,
     streams.stream_enrich_reviews,
     streams.stream_load_reviews,

@@ -53,14 +53,19 @@ def plain_words(text: str) -> str:
     return f"regexp_extract_all({letters}, '[^{WHITE_SPACE_CLASS}]+')"
 
 
+def cleaned(text: str) -> str:
+    """The text as cleaning leaves it."""
+    no_links = rf"regexp_replace({lowered(text)}, '(http|www\.)[^{WHITE_SPACE_CLASS}]+', '', 'g')"
+    no_emoji = rf"regexp_replace({no_links}, '[\x{{1F300}}-\x{{1F64F}}\x{{1F680}}-\x{{1FAFF}}]', '', 'g')"
+    return f"trim(regexp_replace({no_emoji}, '[^a-z0-9.,!?]+', ' ', 'g'))"
+
+
 def repaired(reviews: str = "raw_reviews") -> str:
     """Every raw row with gaps filled, text cleaned and date parsed, before any is dropped."""
-    no_links = rf"regexp_replace({lowered('review_text')}, '(http|www\.)[^{WHITE_SPACE_CLASS}]+', '', 'g')"
-    no_emoji = rf"regexp_replace({no_links}, '[\x{{1F300}}-\x{{1F64F}}\x{{1F680}}-\x{{1FAFF}}]', '', 'g')"
     return rf"""(
     WITH read AS (
         SELECT * REPLACE ({nan_as_null("rating")}, {trimmed("review_date")} AS review_date),
-               trim(regexp_replace({no_emoji}, '[^a-z0-9.,!?]+', ' ', 'g')) AS clean_text
+               {cleaned("review_text")} AS clean_text
         FROM {reviews}
     ), parsed AS (
         SELECT *,

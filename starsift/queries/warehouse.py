@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starsift.functions.arrays import collect_in_order, empty_strings
 from starsift.functions.labels import LABELS
 from starsift.functions.numbers import nan_to_null
-from starsift.jobs import collect
+from starsift.jobs import collect, upkeep
 from starsift.jobs import warehouse as warehouse_jobs
 from starsift.operators import facts, profiling
 from starsift.operators.facts import REVIEW_COLUMNS, SENTIMENT_COLUMNS
@@ -34,7 +34,7 @@ class WarehouseCopy(Warehouse):
         self.banks.append(tables.read("stored_banks"))
         if with_reviews:
             self.reviews.append(tables.read("stored_reviews"))
-        self._first_new_load = {table: len(table.load_ids()) for table in (self.banks, self.reviews)}
+        self._first_new_load = {table: table.load_count() for table in (self.banks, self.reviews)}
 
     def flag_new(self, table: AppendOnlyTable) -> DataFrame:
         """The rows of one of the two tables, with ``is_new``."""
@@ -119,6 +119,23 @@ def report_warehouse(spark: SparkSession, folder: str, bank_name: str = EXAMPLE_
     )
 
 
+def rescore_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table after scoring every stored review anew with the model, beside its previous sentiment."""
+    tables = Tables(spark, folder)
+    warehouse = Warehouse(spark, f"{tables.output_folder}/warehouse")
+    warehouse.reviews.append(tables.read("stored_reviews"))
+    return upkeep.rescore_warehouse(spark, warehouse.path, f"{tables.output_folder}/report", tables.resources()).reviews
+
+
+def reconcile_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """For every review id, whether the warehouse holds it as the processed reviews have it, and if not, why."""
+    tables = Tables(spark, folder)
+    processed = tables.processed_reviews().select(*REVIEW_COLUMNS)
+    warehouse, reviews = run_together(spark, lambda: WarehouseCopy(tables), lambda: tables.stage("reviews", processed))
+    report = f"{tables.output_folder}/report"
+    return upkeep.reconcile_warehouse(spark, reviews, tables.path("app_info"), warehouse.path, report).statuses
+
+
 def attach_bank_name(spark: SparkSession, folder: str) -> DataFrame:
     """Each raw review's bank name as it was collected and as the app info file has it, to spot mismatches."""
     tables = Tables(spark, folder)

@@ -4,8 +4,12 @@ from starsift.queries.collection_sql import COLLECT_APP_INFO, COLLECT_REVIEWS
 from starsift.queries.shared_sql import (
     FACT_COLUMNS,
     LABEL_COUNTS,
+    NAMES_BY_CODE,
     STORED_REVIEWS,
+    cleaned,
+    fact_candidates,
     model_scores,
+    processed,
     review_facts,
     rounded_half_up,
     trimmed,
@@ -99,6 +103,39 @@ WITH source AS (
 SELECT {FACT_COLUMNS}, bank_name, app_name, is_new FROM reviews LEFT JOIN banks USING (bank_id)
 """
 
+RESCORE_WAREHOUSE = f"""
+WITH texts AS (SELECT review_id AS ingest_seq, {cleaned("review_text")} AS clean_text FROM stored_reviews)
+SELECT r.* REPLACE (s.sentiment_label AS sentiment_label, s.sentiment_score AS sentiment_score),
+       r.sentiment_label AS previous_label, r.sentiment_score AS previous_score,
+       r.sentiment_label IS DISTINCT FROM s.sentiment_label AS label_changed
+FROM stored_reviews r JOIN {model_scores("texts", "clean_text")} s ON review_id = ingest_seq
+"""
+
+RECONCILE_WAREHOUSE = f"""
+WITH processed AS {processed()}, earliest AS (
+    SELECT * FROM {fact_candidates("processed")}
+    QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY review_date, ingest_seq) = 1
+), expected AS (
+    SELECT * FROM earliest LEFT JOIN {NAMES_BY_CODE} USING (code) LEFT JOIN stored_banks USING (bank_name)
+), compared AS (
+    SELECT coalesce(e.review_id, s.review_id) AS id, ingest_seq, s.review_id IS NOT NULL AS is_stored,
+           e.bank_id AS source_bank_id, s.bank_id AS stored_bank_id,
+           [name FOR name IN [
+               if(e.bank_id IS DISTINCT FROM s.bank_id, 'bank_id', NULL),
+               if(e.review_text IS DISTINCT FROM s.review_text, 'review_text', NULL),
+               if(e.rating IS DISTINCT FROM s.rating, 'rating', NULL),
+               if(e.review_date IS DISTINCT FROM s.review_date, 'review_date', NULL)
+           ] IF name IS NOT NULL AND e.review_id = s.review_id] AS differing_columns
+    FROM expected e FULL JOIN {STORED_REVIEWS} s ON e.review_id = s.review_id
+)
+SELECT id AS review_id,
+       CASE WHEN ingest_seq IS NULL THEN 'stored_only'
+            WHEN is_stored THEN if(len(differing_columns) > 0, 'differs', 'equal')
+            WHEN source_bank_id IS NULL THEN 'unknown_bank' ELSE 'not_loaded' END AS status,
+       differing_columns, ingest_seq, source_bank_id, stored_bank_id
+FROM compared
+"""
+
 ATTACH_BANK_NAME = f"""
 SELECT ingest_seq, {trimmed("r.bank_code")} AS bank_code, r.bank_name AS collected_name,
        {trimmed("a.bank_name")} AS bank_name

@@ -31,6 +31,8 @@ WITH_LARGE_INPUT_PLANS = (
     "rating_sentiment_correlation",
     "load_banks",
     "attach_bank_name",
+    "rescore_warehouse",
+    "reconcile_warehouse",
     "bank_rating_summary",
     "reviews_for_bank",
     "stream_load_reviews",
@@ -80,11 +82,12 @@ def test_analysis_equals_its_sql(comparisons, case):
     comparisons[case].result()
 
 
-def test_only_samples_estimates_and_learned_models_lack_sql():
+def test_only_samples_estimates_searches_and_learned_models_lack_sql():
     assert ANALYSES.keys() - STATEMENTS.keys() == {
         "approx_bank_profile",
         "approx_frequent_terms",
         "compare_methods",
+        "detect_sentiment_shifts",
         "discover_review_topics",
         "sample_reviews",
         "train_review_tagger",
