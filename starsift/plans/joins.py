@@ -12,8 +12,9 @@ from starsift.schemas import quoted
 HOT_KEY_ROWS_SETTING = "spark.starsift.hotKeyRows"
 
 _DEFAULT_HOT_KEY_ROWS = 1000
-# Any further key holds less than a thousandth of the rows.
-_MOST_HOT_KEYS = 1000
+# So many keys are split that any further one holds less than a quarter of a task's fair share of the rows.
+_HOT_KEYS_PER_TASK = 4
+_LEAST_HOT_KEYS = 1000
 # Parts fall to tasks by hash, so it takes several per task to even out.
 _PARTS_PER_TASK = 16
 
@@ -54,9 +55,10 @@ def join_skewed(
         return rows.join(lookup, keys, how)
     limit = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
     counts = rows.groupBy(*keys).count() if counts is None else counts
-    tasks = F.least(F.ceil(F.col("count") / limit), F.lit(int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    parts = tasks * _PARTS_PER_TASK
-    hottest = counts.where(F.col("count") > limit).orderBy(F.desc("count")).limit(_MOST_HOT_KEYS)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = F.least(F.ceil(F.col("count") / limit), F.lit(tasks)) * _PARTS_PER_TASK
+    most = max(_HOT_KEYS_PER_TASK * tasks, _LEAST_HOT_KEYS)
+    hottest = counts.where(F.col("count") > limit).orderBy(F.desc("count")).limit(most)
     found = hottest.select(F.struct(*keys).alias("_hot"), parts.cast("int").alias("_parts")).toArrow()
     if not found.num_rows:
         return rows.join(lookup, keys, how)

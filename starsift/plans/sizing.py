@@ -10,6 +10,7 @@ INLINE_ROWS_SETTING = "spark.starsift.inlineRows"
 
 _DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
 _DEFAULT_INLINE_ROWS = 50_000
+_INLINE_ROW_BYTES = 1024
 
 # Spark splits an input well by itself above the first size; below the second, a task is mostly overhead.
 _SPLIT_BYTES_PER_CORE = 8 * 1024 * 1024
@@ -42,10 +43,17 @@ def _broadcast_limit(frame: DataFrame) -> int:
 
 
 def rows_if_few(frame: DataFrame) -> list[Row] | None:
-    """All rows if there are at most ``spark.starsift.inlineRows``, otherwise ``None``. Never fetches more."""
+    """All rows if there are at most ``spark.starsift.inlineRows``, and as many kilobytes, otherwise ``None``.
+
+    Never fetches more: a long row is first sent as nothing but its size.
+    """
     limit = int(frame.sparkSession.conf.get(INLINE_ROWS_SETTING, str(_DEFAULT_INLINE_ROWS)))
-    rows = frame.take(limit + 1)
-    return rows if len(rows) <= limit else None
+    sized = frame.selectExpr("struct(*) AS row").selectExpr("octet_length(to_json(row)) AS bytes", "row")
+    found = sized.selectExpr("bytes", f"if(bytes <= {_INLINE_ROW_BYTES}, row, NULL)").take(limit + 1)
+    if len(found) > limit or sum(size for size, _ in found) > limit * _INLINE_ROW_BYTES:
+        return None
+    rows = [row for _, row in found]
+    return frame.take(limit) if None in rows else rows
 
 
 def rows_if_small(frame: DataFrame) -> list[Row] | None:

@@ -10,7 +10,13 @@ from starsift.plans import reuse
 from starsift.plans.joins import join_lookup, join_skewed, stored_keys_for
 from starsift.plans.lookups import TokenLookup
 from starsift.plans.ranking import number_rows, sample_rows, top_per_group, with_total_before
-from starsift.plans.sizing import BROADCAST_BYTES_SETTING, INLINE_ROWS_SETTING, broadcast_if_small, is_small
+from starsift.plans.sizing import (
+    BROADCAST_BYTES_SETTING,
+    INLINE_ROWS_SETTING,
+    broadcast_if_small,
+    is_small,
+    rows_if_few,
+)
 from starsift.queries.catalog import ANALYSES
 from starsift.session import settings
 from starsift.sources.filesystem import exists
@@ -183,6 +189,15 @@ def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(spark):
         assert is_small(padded) and broadcast_if_small(padded) is None
 
 
+def test_few_rows_are_only_inlined_if_their_bytes_are_few_too(spark):
+    def words(longest):
+        return spark.range(3).selectExpr(f"repeat('x', if(id = 0, {longest}, 1)) AS word", "NULL AS value")
+
+    with settings(spark, {INLINE_ROWS_SETTING: 4}):
+        assert [rows_if_few(words(longest)) for longest in (1, 3000)] == [words(1).collect(), words(3000).collect()]
+        assert rows_if_few(words(5000)) is None
+
+
 def test_scratch_tables_lie_in_the_sessions_shared_folder(spark):
     files = reuse.materialize(spark.range(3)).inputFiles()
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
