@@ -4,9 +4,9 @@ Windows about as long as an item pass over every document, and each gets the 64-
 hashing finds every pair of a window and an item within a Hamming radius, and nothing else proposes a candidate. The
 exact weighted Jaccard similarity of the shingles of the whole item and of the passage there then decides.
 
-Items of similar length share a window length, of at least 70% of theirs, and long windows advance by an eighth of it.
-That loses no alignment, because an item is fingerprinted at every shift. The corpus thus takes about three windows
-a word for items of 14 to 60 words, and under 15 for any benchmark.
+Items of similar length share a window length, typically three quarters of theirs, and a window advances by a quarter
+of its own. That loses no alignment, because an item is fingerprinted at every shift within that stride. The corpus
+thus takes under two windows a word for items of 14 to 60 words, and about ten if items have every possible length.
 """
 
 import re
@@ -118,20 +118,25 @@ def window_lengths(item_lengths: np.ndarray) -> np.ndarray:
     return np.array(ladder)[np.maximum(np.searchsorted(needed, item_lengths, side="right") - 1, 0)]
 
 
-def _stride(window_length: int) -> int:
-    return max(window_length // 8, 1)
+def _stride(window_length: int | np.ndarray) -> np.ndarray:
+    return np.maximum(window_length // 4, 1)
+
+
+def _item_windows(item_lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each item's window length, and the first and the number of the shifts around its middle that are indexed."""
+    lengths = window_lengths(item_lengths)
+    return lengths, (item_lengths - lengths - _stride(lengths) + 1) // 2, _stride(lengths) * (item_lengths > 0)
 
 
 def _indexed_items(benchmark: DataFrame) -> DataFrame:
-    """Each item's words as hashes and weights, and the fingerprint of its window at every shift."""
+    """Each item's words as hashes and weights, and the fingerprint of its window at each indexed shift."""
     characters = character_table("LMN")
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             items = _split(chunk["text"], characters)
-            lengths = window_lengths(items.lengths)
-            shifts = items.lengths - lengths + 1
-            starts = ranges(items.offsets[:-1], shifts)
+            lengths, first_shifts, shifts = _item_windows(items.lengths)
+            starts = ranges(items.offsets[:-1] + first_shifts, shifts)
             fingerprints = items.simhashes(starts, starts + np.repeat(lengths, shifts))
             columns = [
                 chunk["item_id"],
@@ -197,23 +202,27 @@ class _Texts(NamedTuple):
         """For each stretch of words, the bits that are set in over half of its weight.
 
         Votes are differences of running totals, taken a few thousand words at a time so that they stay in the cache.
-        Several counters share a machine word; what overflows from one into the next cancels out in the difference.
+        Several counters share a machine word; what one borrows from the next cancels out in the difference.
         """
-        counter = np.uint16 if HEAVIEST_WORD * (stops - starts).max(initial=0) < 2**16 else np.uint32
-        order, fingerprints = np.argsort(starts // _WORDS_AT_ONCE, kind="stable"), np.empty(len(starts), np.uint64)
-        weight_before = np.append(0, self.weights.cumsum())
-        for first, stop in pairwise(np.unique([0, *np.bincount(starts // _WORDS_AT_ONCE).cumsum()])):
-            some = order[first:stop]
+        counter = np.int16 if HEAVIEST_WORD * (stops - starts).max(initial=0) < 2**15 else np.int32
+        # What each value of a hash's byte adds to its eight counters, at each weight.
+        bits = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(counter)
+        signs = bits.view(np.uint64) - (1 - bits).view(np.uint64)
+        votes = np.concatenate([weight * signs for weight in range(HEAVIEST_WORD + 1)])
+        # Counters that start from their highest value turn negative as soon as the votes are in favour.
+        brink = np.full(4, np.iinfo(counter).max, counter).view(np.uint64)[0]
+
+        slabs, fingerprints = starts // _WORDS_AT_ONCE, np.empty(len(starts), np.uint64)
+        for some in filter(len, np.split(np.argsort(slabs, kind="stable"), np.bincount(slabs).cumsum())):
             firsts, ends = starts[some], stops[some]
             words = slice(firsts.min(), ends.max())
-            votes = np.zeros((words.stop - words.start + 1, 64), counter)
-            votes[1:] = np.unpackbits(self.hashes[words].view(np.uint8)).reshape(-1, 64)
-            totals = votes.view(np.uint64)
-            totals[1:] *= self.weights[words, None].astype(np.uint64)
+            choices = self.hashes[words].view(np.uint8) + np.repeat(256 * self.weights[words].astype(np.intp), 8)
+            totals = votes.take(np.append([0] * 8, choices), axis=0).reshape(-1, 8 * votes.shape[1])
             np.cumsum(totals, axis=0, out=totals)
-            inside = totals.take(ends - words.start, axis=0) - totals.take(firsts - words.start, axis=0)
-            half = ((weight_before[ends] - weight_before[firsts]) // 2).astype(counter)
-            fingerprints[some] = np.packbits(inside.view(counter) > half[:, None]).view(np.uint64)
+            inside = totals.take(ends - words.start, axis=0)
+            inside -= totals.take(firsts - words.start, axis=0)
+            inside += brink
+            fingerprints[some] = np.packbits(inside.view(counter) < 0).view(np.uint64)
         return fingerprints
 
     def shingles(self, starts: np.ndarray, lengths: np.ndarray, widest: int) -> list[np.ndarray]:
@@ -247,12 +256,13 @@ class _Benchmark:
             lists = indexed[name].combine_chunks()
             return lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
 
-        (hashes, lengths), (weights, _), (fingerprints, shifts) = map(flat, ("hashes", "weights", "fingerprints"))
+        (hashes, lengths), (weights, _), (fingerprints, _) = map(flat, ("hashes", "weights", "fingerprints"))
+        windows, first_shifts, shifts = _item_windows(lengths)
         self._matching = matching
         self._items = _Texts(hashes.view(np.uint64), weights, np.append(0, lengths.cumsum()), lengths)
         self._fingerprints = fingerprints.view(np.uint64)
-        self._owners, self._shifts = np.repeat(np.arange(len(shifts)), shifts), ranges(np.zeros_like(shifts), shifts)
-        windows = np.repeat(lengths - shifts + 1, shifts)
+        self._owners, self._shifts = np.repeat(np.arange(len(shifts)), shifts), ranges(first_shifts, shifts)
+        windows = np.repeat(windows, shifts)
         self._by_window = {length: np.flatnonzero(windows == length) for length in np.unique(windows).tolist()}
 
     def search(self, texts: _Texts) -> Iterator[list[np.ndarray]]:

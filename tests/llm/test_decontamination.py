@@ -87,7 +87,7 @@ def test_a_verbatim_item_of_any_length_is_found_at_any_offset_with_radius_zero(s
     found = benchmark_matches(corpus(spark, spelled(texts)), benchmark(spark, spelled(items)), exact)
     assert rows_of(found) == [(key, length, offset, length, 0, 1.0) for key, (length, offset) in enumerate(places)]
     lengths = np.arange(1, 100_000)
-    assert (decontamination.window_lengths(lengths) >= 0.7 * lengths).all()
+    assert (decontamination.window_lengths(lengths) >= 0.64 * lengths).all()
 
 
 def test_short_and_unspaced_items_are_found_but_not_their_neighbours(spark):
