@@ -107,8 +107,8 @@ _SENTENCES = {
     "bsd_endorsement": "(?:neither |no |the )+names? .{0,200}?be used to endorse or promote products derived from .*",
     "unlicense": "this is free and unencumbered software released into the public domain",
     "dedication": (
-        f"(?:{_THIS_WORK} {_IS}in|(?:{_THIS_WORK} (?:{_IS}|has been ))?(?:dedicated to|placed in|(?:placed|released) into))"
-        " the public domain(?: .*)?"
+        f"(?:{_THIS_WORK} {_IS}in|(?:{_THIS_WORK} (?:{_IS}|has been ))?"
+        "(?:dedicated to|placed in|(?:placed|released) into)) the public domain(?: .*)?"
     ),
     "reserved": (
         f".{{0,200}}?copyright .{{0,200}}?all rights reserved.*|(?:{_WORD}){{0,6}}all rights reserved"

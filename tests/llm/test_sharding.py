@@ -53,9 +53,10 @@ def test_random_rows_are_placed_as_by_ranking_sorting_and_cutting_by_hand(spark)
     rows = [(doc_id, chooser.choice(sources), int(chooser.paretovariate(0.5))) for doc_id in range(total)]
 
     def cell(row, column):
-        keys = sorted((other[column] is not None, other[column] or 0) for other in rows)
-        own = (row[column] is not None, row[column] or 0)
-        return int((keys.index(own) + keys.count(own) / 2) * 16 // total)
+        own, values = row[column], [other[column] for other in rows]
+        if own is None:
+            return 0
+        return int((sum(value is None or value < own for value in values) + values.count(own) / 2) * 16 // total)
 
     curve = plane_curve(4)
     along = sorted((curve.index((cell(row, 1), cell(row, 2))), row[0]) for row in rows)
