@@ -39,7 +39,8 @@ _MEMBERS_AT_ONCE = 32_768
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """The rows, unchanged, that have no id or the smallest one of their group in ``near_duplicate_groups``."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    return without_documents(docs, groups.where("doc_id > component_id"))
+    # Stored alone, the ids show their true size, so Spark shuffles the texts only if the ids are too many to broadcast.
+    return without_documents(docs, materialize(groups.where("doc_id > component_id").select("doc_id")))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
