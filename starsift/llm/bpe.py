@@ -8,6 +8,7 @@ Token ids are stored as one binary value per document, in unsigned 32-bit little
 training loaders map into memory, and that ``numpy.frombuffer(token_ids, "<u4")`` reads.
 """
 
+import hashlib
 import os
 import unicodedata
 from collections.abc import Iterator
@@ -41,25 +42,32 @@ _AGREEMENT = 4
 
 
 def encode_documents(
-    docs: DataFrame, tokenizer_path: str, leaf_length: int = 32_768, with_decoded: bool = False
+    docs: DataFrame,
+    tokenizer_path: str,
+    leaf_length: int = 32_768,
+    with_decoded: bool = False,
+    with_digest: bool = False,
 ) -> DataFrame:
     """One row per input row, repeated ones included: ``doc_id``, ``token_ids`` and ``n_tokens``.
 
     ``tokenizer_path`` is a ``tokenizer.json`` on the submitting machine. No special tokens are added, and nothing is
     truncated or padded. A null or empty text has no tokens; a null id stays null; other columns are left out. Only
     texts of over ``leaf_length`` characters are cut and shuffled. ``with_decoded`` adds ``decoded``, as
-    ``decode_documents`` would, without handing the ids to Python a second time.
+    ``decode_documents`` would, without handing the ids to Python a second time. ``with_digest`` adds only its
+    hash, ``decoded_sha256``, which spares an audit the way back for the texts.
     """
     require_columns(docs, ("doc_id", "text"), "the corpus")
     if leaf_length < 1:
         raise ValueError(f"leaf_length must be positive, got {leaf_length}")
     codec = _Codec(tokenizer_path)
-    schema = "doc_id bigint, token_ids binary" + (", decoded string" if with_decoded else "")
+    wanted = {"decoded": (with_decoded, str), "decoded_sha256": (with_digest, _sha256)}
+    of_decoded = {name: derive for name, (is_wanted, derive) in wanted.items() if is_wanted}
+    schema = "doc_id bigint, token_ids binary" + "".join(f", {name} string" for name in of_decoded)
 
     def results(chunk: pa.RecordBatch, encoded: list[bytes]) -> pa.RecordBatch:
         columns = {"doc_id": chunk["doc_id"], "token_ids": pa.array(encoded, pa.binary())}
-        if with_decoded:
-            columns["decoded"] = pa.array(map(codec.decode, encoded), pa.string())
+        for name, derive in of_decoded.items():
+            columns[name] = pa.array([derive(codec.decode(ids)) for ids in encoded], pa.string())
         return pa.record_batch(columns)
 
     def encode_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,6 +105,10 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     return encoded.withColumn("decoded", decode(F.coalesce("token_ids", F.lit(b""))))
 
 
+def _sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def _encoded_leaves(texts: DataFrame, codec: "_Codec", leaf_length: int) -> DataFrame:
     """One row per distinct input row, with its encoded ``leaves`` in order and the number of its ``copies``."""
 

@@ -50,8 +50,8 @@ def learned_lexicon(docs: DataFrame, folder: str) -> ToxicityLexicon:
 def encoded_with_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Token ids by the word-level tokenizer in ``tokenizer_dir`` or ``$TOKENIZER_DIR``, with digests for audits."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return encode_documents(docs, path, with_decoded=True).selectExpr(
-        "doc_id", "n_tokens", "sha2(token_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256", "token_ids"
+    return encode_documents(docs, path, with_digest=True).selectExpr(
+        "doc_id", "n_tokens", "sha2(token_ids, 256) AS ids_sha256", "decoded_sha256", "token_ids"
     )
 
 
