@@ -34,6 +34,13 @@ def chunks(batches: Iterable[pa.RecordBatch | pa.Array]) -> Iterator[pa.RecordBa
         texts = batch["text"] if isinstance(batch, pa.RecordBatch) else batch
         for stretch in stretches(pc.binary_length(texts).to_numpy(), _CHUNK_BYTES):
             yield batch[stretch]
+    release_memory()
+
+
+def release_memory() -> None:
+    """A worker outlives its task, and its allocators would hold on to the most that any task has ever needed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def as_bytes(texts: pa.Array) -> list[bytes]:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starsift.llm.batches import chunks
+from starsift.llm.batches import chunks, release_memory
 from starsift.llm.documents import text_or_empty
 from starsift.plans.tasks import ship_with_tasks
 from starsift.validation import require_columns
@@ -30,7 +30,7 @@ from starsift.validation import require_columns
 ship_with_tasks(__name__)
 
 _ID = np.dtype("<u4")
-_CACHE_BYTES = 56 << 20
+_CACHE_BYTES = 24 << 20
 _CACHE_ENTRY_BYTES = 130
 _WORDS_PER_CALL = 256
 # A word that texts hardly ever hold.
@@ -71,11 +71,11 @@ def encode_documents(
         return pa.record_batch(columns)
 
     def encode_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
+        for chunk in chunks(codec.kept_for(batches)):
             yield results(chunk, [codec.encode(text) for text in chunk["text"].to_pylist()])
 
     def join_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in codec.kept_for(batches):
             for row, leaves in enumerate(batch["leaves"]):
                 pieces = [_Piece(leaf["text"], np.frombuffer(leaf["token_ids"], _ID)) for leaf in leaves.as_py()]
                 joined = results(batch[row : row + 1], [codec.concatenate(pieces).ids.tobytes()])
@@ -99,7 +99,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for chunk in chunks(batches):
+        for chunk in chunks(codec.kept_for(batches)):
             yield pa.array(map(codec.decode, chunk.to_pylist()), pa.string())
 
     return encoded.withColumn("decoded", decode(F.coalesce("token_ids", F.lit(b""))))
@@ -119,7 +119,7 @@ def _encoded_leaves(texts: DataFrame, codec: "_Codec", leaf_length: int) -> Data
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for chunk in chunks(batches):
+        for chunk in chunks(codec.kept_for(batches)):
             yield pa.array(map(codec.encode, chunk.to_pylist()), pa.binary())
 
     digest = F.sha2("text", 256).alias("digest")
@@ -210,6 +210,13 @@ class _Codec:
         ids = range(max(self._tokenizer.get_vocab().values()) + 1)
         return np.array([self._tokenizer.id_to_token(token_id) for token_id in ids], object)
 
+    def kept_for(self, batches: Iterator) -> Iterator:
+        """A task's batches, after which all that was built goes: every idle worker would otherwise keep its own."""
+        yield from batches
+        for built in vars(self).keys() - {"_definition"}:
+            delattr(self, built)
+        release_memory()
+
     def encode(self, text: str) -> bytes:
         return self._word_cache.encode(text) if self._word_cache else _encode(self._tokenizer, text)
 
