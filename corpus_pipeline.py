@@ -18,7 +18,7 @@ from starsift.llm.documents import SMALL_BATCHES
 from starsift.plans.reuse import materialize_steps, scratch_scope
 from starsift.plans.sizing import spread
 from starsift.schemas import quoted
-from starsift.session import build_session
+from starsift.session import build_session, settings
 from starsift.sources.files import write_table
 
 
@@ -76,7 +76,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         _, stage = STAGES[count - 1]
         return materialize_steps(spark, lambda: stage(spark, after(count - 1), sf_dir))
 
-    return after(len(STAGES))
+    with settings(spark, SMALL_BATCHES):
+        return after(len(STAGES))
 
 
 def main() -> None:
@@ -85,9 +86,8 @@ def main() -> None:
     parser.add_argument("tables")
     parser.add_argument("output")
     arguments = parser.parse_args()
-    spark = build_session("corpus pipeline", settings=SMALL_BATCHES)
     with scratch_scope():
-        write_table(run(spark, arguments.tables), arguments.output)
+        write_table(run(build_session("corpus pipeline"), arguments.tables), arguments.output)
 
 
 if __name__ == "__main__":
