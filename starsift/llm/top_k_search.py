@@ -75,8 +75,9 @@ def top_k_search(
         cell = first * blocks + F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
         copies = floored.withColumn("cell", F.explode(F.sequence(cell, F.lit(stop * blocks - 1), F.lit(blocks))))
         both = stored.unionByName(copies, allowMissingColumns=True).withColumn("is_query", F.isnotnull("floor"))
-        # A stated number keeps Spark from merging tasks that are small in bytes but long in work.
-        cells = both.repartition(4 * min((stop - first) * blocks, 32 * cores), "cell")
+        # Cells are small in bytes but long in work, so they are dealt in turn, and Spark merges no tasks.
+        tasks = min((stop - first) * blocks, 32 * cores)
+        cells = both.repartitionById(tasks, (F.col("cell") % tasks).cast("int"))
         return cells.sortWithinPartitions("cell", "is_query").mapInArrow(
             lambda batches: _search_cells(batches, k, scale, exclude_own_id), ddl(dict.fromkeys(_FOUND, "bigint"))
         )
@@ -98,7 +99,8 @@ def top_k_search(
 
 def _usable_vectors(rows: DataFrame) -> DataFrame:
     require_columns(rows, ("vec_id", "embedding"), "the vectors")
-    typed = rows.selectExpr("bigint(vec_id) AS vec_id", "cast(embedding AS array<double>) AS vector")
+    component = "float" if rows.select("embedding").dtypes[0][1] == "array<float>" else "double"
+    typed = rows.selectExpr("bigint(vec_id) AS vec_id", f"cast(embedding AS array<{component}>) AS vector")
     # Null, NaN and infinity all fail this comparison.
     usable = typed.where(F.isnotnull("vec_id") & F.forall("vector", lambda x: F.abs(x) < math.inf))
     return keep_first(usable, ["vec_id"], ["vector"])
