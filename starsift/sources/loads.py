@@ -50,7 +50,7 @@ class AppendOnlyTable:
     none. This needs a file system that renames folders atomically, as HDFS, NFS and hierarchical cloud stores do.
 
     ``compact`` copies runs of small loads into ``merged/<first>/<last>``. A read starts at load 0 and always takes
-    the longest run that begins where the last one ended, so it never lists what has been superseded. If the table has
+    the longest run that begins where the last one ended, so it never lists the table's history. If the table has
     a ``key`` column, a large run is cut into buckets by its hash. Looking up a few keys then opens one bucket per key
     and run, however long the history is.
     """
@@ -117,15 +117,11 @@ class AppendOnlyTable:
     ) -> None:
         """Merge the newest folders, through ``condense`` if given, once there are ``merge_from`` of similar size.
 
-        No folder is merged unless the result is at least twice as large. A large history is thus never rewritten for
-        a few small loads, and both the rewrites of a row and the folders of a read grow only logarithmically.
-        Whatever is due then expires.
+        ``first_to_merge`` chooses them. Whatever is due then expires.
         """
         runs = self._runs()
-        starts = range(len(runs) - merge_from + 1)
-        sizes = list(map(self._bytes, runs)) if starts else []
-        start = next((start for start in starts if 2 * max(sizes[start:]) <= sum(sizes[start:])), None)
-        if start is not None:
+        sizes = list(map(self._bytes, runs)) if len(runs) >= merge_from else []
+        if (start := first_to_merge(runs, sizes, merge_from)) is not None:
             rows, buckets = self._read_runs(runs[start:]), math.ceil(sum(sizes[start:]) / bucket_bytes)
             with self._staging() as staging:
                 self._write_merged(condense(rows) if condense else rows, buckets, staging)
@@ -196,9 +192,12 @@ class AppendOnlyTable:
         while True:
             single = Run(_load_count(runs), _load_count(runs))
             run = max(self._merged_from(single.first), default=single)
-            if run == single and not exists(self.spark, self._folder(single)):
+            if run != single or exists(self.spark, self._folder(single)):
+                runs.append(run)
+            elif not exists(self.spark, self._folder(Run(single.last + 1, single.last + 1))):
                 return runs
-            runs.append(run)
+            elif not exists(self.spark, self._folder(single)):
+                raise FileNotFoundError(f"{self._folder(single)} is missing; an empty folder would stand in for it")
 
     def _merged_from(self, first: int) -> list[Run]:
         return [Run(first, last) for last in self._numbered(f"{self.path}/merged/{first}")]
@@ -242,6 +241,20 @@ class AppendOnlyTable:
         return f"{self.path}/{LOAD_ID}={first}" if first == last else f"{self.path}/merged/{first}/{last}"
 
 
+def first_to_merge(runs: Sequence[Run], sizes: Sequence[int], merge_from: int = MERGE_FROM) -> int | None:
+    """From which of the runs on to merge all, at least ``merge_from``, or ``None`` if it is not yet worth it.
+
+    The result has to be twice as large as any of them, and to span an eighth more loads than the first. A large history
+    is thus never rewritten for a few small loads, and the rewrites of a row, the folders of a read and the names that
+    it lists all grow only logarithmically, even if nothing is ever removed.
+    """
+    for start in range(len(runs) - merge_from + 1):
+        first, last = runs[start]
+        if 2 * max(sizes[start:]) <= sum(sizes[start:]) and last - first < 8 * (runs[-1].last - last):
+            return start
+    return None
+
+
 def _load_count(runs: list[Run]) -> int:
     return runs[-1].last + 1 if runs else 0
 

@@ -2,6 +2,7 @@
 
 import os
 import shutil
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from starsift.schemas import BANKS, REVIEW_FACTS
 from starsift.session import settings
 from starsift.sources import loads
 from starsift.sources.filesystem import OwnedFolder
-from starsift.sources.loads import READER_SECONDS_SETTING, AppendOnlyTable
+from starsift.sources.loads import READER_SECONDS_SETTING, AppendOnlyTable, Run
 from starsift.streaming import dashboards
 from tests.support import rows_of, stored, table
 
@@ -54,6 +55,26 @@ def test_after_a_hundred_loads_only_the_live_folders_are_left(spark, log):
     assert numbers(log.read_last_load()) == [99] and numbers(log.read(from_load=60)) == list(range(60, 100))
 
 
+@pytest.mark.parametrize("merged_size", [sum, max], ids=["growing table", "revised table"])
+def test_years_of_loads_leave_few_folders_to_read_and_few_names_to_list_without_any_removal(merged_size):
+    runs, sizes, names = [], [], Counter()
+    for load_id in range(200_000):
+        runs, sizes = [*runs, Run(load_id, load_id)], [*sizes, 1]
+        if (start := loads.first_to_merge(runs, sizes)) is not None:
+            runs[start:], sizes[start:] = [Run(runs[start].first, load_id)], [merged_size(sizes[start:])]
+            names[runs[-1].first] += 1
+        assert len(runs) < 25 and sum(names[run.first] for run in runs) < 250
+
+
+def test_a_load_that_was_deleted_by_hand_does_not_hide_the_later_ones(log):
+    load(log, 0, 1, 2, merge_from=9)
+    shutil.rmtree(f"{log.path}/load_id=1")
+    with pytest.raises(FileNotFoundError, match="load_id=1 is missing"):
+        log.read()
+    os.mkdir(f"{log.path}/load_id=1")
+    assert numbers(log.read()) == [0, 2]
+
+
 def test_a_running_reader_keeps_its_files_for_the_stated_time(spark, log):
     load(log, 0, 1)
     reader = log.read()
