@@ -1,9 +1,9 @@
 """Reading headed CSV files whose values may hold line breaks, however large a single file is.
 
 Spark's reader gives such a file to one task, because a task in the middle of it cannot tell whether it starts inside
-quotes. That suits a folder of many files. For a large file, or files with different line endings, every task follows
-its lines under both assumptions instead. One row per task then settles which is true, and how many records come
-before it. Only the records that span several lines are shuffled, to be joined, and all are numbered without a sort.
+quotes. That suits a folder of many files. For a large file, or Windows line endings, every task follows its lines
+under both assumptions instead. One row per task then settles which is true, and how many records come before it. Only
+the records that span several lines are shuffled, to be joined, and all are numbered without a sort.
 """
 
 import csv
@@ -29,7 +29,7 @@ ship_with_tasks(__name__)
 # RFC 4180: a quote inside a value is doubled, a backslash is an ordinary character, and padding is data.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-LF, CRLF = "\n", "\r\n"
+LF, CR, CRLF = "\n", "\r", "\r\n"
 
 CellTypes = Callable[[Sequence[str]], Schema]
 
@@ -39,6 +39,8 @@ _LONGEST_HEADER = 100_000
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 # A quote opens a value only at its start, and is an ordinary character anywhere else.
 _ENDS_INSIDE_QUOTES = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
+_RETURN_BETWEEN_RECORDS = r'(?s)\A(?:[^"\r]++|"[^"]*+")*+\r.'
+_CASES = ("if_closed", "if_open")
 _PROGRESS = "struct<starts_open: boolean, ends_open: boolean, records: bigint>"
 
 
@@ -48,24 +50,30 @@ def column_name(header: str) -> str:
 
 
 def ending_for_whole_files(spark: SparkSession, path: str) -> str | None:
-    """The line ending that all files share, or ``None`` if they differ or one is too much for a single task."""
+    """The line ending that all files share, or ``None`` if they differ or one is too much for a single task.
+
+    CRLF gives ``None`` too, because Spark's reader would shorten it inside values as well.
+    """
     sizes = spark.read.format("binaryFile").load(path).selectExpr("count(*)", "max(length)", "sum(length)")
     count, largest, total = sizes.first()
     fair_share = max((total or 0) / spark.sparkContext.defaultParallelism, _LEAST_SPLIT_BYTES)
     if count and largest > min(fair_share, spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()):
         return None
-    lines = _lines(spark, path).where("start = 0").withColumn("has_return", F.col("line").endswith("\r"))
-    first_lines = lines.groupBy("file").agg(F.min_by("has_return", "place").alias("has_return"))
-    endings = (lines.limit(1) if count == 1 else first_lines).select("has_return").distinct().collect()
+    line = F.col("line")
+    with_return = F.when(line.rlike(_RETURN_BETWEEN_RECORDS), CR).when(line.endswith(CR), CRLF)
+    ending = F.coalesce(F.when(line.contains(CR), with_return), F.lit(LF))
+    lines = _lines(spark, path).where("start = 0").withColumn("ending", ending)
+    first_lines = lines.groupBy("file").agg(F.min_by("ending", "place").alias("ending"))
+    (endings,) = (lines.limit(1) if count == 1 else first_lines).agg(F.collect_set("ending")).first()
     if not endings:
         raise InvalidInputError(f"{path} is empty")
-    return None if len(endings) > 1 else CRLF if endings[0].has_return else LF
+    return endings[0] if endings in ([LF], [CR]) else None
 
 
 def scan_whole_files(spark: SparkSession, path: str, ending: str, cell_types: CellTypes) -> DataFrame:
     """One task per file. Types follow from the headers by ``cell_types`` and are never guessed from the data."""
     # Left to detect the line ending, the parser would also rewrite carriage returns inside values.
-    options = {**DIALECT, **({"lineSep": LF} if ending == LF else {}), "header": "true", "multiLine": "true"}
+    options = {**DIALECT, "lineSep": ending, "header": "true", "multiLine": "true"}
     cells = cell_types(spark.read.options(**options).csv(path).columns)
     as_written = dict(cells)
     # An exported row index has an empty header, which Spark numbers and then finds to be another one.
@@ -80,13 +88,14 @@ def scan_in_splits(spark: SparkSession, path: str, cell_types: CellTypes) -> Dat
     The lines are stored on the way, because Spark may cut a file elsewhere the next time that it reads it.
     """
     lines = materialize(_with_progress(_lines(spark, path)))
-    ends = lines.groupBy("file", "start").agg(F.max_by(F.struct("if_closed", "if_open"), "place").alias("end"))
+    reached = (F.max_by(f"{case}.{name}", "place") for case in _CASES for name in ("ends_open", "records"))
+    ends = lines.groupBy("file", "start", "split").agg(*reached).withColumn("file", file_name("file"))
     # One row per task of the scan, however large the files are.
     splits = list(_settled(sorted(ends.collect())))
     if not splits:
         raise InvalidInputError(f"{path} is empty")
-    starts = spark.createDataFrame(pa.Table.from_pylist(splits))
-    settled = join_lookup(lines, starts, ["file", "start"], "inner", salt_by=["place"])
+    starts = spark.createDataFrame(pa.Table.from_pylist(splits)).drop("start")
+    settled = join_lookup(lines, starts, ["split"], "inner", salt_by=["place"])
 
     last_with_header = max(split["start"] for split in splits if split["in_file"] <= split["is_open"])
     headers = _records(settled.where(F.col("start") <= last_with_header)).where("is_header")
@@ -95,14 +104,14 @@ def scan_in_splits(spark: SparkSession, path: str, cell_types: CellTypes) -> Dat
     return with_costly_column(_records(settled).where("NOT is_header"), "cells", parsed).select("record_no", "cells")
 
 
-def file_name() -> Column:
+def file_name(url: str = "_metadata.file_path") -> Column:
     """The path of the file that a row was read from, as it is spelled on disk."""
-    return F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
+    return F.expr(f"url_decode(replace({url}, '+', '%2B'))")
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep=LF).select(
-        file_name().alias("file"),
+        F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("start"),
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),
@@ -110,13 +119,13 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _is_blank() -> Column:
-    return F.col("line").isin("", "\r")
+    return F.col("line").isin("", CR)
 
 
 def _with_progress(lines: DataFrame) -> DataFrame:
     """Add how far each line's split has got, ``if_closed`` and ``if_open`` at its start. No text goes to Python."""
 
-    @F.arrow_udf(f"struct<if_closed: {_PROGRESS}, if_open: {_PROGRESS}>")
+    @F.arrow_udf(ddl(dict.fromkeys(_CASES, _PROGRESS)))
     def follow(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         split = reached = None
         for batch in batches:
@@ -126,13 +135,14 @@ def _with_progress(lines: DataFrame) -> DataFrame:
                     split, reached = splits[first], [(False, 0), (True, 0)]
                 both = [_progress(*(flag[first:stop] for flag in flags), *so_far) for so_far in reached]
                 reached = [itemgetter("ends_open", "records")(progress[-1].as_py()) for progress in both]
-                yield pa.StructArray.from_arrays(both, ["if_closed", "if_open"])
+                yield pa.StructArray.from_arrays(both, _CASES)
 
     line = F.col("line")
     opens = line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES)
     stays_open = ~line.contains('"') | F.concat(F.lit('"'), line).rlike(_ENDS_INSIDE_QUOTES)
-    both = follow.asNondeterministic()(F.xxhash64("file", "start"), opens, stays_open, _is_blank())
-    return lines.withColumn("progress", both).select(*lines.columns, "progress.*")
+    keyed = lines.withColumn("split", F.xxhash64("file", "start"))
+    both = follow.asNondeterministic()("split", opens, stays_open, _is_blank())
+    return keyed.withColumn("progress", both).select(*keyed.columns, "progress.*")
 
 
 def _progress(opens: np.ndarray, stays_open: np.ndarray, blank: np.ndarray, was_open: bool, records: int) -> pa.Array:
@@ -154,10 +164,11 @@ def _settled(ends_in_order: list[Row]) -> Iterator[dict]:
     earlier_files = 0
     for file, splits in groupby(ends_in_order, itemgetter("file")):
         is_open, in_file = False, 0
-        for _, start, end in splits:
-            yield {"file": file, "start": start, "is_open": is_open, "in_file": in_file, "earlier_files": earlier_files}
-            reached = end.if_open if is_open else end.if_closed
-            is_open, in_file = reached.ends_open, in_file + reached.records
+        for _, start, split, *reached in splits:
+            before = {"is_open": is_open, "in_file": in_file, "earlier_files": earlier_files}
+            yield {"split": split, "start": start, **before}
+            is_open, records = reached[2:] if is_open else reached[:2]
+            in_file += records
         if is_open:
             raise InvalidInputError(f"{file} ends inside a quoted value")
         earlier_files += max(in_file - 1, 0)
@@ -175,7 +186,7 @@ def _records(settled: DataFrame) -> DataFrame:
     whole = numbered.where(~F.col("is_part") & ~_is_blank()).select("record_no", "is_header", "line")
     parts = numbered.where("is_part").groupBy("record_no", "is_header")
     records = whole.union(parts.agg(F.array_join(collect_in_order("line", "place"), LF)))
-    unended = F.when(F.col("line").endswith("\r"), F.left("line", F.length("line") - 1)).otherwise(F.col("line"))
+    unended = F.when(F.col("line").endswith(CR), F.left("line", F.length("line") - 1)).otherwise(F.col("line"))
     return records.select("record_no", "is_header", unended.alias("record"))
 
 

@@ -62,6 +62,12 @@ def test_files_with_their_own_line_endings_are_numbered_by_name(spark, tmp_path)
     assert numbered(spark, tmp_path) == [(number, *record) for number, record in enumerate(sum(parts, []), 1)]
 
 
+@pytest.mark.parametrize(("ending", "text"), [("\r\n", "two\r\nlines\r"), ("\r", "a,b")], ids=["windows", "old mac"])
+def test_a_small_file_with_another_line_ending_keeps_its_values(spark, tmp_path, ending, text):
+    (tmp_path / "export").write_bytes(export([("a", text), ("b", "last")], ending).encode())
+    assert numbered(spark, tmp_path / "export") == [(1, "a", text), (2, "b", "last")]
+
+
 def test_both_ways_of_reading_agree_on_stray_quotes_and_odd_headers(spark, tmp_path):
     text = ',Review_Text,"two\nlines",rating\n' + '0,a 5" screen,,4.5\n1,"x\ny",say "hi,\n' * 60
     (tmp_path / "raw.csv").write_text(text)
