@@ -12,7 +12,6 @@ thus takes under two windows a word for items of 14 to 60 words, and about ten i
 import re
 from collections.abc import Iterator
 from functools import reduce
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np

@@ -83,6 +83,10 @@ _NAMED = f"(<[^>]+>{_EDITION}(?: (?:or|and|and or) (?:at your option )?(?:the )?
 _AFTERTHOUGHT = (
     "(?: (?:and|as|at|but|except|published|see|that|the license|unless|which|with|without|you|<[^>]+>)(?: .*)?)?"
 )
+_ANY_PURPOSE = (
+    "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee"
+    " is hereby granted"
+)
 _DATE = "(?: [a-z]+ [0-9]{4})?"
 _NO_MERE_WORD = "(?!<(?:MIT|ISC|CC-BY)>$)"
 
@@ -99,12 +103,13 @@ _SENTENCES = {
     "sample": "to (?:do so|apply|use this license) .{0,150}?the following (?:[^ ]+ ){0,3}notices? .*",
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy .*",
     "mit_notice": "the above copyright notice and this permission notice .{0,40}?shall be included in all copies.*",
-    "isc_grant": "permission to use copy modify and(?: or)? distribute this software for any purpose with or .*",
+    "isc_grant": f"{_ANY_PURPOSE} provided that .*",
+    "free_grant": _ANY_PURPOSE,
     "bsd_grant": "redistribution and use in source and binary forms .{0,40}?(?:are|is) permitted.*",
     "bsd_source": "redistributions of source code must retain .*",
     "bsd_binary": "redistributions in binary form must reproduce .*",
     "bsd_advertising": "all advertising materials mentioning features or use of this software .*",
-    "bsd_endorsement": "(?:neither |no |the )+names? .{0,200}?be used to endorse or promote products derived from .*",
+    "bsd_endorsement": "(?:neither |nor? |the )+names? .{0,200}?be used to endorse or promote products derived from .*",
     "unlicense": "this is free and unencumbered software released into the public domain",
     "dedication": (
         f"(?:{_THIS_WORK} {_IS}in|(?:{_THIS_WORK} (?:{_IS}|has been ))?"
@@ -141,6 +146,7 @@ def common_licenses() -> Catalog:
         Rule("MIT", PERMISSIVE, "mit_grant mit_notice"),
         Rule("MIT-0", PERMISSIVE, "mit_grant"),
         Rule("ISC", PERMISSIVE, "isc_grant"),
+        Rule("0BSD", PERMISSIVE, "free_grant"),
         Rule("Unlicense", PUBLIC_DOMAIN, "unlicense"),
         *(Rule(name, kind, f"{form}:{name}") for name, kind, _ in named for form in ("grant", "tag", "title")),
         Rule(None, UNKNOWN, "unlisted"),

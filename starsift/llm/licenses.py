@@ -24,10 +24,13 @@ NO_NOTICE = "none"
 
 # A line such as "License: MIT" is a sentence of its own.
 TAG_LINE = r"(?im)^([^\w\n]{0,12}(?:spdx-)?licen[sc]e(?:-identifier)?:.*)"
-# Notices often follow a line that lacks a full stop, so their usual first words also begin a sentence.
+# Notices often follow a line that lacks a full stop, so their usual first words also begin a sentence. The most
+# telling ones do so anywhere, as extracted text may have lost its line breaks.
 SENTENCE_END = (
     r"[.!?](?<!\b[vV]\.)\s|\n[^\w\n]*+\n"
     r"|\n(?=[^\w\n]*+(?:All [Rr]ights|Copyright|Distributed|Licen[sc]ed|Neither|Permission|Redistrib|Released|This))"
+    r"| (?=Copyright (?:\([cC]\)|©|[0-9])|Licen[sc]ed under|Permission (?:is hereby|to use)|The above copyright"
+    r"|Redistribution(?: and use|s of source|s in binary)|Neither the name|TERMS AND CONDITIONS FOR USE)"
 )
 # What turns a lower-case sentence into words and colons with single spaces.
 NORMALISATION = (
