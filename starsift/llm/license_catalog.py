@@ -100,7 +100,7 @@ _SENTENCES = {
         f"{_OPENING}(?:{_THIS_WORK} {_IS})?(?:(?:dual )?licensed under (?!this license).+|{_UNDER} .{{1,80}} license.*)"
         "|spdx license identifier : .+"
     ),
-    "sample": "to (?:do so|apply|use this license) .{0,150}?the following (?:[^ ]+ ){0,3}notices? .*",
+    "sample": "(?:.{0,80}? )?to (?:do so|apply|use this license) .{0,150}?the following (?:[^ ]+ ){0,3}notices? .*",
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy .*",
     "mit_notice": "the above copyright notice and this permission notice .{0,40}?shall be included in all copies.*",
     "isc_grant": f"{_ANY_PURPOSE} provided that .*",
