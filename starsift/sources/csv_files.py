@@ -1,14 +1,15 @@
 """Reading headed CSV files whose values may hold line breaks, however large a single file is.
 
 Spark's reader gives such a file to one task, because a task in the middle of it cannot tell whether it starts inside
-quotes. That suits a folder of many files. For a large file, or Windows line endings, every task follows its lines
+quotes. That suits a folder of many files. For a large file, or any line ending but LF, every task follows its lines
 under both assumptions instead. One row per task then settles which is true, and how many records come before it. Only
 the records that span several lines are shuffled, to be joined, and all are numbered without a sort.
 """
 
 import csv
 import io
-from collections.abc import Callable, Iterator, Sequence
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -22,6 +23,7 @@ from starsift.plans.joins import join_lookup
 from starsift.plans.reuse import materialize, with_costly_column
 from starsift.plans.tasks import ship_with_tasks
 from starsift.schemas import Schema, ddl
+from starsift.sources.filesystem import first_bytes
 from starsift.validation import InvalidInputError
 
 ship_with_tasks(__name__)
@@ -29,17 +31,18 @@ ship_with_tasks(__name__)
 # RFC 4180: a quote inside a value is doubled, a backslash is an ordinary character, and padding is data.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-LF, CR, CRLF = "\n", "\r", "\r\n"
+LF, CR = "\n", "\r"
 
 CellTypes = Callable[[Sequence[str]], Schema]
 
 # Spark would not split a smaller file either.
 _LEAST_SPLIT_BYTES = 4 << 20
 _LONGEST_HEADER = 100_000
+_PROBED_FILES = 32
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 # A quote opens a value only at its start, and is an ordinary character anywhere else.
 _ENDS_INSIDE_QUOTES = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
-_RETURN_BETWEEN_RECORDS = r'(?s)\A(?:[^"\r]++|"[^"]*+")*+\r.'
+_RETURN_BETWEEN_RECORDS = r'(?s)\A(?:[^"\r]++|"[^"]*+")*+\r++.'
 _CASES = ("if_closed", "if_open")
 _PROGRESS = "struct<starts_open: boolean, ends_open: boolean, records: bigint>"
 
@@ -49,31 +52,27 @@ def column_name(header: str) -> str:
     return header.lstrip("\ufeff").strip().lower()
 
 
-def ending_for_whole_files(spark: SparkSession, path: str) -> str | None:
-    """The line ending that all files share, or ``None`` if they differ or one is too much for a single task.
+def suits_whole_files(spark: SparkSession, path: str) -> bool:
+    """Whether all files end their lines in LF, and none is too much for a single task.
 
-    CRLF gives ``None`` too, because Spark's reader would shorten it inside values as well.
+    With other line endings, Spark's reader would change the line breaks inside values.
     """
-    sizes = spark.read.format("binaryFile").load(path).selectExpr("count(*)", "max(length)", "sum(length)")
-    count, largest, total = sizes.first()
+    count, largest, total = _files(spark, path).selectExpr("count(*)", "max(length)", "sum(length)").first()
     fair_share = max((total or 0) / spark.sparkContext.defaultParallelism, _LEAST_SPLIT_BYTES)
-    if count and largest > min(fair_share, spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()):
-        return None
-    line = F.col("line")
-    with_return = F.when(line.rlike(_RETURN_BETWEEN_RECORDS), CR).when(line.endswith(CR), CRLF)
-    ending = F.coalesce(F.when(line.contains(CR), with_return), F.lit(LF))
-    lines = _lines(spark, path).where("start = 0").withColumn("ending", ending)
-    first_lines = lines.groupBy("file").agg(F.min_by("ending", "place").alias("ending"))
-    (endings,) = (lines.limit(1) if count == 1 else first_lines).agg(F.collect_set("ending")).first()
-    if not endings:
+    if count and largest > min(fair_share, _split_bytes(spark)):
+        return False
+    lines = _lines(spark, path).where("start = 0").withColumn("has_return", F.col("line").contains(CR))
+    first_lines = lines.groupBy("file").agg(F.min_by("has_return", "place").alias("has_return"))
+    (has_return,) = (lines.limit(1) if count == 1 else first_lines).agg(F.bool_or("has_return")).first()
+    if has_return is None:
         raise InvalidInputError(f"{path} is empty")
-    return endings[0] if endings in ([LF], [CR]) else None
+    return not has_return
 
 
-def scan_whole_files(spark: SparkSession, path: str, ending: str, cell_types: CellTypes) -> DataFrame:
+def scan_whole_files(spark: SparkSession, path: str, cell_types: CellTypes) -> DataFrame:
     """One task per file. Types follow from the headers by ``cell_types`` and are never guessed from the data."""
     # Left to detect the line ending, the parser would also rewrite carriage returns inside values.
-    options = {**DIALECT, "lineSep": ending, "header": "true", "multiLine": "true"}
+    options = {**DIALECT, "lineSep": LF, "header": "true", "multiLine": "true"}
     cells = cell_types(spark.read.options(**options).csv(path).columns)
     as_written = dict(cells)
     # An exported row index has an empty header, which Spark numbers and then finds to be another one.
@@ -83,15 +82,19 @@ def scan_whole_files(spark: SparkSession, path: str, ending: str, cell_types: Ce
 
 
 def scan_in_splits(spark: SparkSession, path: str, cell_types: CellTypes) -> DataFrame:
-    """Each record's ``cells``, and its ``record_no`` from 1 by file name and place. Any line may end in LF or CRLF.
+    """Each record's ``cells``, and its ``record_no`` from 1 by file name and place.
 
-    The lines are stored on the way, because Spark may cut a file elsewhere the next time that it reads it.
+    Any line may end in LF or CRLF. A lone CR ends a line only in a file whose header ends so; such files are cut at
+    CR instead of LF.
     """
-    lines = materialize(_with_progress(_lines(spark, path)))
-    reached = (F.max_by(f"{case}.{name}", "place") for case in _CASES for name in ("ends_open", "records"))
-    ends = lines.groupBy("file", "start", "split").agg(*reached).withColumn("file", file_name("file"))
-    # One row per task of the scan, however large the files are.
-    splits = list(_settled(sorted(ends.collect())))
+    with_returns = set(_large_files_with_returns(spark, path))
+    lines, ends = _followed(_lines(spark, path, skipped=with_returns))
+    with_returns |= {end.file for end in ends if end.has_returns}
+    if with_returns:
+        more_lines, more_ends = _followed(_lines_at_returns(spark, path, with_returns))
+        lines = lines.where(~F.col("file").isin(*with_returns)).unionByName(more_lines)
+        ends = [end for end in ends if end.file not in with_returns] + more_ends
+    splits = list(_settled(sorted(ends, key=itemgetter("name", "start"))))
     if not splits:
         raise InvalidInputError(f"{path} is empty")
     starts = spark.createDataFrame(pa.Table.from_pylist(splits)).drop("start")
@@ -109,17 +112,69 @@ def file_name(url: str = "_metadata.file_path") -> Column:
     return F.expr(f"url_decode(replace({url}, '+', '%2B'))")
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path, lineSep=LF).select(
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(path).select("_metadata.file_path", "length")
+
+
+def _split_bytes(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
+def _large_files_with_returns(spark: SparkSession, path: str) -> Iterator[str]:
+    """Files whose header ends in a lone CR, and that a scan at LF would have to hold as one huge line.
+
+    The largest files are probed until ``_PROBED_FILES`` have had another ending. The scan itself finds any others.
+    """
+    large, others = _files(spark, path).where(F.col("length") > min(_LEAST_SPLIT_BYTES, _split_bytes(spark))), 0
+    for url, _ in sorted(large.collect(), key=itemgetter("length"), reverse=True):
+        first_line = first_bytes(spark, url, _LONGEST_HEADER).decode(errors="replace").partition(LF)[0]
+        if re.match(_RETURN_BETWEEN_RECORDS, first_line):
+            yield url
+        elif (others := others + 1) == _PROBED_FILES:
+            return
+
+
+def _lines(spark: SparkSession, path: str, skipped: Iterable[str] = ()) -> DataFrame:
+    pieces = spark.read.text(path, lineSep=LF).where(~F.col("_metadata.file_path").isin(*skipped))
+    return _placed(pieces, F.col("value"), F.lit(LF))
+
+
+def _lines_at_returns(spark: SparkSession, path: str, urls: Iterable[str]) -> DataFrame:
+    pieces = spark.read.text(path, lineSep=CR).where(F.col("_metadata.file_path").isin(*urls))
+    listed = pieces.select("_metadata", F.split("value", LF).alias("lines"))
+    lines = listed.select("_metadata", F.size("lines").alias("count"), F.posexplode("lines"))
+    return _placed(lines, F.col("col"), F.when(F.expr("pos + 1 = count"), CR).otherwise(LF))
+
+
+def _placed(rows: DataFrame, line: Column, ending: Column) -> DataFrame:
+    return rows.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("start"),
         F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("line"),
+        line.alias("line"),
+        ending.alias("ending"),
     )
 
 
 def _is_blank() -> Column:
-    return F.col("line").isin("", CR)
+    return F.col("line").rlike(r"\A\r*+\z")
+
+
+def _followed(lines: DataFrame) -> tuple[DataFrame, list[Row]]:
+    """The lines with their progress, and where each split ends up. That is one row per split, however large it is.
+
+    The lines are stored, because Spark may cut a file elsewhere the next time that it reads it.
+    """
+    line = F.col("line")
+    has_returns = F.expr("start = 0") & line.contains(CR) & line.rlike(_RETURN_BETWEEN_RECORDS)
+    stored = materialize(_with_progress(lines.withColumn("has_returns", has_returns)))
+    reached = (
+        F.max_by(f"{case}.{name}", "place").alias(f"{name}_{case}")
+        for case in _CASES
+        for name in ("ends_open", "records")
+    )
+    ends = stored.groupBy("file", "start", "split").agg(F.min_by("has_returns", "place").alias("has_returns"), *reached)
+    return stored, ends.withColumn("name", file_name("file")).collect()
 
 
 def _with_progress(lines: DataFrame) -> DataFrame:
@@ -162,15 +217,15 @@ def _progress(opens: np.ndarray, stays_open: np.ndarray, blank: np.ndarray, was_
 def _settled(ends_in_order: list[Row]) -> Iterator[dict]:
     """Whether each split ``is_open`` at its start, and the records before it ``in_file`` and in ``earlier_files``."""
     earlier_files = 0
-    for file, splits in groupby(ends_in_order, itemgetter("file")):
+    for name, ends in groupby(ends_in_order, itemgetter("name")):
         is_open, in_file = False, 0
-        for _, start, split, *reached in splits:
+        for end in ends:
             before = {"is_open": is_open, "in_file": in_file, "earlier_files": earlier_files}
-            yield {"split": split, "start": start, **before}
-            is_open, records = reached[2:] if is_open else reached[:2]
-            in_file += records
+            yield {"split": end.split, "start": end.start, **before}
+            case = _CASES[is_open]
+            is_open, in_file = end[f"ends_open_{case}"], in_file + end[f"records_{case}"]
         if is_open:
-            raise InvalidInputError(f"{file} ends inside a quoted value")
+            raise InvalidInputError(f"{name} ends inside a quoted value")
         earlier_files += max(in_file - 1, 0)
 
 
@@ -182,12 +237,12 @@ def _records(settled: DataFrame) -> DataFrame:
         "progress.starts_open OR progress.ends_open AS is_part",
         "place",
         "line",
+        "ending",
     )
     whole = numbered.where(~F.col("is_part") & ~_is_blank()).select("record_no", "is_header", "line")
     parts = numbered.where("is_part").groupBy("record_no", "is_header")
-    records = whole.union(parts.agg(F.array_join(collect_in_order("line", "place"), LF)))
-    unended = F.when(F.col("line").endswith(CR), F.left("line", F.length("line") - 1)).otherwise(F.col("line"))
-    return records.select("record_no", "is_header", unended.alias("record"))
+    records = whole.union(parts.agg(F.array_join(collect_in_order(F.concat("line", "ending"), "place"), "")))
+    return records.select("record_no", "is_header", F.rtrim("line", F.lit(CR + LF)).alias("record"))
 
 
 def _shared_header(distinct_records: DataFrame, path: str) -> list[str]:
@@ -195,7 +250,7 @@ def _shared_header(distinct_records: DataFrame, path: str) -> list[str]:
     try:
         found = sorted(next(csv.reader(io.StringIO(record))) for (record,) in distinct_records.collect())
     except csv.Error as error:
-        raise InvalidInputError(f"{path} has no header line that ends in LF or CRLF") from error
+        raise InvalidInputError(f"{path} has a malformed header line") from error
     if len({tuple(map(column_name, headers)) for headers in found}) != 1:
         raise InvalidInputError(f"the files of {path} have different headers" if found else f"{path} is empty")
     lowered = [header.lower() for header in found[0]]

@@ -74,8 +74,8 @@ def read_table(
     required = [name for name in required if name != position]
     if not as_csv and not is_csv(path):
         stored = spark.read.parquet(path)
-    elif ending := csv_files.ending_for_whole_files(spark, path):
-        stored = csv_files.scan_whole_files(spark, path, ending, partial(_cell_types, schema))
+    elif csv_files.suits_whole_files(spark, path):
+        stored = csv_files.scan_whole_files(spark, path, partial(_cell_types, schema))
     else:
         return materialize_steps(spark, lambda: _read_in_splits(spark, path, schema, required, position))
     table = _conformed(stored, schema)
@@ -137,7 +137,7 @@ def write_and_reopen(frame: DataFrame, path: str) -> DataFrame:
     write_table(frame, path)
     spark, schema = frame.sparkSession, dict(frame.dtypes)
     if is_csv(path):
-        return _conformed(csv_files.scan_whole_files(spark, path, LF, partial(_cell_types, schema)), schema)
+        return _conformed(csv_files.scan_whole_files(spark, path, partial(_cell_types, schema)), schema)
     return spark.read.schema(frame.schema).parquet(path)
 
 

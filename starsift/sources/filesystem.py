@@ -2,6 +2,7 @@
 
 import posixpath
 import uuid
+from contextlib import closing
 from typing import ClassVar
 from urllib.parse import urlsplit
 
@@ -9,7 +10,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def _resolve(spark: SparkSession, path: str | JavaObject) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -46,6 +47,22 @@ def modified_at(spark: SparkSession, path: str) -> float:
     return system.getFileStatus(location).getModificationTime() / 1000
 
 
+def modification_times(spark: SparkSession, folder: str, pattern: str) -> dict[str, float]:
+    """``modified_at`` for the names in a folder that match a glob pattern, from one listing, as some may vanish."""
+    system, location = _resolve(spark, folder)
+    found = system.listStatus(location, getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern))
+    return {status.getPath().getName(): status.getModificationTime() / 1000 for status in found}
+
+
+def first_bytes(spark: SparkSession, url: str, count: int) -> bytes:
+    """The start of the file at a URL as Spark spells it, unpacked if its name says that it is compressed."""
+    system, location = _resolve(spark, getattr(spark._jvm, "java.net.URI")(url))
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(system.getConf())
+    codec, stream = codecs.getCodec(location), system.open(location)
+    with closing(codec.createInputStream(stream) if codec else stream) as content:
+        return bytes(content.readNBytes(count))
+
+
 def count_matches(spark: SparkSession, pattern: str) -> int:
     """How many files and folders a glob pattern names."""
     system, location = _resolve(spark, pattern)

@@ -41,7 +41,7 @@ def numbered(spark, path):
     return rows_of(table, "ingest_seq", "review_id", "review_text")
 
 
-@pytest.mark.parametrize("ending", ["\n", "\r\n"], ids=["unix", "windows"])
+@pytest.mark.parametrize("ending", ["\n", "\r\n", "\r"], ids=["unix", "windows", "old mac"])
 def test_one_file_is_read_by_many_tasks_with_the_same_record_numbers(spark, tmp_path, ending):
     spanning = [("lines", "line\n" * 4000), ("quoted lines", '"a","b"\n' * 2000)]
     records = [*random_records(1, 1500), *spanning, *((text[:9000], text[:9000]) for text in HARD_TEXTS)]
@@ -51,19 +51,30 @@ def test_one_file_is_read_by_many_tasks_with_the_same_record_numbers(spark, tmp_
         assert numbered(spark, tmp_path / "export") == [(number, *record) for number, record in enumerate(records, 1)]
 
 
-def test_files_with_their_own_line_endings_are_numbered_by_name(spark, tmp_path):
-    parts = [random_records(seed, 40) for seed in range(4)]
+@pytest.mark.parametrize("split_bytes", [400, 1 << 20], ids=["large files", "small files"])
+def test_files_with_their_own_line_endings_are_numbered_by_name(spark, tmp_path, split_bytes):
+    parts = [random_records(seed, 40) for seed in range(7)]
     (tmp_path / "B.csv").write_bytes(export(parts[0], "\r\n").encode("utf-8-sig"))
     (tmp_path / "a b.csv").write_bytes(export(parts[1]).removesuffix("\n").encode())
     (tmp_path / "a+header only.csv").write_bytes(export([]).upper().encode())
     (tmp_path / "a-empty.csv").write_bytes(b"")
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress(export(parts[2], "\r\n\r\n").encode()))
     (tmp_path / "d.csv").write_bytes(("\n" + export(parts[3], "\n\n")).encode())
-    assert numbered(spark, tmp_path) == [(number, *record) for number, record in enumerate(sum(parts, []), 1)]
+    (tmp_path / "e [100%].csv").write_bytes(export(parts[4], "\r").encode("utf-8-sig"))
+    (tmp_path / "f.csv.gz").write_bytes(gzip.compress(export(parts[5], "\r").removesuffix("\r").encode()))
+    (tmp_path / "g.csv").write_bytes(export(parts[6], "\r\r\n").encode())
+    with settings(spark, splits_of(split_bytes)):
+        assert numbered(spark, tmp_path) == [(number, *record) for number, record in enumerate(sum(parts, []), 1)]
 
 
-@pytest.mark.parametrize(("ending", "text"), [("\r\n", "two\r\nlines\r"), ("\r", "a,b")], ids=["windows", "old mac"])
-def test_a_small_file_with_another_line_ending_keeps_its_values(spark, tmp_path, ending, text):
+def test_lines_added_to_an_old_mac_file_by_another_system_are_records_too(spark, tmp_path):
+    (tmp_path / "export").write_bytes(export([("a", "1")], "\r").encode() + b'b,"2\n\r"\nc,3\r\nd,4\n')
+    assert numbered(spark, tmp_path / "export") == [(1, "a", "1"), (2, "b", "2\n\r"), (3, "c", "3"), (4, "d", "4")]
+
+
+@pytest.mark.parametrize("ending", ["\r\n", "\r", "\r\r\n"], ids=["windows", "old mac", "converted twice"])
+def test_a_small_file_with_another_line_ending_keeps_its_values(spark, tmp_path, ending):
+    text = "three\r\nshort\nlines\r"
     (tmp_path / "export").write_bytes(export([("a", text), ("b", "last")], ending).encode())
     assert numbered(spark, tmp_path / "export") == [(1, "a", text), (2, "b", "last")]
 
