@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starsift.plans.ranking import Order, keep_first
 from starsift.schemas import BANKS, REVIEW_FACTS, Schema, ddl
 from starsift.sources.files import constant_table, require_path
-from starsift.sources.filesystem import OwnedFolder, exists, list_names, modified_at, total_bytes
+from starsift.sources.filesystem import OwnedFolder, exists, list_names, modification_times, modified_at, total_bytes
 
 LOAD_ID = "load_id"
 MERGE_FROM = 8
@@ -24,6 +24,7 @@ READER_SECONDS_SETTING = "spark.starsift.readerSeconds"
 
 _DEFAULT_READER_SECONDS = 3600
 _BUCKET = "key_bucket"
+_STAGING = "_staging"
 
 
 class Run(NamedTuple):
@@ -141,7 +142,10 @@ class AppendOnlyTable:
                 own.pop(run).folder.withdraw()
 
     def superseded_folders(self) -> list[str]:
-        """Every folder, whoever wrote it, that has been superseded for so long that it can safely be deleted."""
+        """Every folder, whoever wrote it, that has been superseded for so long that it can safely be deleted.
+
+        That includes the unfinished work of a killed writer, once another load has been completed after it.
+        """
         loads = [Run(load_id, load_id) for load_id in self._numbered(self.path, f"{LOAD_ID}=")]
         merged = [run for first in self._numbered(f"{self.path}/merged") for run in self._merged_from(first)]
         settled_before, newest = time.time() - self._reader_seconds(), self.load_count() - 1
@@ -151,14 +155,21 @@ class AppendOnlyTable:
                 folders.append(self._folder(run))
             elif run.first < run.last and modified_at(self.spark, self._folder(run)) <= settled_before:
                 covered_to = run.last
+        if newest >= 0:
+            overtaken_before = min(settled_before, modified_at(self.spark, self._folder(Run(newest, newest))))
+            folders += self._staged_before(overtaken_before)
         return folders
 
+    def _staged_before(self, moment: float) -> list[str]:
+        staged = modification_times(self.spark, self.path, f"{_STAGING}-*")
+        return [f"{self.path}/{name}" for name, modified in sorted(staged.items()) if modified < moment]
+
     def _reader_seconds(self) -> float:
         return float(self.spark.conf.get(READER_SECONDS_SETTING, str(_DEFAULT_READER_SECONDS)))
 
     @contextmanager
     def _staging(self) -> Iterator[OwnedFolder]:
-        folder = OwnedFolder(self.spark, self.path, prefix="_staging")
+        folder = OwnedFolder(self.spark, self.path, prefix=_STAGING)
         try:
             yield folder
         finally:

@@ -103,6 +103,24 @@ def test_the_folders_of_an_earlier_run_are_reported_but_neither_listed_nor_remov
     assert numbers(log.read()) == list(range(9)) and numbers(log.read_last_load()) == [8]
 
 
+def test_what_a_killed_writer_left_is_reported_once_it_is_old_and_a_load_has_followed(spark, log):
+    def left_behind():
+        folder = OwnedFolder(spark, log.path, prefix="_staging")
+        table(spark, NUMBERS, (9,)).write.mode("append").parquet(folder.path)
+        return folder.path
+
+    killed = left_behind()
+    with settings(spark, NO_READERS):
+        assert log.superseded_folders() == []
+    load(log, 0)
+    still_writing = left_behind()
+    assert log.superseded_folders() == []
+    with settings(spark, NO_READERS):
+        log.expire()
+        assert log.superseded_folders() == [killed]
+    assert os.path.isdir(killed) and os.path.isdir(still_writing) and numbers(log.read()) == [0]
+
+
 def test_a_folder_that_has_taken_the_name_of_an_own_one_stays(spark, log):
     load(log, 0, 1, 2)
     next(Path(log.path).glob("load_id=0/_made-as-*")).unlink()
