@@ -51,3 +51,44 @@ WITH vectors AS (
 SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
 FROM scores QUALIFY rank <= 10
 """
+
+# DuckDB has no CRC-32, so it is worked out bit by bit, with the reflected polynomial 0xEDB88320.
+BENCHMARK_LIKE_SAMPLE = r"""
+WITH texts AS (
+    SELECT doc_id, text, false AS is_target FROM documents UNION ALL SELECT NULL, text, true FROM benchmark
+), words AS (
+    SELECT doc_id, is_target, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    )) AS word
+    FROM texts
+), spelled AS (
+    SELECT word, [('0x' || digits)::BIGINT FOR digits IN regexp_extract_all(hex(word), '..')] AS bytes
+    FROM (SELECT DISTINCT word FROM words)
+), buckets AS (
+    SELECT word, xor(list_reduce(
+        flatten([[byte >> place FOR place IN range(8)] FOR byte IN bytes]),
+        lambda crc, bits: xor(crc >> 1, (xor(crc, bits) & 1) * '0xEDB88320'::BIGINT), 4294967295
+    ), 4294967295) % 10000 AS bucket
+    FROM spelled
+), features AS (
+    SELECT doc_id, is_target, bucket FROM words JOIN buckets USING (word)
+), uses AS (
+    SELECT bucket, count(*) FILTER (is_target)::DOUBLE AS target, count(*) FILTER (NOT is_target)::DOUBLE AS corpus
+    FROM features GROUP BY bucket
+), gains AS (
+    SELECT bucket, floor(1000 * ln(
+        (target + 1) * (sum(corpus) OVER () + 10000) / ((corpus + 1) * (sum(target) OVER () + 10000)))) AS gain
+    FROM uses
+), weighed AS (
+    SELECT doc_id, count(gain) AS n_features, coalesce(floor(sum(gain) / count(gain)), 0)::BIGINT AS weight,
+        (('0x' || left(sha256('2024:' || doc_id), 8))::BIGINT + 0.5::DOUBLE) / 4294967296 AS uniform
+    FROM documents LEFT JOIN (features JOIN gains USING (bucket)) USING (doc_id) GROUP BY doc_id
+), scored AS (
+    SELECT *, weight + floor(-1000 * ln(-ln(uniform)))::BIGINT AS score, n_features >= 20 AS is_eligible FROM weighed
+), placed AS (
+    SELECT *, row_number() OVER (ORDER BY is_eligible DESC, score DESC, doc_id) AS place,
+        10 * count(*) FILTER (is_eligible) OVER () // 100 AS drawn
+    FROM scored
+)
+SELECT doc_id, n_features, weight, score, CASE WHEN place <= drawn THEN place END AS rank FROM placed
+"""

@@ -11,13 +11,14 @@ from tests.support import data_folder, rows_of
         (queries.repeated_passages_removed, queries_sql.REPEATED_PASSAGES_REMOVED),
         (queries.frequent_lines_removed, queries_sql.FREQUENT_LINES_REMOVED),
         (queries.nearest_embeddings, queries_sql.NEAREST_EMBEDDINGS),
+        (queries.benchmark_like_sample, queries_sql.BENCHMARK_LIKE_SAMPLE),
     ],
-    ids=["repeated passages", "frequent lines", "nearest embeddings"],
+    ids=["repeated passages", "frequent lines", "nearest embeddings", "benchmark-like sample"],
 )
 def test_a_query_equals_its_sql(spark, query, sql):
     folder = data_folder("sf0.01")
     with duckdb.connect() as connection:
-        for name in ("documents", "embeddings"):
+        for name in ("documents", "embeddings", "benchmark"):
             connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         expected, result = connection.sql(sql), query(spark, folder)
         assert result.columns == expected.columns
