@@ -63,6 +63,15 @@ def first_bytes(spark: SparkSession, url: str, count: int) -> bytes:
         return bytes(content.readNBytes(count))
 
 
+def read_note(spark: SparkSession, folder: str, name: str) -> str | None:
+    """What ``OwnedFolder.add_note`` has put into the folder, if anything."""
+    system, location = _resolve(spark, f"{folder}/{name}")
+    if not system.exists(location):
+        return None
+    with closing(system.open(location)) as content:
+        return content.readAllBytes().decode()
+
+
 def count_matches(spark: SparkSession, pattern: str) -> int:
     """How many files and folders a glob pattern names."""
     system, location = _resolve(spark, pattern)
@@ -100,6 +109,12 @@ class OwnedFolder:
         self._system, self._location = _resolve(spark, self.path)
         self._system.mkdirs(self._location)
 
+    def add_note(self, name: str, text: str) -> None:
+        """Put a short new text file into the folder. Spark's readers skip it if its name starts with ``_``."""
+        _, location = _resolve(self._spark, f"{self.path}/{name}")
+        with closing(self._system.create(location, False)) as content:
+            content.write(text.encode())
+
     def publish_as(self, target: str) -> None:
         """Rename the folder to ``target`` in one step, or raise ``FileExistsError`` if that name is taken."""
         _, location = _resolve(self._spark, target)

@@ -1,5 +1,6 @@
 """Parquet tables that grow by all-or-nothing loads."""
 
+import json
 import math
 import time
 from collections import defaultdict
@@ -15,7 +16,15 @@ from pyspark.sql import functions as F
 from starsift.plans.ranking import Order, keep_first
 from starsift.schemas import BANKS, REVIEW_FACTS, Schema, ddl
 from starsift.sources.files import constant_table, require_path
-from starsift.sources.filesystem import OwnedFolder, exists, list_names, modification_times, modified_at, total_bytes
+from starsift.sources.filesystem import (
+    OwnedFolder,
+    exists,
+    list_names,
+    modification_times,
+    modified_at,
+    read_note,
+    total_bytes,
+)
 
 LOAD_ID = "load_id"
 MERGE_FROM = 8
@@ -25,6 +34,7 @@ READER_SECONDS_SETTING = "spark.starsift.readerSeconds"
 _DEFAULT_READER_SECONDS = 3600
 _BUCKET = "key_bucket"
 _STAGING = "_staging"
+_LAYOUT = "_layout.json"
 
 
 class Run(NamedTuple):
@@ -34,6 +44,14 @@ class Run(NamedTuple):
     last: int
 
 
+class _Layout(NamedTuple):
+    """What a merged folder notes about itself, so that a small load need not list a large history to find out."""
+
+    bytes: int
+    buckets: int = 1
+    empty_buckets: Sequence[int] = ()
+
+
 @dataclass
 class _Published:
     folder: OwnedFolder
@@ -53,7 +71,7 @@ class AppendOnlyTable:
     ``compact`` copies runs of small loads into ``merged/<first>/<last>``. A read starts at load 0 and always takes
     the longest run that begins where the last one ended, so it never lists the table's history. If the table has
     a ``key`` column, a large run is cut into buckets by its hash. Looking up a few keys then opens one bucket per key
-    and run, however long the history is.
+    and run, and lists no others, however long the history is.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema, key: str | None = None):
@@ -122,7 +140,7 @@ class AppendOnlyTable:
         """
         runs = self._runs()
         sizes = list(map(self._bytes, runs)) if len(runs) >= merge_from else []
-        if (start := first_to_merge(runs, sizes, merge_from)) is not None:
+        if (start := first_to_merge(runs, sizes, merge_from, bucket_bytes if self.key else math.inf)) is not None:
             rows, buckets = self._read_runs(runs[start:]), math.ceil(sum(sizes[start:]) / bucket_bytes)
             with self._staging() as staging:
                 self._write_merged(condense(rows) if condense else rows, buckets, staging)
@@ -191,11 +209,14 @@ class AppendOnlyTable:
 
     def _write_merged(self, rows: DataFrame, buckets: int, staging: OwnedFolder) -> None:
         if self.key and buckets > 1:
-            placed = rows.withColumn(_BUCKET, self._bucket(buckets))
-            writer = placed.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET)
+            placed = rows.withColumn(_BUCKET, F.concat(self._bucket(buckets), F.lit(f"-of-{buckets}")))
+            placed.hint("rebalance", _BUCKET).write.parquet(staging.path, "append", partitionBy=_BUCKET)
+            written = set(list_names(self.spark, staging.path))
+            cut = buckets, [bucket for bucket in range(buckets) if _bucket_name(bucket, buckets) not in written]
         else:
-            writer = rows.hint("rebalance").write
-        writer.mode("append").parquet(staging.path)
+            rows.hint("rebalance").write.parquet(staging.path, "append")
+            cut = ()
+        staging.add_note(_LAYOUT, json.dumps(_Layout(total_bytes(self.spark, staging.path), *cut)._asdict()))
 
     def _runs(self) -> list[Run]:
         """The fewest folders that hold every load once, oldest first."""
@@ -222,50 +243,64 @@ class AppendOnlyTable:
         parts = []
         if loads := [self._folder(run) for run in runs if run.first == run.last]:
             parts.append(self.spark.read.schema(ddl(columns)).option("basePath", self.path).parquet(*loads))
-        merged = [self._folder(run) for run in runs if run.first < run.last]
-        if folders := merged if keys is None else self._buckets_holding(keys, merged):
+        merged = [run for run in runs if run.first < run.last]
+        if folders := list(map(self._folder, merged) if keys is None else self._buckets_holding(keys, merged)):
             parts.append(self.spark.read.schema(ddl(columns)).parquet(*folders, recursiveFileLookup=True))
         return reduce(DataFrame.unionByName, parts) if parts else constant_table(self.spark, [], columns)
 
     def _bucket(self, buckets: int) -> Column:
-        """The name of a row's bucket, such as ``3-of-20``."""
-        hashed = F.xxhash64(F.col(self.key).cast(self.schema[self.key]))
-        return F.concat(F.pmod(hashed, F.lit(buckets)), F.lit(f"-of-{buckets}"))
+        return F.pmod(F.xxhash64(F.col(self.key).cast(self.schema[self.key])), F.lit(buckets))
 
-    def _buckets_holding(self, keys: DataFrame, merged: list[str]) -> list[str]:
+    def _buckets_holding(self, keys: DataFrame, merged: list[Run]) -> Iterator[str]:
         """The merged folders that are not cut, and of the others the buckets into which one of the keys falls."""
-        prefix = f"{_BUCKET}="
-        cut = {path: {name for name in list_names(self.spark, path) if name.startswith(prefix)} for path in merged}
-        counts = {int(name.rpartition("-")[2]) for names in cut.values() for name in names}
-        if not counts:
-            return merged
-        hit = keys.select(F.explode(F.array(*map(self._bucket, counts)))).distinct()
-        wanted = {prefix + name for (name,) in hit.collect()}
-        buckets = [f"{path}/{name}" for path, names in cut.items() for name in sorted(names & wanted)]
-        return [path for path, names in cut.items() if not names] + buckets
+        layouts = {self._folder(run): self._layout(run) for run in merged}
+        cut = [folder for folder, layout in layouts.items() if layout.buckets > 1]
+        yield from (folder for folder in layouts if folder not in cut)
+        if not cut:
+            return
+        hits = keys.select(F.posexplode(F.array(*(self._bucket(layouts[folder].buckets) for folder in cut))))
+        for place, bucket in hits.distinct().collect():
+            folder, layout = cut[place], layouts[cut[place]]
+            if bucket not in layout.empty_buckets:
+                yield f"{folder}/{_bucket_name(bucket, layout.buckets)}"
+
+    def _layout(self, run: Run) -> _Layout:
+        note = read_note(self.spark, self._folder(run), _LAYOUT)
+        return _Layout(**json.loads(note)) if note else _Layout(total_bytes(self.spark, self._folder(run)))
 
     def _bytes(self, run: Run) -> int:
-        return total_bytes(self.spark, self._folder(run))
+        return self._layout(run).bytes
 
     def _folder(self, run: Run) -> str:
         first, last = run
         return f"{self.path}/{LOAD_ID}={first}" if first == last else f"{self.path}/merged/{first}/{last}"
 
 
-def first_to_merge(runs: Sequence[Run], sizes: Sequence[int], merge_from: int = MERGE_FROM) -> int | None:
+def first_to_merge(
+    runs: Sequence[Run], sizes: Sequence[int], merge_from: int = MERGE_FROM, uncut_bytes: float = math.inf
+) -> int | None:
     """From which of the runs on to merge all, at least ``merge_from``, or ``None`` if it is not yet worth it.
 
     The result has to be twice as large as any of them, and to span an eighth more loads than the first. A large history
     is thus never rewritten for a few small loads, and the rewrites of a row, the folders of a read and the names that
     it lists all grow only logarithmically, even if nothing is ever removed.
+
+    The exception is a single load of over ``uncut_bytes``, such as a backfill. Only a merge cuts it into buckets, so it
+    is merged once, however small the loads after it are. Otherwise each of them would read all its keys.
     """
     for start in range(len(runs) - merge_from + 1):
         first, last = runs[start]
+        if first == last and sizes[start] > uncut_bytes:
+            return start
         if 2 * max(sizes[start:]) <= sum(sizes[start:]) and last - first < 8 * (runs[-1].last - last):
             return start
     return None
 
 
+def _bucket_name(bucket: int, buckets: int) -> str:
+    return f"{_BUCKET}={bucket}-of-{buckets}"
+
+
 def _load_count(runs: list[Run]) -> int:
     return runs[-1].last + 1 if runs else 0
 

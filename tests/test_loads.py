@@ -66,6 +66,36 @@ def test_years_of_loads_leave_few_folders_to_read_and_few_names_to_list_without_
         assert len(runs) < 25 and sum(names[run.first] for run in runs) < 250
 
 
+def test_a_backfill_is_cut_once_and_a_small_load_then_neither_reads_nor_lists_it_all(spark, log, monkeypatch):
+    def add(*offered):
+        batch = table(spark, NUMBERS, *zip(offered))
+        added = log.append_from(lambda known: seen.append(known) or batch.join(known, "number", "left_anti"), batch)
+        log.compact(merge_from=3, bucket_bytes=10_000)
+        return added
+
+    def recorded(function):
+        return lambda spark, path: visited.append(path) or function(spark, path)
+
+    seen, visited = [], []
+    log.append(spark.range(50_000, numPartitions=2).toDF("number"))
+    assert [add(-1), add(-2)] == [1, 1] and log._runs() == [Run(0, 2)]
+    for name in ("list_names", "total_bytes"):
+        monkeypatch.setattr(loads, name, recorded(getattr(loads, name)))
+    assert [add(-3, 7), add(-4, -1), add(-5, 49_999)] == [1, 1, 1]
+    assert seen[-1].count() < 10_000 and not any("merged/0/2" in path for path in visited)
+    assert log._runs() == [Run(0, 2), Run(3, 5)] and numbers(log.read()) == list(range(-5, 50_000))
+
+
+@pytest.mark.parametrize("has_layout", [True, False], ids=["noted layout", "lost layout"])
+def test_keys_are_found_although_most_buckets_are_empty(spark, log, has_layout):
+    load(log, 0, 1)
+    log.compact(merge_from=2, bucket_bytes=50)
+    if not has_layout:
+        Path(log.path, "merged/0/1/_layout.json").unlink()
+    batch = spark.range(30).toDF("number")
+    assert log.append_from(lambda known: batch.join(known, "number", "left_anti"), keys=batch) == 28
+
+
 def test_a_load_that_was_deleted_by_hand_does_not_hide_the_later_ones(log):
     load(log, 0, 1, 2, merge_from=9)
     shutil.rmtree(f"{log.path}/load_id=1")
