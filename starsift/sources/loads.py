@@ -5,7 +5,7 @@ import math
 import time
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -125,7 +125,7 @@ class AppendOnlyTable:
         with self._staging() as staging, self._staging() as no_rows:
             self._write_merged(rows, math.ceil(sum(map(self._bytes, runs)) / bucket_bytes), staging)
             self._publish_load(no_rows, runs)
-            self._publish(staging, Run(0, _load_count(runs)))
+            self._publish_merged(staging, Run(0, _load_count(runs)))
         self.expire()
 
     def compact(
@@ -136,7 +136,8 @@ class AppendOnlyTable:
     ) -> None:
         """Merge the newest folders, through ``condense`` if given, once there are ``merge_from`` of similar size.
 
-        ``first_to_merge`` chooses them. Whatever is due then expires.
+        ``first_to_merge`` chooses them. If another writer merges some of them sooner, that merge stands and this one is
+        given up. Whatever is due then expires.
         """
         runs = self._runs()
         sizes = list(map(self._bytes, runs)) if len(runs) >= merge_from else []
@@ -144,7 +145,8 @@ class AppendOnlyTable:
             rows, buckets = self._read_runs(runs[start:]), math.ceil(sum(sizes[start:]) / bucket_bytes)
             with self._staging() as staging:
                 self._write_merged(condense(rows) if condense else rows, buckets, staging)
-                self._publish(staging, Run(runs[start].first, runs[-1].last))
+                with suppress(FileExistsError):
+                    self._publish_merged(staging, Run(runs[start].first, runs[-1].last))
         self.expire()
 
     def expire(self) -> None:
@@ -166,10 +168,10 @@ class AppendOnlyTable:
         """
         loads = [Run(load_id, load_id) for load_id in self._numbered(self.path, f"{LOAD_ID}=")]
         merged = [run for first in self._numbered(f"{self.path}/merged") for run in self._merged_from(first)]
-        settled_before, newest = time.time() - self._reader_seconds(), self.load_count() - 1
-        folders, covered_to = [], -1
+        live, folders, covered_to = self._runs(), [], -1
+        settled_before, newest = time.time() - self._reader_seconds(), _load_count(live) - 1
         for run in sorted(loads + merged, key=lambda run: (run.first, -run.last)):
-            if run.last <= covered_to and run.first < newest:
+            if run.last <= covered_to and run.first < newest and run not in live:
                 folders.append(self._folder(run))
             elif run.first < run.last and modified_at(self.spark, self._folder(run)) <= settled_before:
                 covered_to = run.last
@@ -200,6 +202,13 @@ class AppendOnlyTable:
             raise FileExistsError(f"another writer has added a load to {self.path}")
         self._publish(staging, Run(load_id, load_id))
 
+    def _publish_merged(self, staging: OwnedFolder, run: Run) -> None:
+        """A run that ended inside a live one would send readers on to loads that may have expired."""
+        live = self._runs()
+        if run.first not in {first for first, _ in live} or run.last not in {last for _, last in live}:
+            raise FileExistsError(f"another writer has merged loads of {self.path}")
+        self._publish(staging, run)
+
     def _publish(self, staging: OwnedFolder, run: Run) -> None:
         staging.publish_as(self._folder(run))
         _published[self.path][run] = _Published(staging)
@@ -226,11 +235,15 @@ class AppendOnlyTable:
             run = max(self._merged_from(single.first), default=single)
             if run != single or exists(self.spark, self._folder(single)):
                 runs.append(run)
-            elif not exists(self.spark, self._folder(Run(single.last + 1, single.last + 1))):
+            elif not self._goes_on_after(single.last):
                 return runs
-            elif not exists(self.spark, self._folder(single)):
+            elif not exists(self.spark, self._folder(single)) and not self._merged_from(single.first):
                 raise FileNotFoundError(f"{self._folder(single)} is missing; an empty folder would stand in for it")
 
+    def _goes_on_after(self, load_id: int) -> bool:
+        traces = self._folder(Run(load_id + 1, load_id + 1)), f"{self.path}/merged/{load_id}"
+        return any(exists(self.spark, folder) for folder in traces)
+
     def _merged_from(self, first: int) -> list[Run]:
         return [Run(first, last) for last in self._numbered(f"{self.path}/merged/{first}")]
 

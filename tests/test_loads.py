@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.jobs import streams, upkeep
+from starsift.plans.reuse import materialize
 from starsift.schemas import BANKS, REVIEW_FACTS
 from starsift.session import settings
 from starsift.sources import loads
@@ -105,6 +106,14 @@ def test_a_load_that_was_deleted_by_hand_does_not_hide_the_later_ones(log):
     assert numbers(log.read()) == [0, 2]
 
 
+def test_a_merged_folder_that_was_deleted_by_hand_does_not_pass_for_the_end_of_the_table(spark, log):
+    with settings(spark, NO_READERS):
+        load(log, 0, 1, 2, 3)
+    shutil.rmtree(f"{log.path}/merged/0/2")
+    with pytest.raises(FileNotFoundError, match="load_id=0 is missing"):
+        load(log, 3)
+
+
 def test_a_running_reader_keeps_its_files_for_the_stated_time(spark, log):
     load(log, 0, 1)
     reader = log.read()
@@ -183,6 +192,52 @@ def test_a_slow_writer_is_refused_although_its_load_id_has_expired(spark, log):
     assert numbers(log.read()) == [0, 1, 2]
 
 
+def merge_from_load(log, monkeypatch, first, condense=None):
+    def chosen_once(runs, *limits):
+        monkeypatch.undo()
+        return [run.first for run in runs].index(first)
+
+    monkeypatch.setattr(loads, "first_to_merge", chosen_once)
+    log.compact(condense)
+
+
+@pytest.mark.parametrize(("later", "first"), [((3, 4, 5), 1), ((3,), 0), ((), 0)], ids=["in part", "wider", "equal"])
+def test_a_slow_merge_gives_way_to_one_that_overlaps_it(spark, log, monkeypatch, later, first):
+    def overtaken(rows):
+        copied = materialize(rows)
+        load(log, *later, merge_from=9)
+        merge_from_load(log, monkeypatch, first)
+        return copied
+
+    load(log, 0, 1, 2, merge_from=9)
+    with settings(spark, NO_READERS):
+        merge_from_load(log, monkeypatch, 0, overtaken)
+    assert numbers(log.read()) == [0, 1, 2, *later]
+    assert {name for name in folders(log) if not name.startswith("load_id")} == {f"merged/{first}/{2 + len(later)}"}
+
+
+def test_a_live_load_is_not_reported_because_an_unused_merge_holds_it(spark, log):
+    load(log, 0, 1, 2)
+    load(log, 3, 4, merge_from=9)
+    os.makedirs(f"{log.path}/merged/1/3")
+    with settings(spark, NO_READERS):
+        assert log.superseded_folders() == [f"{log.path}/load_id={number}" for number in range(3)]
+
+
+def test_a_rewrite_that_a_merge_would_hide_is_refused(log, monkeypatch):
+    def overtaken(self, staging, seen):
+        monkeypatch.undo()
+        self._publish_load(staging, seen)
+        load(log, 3, merge_from=9)
+        merge_from_load(log, monkeypatch, 0)
+
+    load(log, 1, 2)
+    monkeypatch.setattr(AppendOnlyTable, "_publish_load", overtaken)
+    with pytest.raises(FileExistsError, match="has merged"):
+        log.rewrite(lambda rows: rows.withColumn("number", -F.col("number")))
+    assert numbers(log.read()) == [1, 2, 3]
+
+
 def test_a_rewrite_is_whole_or_absent_and_later_loads_follow_it(spark, log, monkeypatch):
     def negated(rows):
         return rows.withColumn("number", -F.col("number"))
