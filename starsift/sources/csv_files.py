@@ -235,13 +235,14 @@ def _records(settled: DataFrame) -> DataFrame:
         "earlier_files + in_file + progress.records - 1 AS record_no",
         "in_file + progress.records = 1 AS is_header",
         "progress.starts_open OR progress.ends_open AS is_part",
+        "start",
         "place",
         "line",
         "ending",
     )
     whole = numbered.where(~F.col("is_part") & ~_is_blank()).select("record_no", "is_header", "line")
     parts = numbered.where("is_part").groupBy("record_no", "is_header")
-    records = whole.union(parts.agg(F.array_join(collect_in_order(F.concat("line", "ending"), "place"), "")))
+    records = whole.union(parts.agg(F.array_join(collect_in_order(F.concat("line", "ending"), "start", "place"), "")))
     return records.select("record_no", "is_header", F.rtrim("line", F.lit(CR + LF)).alias("record"))
 
 
