@@ -38,6 +38,8 @@ FEATURE_BITS = 5
 
 # Two filters share nothing unless their common bits exceed chance by this many standard deviations.
 _SIGNIFICANCE = 4
+# Chains of more filters have to exceed it further, so that their many pairs together match by chance no more often.
+_SHORT_CHAIN = 32
 _FILTER_PAIRS_AT_ONCE = 1 << 15
 # Stands for the entropy of a window that does not lie within one text.
 _NO_WINDOW = FULL_ENTROPY + 1
@@ -140,13 +142,14 @@ def _overlap(first: bytes, second: bytes) -> tuple[np.ndarray, np.ndarray]:
     ours, theirs = (np.frombuffer(digest, np.uint64).reshape(-1, FILTER_BITS // 64) for digest in (first, second))
     our_bits, their_bits = (np.bitwise_count(filters).sum(axis=1, dtype=float) for filters in (ours, theirs))
     our_shared, their_shared = np.zeros(len(ours)), np.zeros(len(theirs))
+    significance = np.sqrt(_SIGNIFICANCE**2 + 2 * np.log(max(len(ours), len(theirs), _SHORT_CHAIN) / _SHORT_CHAIN))
     step = _FILTER_PAIRS_AT_ONCE // len(theirs) + 1
     for start in range(0, len(ours), step):
         some = slice(start, start + step)
         common = np.bitwise_count(ours[some, None] & theirs).sum(axis=2, dtype=float)
         most, chance = np.minimum(our_bits[some, None], their_bits), our_bits[some, None] * their_bits / FILTER_BITS
         deviation = np.sqrt(chance * (1 - our_bits[some, None] / FILTER_BITS) * (1 - their_bits / FILTER_BITS))
-        is_real = (common >= np.minimum(most, FEATURE_BITS)) & (common > chance + _SIGNIFICANCE * deviation)
+        is_real = (common >= np.minimum(most, FEATURE_BITS)) & (common > chance + significance * deviation)
         shared = np.where(is_real, most * ((common - chance) / (most - chance)), 0)
         our_shared[some] = shared.sum(axis=1)
         their_shared += shared.sum(axis=0)

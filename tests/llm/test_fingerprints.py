@@ -99,6 +99,21 @@ def test_moved_and_quoted_passages_are_recognised(compare):
     assert quoted == pytest.approx(0.5, abs=0.1)
 
 
+def test_a_very_long_text_holds_its_own_short_passages_and_hardly_any_others(ranks):
+    def held(passages):
+        overlaps = (fingerprints._overlap(passage, whole) for passage in digests(passages))
+        return np.mean([shared[0] / sizes[0] for shared, sizes in overlaps])
+
+    def digests(texts):
+        features = fingerprints._Windows(pa.array(texts)).features(np.append(ranks, len(ranks)))
+        return fingerprints._chained_filters(*features).to_pylist()
+
+    words = prose(0, 1_000_000)
+    (whole,) = digests([" ".join(words)])
+    assert held([text(seed, 15) for seed in range(1, 1000)]) < 0.01
+    assert held([" ".join(words[start : start + 100]) for start in range(0, len(words), 5000)]) > 0.85
+
+
 def test_repeated_rows_clashing_columns_and_empty_tables(spark, ranks):
     docs = with_clashing_columns(corpus(spark, [(1, "same"), (1, "same"), (None, "same")]), "fingerprint")
     digested = fingerprints.with_fingerprints(docs, ranks)
