@@ -56,6 +56,7 @@ JOBS = (
     upkeep.rescore_warehouse,
     upkeep.reconcile_warehouse,
     upkeep.list_superseded_folders,
+    upkeep.list_staging_tables,
     streams.stream_collect_reviews,
     streams.stream_enrich_reviews,
     streams.stream_load_reviews,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.text import clean_text
 from starsift.jobs.resources import Resources
-from starsift.jobs.warehouse import read_app_info
+from starsift.jobs.warehouse import connect, read_app_info, read_warehouse
 from starsift.operators import reconciliation
 from starsift.operators.facts import REVIEW_COLUMNS, SENTIMENT_COLUMNS, without_usable_id
 from starsift.operators.reconciliation import EQUAL, PREVIOUS_SENTIMENT, STATUSES
@@ -18,7 +18,7 @@ from starsift.plans.sizing import spread
 from starsift.plans.tasks import run_together
 from starsift.schemas import PROCESSED_REVIEWS, REVIEW_FACTS, ROW_KEY
 from starsift.sources.files import constant_table, read_table, require_path, write_and_reopen, write_table
-from starsift.sources.loads import AppendOnlyTable, Warehouse, loaded_warehouse
+from starsift.sources.loads import AppendOnlyTable, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -79,12 +79,11 @@ def reconcile_warehouse(
     """Check the warehouse, which is only read, against the processed reviews that it should hold.
 
     Writes ``statuses`` for every id of either side, ``differences`` with both sides' values for all that are not equal,
-    ``reviews_without_id``, and ``status_counts.csv``.
+    ``reviews_without_id``, and ``status_counts.csv``. The warehouse is a folder or a JDBC URL.
     """
-    warehouse = loaded_warehouse(spark, warehouse_path)
     reviews = read_table(spark, reviews_path, PROCESSED_REVIEWS, REVIEW_COLUMNS, position=ROW_KEY)
     app_info = read_app_info(spark, app_info_path, "bank_code")
-    compared = reconciliation.reconcile_reviews(reviews, app_info, warehouse.banks.read(), warehouse.reviews.read())
+    compared = reconciliation.reconcile_reviews(reviews, app_info, *read_warehouse(spark, warehouse_path))
 
     # Most reviews are equal, and their texts are not needed again.
     is_finding = F.col("status") != EQUAL
@@ -112,3 +111,12 @@ def list_superseded_folders(spark: SparkSession, table_path: str) -> None:
     require_path(spark, table_path)
     for folder in AppendOnlyTable(spark, table_path, {}).superseded_folders():
         print(folder)
+
+
+def list_staging_tables(spark: SparkSession, url: str, older_than_hours: float = 24.0) -> None:
+    """Print the staging tables that killed exports have left in the database at a JDBC URL, one per line.
+
+    No later export needs them, and they are yours to drop. Set the age above that of your longest export.
+    """
+    for name in connect(spark, url).staging_tables(3600 * older_than_hours):
+        print(name)

@@ -2,6 +2,7 @@
 
 import json
 import math
+import uuid
 from datetime import date
 from pathlib import Path
 
@@ -164,6 +165,11 @@ def test_reconciling_gives_every_id_its_status_and_changes_nothing(spark, wareho
     assert rows_of(result.reviews_without_id, "ingest_seq") == [(5,), (6,)]
     assert list(result.status_counts.values()) == [1] * 5 and files_of(warehouse) == before
 
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    warehouse_jobs.export_warehouse(spark, warehouse.path, url)
+    exported = upkeep.reconcile_warehouse(spark, str(tmp_path / "reviews"), apps, url, str(tmp_path / "exported"))
+    assert rows_of(exported.statuses) == rows_of(result.statuses)
+
     with pytest.raises(FileNotFoundError, match="absent"):
         upkeep.reconcile_warehouse(spark, str(tmp_path / "reviews"), apps, str(tmp_path / "absent"), output)
     with pytest.raises(InvalidInputError, match="rating"):
