@@ -9,6 +9,7 @@ from starsift.jobs.logs import write_report
 from starsift.jobs.preprocess import read_processed_reviews
 from starsift.jobs.resources import Resources
 from starsift.operators import tagging, topics
+from starsift.operators.word_blocks import pack_reviews
 from starsift.plans.reuse import scratch_scope
 from starsift.plans.sizing import spread
 from starsift.schemas import REVIEW_ANNOTATIONS, ROW_KEY
@@ -69,7 +70,8 @@ def discover_review_topics(
     reviews = spread(read_processed_reviews(spark, input_path, text_column), ROW_KEY)
     require_columns(reviews, ["bank_name"], input_path)
     word_forms = resources.load_word_forms(spark)
-    learned = topics.fit_topics(reviews, word_forms, text_column, iterations)
+    packed = pack_reviews(reviews, word_forms, text_column)
+    learned = topics.fit_topics(reviews, word_forms, text_column, iterations, packed=packed)
     write_table(topics.topic_terms(learned), f"{output_folder}/topics.csv")
-    assigned = topics.assign_topics(reviews, learned, word_forms, text_column)
+    assigned = topics.assign_topics(reviews, learned, word_forms, text_column, packed=packed)
     return write_and_reopen(assigned, f"{output_folder}/review_topics")

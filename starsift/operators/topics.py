@@ -1,8 +1,8 @@
 """Topics learned from each bank's own reviews, to find themes that a taxonomy lacks.
 
 A review is short enough to be about one thing, so the model is a mixture of unigrams (Nigam et al., 2000), fitted by
-expectation maximisation over every review and every word. Each step is a join and two aggregations of
-(bank, review, word) rows, so a large bank spreads over all tasks.
+expectation maximisation over every review and every word. Each step is one pass over blocks of a bank's reviews, so a
+large bank spreads over all tasks.
 
 A good start matters more than many steps. Every word gets a random vector, and averaging those back and forth between
 words and reviews draws the reviews of one topic together (Lin and Cohen, "Power Iteration Clustering", 2010).
@@ -10,10 +10,21 @@ words and reviews draws the reviews of one topic together (Lin and Cohen, "Power
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import collect_in_order, empty_strings
+from starsift.operators.word_blocks import (
+    WORD_KEY,
+    Block,
+    as_lists,
+    block_words,
+    map_blocks,
+    pack_reviews,
+    sum_per_word,
+    summed_vector,
+)
 from starsift.operators.words import WordForms
 from starsift.plans.joins import join_lookup
 from starsift.plans.ranking import top_per_group
@@ -27,7 +38,6 @@ MIN_TOPICS = 3
 MAX_TOPICS = 5
 ITERATIONS = 3
 
-_WORD = ["bank_name", "word"]
 _DIMENSIONS = 16
 _AVERAGING_STEPS = 3
 # A word's vector is damped as if it had this many more reviews, or a lone odd review would pass for a topic.
@@ -39,19 +49,26 @@ _TINY = 1e-12
 
 
 def fit_topics(
-    reviews: DataFrame, word_forms: WordForms, text_column: str = "clean_text", iterations: int = ITERATIONS
+    reviews: DataFrame,
+    word_forms: WordForms,
+    text_column: str = "clean_text",
+    iterations: int = ITERATIONS,
+    *,
+    packed: DataFrame | None = None,
 ) -> DataFrame:
     """Three to five topics per bank, as a stored table with one row for each ``word`` that the bank's reviews use.
 
     ``uses`` lists the word's reviews under each topic, and ``vector`` its log probability there. A bank with fewer
-    than three different reviews gets fewer topics.
+    than three different reviews gets fewer topics. A caller that has the reviews ``packed`` by ``pack_reviews`` can
+    pass that and save splitting their texts again.
     """
 
     def steps() -> DataFrame:
-        uses = materialize(_review_words(reviews, word_forms, text_column).dropna(subset=_WORD))
-        model = _estimate(_first_guess(uses))
+        blocks = pack_reviews(reviews, word_forms, text_column) if packed is None else packed
+        blocks = blocks.where("bank_name IS NOT NULL")
+        model = _estimate(_first_guess(blocks))
         for _ in range(iterations):
-            model = _estimate(_sum_per_review(uses, model, MAX_TOPICS).withColumn("vector", _softmax()))
+            model = _estimate(sum_per_word(blocks, model, MAX_TOPICS, _topic_shares, MAX_TOPICS))
         return model
 
     return materialize_steps(reviews.sparkSession, steps)
@@ -59,91 +76,95 @@ def fit_topics(
 
 def topic_terms(topics: DataFrame, count: int = 8) -> DataFrame:
     """One row per bank and topic, with the words that are most frequent and typical of it as ``topic_terms``."""
-    shares = topics.selectExpr(*_WORD, "count", "posexplode(uses) AS (position, part)").where("part > count / 100")
-    weighed = shares.selectExpr(*_WORD, "position + 1 AS topic", "round(part * part / count, 6) AS weight")
+    shares = topics.selectExpr(*WORD_KEY, "count", "posexplode(uses) AS (position, part)").where("part > count / 100")
+    weighed = shares.selectExpr(*WORD_KEY, "position + 1 AS topic", "round(part * part / count, 6) AS weight")
     leading = top_per_group(weighed, ["bank_name", "topic"], [F.desc("weight"), "word"], count, "place")
     return leading.groupBy("bank_name", "topic").agg(collect_in_order("word", "place").alias("topic_terms"))
 
 
 def assign_topics(
-    reviews: DataFrame, topics: DataFrame, word_forms: WordForms, text_column: str = "clean_text"
+    reviews: DataFrame,
+    topics: DataFrame,
+    word_forms: WordForms,
+    text_column: str = "clean_text",
+    *,
+    packed: DataFrame | None = None,
 ) -> DataFrame:
     """One row per review with the likeliest ``topic`` of its bank, from 1, and that topic's terms.
 
     ``topic_share`` is the topic's probability. Both are null for a review without a bank or a word that it knows.
+    ``packed`` is as in ``fit_topics``.
     """
-    scored = _sum_per_review(_review_words(reviews, word_forms, text_column), topics, MAX_TOPICS, "left")
-    assigned = scored.select(
-        ROW_KEY,
-        "bank_name",
-        F.expr("int(array_position(vector, array_max(vector))) AS topic"),
-        F.array_max(_softmax()).alias("topic_share"),
-    )
+    blocks = pack_reviews(reviews, word_forms, text_column) if packed is None else packed
+    schema = f"{_key_field(blocks)}, topic int, topic_share double"
+    assigned = map_blocks(blocks, topics, MAX_TOPICS, _likeliest_topics, schema, without="words")
     described = join_lookup(assigned, topic_terms(topics), ["bank_name", "topic"], "left", salt_by=[ROW_KEY])
     terms = F.coalesce("topic_terms", empty_strings()).alias("topic_terms")
     return described.select(ROW_KEY, "bank_name", "topic", "topic_share", terms)
 
 
-def _review_words(reviews: DataFrame, word_forms: WordForms, text_column: str) -> DataFrame:
-    """One row per review and distinct content ``word``, or one with a null word if it has none."""
-    with_words = word_forms.attach_content_words(reviews, text_column, "_words")
-    return with_words.select(ROW_KEY, "bank_name", F.explode_outer(F.array_distinct("_words")).alias("word"))
-
+def _key_field(blocks: DataFrame) -> str:
+    return f"{ROW_KEY} {blocks.schema['keys'].dataType.elementType.simpleString()}"
 
-def _summed(width: int) -> Column:
-    return F.expr(f"array({', '.join(f'sum(vector[{index}])' for index in range(width))})").alias("vector")
 
+def _likeliest_topics(block: Block) -> pa.Table:
+    scores, is_unknown = block.review_sums(), ~block.has_vector()
+    topic = pa.array(scores.argmax(axis=0) + 1, pa.int32(), mask=is_unknown)
+    share = pa.array(_softmax(scores).max(axis=0), mask=is_unknown)
+    return pa.table({ROW_KEY: block.cells["keys"].values, "topic": topic, "topic_share": share})
 
-def _softmax() -> Column:
-    total = "aggregate(vector, 0D, (total, other) -> total + exp(other - own))"
-    return F.expr(f"transform(vector, own -> 1 / {total})")
 
+def _topic_shares(block: Block) -> np.ndarray:
+    return _softmax(block.review_sums())
 
-def _sum_per_review(uses: DataFrame, words: DataFrame, width: int, how: str = "inner") -> DataFrame:
-    """Each review's ``words`` and the sum of their vectors."""
-    joined = join_lookup(uses, words.select(*_WORD, "vector"), _WORD, how, salt_by=[ROW_KEY])
-    return joined.groupBy(ROW_KEY, "bank_name").agg(_summed(width), F.collect_list("word").alias("words"))
 
+def _softmax(scores: np.ndarray) -> np.ndarray:
+    odds = np.exp(scores - scores.max(axis=0))
+    return odds / odds.sum(axis=0)
 
-def _sum_per_word(reviews: DataFrame, width: int) -> DataFrame:
-    """Each word's ``count`` of reviews and the sum of their vectors, as a stored table."""
-    uses = reviews.select("bank_name", "vector", F.explode("words").alias("word"))
-    return materialize(uses.groupBy(*_WORD).agg(_summed(width), F.count("*").alias("count")))
 
-
-def _estimate(reviews: DataFrame) -> DataFrame:
-    """The model that follows from each review's shares in the topics. A topic without reviews stays without."""
-    words = _sum_per_word(reviews, MAX_TOPICS)
-    banks = words.groupBy("bank_name").agg(_summed(MAX_TOPICS).alias("totals"), F.count("*").alias("vocabulary"))
+def _estimate(words: DataFrame) -> DataFrame:
+    """The model that follows from each word's reviews under each topic. A topic without reviews stays without."""
+    banks = words.groupBy("bank_name").agg(summed_vector(MAX_TOPICS).alias("totals"), F.count("*").alias("vocabulary"))
     log_probability = f"if(total > {_TINY}, ln((part + {_SMOOTHING}D) / (total + {_SMOOTHING}D * vocabulary)), -1e6)"
     return join_lookup(words, banks, ["bank_name"], "inner", salt_by=["word"]).selectExpr(
-        *_WORD, "count", "vector AS uses", f"zip_with(vector, totals, (part, total) -> {log_probability}) AS vector"
+        *WORD_KEY, "count", "vector AS uses", f"zip_with(vector, totals, (part, total) -> {log_probability}) AS vector"
     )
 
 
-def _first_guess(uses: DataFrame) -> DataFrame:
-    """Each review wholly in the topic whose centre lies in the direction of its averaged vector."""
-
-    def review_means(words: DataFrame) -> DataFrame:
-        summed = _sum_per_review(uses, words, _DIMENSIONS)
-        return summed.withColumn("vector", F.expr("transform(vector, part -> part / size(words))"))
-
+def _first_guess(blocks: DataFrame) -> DataFrame:
+    """Each word's reviews under each topic, if every review lies wholly in the topic that is nearest to it."""
     random_signs = F.expr(f"transform(sequence(1, {_DIMENSIONS}), bit -> 2D * bit_get(xxhash64(word), bit) - 1)")
-    reviews = review_means(uses.select(*_WORD).distinct().withColumn("vector", random_signs))
+    words = block_words(blocks).select(*WORD_KEY).distinct().withColumn("vector", random_signs)
     for _ in range(_AVERAGING_STEPS):
         damped = F.expr(f"transform(vector, part -> part / (count + {_DAMPING}))")
-        reviews = review_means(_sum_per_word(reviews, _DIMENSIONS).withColumn("vector", damped))
-    reviews = materialize(reviews)
+        words = sum_per_word(blocks, words, _DIMENSIONS, _review_means, _DIMENSIONS).withColumn("vector", damped)
 
-    sample = top_per_group(reviews.drop("words"), ["bank_name"], [F.xxhash64(ROW_KEY)], _SEEDING_REVIEWS, "place")
+    schema = f"{_key_field(blocks)}, vector array<double>"
+    candidates = map_blocks(blocks, words, _DIMENSIONS, _seeding_candidates, schema, without="words")
+    sample = top_per_group(candidates, ["bank_name"], [F.xxhash64(ROW_KEY)], _SEEDING_REVIEWS, "place")
     schema = "bank_name string, centres array<array<double>>, offsets array<double>"
     centres = materialize(sample.groupBy("bank_name").applyInPandas(_bank_centres, schema))
-    product = "aggregate(zip_with(vector, centre, (a, b) -> a * b), -offset, (total, part) -> total + part)"
-    placed = join_lookup(reviews, centres, ["bank_name"], "inner", salt_by=[ROW_KEY]).selectExpr(
-        "bank_name", "words", f"zip_with(centres, offsets, (centre, offset) -> {product}) AS closeness"
-    )
-    is_nearest = "double(topic = array_position(closeness, array_max(closeness)))"
-    return placed.withColumn("vector", F.expr(f"transform(sequence(1, {MAX_TOPICS}), topic -> {is_nearest})"))
+    with_centres = join_lookup(blocks, centres, ["bank_name"], "inner", salt_by=["block"])
+    return sum_per_word(with_centres, words, _DIMENSIONS, _nearest_topics, MAX_TOPICS)
+
+
+def _review_means(block: Block) -> np.ndarray:
+    return block.review_sums() / np.maximum(block.sizes, 1)
+
+
+def _seeding_candidates(block: Block) -> pa.Table:
+    """A block lists its reviews in the order of the draw, so its bank's sample needs only the first ones."""
+    first = np.flatnonzero(block.sizes)[:_SEEDING_REVIEWS]
+    keys, vectors = block.cells["keys"].values.take(first), as_lists(_review_means(block)[:, first])
+    return pa.table({ROW_KEY: keys, "vector": vectors})
+
+
+def _nearest_topics(block: Block) -> np.ndarray:
+    """Each review wholly in the topic whose centre lies in the direction of its averaged vector."""
+    centres, offsets = (np.array(block.cells[name].as_py()) for name in ("centres", "offsets"))
+    closeness = centres @ _review_means(block) - offsets[:, None]
+    return np.eye(MAX_TOPICS).take(closeness.argmax(axis=0), axis=1)
 
 
 def _bank_centres(sample: pd.DataFrame) -> pd.DataFrame:

@@ -8,12 +8,15 @@ from starsift.jobs import language
 from starsift.operators import tagging, topics
 from starsift.operators.keywords import linguistic_keywords
 from starsift.operators.words import WordForms
+from starsift.plans import reuse
+from starsift.plans.sizing import BROADCAST_BYTES_SETTING
 from starsift.queries import keywords as queries
 from starsift.queries.cleaning_sql import PREPROCESS_REVIEWS
 from starsift.queries.shared_sql import content_words
 from starsift.queries.tables import Tables
 from starsift.schemas import REVIEW_ANNOTATIONS, WORD_FORMS
-from tests.support import data_folder, rows_of, run_sql, table, texts
+from starsift.session import settings
+from tests.support import assert_same_rows, data_folder, rows_of, run_sql, shuffled_rows, table, texts
 
 
 def test_each_banks_planted_topics_are_found(spark):
@@ -56,6 +59,50 @@ def test_a_topic_made_only_of_rare_words_is_found(spark):
     assert about_rare == set(range(1800, 1880))
 
 
+def test_a_vocabulary_too_large_to_broadcast_does_not_shuffle_every_use_of_a_word(spark, monkeypatch):
+    rng, moved, store = random.Random(3), [], reuse._store
+    rows = [[f"{subject}{n}" for n in rng.sample(range(16), 12)] for subject in ["login", "fee", "crash"] * 1000]
+    reviews = texts(spark, *map(" ".join, rows)).withColumn("bank_name", F.lit("Alpha"))
+
+    def count_and_store(frame, folder):
+        frame.collect()
+        moved.extend(shuffled_rows(frame))
+        return store(frame, folder)
+
+    monkeypatch.setattr(reuse, "_store", count_and_store)
+    unbroadcast = {BROADCAST_BYTES_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, {**unbroadcast, "spark.sql.adaptive.enabled": "false"}):
+        learned = topics.fit_topics(reviews, WordForms(table(spark, WORD_FORMS)))
+
+    uses = Counter(word for row in rows for word in row)
+    assert dict(rows_of(learned, "word", "count")) == uses
+    assert len(rows) <= sum(moved) < uses.total()
+
+
+def test_topics_do_not_depend_on_how_a_bank_is_dealt_over_tasks(spark):
+    rng, schema = random.Random(4), {"ingest_seq": "bigint", "bank_name": "string", "clean_text": "string"}
+    rows = [(None, "Alpha", "fee0 fee1"), (None, "Alpha", "fee1"), (7, "Alpha", "fee2"), (7, "Mute", "")]
+    for seq, subject in enumerate(["login", "fee", "crash"] * 600):
+        words = [f"{subject}{n}" for n in rng.sample(range(9), 3)]
+        rows.append((seq, "Alpha", " ".join([*words, f"noise{rng.randrange(40)}"])))
+    reviews, word_forms = table(spark, schema, *rows), WordForms(table(spark, WORD_FORMS))
+    unseen = [(-1, "Alpha", "novel"), (-2, "Beta", "fee0"), (-3, "Alpha", "novel fee0"), (-4, "Alpha", "fee0")]
+
+    def assigned(tasks):
+        with settings(spark, {"spark.sql.shuffle.partitions": tasks}):
+            learned = topics.fit_topics(reviews, word_forms, iterations=1)
+            return rows_of(topics.assign_topics(reviews.union(table(spark, schema, *unseen)), learned, word_forms))
+
+    dealt = assigned(6)
+
+    assert_same_rows(dealt, assigned(1))
+    found = {row[:2]: row[2:] for row in dealt}
+    assert len(found) == len(dealt) and set(found) == {row[:2] for row in rows + unseen}
+    assert found[7, "Mute"] == found[-1, "Alpha"] == found[-2, "Beta"] == (None, None, [])
+    assert found[-3, "Alpha"] == found[-4, "Alpha"]
+    assert found[None, "Alpha"][0] == found[7, "Alpha"][0] == found[-4, "Alpha"][0] is not None
+
+
 def test_every_processed_review_gets_a_row_and_large_banks_three_to_five_topics(spark):
     folder = data_folder("sf0.01")
     assigned = queries.discover_review_topics(spark, folder).toPandas()
